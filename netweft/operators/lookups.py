@@ -1,0 +1,22 @@
+"""Joining many rows to a table that has one row per key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution can split a hot key of `rows`.
+
+    Spark splits a skewed join partition only if both sides come straight out of a shuffle. A
+    lookup that was just grouped by the join key is already in place, is not shuffled again, and
+    would pin the hot key to one task. Passing its keys through a generator makes Spark shuffle
+    it, which costs one row per key. A lookup that turns out small is still broadcast.
+    """
+    values = [name for name in lookup.columns if name not in on]
+    return rows.join(lookup.select(F.inline(F.array(F.struct(*on))), *values), list(on), how)
