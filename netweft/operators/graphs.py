@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
 from netweft.sources.scratch import materialize
 
 

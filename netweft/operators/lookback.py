@@ -4,14 +4,14 @@ A range join makes one row per window and event. For a device that holds a large
 that is quadratic, so the work is arranged differently:
 
 1. Equally long windows of one key that end in the same time bucket form a *bundle*. All windows
-   of a bundle overlap, and an event lies in at most two bundles of that length.
+   of a bundle overlap, and an event lies in only a few bundles.
 2. Events are joined to bundles on key and bucket, and pre-aggregated into *slices*. Those that
    lie in every window of the bundle collapse into a single slice. The others collapse by the
    second, unless the windows themselves are fractions of a second apart.
 3. One running aggregate over a bundle's slices goes forwards to each window's end and another
    backwards to its start. Together they give the window's exact result.
 
-A task never sorts more than one key's pre-aggregated slices of two buckets as a group.
+The largest group that a task sorts is thus one key's pre-aggregated slices of two buckets.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import MICROSECOND, SECOND, bucket_start, seconds_between
-from netweft.operators.lookups import join_lookup
+from netweft.functions.times import SECOND, bucket_start, seconds_between
+from netweft.operators.joins import broadcast_if_small, join_lookup, stack
 from netweft.operators.measures import Measures, combined, partials, tally, total
 from netweft.sources.scratch import materialize
 
@@ -34,192 +34,195 @@ _BUNDLE = ["_length", "_bundle"]
 _PLACE = ["_start", "_end"]
 
 
-@dataclass(frozen=True)
-class Windows:
-    """Rows that each ask about the half-open time range [end - length, end) of their key.
-
-    Attributes:
-        rows: The rows. Those without a key or an end match no event.
-        key: The column that ties them to events.
-        end: The first moment after the range.
-        length: The length of the ranges, or of the shortest one if they differ.
-        own_length: Each row's length as a day-time interval, if they differ.
-    """
-
-    rows: DataFrame
-    key: str
-    end: Column
-    length: timedelta
-    own_length: Column | None = None
-
-
 @dataclass(frozen=True)
 class Events:
-    """Timed rows to aggregate.
+    """Timed rows, and what to compute from those that fall into a window.
 
     Attributes:
         rows: The rows.
         key: The column that says whose event it is.
         ts: The column with its time.
+        measures: The aggregates, by the name of their result.
         members: Maps `key` to the windows' key where they differ, as interfaces map to devices.
+        count_members_as: Names a further result: how many distinct members had an event.
     """
 
     rows: DataFrame
     key: str
     ts: str
+    measures: Measures
     members: DataFrame | None = None
+    count_members_as: str | None = None
 
 
-def aggregate_windows(
-    windows: Windows, events: Events, measures: Measures, count_members_as: str | None = None
-) -> DataFrame:
-    """Add the measures of its events to each window's row; they are null if it has none.
+class Windows:
+    """Rows that each ask about the half-open time range [end - length, end) of their key.
 
-    `count_members_as` names a further column: how many distinct members had an event.
+    Args:
+        rows: The rows. Those without a key or an end match no event.
+        key: The column that ties them to events.
+        end: The column with the first moment after the range.
+        length: The length of the ranges, or of the shortest one if they differ.
+        own_length: Each row's length as a day-time interval, if they differ.
     """
-    bundle = [windows.key, *_BUNDLE]
-    placed = _place_events(windows, events)
-    if count_members_as is None:
-        slices = placed.groupBy(*bundle, *_PLACE).agg(*partials(measures))
-    else:
-        slices = _slice_with_members(placed, bundle, measures, events.key, count_members_as)
-        measures = {**measures, count_members_as: total(count_members_as)}
-    results = _sweep(slices, _bundled(windows), bundle, measures).drop(*_BUNDLE)
-    joined = join_lookup(_ranged(windows), results, [windows.key, *_PLACE], "left")
-    return joined.select(*windows.rows.columns, *measures)
-
-
-def break_down_windows(
-    windows: Windows, events: Events, by: Sequence[str], measures: Measures
-) -> DataFrame:
-    """One row per window and value of `by` among its events. Null is a value of its own."""
-    bundle = [windows.key, *_BUNDLE]
-    counted = {**measures, "_events": tally()}
-    placed = _place_events(windows, events)
-    slices = materialize(placed.groupBy(*bundle, *by, *_PLACE).agg(*partials(counted)))
-    asked = _bundled(windows).distinct().join(slices.select(*bundle, *by).distinct(), bundle)
-    results = _sweep(slices, asked, [*bundle, *by], counted).where(F.col("_events") > 0)
-    joined = _ranged(windows).join(results, [windows.key, *_PLACE])
-    return joined.select(*windows.rows.columns, *by, *measures)
-
-
-def outside_windows(windows: Windows, events: Events) -> DataFrame:
-    """The events that lie in no window of their key."""
-    return _join_bundles(windows, events, "left_anti").select(*events.rows.columns)
-
-
-def _ranged(windows: Windows) -> DataFrame:
-    length = F.lit(windows.length) if windows.own_length is None else windows.own_length
-    return windows.rows.withColumns({"_start": windows.end - length, "_end": windows.end})
-
-
-def _bundled(windows: Windows) -> DataFrame:
-    return _ranged(windows).select(
-        windows.key,
-        *_PLACE,
-        (F.col("_end") - F.col("_start")).alias("_length"),
-        bucket_start("_end", windows.length).alias("_bundle"),
-    )
 
-
-def _join_bundles(windows: Windows, events: Events, how: str) -> DataFrame:
-    """Join each event to the bundles whose span holds it, on key and time bucket."""
-    width = windows.length
-    fraction = seconds_between("_bundle", "_end") % 1
-    earlier_buckets = F.ceil(F.col("_length").cast("decimal(20,6)") / width.total_seconds())
-    spans = (
-        _bundled(windows)
-        .groupBy(windows.key, *_BUNDLE)
-        .agg(
-            F.min("_start").alias("_first_start"),
-            F.max("_start").alias("_last_start"),
-            F.min("_end").alias("_first_end"),
-            F.max("_end").alias("_last_end"),
-            (F.min(fraction) == F.max(fraction)).alias("_whole_seconds_apart"),
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        end: str,
+        length: timedelta,
+        own_length: Column | None = None,
+    ) -> None:
+        self.columns = rows.columns
+        self._key = key
+        self._bundle = [key, *_BUNDLE]
+        self._bucket_width = length
+        own_length = F.lit(length) if own_length is None else own_length
+        self._rows = rows.withColumns({"_start": F.col(end) - own_length, "_end": F.col(end)})
+        self._bundled = self._rows.select(
+            key, *_PLACE, own_length.alias("_length"), bucket_start("_end", length).alias("_bundle")
         )
-        .withColumn("_back", F.explode(F.sequence(F.lit(0), earlier_buckets)))
-        .withColumn("_span_bucket", F.col("_bundle") - F.lit(width) * F.col("_back"))
-    )
-    if events.members is not None:
-        # Fanning bundles out to members saves a shuffle of all events. Bundles from times that
-        # have no events at all are dropped first, so the fan-out cannot outgrow the events.
-        extent = events.rows.agg(F.array(F.min(events.ts), F.max(events.ts))).scalar()
-        in_extent = (F.col("_last_end") > extent[0]) & (F.col("_first_start") <= extent[1])
-        members = events.members.select(windows.key, events.key)
-        spans = members.join(spans.where(in_extent), windows.key)
-
-    ts = F.col(events.ts)
-    return events.rows.withColumn("_bucket", bucket_start(ts, width)).join(
-        spans.withColumnRenamed(events.key, "_span_key"),
-        (F.col(events.key) == F.col("_span_key"))
-        & (F.col("_bucket") == F.col("_span_bucket"))
-        & (ts >= F.col("_first_start"))
-        & (ts < F.col("_last_end")),
-        how,
-    )
 
+    def aggregate(self, *sources: Events) -> DataFrame:
+        """Add the measures of each source to each row. They are null where it has no events."""
+        measures = {}
+        for events in sources:
+            measures.update(events.measures)
+            if events.count_members_as is not None:
+                measures[events.count_members_as] = total(events.count_members_as)
+        timeline = stack([*map(self._slices, sources), self._bundled])
+        results = _sweep(timeline, self._bundle, measures).drop(*_BUNDLE)
+        joined = join_lookup(self._rows, results, [self._key, *_PLACE], "left")
+        return joined.select(*self.columns, *measures)
+
+    def break_down(self, events: Events, by: Sequence[str]) -> DataFrame:
+        """One row per window and value of `by` among its events. Null is a value of its own."""
+        group, counted = [*self._bundle, *by], {**events.measures, "_events": tally()}
+        slices = materialize(self._placed(events).groupBy(*group, *_PLACE).agg(*partials(counted)))
+        asked = self._bundled.distinct().join(slices.select(*group).distinct(), self._bundle)
+        results = _sweep(stack([slices, asked]), group, counted).where(F.col("_events") > 0)
+        joined = self._rows.join(results, [self._key, *_PLACE])
+        return joined.select(*self.columns, *by, *events.measures)
+
+    def exclude(self, events: Events) -> DataFrame:
+        """The events that lie in no window of their key."""
+        return self._join_bundles(events, "left_anti").select(*events.rows.columns)
+
+    def _spans(self) -> DataFrame:
+        """One row per bundle and time bucket that its windows reach into."""
+        width = F.lit(self._bucket_width)
+        fraction = seconds_between("_bundle", "_end") % 1
+        earlier_buckets = F.call_function("div", F.col("_last_end") - F.col("_first_start"), width)
+        return (
+            self._bundled.groupBy(*self._bundle)
+            .agg(
+                F.min("_start").alias("_first_start"),
+                F.max("_start").alias("_last_start"),
+                F.min("_end").alias("_first_end"),
+                F.max("_end").alias("_last_end"),
+                (F.min(fraction) == F.max(fraction)).alias("_whole_seconds_apart"),
+            )
+            .withColumn("_back", F.explode(F.sequence(F.lit(0), earlier_buckets + 1)))
+            .withColumn("_span_bucket", F.col("_bundle") - width * F.col("_back"))
+            .where(F.col("_span_bucket") + width > F.col("_first_start"))
+        )
 
-def _place_events(windows: Windows, events: Events) -> DataFrame:
-    """Give each event the coarsest place that every window of its bundle treats alike."""
-    ts = F.col(events.ts)
+    def _member_spans(self, events: Events) -> DataFrame:
+        """The spans fanned out to members, which saves shuffling all events to look up their key.
 
-    def snapped(origin: Column) -> Column:
-        on_second = origin + F.lit(SECOND) * (ts - origin).cast("long")
-        return F.when(F.col("_whole_seconds_apart"), on_second).otherwise(ts)
+        Spans from times without any event are dropped first, or a long history of windows could
+        make the fan-out larger than the events themselves.
+        """
+        extent = events.rows.agg(F.array(F.min(events.ts), F.max(events.ts))).scalar()
+        spans = self._spans().where(
+            (F.col("_last_end") > extent[0]) & (F.col("_first_start") <= extent[1])
+        )
+        members = events.members.select(self._key, events.key)
+        return broadcast_if_small(materialize(members.join(spans, self._key)))
+
+    def _join_bundles(self, events: Events, how: str) -> DataFrame:
+        """Join each event to the bundles whose span holds it, on key and time bucket."""
+        spans = self._spans() if events.members is None else self._member_spans(events)
+        ts = F.col(events.ts)
+        return events.rows.withColumn("_bucket", bucket_start(ts, self._bucket_width)).join(
+            spans.withColumnRenamed(events.key, "_span_key"),
+            (F.col(events.key) == F.col("_span_key"))
+            & (F.col("_bucket") == F.col("_span_bucket"))
+            & (ts >= F.col("_first_start"))
+            & (ts < F.col("_last_end")),
+            how,
+        )
 
-    last_start, first_end = F.col("_last_start"), F.col("_first_end")
-    start = F.when(ts < last_start, snapped(F.col("_first_start"))).when(ts < first_end, last_start)
-    end = F.when(ts >= first_end, snapped(first_end))
-    return _join_bundles(windows, events, "inner").withColumns({"_start": start, "_end": end})
+    def _placed(self, events: Events) -> DataFrame:
+        """Give each event the coarsest place that every window of its bundle treats alike."""
+        ts, last_start, first_end = F.col(events.ts), F.col("_last_start"), F.col("_first_end")
 
+        def snapped(origin: Column) -> Column:
+            on_second = origin + F.lit(SECOND) * (ts - origin).cast("long")
+            return F.when(F.col("_whole_seconds_apart"), on_second).otherwise(ts)
 
-def _slice_with_members(
-    placed: DataFrame, bundle: list[str], measures: Measures, member: str, count: str
-) -> DataFrame:
-    """The usual slices and, in the same pass, slices that add up to the distinct member count.
+        early = F.when(ts < last_start, snapped(F.col("_first_start")))
+        return self._join_bundles(events, "inner").withColumns(
+            {
+                "_start": early.when(ts < first_end, last_start),
+                "_end": F.when(ts >= first_end, snapped(first_end)),
+            }
+        )
 
-    A member counts for windows that start by its last early event. It counts again for those
-    that end after its first late event, but only once the early one has dropped out.
-    """
-    grouped = placed.groupingSets(
-        [[*bundle, *_PLACE], [*bundle, member]], *bundle, *_PLACE, member
-    ).agg(
-        *partials(measures),
-        (F.grouping(member) == 0).alias("_is_member"),
-        F.max("_start").alias("_last_early"),
-        F.min("_end").alias("_first_late"),
-    )
+    def _slices(self, events: Events) -> DataFrame:
+        if events.count_members_as is not None:
+            return self._slices_with_members(events)
+        return self._placed(events).groupBy(*self._bundle, *_PLACE).agg(*partials(events.measures))
+
+    def _slices_with_members(self, events: Events) -> DataFrame:
+        """The usual slices and, from the same pass, slices that add up to the distinct members.
+
+        A member counts for windows that start by its last early event. It counts again for those
+        that end after its first late event, but only once the early one has dropped out.
+        """
+        by_place, by_member = [*self._bundle, *_PLACE], [*self._bundle, events.key]
+        grouped = (
+            self._placed(events)
+            .groupingSets([by_place, by_member], *by_place, events.key)
+            .agg(
+                *partials(events.measures),
+                (F.grouping(events.key) == 0).alias("_is_member"),
+                F.max("_start").alias("_last_early"),
+                F.min("_end").alias("_first_late"),
+            )
+        )
 
-    def place(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("_start"), end.alias("_end"))
-
-    is_member, early, late = F.col("_is_member"), F.col("_last_early"), F.col("_first_late")
-    never = F.lit(None).cast("timestamp_ntz")
-    returns = F.when(late.isNotNull(), F.greatest(late, early + F.col("_length")))
-    member_places = F.array(place(early, never), place(never, returns))
-    own_place = F.array(place(F.col("_start"), F.col("_end")))
-    return grouped.select(
-        *bundle,
-        F.inline(F.when(is_member, member_places).otherwise(own_place)),
-        *(F.when(~is_member, F.col(name)).alias(name) for name in measures),
-        F.when(is_member, F.lit(1).cast("long")).alias(count),
-    )
+        def place(start: Column, end: Column) -> Column:
+            return F.struct(start.alias("_start"), end.alias("_end"))
+
+        is_member, early, late = F.col("_is_member"), F.col("_last_early"), F.col("_first_late")
+        never = F.lit(None).cast("timestamp_ntz")
+        returns = F.when(late.isNotNull(), F.greatest(late, early + F.col("_length")))
+        member_places = F.array(place(early, never), place(never, returns))
+        own_place = F.array(F.struct(*_PLACE))
+        return grouped.select(
+            *self._bundle,
+            F.inline(F.when(is_member, member_places).otherwise(own_place)),
+            *(F.when(~is_member, F.col(name)).alias(name) for name in events.measures),
+            F.when(is_member, F.lit(1).cast("long")).alias(events.count_members_as),
+        )
 
 
-def _sweep(slices: DataFrame, asked: DataFrame, group: list[str], measures: Measures) -> DataFrame:
-    """Answer each distinct window in `asked` from the slices of its group."""
-    timeline = (
-        slices.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*group, *_PLACE)
-        .agg(*combined(measures))
-        .withColumn("_is_window", F.col("_start").isNotNull() & F.col("_end").isNotNull())
-    )
+def _sweep(timeline: DataFrame, group: list[str], measures: Measures) -> DataFrame:
+    """From a mix of slices and windows, answer each distinct window with its group's slices."""
+    is_window = F.col("_start").isNotNull() & F.col("_end").isNotNull()
     running = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forwards = running.orderBy(F.asc_nulls_last("_end"), F.desc("_is_window"))
     backwards = running.orderBy(F.desc_nulls_last("_start"), F.asc("_is_window"))
-    answers = [
-        m.add(m.combine(name).over(forwards), m.combine(name).over(backwards)).alias(name)
-        for name, m in measures.items()
-    ]
-    swept = timeline.select(*group, *_PLACE, "_is_window", *answers)
-    return swept.where("_is_window").drop("_is_window")
+    answers = []
+    for name, measure in measures.items():
+        so_far = measure.combine(name)
+        answers.append(measure.add(so_far.over(forwards), so_far.over(backwards)).alias(name))
+    return (
+        timeline.groupBy(*group, *_PLACE)
+        .agg(is_window.alias("_is_window"), *combined(measures))
+        .select(*group, *_PLACE, "_is_window", *answers)
+        .where("_is_window")
+        .drop("_is_window")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweft.functions.times import HOUR, bucket_start, hours_from
+from netweft.operators.joins import side_by_side, stack
 from netweft.operators.measures import Measures, combined, partials
 
 
@@ -37,11 +38,10 @@ def join_as_of(
     added = [name for name in history.columns if name not in on]
     asking = rows.select(*on, F.col(ts).alias("_ts"), F.struct(*rows.columns).alias("_row"))
     offering = history.select(*on, F.col(history_ts).alias("_ts"), F.struct(*added).alias("_offer"))
-    timeline = asking.unionByName(offering, allowMissingColumns=True)
     is_asking = F.col("_offer").isNull()
-    answered = _carry_forward(timeline, on, "_ts", [is_asking]).where(is_asking)
+    answered = _carry_forward(stack([asking, offering]), on, "_ts", [is_asking]).where(is_asking)
     undated = rows.where(F.col(ts).isNull())
-    return answered.select("_row.*", "_carried.*").unionByName(undated, allowMissingColumns=True)
+    return stack([answered.select("_row.*", "_carried.*"), undated])
 
 
 def find_sessions(
@@ -96,12 +96,7 @@ def fill_hours(series: DataFrame, key: str, hour: str, spanning: DataFrame) -> D
         .withColumn("_span", span)
         .select(key, F.explode(hours_from(F.col("_span")[0], F.col("_span")[1])).alias(hour))
     )
-    return (
-        series.where(F.col(hour).between(span[0], span[1]))
-        .unionByName(grid, allowMissingColumns=True)
-        .groupBy(key, hour)
-        .agg(*(F.max(name).alias(name) for name in series.drop(key, hour).columns))
-    )
+    return side_by_side([series.where(F.col(hour).between(span[0], span[1])), grid], [key, hour])
 
 
 def _carry_forward(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from netweft.functions.times import HOUR, MICROSECOND
 from netweft.operators.intervals import join_interval_totals, join_intervals, occupied_intervals
-from netweft.operators.lookback import Windows, aggregate_windows
+from netweft.operators.joins import side_by_side
+from netweft.operators.lookback import Windows
 from netweft.operators.measures import tally, total
 from netweft.plans.correlation.model import (
     load_measures,
@@ -86,12 +87,9 @@ def change_scorecard(
     incidents = striking.groupBy(*kind).agg(
         F.count_distinct("incident_number").alias("incident_count")
     )
-    # Stacking and regrouping lines the three up also where a part of `kind` is null.
-    stacked = own_record.unionByName(changes_hit, True).unionByName(incidents, True)
-    counts = stacked.drop(*kind).columns
     return (
-        stacked.groupBy(*kind)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        side_by_side([own_record, changes_hit, incidents], kind)
+        .fillna(0, ["with_incident_count", "incident_count"])
         .withColumn("incident_rate", F.col("with_incident_count") / F.col("change_count"))
     )
 
@@ -111,7 +109,7 @@ def change_telemetry_impact(
         .withColumns({"before": start, "after": end + F.lit(length + MICROSECOND)})
         .unpivot(["change_number", "device_id"], ["before", "after"], "side", "window_end")
     )
-    windows = Windows(materialize(sides), "device_id", F.col("window_end"), length)
+    windows = Windows(materialize(sides), "device_id", "window_end", length)
     measures = {**load_measures(), "polls": tally(), "errors": total(poll_errors())}
 
     def by_side(name: str, value: Column) -> list[Column]:
@@ -121,7 +119,7 @@ def change_telemetry_impact(
         ]
 
     return (
-        aggregate_windows(windows, monitored_polls(staged), measures)
+        windows.aggregate(monitored_polls(staged, measures))
         .where(F.col("polls") > 0)
         .groupBy("change_number", "device_id")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netweft.operators.lookback import Events, aggregate_windows, break_down_windows
+from netweft.operators.lookback import Events
 from netweft.operators.measures import highest, lowest, tally, total
 from netweft.plans.correlation.model import (
     device_syslog,
@@ -37,7 +37,7 @@ def precursor_telemetry(
     busiest_first = Window.partitionBy("incident_number").orderBy(
         F.desc_nulls_last("peak_util_out"), "interface_id"
     )
-    return break_down_windows(windows, monitored_polls(staged), ["interface_id"], measures).select(
+    return windows.break_down(monitored_polls(staged, measures), by=["interface_id"]).select(
         "incident_number",
         "interface_id",
         "poll_count",
@@ -63,7 +63,7 @@ def precursor_syslog(
         "first_event_ts": lowest("event_ts"),
         "last_event_ts": highest("event_ts"),
     }
-    kinds = break_down_windows(windows, device_syslog(staged), kind, measures)
+    kinds = windows.break_down(device_syslog(staged, measures), by=kind)
     return kinds.select("incident_number", *kind, *measures)
 
 
@@ -74,5 +74,5 @@ def incident_health_correlation(
     staged = Staged.open(spark, source_dir)
     windows = prior_windows(severe_incidents(staged, settings), settings)
     measures = health_measures()
-    measured = aggregate_windows(windows, Events(staged.health, "device_id", "metric_ts"), measures)
+    measured = windows.aggregate(Events(staged.health, "device_id", "metric_ts", measures))
     return measured.select("incident_number", "device_id", *measures)

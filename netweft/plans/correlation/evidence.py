@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from netweft.functions.numbers import percentage
 from netweft.functions.times import HOUR, MICROSECOND, bucket_start
-from netweft.operators.lookback import Windows, aggregate_windows, outside_windows
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
+from netweft.operators.lookback import Windows
 from netweft.operators.measures import combined, partials
 from netweft.operators.series import join_as_of
 from netweft.plans.correlation.model import (
@@ -20,8 +20,7 @@ from netweft.plans.correlation.model import (
     prior_windows,
     severe_incidents,
     with_elevated_flag,
-    with_syslog,
-    with_telemetry,
+    with_precursors,
 )
 from netweft.plans.staging.models import Staged
 from netweft.settings import DEFAULTS, Settings
@@ -116,16 +115,16 @@ def precursor_lift(
     """
     staged = Staged.open(spark, source_dir)
     windows = prior_windows(severe_incidents(staged, settings), settings)
-    polls = monitored_polls(staged)
-    before = aggregate_windows(windows, polls, load_measures()).where(F.col("load_readings") > 0)
+    polls = monitored_polls(staged, load_measures())
+    before = windows.aggregate(polls).where(F.col("load_readings") > 0)
     before = before.select("incident_number", "device_id", mean_load().alias("window_avg"))
     baselines = (
-        outside_windows(windows, polls)
+        windows.exclude(polls)
         .groupBy("interface_id")
-        .agg(*partials(load_measures()))
+        .agg(*partials(polls.measures))
         .join(staged.monitored_interfaces, "interface_id")
         .groupBy("device_id")
-        .agg(*combined(load_measures()))
+        .agg(*combined(polls.measures))
     )
     return join_lookup(before, baselines, ["device_id"], "left").select(
         *before.columns,
@@ -149,11 +148,10 @@ def lookback_sensitivity(
         "incident_number", "device_id", "opened_ts", tried
     )
     length = F.lit(HOUR) * F.col("lookback_hours")
-    windows = Windows(trials, "device_id", F.col("opened_ts"), min(hours) * HOUR, length)
-    telemetry = with_elevated_flag(with_telemetry(windows, staged), settings)
-    trial = ["incident_number", "lookback_hours"]
-    return telemetry.join(with_syslog(windows, staged), trial).select(
-        *trial,
+    windows = Windows(trials, "device_id", "opened_ts", min(hours) * HOUR, own_length=length)
+    return with_elevated_flag(with_precursors(windows, staged), settings).select(
+        "incident_number",
+        "lookback_hours",
         "avg_util_out_prior_window",
         _PEAK,
         "errors_prior_window",
@@ -165,4 +163,5 @@ def lookback_sensitivity(
 
 
 def _measured_incidents(staged: Staged, settings: Settings) -> DataFrame:
-    return with_telemetry(prior_windows(severe_incidents(staged, settings), settings), staged)
+    windows = prior_windows(severe_incidents(staged, settings), settings)
+    return with_precursors(windows, staged, syslog=False)

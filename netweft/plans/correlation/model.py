@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netweft.functions.times import timestamp
 from netweft.operators.intervals import join_interval_totals
-from netweft.operators.lookback import Events, Windows, aggregate_windows
+from netweft.operators.lookback import Events, Windows
 from netweft.operators.measures import Measures, combined, highest, lowest, tally, total
 from netweft.plans.resolution.resolver import match_devices
 from netweft.plans.staging.models import Staged
@@ -66,16 +66,17 @@ def severe_incidents(
 
 def prior_windows(incidents: DataFrame, settings: Settings) -> Windows:
     """The lookback before each incident, which includes its start and not the opening itself."""
-    return Windows(incidents, "device_id", F.col("opened_ts"), settings.lookback)
+    return Windows(incidents, "device_id", "opened_ts", settings.lookback)
 
 
-def monitored_polls(staged: Staged) -> Events:
+def monitored_polls(staged: Staged, measures: Measures, count_as: str | None = None) -> Events:
     """Polls as events of the device whose monitored interface they came from."""
-    return Events(staged.polls, "interface_id", "metric_ts", members=staged.monitored_interfaces)
+    members = staged.monitored_interfaces
+    return Events(staged.polls, "interface_id", "metric_ts", measures, members, count_as)
 
 
-def device_syslog(staged: Staged) -> Events:
-    return Events(staged.syslog, "device_id", "event_ts")
+def device_syslog(staged: Staged, measures: Measures) -> Events:
+    return Events(staged.syslog, "device_id", "event_ts", measures)
 
 
 def load_measures() -> Measures:
@@ -88,31 +89,30 @@ def mean_load() -> Column:
     return F.try_divide("load_sum", "load_readings")
 
 
-def with_telemetry(windows: Windows, staged: Staged) -> DataFrame:
-    """Add what the device's monitored interfaces reported in each window."""
+def with_precursors(windows: Windows, staged: Staged, syslog: bool = True) -> DataFrame:
+    """Add what the device's monitored interfaces reported in each window, and what it logged."""
     reported = {
+        **load_measures(),
         "peak_util_out_prior_window": highest("utilization_pct_out"),
         "errors_prior_window": total(poll_errors()),
         "peak_latency_p95_prior_window": highest("latency_ms_p95"),
         "peak_loss_prior_window": highest("packet_loss_pct"),
         "failed_polls_prior_window": tally(poll_failed()),
     }
-    observed = "monitored_interfaces_observed"
-    measured = aggregate_windows(
-        windows, monitored_polls(staged), {**load_measures(), **reported}, count_members_as=observed
+    sources = [monitored_polls(staged, reported, count_as="monitored_interfaces_observed")]
+    if syslog:
+        logged = {
+            "syslog_events_prior_window": tally(),
+            "critical_events_prior_window": tally(F.col("is_critical_event")),
+            "worst_severity_prior_window": lowest("syslog_severity"),
+        }
+        sources.append(device_syslog(staged, logged))
+    return (
+        windows.aggregate(*sources)
+        .withColumn("load_sum", mean_load())
+        .withColumnRenamed("load_sum", "avg_util_out_prior_window")
+        .drop("load_readings")
     )
-    mean = mean_load().alias("avg_util_out_prior_window")
-    return measured.select(*windows.rows.columns, mean, *reported, observed)
-
-
-def with_syslog(windows: Windows, staged: Staged) -> DataFrame:
-    """Add how much the device logged in each window, and how bad it was."""
-    logged = {
-        "syslog_events_prior_window": tally(),
-        "critical_events_prior_window": tally(F.col("is_critical_event")),
-        "worst_severity_prior_window": lowest("syslog_severity"),
-    }
-    return aggregate_windows(windows, device_syslog(staged), logged)
 
 
 def overlapping_changes(incidents: DataFrame, staged: Staged) -> DataFrame:
@@ -125,16 +125,16 @@ def overlapping_changes(incidents: DataFrame, staged: Staged) -> DataFrame:
         f"overlapping_{name}": highest(name)
         for name in ("change_number", "change_type", "change_risk")
     }
-    openings = by_device_name(_openings(incidents), staged.devices)
+    openings = by_device_name(incidents, staged.devices)
     covered = join_interval_totals(
         openings, "opened_ts", change_windows(staged.changes), "cmdb_ci_clean", described
     )
     return covered.groupBy("incident_number").agg(*combined(described))
 
 
-def with_changes(incidents: DataFrame, staged: Staged) -> DataFrame:
-    """Add the overlapping change, and `opened_during_change_window`, which is never null."""
-    joined = incidents.join(overlapping_changes(incidents, staged), "incident_number", "left")
+def with_changes(incidents: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Add their `overlapping_changes`, and `opened_during_change_window`, which is never null."""
+    joined = incidents.join(overlaps, "incident_number", "left")
     during_change = F.col("overlapping_change_number").isNotNull()
     return joined.withColumn("opened_during_change_window", during_change)
 
@@ -148,18 +148,11 @@ def with_elevated_flag(rows: DataFrame, settings: Settings) -> DataFrame:
 def correlate(incidents: DataFrame, staged: Staged, settings: Settings = DEFAULTS) -> DataFrame:
     """The correlation rows of the given severe incidents.
 
-    The three sources are aggregated apart and only then joined, so none multiplies another.
+    Polls, syslog and changes are each aggregated before they meet, so none multiplies another.
     """
-    openings = _openings(incidents)
-    windows = prior_windows(openings, settings)
-    contexts = (
-        with_telemetry(windows, staged),
-        with_syslog(windows, staged),
-        with_changes(openings, staged),
-    )
-    for context in contexts:
-        incidents = incidents.join(context.drop("device_id", "opened_ts"), "incident_number")
-    return with_elevated_flag(incidents, settings)
+    measured = with_precursors(prior_windows(incidents, settings), staged)
+    changes = overlapping_changes(incidents, staged)
+    return with_elevated_flag(with_changes(measured, changes), settings)
 
 
 def correlate_batch(incidents: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
@@ -220,10 +213,6 @@ def incident_telemetry_correlation(
     return refresh_correlation(warehouse, staged, settings, full_refresh=True).read()
 
 
-def _openings(incidents: DataFrame) -> DataFrame:
-    return incidents.select("incident_number", "device_id", "opened_ts")
-
-
 def _opened_after(staged: Staged, mark: datetime) -> Staged:
     newer = staged.raw["incidents"].where(F.col("opened_ts") > timestamp(mark))
     return Staged(staged.raw.replacing(incidents=newer))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweft.functions.times import GRAINS, truncate
+from netweft.operators.joins import side_by_side
 from netweft.operators.measures import Measures, combined, highest, partials, tally, total
 from netweft.plans.correlation.model import CORRELATION
 from netweft.plans.inventory.dimension import DEVICE_DIMENSION
@@ -187,16 +187,6 @@ class Metrics:
         return grouped.withColumns(ratios).select(*keys, *(self.names or self.definition.metrics))
 
 
-def side_by_side(results: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Line up metrics that were grouped alike on different marts. A null key matches a null key.
-
-    Each mart is aggregated alone beforehand, so the rows of one never multiply another's.
-    """
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), results)
-    metrics = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in metrics))
-
-
 def query_metrics(
     warehouse: Warehouse,
     metrics: Sequence[str],

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.plans.correlation.model import correlate, severe_incidents, with_changes
+from netweft.operators.joins import side_by_side
+from netweft.plans.correlation.model import (
+    correlate,
+    overlapping_changes,
+    severe_incidents,
+    with_changes,
+)
 from netweft.plans.inventory.dimension import locate_devices
 from netweft.plans.metrics.definitions import (
     DEVICE_DIMENSIONS,
@@ -15,7 +21,6 @@ from netweft.plans.metrics.definitions import (
     INCIDENT_METRICS,
     INTERFACE_METRICS,
     Metrics,
-    side_by_side,
 )
 from netweft.plans.staging.models import Staged
 from netweft.plans.telemetry.rollup import performance_rows
@@ -35,7 +40,8 @@ def ticket_metrics(
     staged: Staged, settings: Settings, names: Sequence[str] | None = None
 ) -> Metrics:
     """The incident metrics without telemetry, which only one dimension and no metric needs."""
-    incidents = with_changes(severe_incidents(staged, settings), staged)
+    incidents = severe_incidents(staged, settings)
+    incidents = with_changes(incidents, overlapping_changes(incidents, staged))
     return Metrics(INCIDENT_METRICS, incidents, locate_devices(staged), names)
 
 
@@ -111,7 +117,10 @@ def incident_metrics_cube(
 def cross_fact_metrics(
     spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Put incident and interface metrics side by side for each site and day."""
+    """Put incident and interface metrics side by side for each site and day.
+
+    Each mart is aggregated alone first, so the rows of one never multiply the other's.
+    """
     staged = Staged.open(spark, source_dir)
     marts = (
         ticket_metrics(staged, settings, ["incident_count", "mean_time_to_resolve"]),

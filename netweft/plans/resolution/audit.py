@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from netweft.functions.text import has_text
 from netweft.operators.fuzzy import near_pairs
 from netweft.operators.series import join_as_of
-from netweft.plans.resolution.resolver import (
-    match_devices,
-    method_of,
-    propose_devices,
-    with_device,
-)
+from netweft.plans.resolution.resolver import match_devices, method_of, propose_devices, with_device
 from netweft.plans.staging.models import Staged, clean_devices
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import TableSpec, Warehouse

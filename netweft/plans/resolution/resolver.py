@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.functions.text import first_asset_tag, has_text
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
 from netweft.operators.substrings import possible_names
 from netweft.plans.staging.models import Staged
 from netweft.sources.tables import publish_view

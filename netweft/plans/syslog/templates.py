@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
 from netweft.operators.measures import Measures, combined, highest, lowest, partials, tally
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize

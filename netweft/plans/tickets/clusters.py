@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.operators.graphs import connected_components
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize
 

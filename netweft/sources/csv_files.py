@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.functions.numbers import quotient
-from netweft.operators.lookups import join_lookup
+from netweft.operators.joins import join_lookup
 from netweft.sources.schemas import Columns, ddl
 from netweft.sources.scratch import materialize
 
