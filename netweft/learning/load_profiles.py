@@ -45,7 +45,8 @@ def interface_load_clusters(
     `centre_distance` says how far an interface lies from the mean profile of its cluster.
     """
     profiles = materialize(load_profiles(Staged.open(spark, source_dir).polls))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().count() < 2:
+        # Spark's k-means fails unless it can pick at least two different centres.
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))

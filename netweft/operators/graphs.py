@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netweft.operators.joins import join_lookup
-from netweft.sources.scratch import materialize
+from netweft.sources.scratch import materialize, scratch_location
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,17 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest
-    hash. The graph shrinks by a constant factor on average, so chains of any length take
-    logarithmically many passes and all passes together do linear work (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    In each pass every node points to whichever of itself and its neighbours has the lowest hash,
+    and merges into where that one points. The graph shrinks by a constant factor on average, so
+    chains of any length take logarithmically many passes (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     merges = []
     links = materialize(_distinct_links(links))
     for seed in count():
         if links.isEmpty():
             break
-        merge = materialize(_lowest_neighbours(links, seed))
+        merge = materialize(_merge_targets(links, seed))
         merges.append(merge)
         for end in ("a", "b"):
             moved = links.join(merge.withColumnRenamed("node", end), end)
@@ -50,17 +49,26 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     and the lowest `origin` at that distance. The search goes from nodes to groups and back, so a
     large group is never expanded into its pairs.
     """
+    spark = origins.sparkSession
     memberships = materialize(memberships.distinct())
-    layers = [materialize(origins.select("node", F.col("node").alias("origin")))]
+    layer = origins.select("node", F.col("node").alias("origin"))
+    folder, reader = scratch_location(spark), spark.read.schema(layer.schema)
     lowest_origin = F.min("origin").alias("origin")
-    while not layers[-1].isEmpty():
-        groups = memberships.join(layers[-1], "node").groupBy("group").agg(lowest_origin)
+    previous = layer.limit(0)
+    for hops in count():
+        layer.write.parquet(f"{folder}/hops={hops}")
+        newest = reader.parquet(f"{folder}/hops={hops}")
+        if newest.isEmpty():
+            return reader.parquet(folder)
+        groups = memberships.join(newest, "node").groupBy("group").agg(lowest_origin)
         # A neighbour of the newest layer lies in it, in the one before, or is new.
-        known = reduce(DataFrame.union, layers[-2:])
-        reached = join_lookup(memberships, groups, ["group"]).join(known, "node", "left_anti")
-        layers.append(materialize(reached.groupBy("node").agg(lowest_origin)))
-    numbered = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-    return reduce(DataFrame.union, numbered)
+        layer = (
+            join_lookup(memberships, groups, ["group"])
+            .join(newest.union(previous), "node", "left_anti")
+            .groupBy("node")
+            .agg(lowest_origin)
+        )
+        previous = newest
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     ranked_ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
@@ -76,4 +84,6 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("_offer")
     )
-    return offers.groupBy("node").agg(F.min("_offer")["node"].alias("component"))
+    pointers = offers.groupBy("node").agg(F.min("_offer")["node"].alias("_next"))
+    onward = pointers.toDF("_next", "component")
+    return join_lookup(pointers, onward, ["_next"], "left").select("node", "component")

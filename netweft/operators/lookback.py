@@ -7,7 +7,7 @@ that is quadratic, so the work is arranged differently:
    of a bundle overlap, and an event lies in only a few bundles.
 2. Events are joined to bundles on key and bucket, and pre-aggregated into *slices*. Those that
    lie in every window of the bundle collapse into a single slice. The others collapse by the
-   second, unless the windows themselves are fractions of a second apart.
+   second, unless a window's bound may fall inside that second.
 3. One running aggregate over a bundle's slices goes forwards to each window's end and another
    backwards to its start. Together they give the window's exact result.
 
@@ -16,14 +16,18 @@ The largest group that a task sorts is thus one key's pre-aggregated slices of t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache, reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import SECOND, bucket_start, seconds_between
+from netweft.functions.times import SECOND, bucket_start, seconds_between, timestamp
 from netweft.operators.joins import broadcast_if_small, join_lookup, stack
 from netweft.operators.measures import Measures, combined, partials, tally, total
 from netweft.sources.scratch import materialize
@@ -32,9 +36,11 @@ _BUNDLE = ["_length", "_bundle"]
 # A slice counts for windows that end after its `_end` or start no later than its `_start`, and
 # has only one of the two. A row with both stands for a window.
 _PLACE = ["_start", "_end"]
+# Keeps a scan filter short. Skipping fewer pauses reads more rows and never changes a result.
+_MOST_SKIPPED_PAUSES = 15
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Events:
     """Timed rows, and what to compute from those that fall into a window.
 
@@ -78,6 +84,7 @@ class Windows:
         self._key = key
         self._bundle = [key, *_BUNDLE]
         self._bucket_width = length
+        self._member_spans = cache(self._fan_out_spans)
         own_length = F.lit(length) if own_length is None else own_length
         self._rows = rows.withColumns({"_start": F.col(end) - own_length, "_end": F.col(end)})
         self._bundled = self._rows.select(
@@ -91,7 +98,8 @@ class Windows:
             measures.update(events.measures)
             if events.count_members_as is not None:
                 measures[events.count_members_as] = total(events.count_members_as)
-        timeline = stack([*map(self._slices, sources), self._bundled])
+        pieces = stack([*map(self._slices, sources), self._bundled])
+        timeline = pieces.groupBy(*self._bundle, *_PLACE).agg(*combined(measures))
         results = _sweep(timeline, self._bundle, measures).drop(*_BUNDLE)
         joined = join_lookup(self._rows, results, [self._key, *_PLACE], "left")
         return joined.select(*self.columns, *measures)
@@ -109,10 +117,28 @@ class Windows:
         """The events that lie in no window of their key."""
         return self._join_bundles(events, "left_anti").select(*events.rows.columns)
 
+    def scan_filter(self) -> Callable[[str], Column]:
+        """Make conditions on an event time that hold in every window and that reach a file scan.
+
+        A condition is the windows' whole period less its longest pauses, which are found from
+        one collected row per calendar day.
+        """
+        by_day = self._rows.groupBy(F.col("_end").cast("date")).agg(F.min("_start"), F.max("_end"))
+        days = sorted(row[1:] for row in by_day.dropna().collect())
+        pauses = [(end, start) for (_, end), (start, _) in pairwise(days) if end < start]
+        longest = nlargest(_MOST_SKIPPED_PAUSES, pauses, key=lambda pause: pause[1] - pause[0])
+        bounds = [days[0][0], *chain(*sorted(longest)), days[-1][1]] if days else []
+
+        def condition(ts: str) -> Column:
+            periods = zip(map(timestamp, bounds[::2]), map(timestamp, bounds[1::2]))
+            return reduce(or_, (F.col(ts).between(*period) for period in periods), F.lit(False))
+
+        return condition
+
     def _spans(self) -> DataFrame:
         """One row per bundle and time bucket that its windows reach into."""
         width = F.lit(self._bucket_width)
-        fraction = seconds_between("_bundle", "_end") % 1
+        fraction = F.make_dt_interval(secs=seconds_between("_bundle", "_end") % 1)
         earlier_buckets = F.call_function("div", F.col("_last_end") - F.col("_first_start"), width)
         return (
             self._bundled.groupBy(*self._bundle)
@@ -121,14 +147,17 @@ class Windows:
                 F.max("_start").alias("_last_start"),
                 F.min("_end").alias("_first_end"),
                 F.max("_end").alias("_last_end"),
-                (F.min(fraction) == F.max(fraction)).alias("_whole_seconds_apart"),
+                # Counted from `_tick`, each second is free of window ends for its first `_calm`.
+                (F.col("_bundle") + F.max(fraction) - F.lit(SECOND)).alias("_tick"),
+                (F.lit(SECOND) - (F.max(fraction) - F.min(fraction))).alias("_calm"),
             )
+            .withColumn("_start_tick", F.col("_tick") - F.col("_length"))
             .withColumn("_back", F.explode(F.sequence(F.lit(0), earlier_buckets + 1)))
             .withColumn("_span_bucket", F.col("_bundle") - width * F.col("_back"))
             .where(F.col("_span_bucket") + width > F.col("_first_start"))
         )
 
-    def _member_spans(self, events: Events) -> DataFrame:
+    def _fan_out_spans(self, events: Events) -> DataFrame:
         """The spans fanned out to members, which saves shuffling all events to look up their key.
 
         Spans from times without any event are dropped first, or a long history of windows could
@@ -156,18 +185,17 @@ class Windows:
 
     def _placed(self, events: Events) -> DataFrame:
         """Give each event the coarsest place that every window of its bundle treats alike."""
-        ts, last_start, first_end = F.col(events.ts), F.col("_last_start"), F.col("_first_end")
-
-        def snapped(origin: Column) -> Column:
-            on_second = origin + F.lit(SECOND) * (ts - origin).cast("long")
-            return F.when(F.col("_whole_seconds_apart"), on_second).otherwise(ts)
-
-        early = F.when(ts < last_start, snapped(F.col("_first_start")))
-        return self._join_bundles(events, "inner").withColumns(
-            {
-                "_start": early.when(ts < first_end, last_start),
-                "_end": F.when(ts >= first_end, snapped(first_end)),
-            }
+        ts, last_start = F.col(events.ts), F.col("_last_start")
+        is_early, is_late = ts < last_start, ts >= F.col("_first_end")
+        tick = F.when(is_late, F.col("_tick")).when(is_early, F.col("_start_tick"))
+        on_second = tick + F.lit(SECOND) * (ts - tick).cast("long")
+        calm, second = F.col("_calm"), F.col("_second")
+        snapped = F.when((calm == F.lit(SECOND)) | (ts - second < calm), second).otherwise(ts)
+        return (
+            self._join_bundles(events, "inner")
+            .withColumn("_second", on_second)
+            .withColumn("_start", F.when(is_early, snapped).when(~is_late, last_start))
+            .withColumn("_end", F.when(is_late, snapped))
         )
 
     def _slices(self, events: Events) -> DataFrame:
@@ -210,7 +238,7 @@ class Windows:
 
 
 def _sweep(timeline: DataFrame, group: list[str], measures: Measures) -> DataFrame:
-    """From a mix of slices and windows, answer each distinct window with its group's slices."""
+    """From a mix of slices and windows, answer each window with its group's slices."""
     is_window = F.col("_start").isNotNull() & F.col("_end").isNotNull()
     running = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forwards = running.orderBy(F.asc_nulls_last("_end"), F.desc("_is_window"))
@@ -220,8 +248,7 @@ def _sweep(timeline: DataFrame, group: list[str], measures: Measures) -> DataFra
         so_far = measure.combine(name)
         answers.append(measure.add(so_far.over(forwards), so_far.over(backwards)).alias(name))
     return (
-        timeline.groupBy(*group, *_PLACE)
-        .agg(is_window.alias("_is_window"), *combined(measures))
+        timeline.withColumn("_is_window", is_window)
         .select(*group, *_PLACE, "_is_window", *answers)
         .where("_is_window")
         .drop("_is_window")

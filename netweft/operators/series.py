@@ -17,14 +17,26 @@ from netweft.operators.joins import side_by_side, stack
 from netweft.operators.measures import Measures, combined, partials
 
 
-def with_previous(rows: DataFrame, key: str, ts: str, values: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of `ts` and `values` from the key's preceding row.
+def find_steps(
+    rows: DataFrame, key: str, ts: str, values: Sequence[str], condition: Column
+) -> DataFrame:
+    """The rows that meet `condition`, which compares them with the key's preceding row.
 
-    `rows` must have one row per key and time. It is read twice.
+    That row's `ts` and `values` are added as the struct `previous`. `rows` must have one row per
+    key and time.
     """
-    offered = rows.withColumn("_offer", F.struct(ts, *values))
-    carried = _carry_forward(offered, [key], ts, [])
-    return carried.select(*rows.columns, F.col("_carried").alias("previous"))
+    state, bucket = F.struct(ts, *values), Window.partitionBy(key, "_bucket").orderBy(ts)
+    # Only a bucket's first and last rows go on to meet those of the key's other buckets.
+    is_inner = F.col("previous").isNotNull() & F.col("_next_ts").isNotNull()
+    across_buckets = Window.partitionBy(key, F.when(is_inner, F.col("_bucket"))).orderBy(ts)
+    return (
+        rows.withColumn("_bucket", bucket_start(ts, HOUR))
+        .withColumns({"previous": F.lag(state).over(bucket), "_next_ts": F.lead(ts).over(bucket)})
+        .where(condition | ~is_inner)
+        .withColumn("previous", F.coalesce("previous", F.lag(state).over(across_buckets)))
+        .where(condition)
+        .select(*rows.columns, "previous")
+    )
 
 
 def join_as_of(
@@ -37,11 +49,28 @@ def join_as_of(
     """
     added = [name for name in history.columns if name not in on]
     asking = rows.select(*on, F.col(ts).alias("_ts"), F.struct(*rows.columns).alias("_row"))
-    offering = history.select(*on, F.col(history_ts).alias("_ts"), F.struct(*added).alias("_offer"))
+    offering = history.dropna(subset=[*on, history_ts]).select(
+        *on, F.col(history_ts).alias("_ts"), F.struct(*added).alias("_offer")
+    )
+    timeline = stack([asking, offering]).withColumn("_bucket", bucket_start("_ts", HOUR))
     is_asking = F.col("_offer").isNull()
-    answered = _carry_forward(stack([asking, offering]), on, "_ts", [is_asking]).where(is_asking)
-    undated = rows.where(F.col(ts).isNull())
-    return stack([answered.select("_row.*", "_carried.*"), undated])
+
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = earlier.partitionBy(*on).orderBy("_bucket")
+    earlier_in_bucket = earlier.partitionBy(*on, "_bucket").orderBy("_ts", is_asking)
+    inherited = (
+        timeline.groupBy(*on, "_bucket")
+        .agg(F.max_by("_offer", F.when(~is_asking, F.col("_ts"))).alias("_final"))
+        .select(*on, "_bucket", F.last("_final", True).over(earlier_buckets).alias("_inherited"))
+    )
+    answer = F.coalesce(F.last("_offer", True).over(earlier_in_bucket), "_inherited")
+    answered = (
+        timeline.join(inherited, [*on, "_bucket"], "left")
+        .withColumn("_answer", answer)
+        .where(is_asking)
+        .select("_row.*", "_answer.*")
+    )
+    return stack([answered, rows.where(F.col(ts).isNull())])
 
 
 def find_sessions(
@@ -99,30 +128,6 @@ def fill_hours(series: DataFrame, key: str, hour: str, spanning: DataFrame) -> D
     return side_by_side([series.where(F.col(hour).between(span[0], span[1])), grid], [key, hour])
 
 
-def _carry_forward(
-    rows: DataFrame, keys: Sequence[str], ts: str, tie_breaks: Sequence[Column]
-) -> DataFrame:
-    """Add `_carried`, the latest non-null `_offer` of an earlier row. Undated rows are dropped."""
-    bucketed = rows.withColumn("_bucket", bucket_start(ts, HOUR))
-    earlier_buckets = (
-        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offered_at = F.when(F.col("_offer").isNotNull(), F.col(ts))
-    inherited = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.max_by("_offer", offered_at).alias("_final"))
-        .select(*keys, "_bucket", F.last("_final", True).over(earlier_buckets).alias("_inherited"))
-    )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(ts, *tie_breaks)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return bucketed.join(inherited, [*keys, "_bucket"], "left").withColumn(
-        "_carried", F.coalesce(F.last("_offer", True).over(earlier_rows), "_inherited")
-    )
-
-
 def _chain_pieces(
     pieces: DataFrame, group: list[str], gap: timedelta, measures: Measures
 ) -> DataFrame:

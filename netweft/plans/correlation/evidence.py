@@ -17,8 +17,10 @@ from netweft.plans.correlation.model import (
     load_measures,
     mean_load,
     monitored_polls,
+    poll_precursors,
     prior_windows,
     severe_incidents,
+    syslog_precursors,
     with_elevated_flag,
     with_precursors,
 )
@@ -58,7 +60,7 @@ def telemetry_gap_reasons(
         F.when(opened.isNull(), "no_opened_time")
         .when(F.col("is_monitored").isNull(), "no_monitored_interface")
         .when(opened <= first_poll, "before_telemetry")
-        .when(F.col("monitored_interfaces_observed").isNull(), "no_polls")
+        .when(F.col("failed_polls_prior_window").isNull(), "no_polls")
         .otherwise("no_readings")
     )
     explained = uncovered.select(
@@ -149,7 +151,8 @@ def lookback_sensitivity(
     )
     length = F.lit(HOUR) * F.col("lookback_hours")
     windows = Windows(trials, "device_id", "opened_ts", min(hours) * HOUR, own_length=length)
-    return with_elevated_flag(with_precursors(windows, staged), settings).select(
+    measured = with_precursors(windows, poll_precursors(staged), syslog_precursors(staged))
+    return with_elevated_flag(measured, settings).select(
         "incident_number",
         "lookback_hours",
         "avg_util_out_prior_window",
@@ -164,4 +167,4 @@ def lookback_sensitivity(
 
 def _measured_incidents(staged: Staged, settings: Settings) -> DataFrame:
     windows = prior_windows(severe_incidents(staged, settings), settings)
-    return with_precursors(windows, staged, syslog=False)
+    return with_precursors(windows, poll_precursors(staged))

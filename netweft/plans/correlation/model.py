@@ -89,8 +89,8 @@ def mean_load() -> Column:
     return F.try_divide("load_sum", "load_readings")
 
 
-def with_precursors(windows: Windows, staged: Staged, syslog: bool = True) -> DataFrame:
-    """Add what the device's monitored interfaces reported in each window, and what it logged."""
+def poll_precursors(staged: Staged, count_interfaces: bool = False) -> Events:
+    """What a device's monitored interfaces reported. Counting them doubles the work per poll."""
     reported = {
         **load_measures(),
         "peak_util_out_prior_window": highest("utilization_pct_out"),
@@ -99,14 +99,22 @@ def with_precursors(windows: Windows, staged: Staged, syslog: bool = True) -> Da
         "peak_loss_prior_window": highest("packet_loss_pct"),
         "failed_polls_prior_window": tally(poll_failed()),
     }
-    sources = [monitored_polls(staged, reported, count_as="monitored_interfaces_observed")]
-    if syslog:
-        logged = {
-            "syslog_events_prior_window": tally(),
-            "critical_events_prior_window": tally(F.col("is_critical_event")),
-            "worst_severity_prior_window": lowest("syslog_severity"),
-        }
-        sources.append(device_syslog(staged, logged))
+    count_as = "monitored_interfaces_observed" if count_interfaces else None
+    return monitored_polls(staged, reported, count_as)
+
+
+def syslog_precursors(staged: Staged) -> Events:
+    """How much a device logged, and how bad it was."""
+    logged = {
+        "syslog_events_prior_window": tally(),
+        "critical_events_prior_window": tally(F.col("is_critical_event")),
+        "worst_severity_prior_window": lowest("syslog_severity"),
+    }
+    return device_syslog(staged, logged)
+
+
+def with_precursors(windows: Windows, *sources: Events) -> DataFrame:
+    """Measure `poll_precursors` and any further sources in each window."""
     return (
         windows.aggregate(*sources)
         .withColumn("load_sum", mean_load())
@@ -150,24 +158,18 @@ def correlate(incidents: DataFrame, staged: Staged, settings: Settings = DEFAULT
 
     Polls, syslog and changes are each aggregated before they meet, so none multiplies another.
     """
-    measured = with_precursors(prior_windows(incidents, settings), staged)
+    sources = poll_precursors(staged, count_interfaces=True), syslog_precursors(staged)
+    measured = with_precursors(prior_windows(incidents, settings), *sources)
     changes = overlapping_changes(incidents, staged)
     return with_elevated_flag(with_changes(measured, changes), settings)
 
 
 def correlate_batch(incidents: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
-    """`correlate` for a few incidents, reading only the period of telemetry that they can touch."""
-    first, last = incidents.agg(F.min("opened_ts"), F.max("opened_ts")).first()
-
-    def near(source: str, ts: str) -> DataFrame:
-        if first is None:
-            return staged.raw[source].limit(0)
-        in_reach = F.col(ts).between(timestamp(first) - F.lit(settings.lookback), timestamp(last))
-        return staged.raw[source].where(in_reach)
-
+    """`correlate` for a few incidents, reading only the periods of telemetry that they touch."""
+    in_reach = prior_windows(incidents, settings).scan_filter()
     nearby = staged.raw.replacing(
-        interface_polls=near("interface_polls", "metric_ts"),
-        syslog_events=near("syslog_events", "event_ts"),
+        interface_polls=staged.raw["interface_polls"].where(in_reach("metric_ts")),
+        syslog_events=staged.raw["syslog_events"].where(in_reach("event_ts")),
     )
     return correlate(incidents, Staged(nearby), settings)
 

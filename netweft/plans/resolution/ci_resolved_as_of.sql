@@ -4,7 +4,8 @@ WITH tickets AS (
     FROM $stage_incident
 ),
 past AS (
-    SELECT device_id, exported_ts, lower(trim(hostname, ' ')) AS host, lower(trim(fqdn, ' ')) AS fqdn
+    SELECT device_id, exported_ts,
+           lower(trim(hostname, ' ')) AS host, lower(trim(fqdn, ' ')) AS fqdn
     FROM device_exports
 ),
 pairs AS (

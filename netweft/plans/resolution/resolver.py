@@ -72,7 +72,8 @@ def match_devices(
     """The (`key`, `device_id`, `match_method`) of each ticket that some rule matches."""
     proposals = propose_devices(tickets, devices, key, within)
     winners = proposals.groupBy(key).agg(best_proposal().alias("best"))
-    return winners.select(key, "best.device_id", method_of(F.col("best.tier")).alias("match_method"))
+    method = method_of(F.col("best.tier")).alias("match_method")
+    return winners.select(key, "best.device_id", method)
 
 
 def with_device(
@@ -95,10 +96,13 @@ def resolve_incidents(incidents: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def publish_resolution(staged: Staged) -> DataFrame:
+    return publish_view(resolve_incidents(staged.incidents, staged.devices), "ci_resolved")
+
+
 def ci_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tie each incident to one device, say by which rule, and publish the result as a view."""
-    staged = Staged.open(spark, source_dir)
-    return publish_view(resolve_incidents(staged.incidents, staged.devices), "ci_resolved")
+    return publish_resolution(Staged.open(spark, source_dir))
 
 
 def _whole_values(tickets: DataFrame, carried: list[str]) -> DataFrame:

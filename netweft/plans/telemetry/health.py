@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netweft.functions.times import HOUR, bucket_start
 from netweft.operators.intervals import join_interval_totals
 from netweft.operators.measures import Measures, highest, lowest, partials, tally
-from netweft.operators.series import with_previous
+from netweft.operators.series import find_steps
 from netweft.plans.inventory.dimension import locate_devices
 from netweft.plans.staging.models import Staged
 from netweft.plans.tickets.change_windows import by_device_name, change_windows
@@ -61,10 +61,9 @@ def device_reboots(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*reading)
         .agg(F.min("uptime_seconds").alias("uptime_seconds"))
     )
+    fell = F.col("uptime_seconds") < F.col("previous.uptime_seconds")
     reboots = materialize(
-        with_previous(uptimes, "device_id", "metric_ts", ["uptime_seconds"])
-        .where(F.col("uptime_seconds") < F.col("previous.uptime_seconds"))
-        .select(
+        find_steps(uptimes, "device_id", "metric_ts", ["uptime_seconds"], fell).select(
             *uptimes.columns,
             F.col("previous.metric_ts").alias("previous_ts"),
             F.col("previous.uptime_seconds").alias("previous_uptime_seconds"),

@@ -28,9 +28,10 @@ def open_incident_backlog(
         next_whole_hour = truncate(ts - F.lit(MICROSECOND), "hour") + F.lit(HOUR)
         return F.struct(next_whole_hour.alias("date_hour"), change.alias("change"))
 
+    steps = F.array(step(opened, ever_open), step(resolved, -ever_open))
     is_severe = F.col("incident_severity").isin(*settings.severities)
     changes = (
-        incidents.select("*", F.inline(F.array(step(opened, ever_open), step(resolved, -ever_open))))
+        incidents.select("*", F.inline(steps))
         .groupBy("assignment_group", "date_hour")
         .agg(
             F.sum("change").alias("open_count"),

@@ -13,7 +13,7 @@ from netweft.operators.checks import Suite, run_checks
 from netweft.plans.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from netweft.plans.resolution.rates import ResolutionRate
 from netweft.plans.staging.models import STAGING_MODELS, Staged
-from netweft.plans.warehouse.models import MODELS, Build, with_ancestors
+from netweft.plans.warehouse.models import MODELS, Build, publish_models, with_ancestors
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
 from netweft.sources.tables import TableSpec, Warehouse
@@ -67,14 +67,11 @@ def warehouse_build(
     warehouse = Warehouse(spark, warehouse_dir)
     run = Build(Staged.open(spark, source_dir), warehouse, settings, as_of, full_refresh)
 
-    built = [name for name in names if name != _GATED_MODEL]
-    for name in built:
-        run.model(name)
-    if _GATED_MODEL in names:
-        gate = ResolutionRate(settings.min_resolution_rate)
-        if gate.violations(run.model("ci_resolved"), run.model).isEmpty():
-            run.model(_GATED_MODEL)
-            built.append(_GATED_MODEL)
+    gate = ResolutionRate(settings.min_resolution_rate)
+    built = list(names)
+    if _GATED_MODEL in names and not gate.violations(run.model("ci_resolved"), run.model).isEmpty():
+        built.remove(_GATED_MODEL)
+    run.build(built)
 
     sources = [STAGING_MODELS[name][0] for name in built if name in STAGING_MODELS]
     suite = _checks_on([*sources, *built], settings)
@@ -121,15 +118,27 @@ def gated_build(
         for name in ready:
             own = [result for result in results if result.model == name]
             failed = sum(result.status == "fail" for result in own)
-            rows = own[0].model_rows if own else run.model(name).count()
-            outcomes.append((name, "failed" if failed else "passed", rows, failed))
+            size = own[0].model_rows if own else run.model(name).count()
+            outcomes.append((name, "failed" if failed else "passed", size, failed))
             waiting.remove(name)
             if not failed:
                 passed.add(name)
     outcomes += [(name, "skipped", None, None) for name in waiting]
-    return spark.createDataFrame(
-        outcomes, "model string, status string, row_count bigint, failed_checks bigint"
-    )
+    columns = "model: string, status: string, row_count: bigint, failed_checks: bigint"
+    rows = (F.struct(*map(F.lit, outcome)).cast(f"struct<{columns}>") for outcome in outcomes)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+
+
+def check_stored_models(
+    staged: Staged, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run every declared check on the sources and the warehouse as they are, building nothing."""
+    published = publish_models(staged, warehouse)
+
+    def models(name: str) -> DataFrame:
+        return warehouse.spark.table(name) if name in published else staged.raw[name]
+
+    return run_checks(_checks_on([*SOURCE_CHECKS, *published], settings), models)
 
 
 def _checks_on(names: Sequence[str], settings: Settings) -> Suite:

@@ -19,8 +19,10 @@ skipped AS (
     ) AS lineage (descendant, ancestors)
     JOIN failing ON list_contains(ancestors, model)
 )
-SELECT model, CASE WHEN is_skipped THEN 'skipped' WHEN n > 0 THEN 'failed' ELSE 'passed' END AS status,
-       if(is_skipped, NULL, size) AS row_count, if(is_skipped, NULL, coalesce(n, 0)) AS failed_checks
+SELECT model,
+       CASE WHEN is_skipped THEN 'skipped' WHEN n > 0 THEN 'failed' ELSE 'passed' END AS status,
+       if(is_skipped, NULL, size) AS row_count,
+       if(is_skipped, NULL, coalesce(n, 0)) AS failed_checks
 FROM (SELECT *, model IN (FROM skipped) AS is_skipped FROM $model_sizes)
 LEFT JOIN (SELECT model, count(*) AS n FROM failing GROUP BY model) USING (model)
 WHERE model <> 'device_snapshot'

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from netweft.operators.checks import Suite, run_checks
-from netweft.plans.correlation.model import refresh_correlation
+from netweft.plans.correlation.model import CORRELATION, refresh_correlation
 from netweft.plans.inventory.dimension import DEVICE_DIMENSION, describe_devices
-from netweft.plans.inventory.history import as_export, record_exports
+from netweft.plans.inventory.history import DEVICE_HISTORY, as_export, record_exports
 from netweft.plans.metrics.spine import TIME_SPINE, data_clock, spine_hours
-from netweft.plans.resolution.resolver import resolve_incidents
+from netweft.plans.resolution.resolver import publish_resolution
 from netweft.plans.staging.models import STAGING_MODELS, Staged
 from netweft.plans.staging.views import publish_staging_view
-from netweft.plans.telemetry.rollup import refresh_performance, refresh_rollup
+from netweft.plans.telemetry.rollup import (
+    HOURLY_ROLLUP,
+    PERFORMANCE,
+    refresh_performance,
+    refresh_rollup,
+)
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Warehouse, publish_view
 
+_CONCURRENT_MODELS = 8
+
 
 @dataclass(frozen=True)
 class Model:
@@ -48,27 +58,53 @@ class Build:
         self.settings = settings
         self.full_refresh = full_refresh
         self._as_of = as_of
+        self._as_of_lock = Lock()
         self._built: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in MODELS}
 
-    @cached_property
+    @property
     def as_of(self) -> datetime:
-        return self._as_of or data_clock(self.staged)
+        with self._as_of_lock:
+            self._as_of = self._as_of or data_clock(self.staged)
+            return self._as_of
 
     def model(self, name: str) -> DataFrame:
         """The rows of a model, or of a raw source."""
         if name not in MODELS:
             return self.staged.raw[name]
-        if name not in self._built:
-            for parent in MODELS[name].parents:
-                self.model(parent)
-            self._built[name] = MODELS[name].build(self)
-        return self._built[name]
+        for parent in MODELS[name].parents:
+            self.model(parent)
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = MODELS[name].build(self)
+            return self._built[name]
+
+    def build(self, names: Iterable[str]) -> None:
+        """Build several models. Those that do not depend on each other share the cluster."""
+        with ThreadPoolExecutor(_CONCURRENT_MODELS) as pool:
+            inherit = inheritable_thread_target(self.warehouse.spark)
+            started = [pool.submit(copy_context().run, inherit(self.model), name) for name in names]
+        for model in started:
+            model.result()
 
     def check(self, suite: Suite) -> DataFrame:
         """Run a suite on its models, building those that are not built yet."""
+        self.build(suite)
         return run_checks(suite, self.model)
 
 
+def publish_models(staged: Staged, warehouse: Warehouse) -> list[str]:
+    """Open a built warehouse for SQL: publish every view, and every stored table as a view too."""
+    for name in STAGING_MODELS:
+        publish_staging_view(staged, name)
+    publish_resolution(staged)
+    specs = (TIME_SPINE, DEVICE_HISTORY, DEVICE_DIMENSION, HOURLY_ROLLUP, PERFORMANCE, CORRELATION)
+    stored = [table for table in map(warehouse.table, specs) if table.exists()]
+    for table in stored:
+        publish_view(table.read(), table.spec.name)
+    return [*STAGING_MODELS, "ci_resolved", *(table.spec.name for table in stored)]
+
+
 def with_ancestors(names: Iterable[str]) -> list[str]:
     """The named models and all that they depend on, parents first."""
     wanted = set(names)
@@ -86,9 +122,8 @@ def _staging_view(name: str) -> Model:
 
 
 def _resolution(run: Build) -> DataFrame:
-    view = publish_view(resolve_incidents(run.staged.incidents, run.staged.devices), "ci_resolved")
     # The gate, the checks and the correlation all read this view, so a run computes it once.
-    return materialize(view)
+    return materialize(publish_resolution(run.staged))
 
 
 def _dimension(run: Build) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH declared AS (
-    SELECT check_name, split_part(target, '.', 1) AS model, split_part(target, '.', 2) AS column_name
+    SELECT check_name, split_part(target, '.', 1) AS model,
+           split_part(target, '.', 2) AS column_name
     FROM (VALUES
         ('unique', ['stage_site.site_code', 'stage_device.device_id',
                     'stage_interface.interface_id', 'stage_syslog_event.event_id',

@@ -13,6 +13,9 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes wide plans slow to assemble.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Refreshes and micro-batches run the same stages again and again, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from netweft.functions.numbers import quotient
 from netweft.operators.joins import join_lookup
+from netweft.sources.files import SharedPath
 from netweft.sources.schemas import Columns, ddl
 from netweft.sources.scratch import materialize
 
@@ -64,10 +65,12 @@ def read_lines(spark: SparkSession, folder: str, name_prefix: str = "") -> DataF
 
     The folder holds plain files, or the subfolders that `write_files` makes.
     """
-    text = spark.read.text(folder)
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    if SharedPath(spark, f"{folder}/file_name=*").matches_any():
+        text, name = spark.read.schema("value string, file_name string").text(folder), "file_name"
+    else:
+        text, name = spark.read.text(folder), "_metadata.file_name"
     lines = text.select(
-        name.cast("string").alias("file_name"),
+        F.col(name).alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),

@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything exists that this path matches as a glob pattern."""
+        return bool(self._system.globStatus(self._path))
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

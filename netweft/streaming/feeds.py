@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netweft.functions.times import MINUTE, duration, to_instant
+from netweft.functions.times import MINUTE, duration, timestamp, to_instant
 from netweft.sources.raw import RawSources
 from netweft.sources.schemas import SCHEMAS, ddl
 from netweft.sources.tables import Warehouse
@@ -74,12 +74,11 @@ class Replay:
         if not inbox.exists():
             rows = self._raw[source]
             shares = [part / self._deliveries for part in range(1, self._deliveries + 1)]
-            cuts = rows.agg(F.percentile_approx(arrival, shares)).scalar()
-            passed = F.filter("cuts", lambda cut: cut < F.col(arrival))
-            numbered = rows.withColumn("cuts", cuts).select(
-                *rows.columns, F.coalesce(F.array_size(passed), F.lit(0)).alias("delivery")
-            )
-            numbered.write.mode("overwrite").partitionBy("delivery").parquet(str(outbox))
+            cuts = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+            passed = (F.when(F.col(arrival) > timestamp(cut), 1).otherwise(0) for cut in cuts[:-1])
+            numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
+            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("delivery").parquet(str(outbox))
             inbox.make_folder()
         self._sources.append(source)
         return read_feed(self._raw.spark, str(inbox), source)
@@ -92,4 +91,4 @@ class Replay:
                 if part.exists():
                     part.rename(self._folder / f"{source}/inbox/{number}")
             for writer in writers:
-                catch_up(writer)
+                catch_up(self._raw.spark, writer)

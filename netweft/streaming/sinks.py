@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from netweft.sources.scratch import materialize, scratch_scope
 from netweft.sources.tables import TableSpec, Warehouse
@@ -59,9 +59,21 @@ def append_to(stream: DataFrame, warehouse: Warehouse, name: str, day: str) -> D
     return writer.option("path", str(warehouse.folder / name))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process whatever has arrived since the writer last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Process whatever has arrived since the writer last ran, then stop.
+
+    The empty batch that Spark would add just to expire state is left out, since the next run
+    expires it anyway and none of these streams holds results back until then.
+    """
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
+    query.awaitTermination()
+    return query
 
 
 def _checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:

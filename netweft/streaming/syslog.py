@@ -1,4 +1,4 @@
-"""Sliding counts over the syslog stream, and its critical events joined to a stream of incidents."""
+"""Sliding counts over the syslog stream, and its critical events joined to incoming incidents."""
 
 from __future__ import annotations
 
@@ -99,10 +99,8 @@ def write_incident_events(
         .dropDuplicatesWithinWatermark(["incident_number"])
         .withColumn("hour", F.explode(hours))
     )
-    events = (
-        distinct_events(syslog.where(F.col("severity") <= CRITICAL_SEVERITY), settings)
-        .withColumn("hour", period_number("event_ts", HOUR))
-    )
+    critical = distinct_events(syslog.where(F.col("severity") <= CRITICAL_SEVERITY), settings)
+    events = critical.withColumn("hour", period_number("event_ts", HOUR))
     event_time, opened_time = F.col("event_time"), F.col("opened_time")
     in_lookback = (event_time >= opened_time - lookback) & (event_time < opened_time)
     pairs = openings.join(events, ["device_id", "hour"]).where(in_lookback)
@@ -140,5 +138,5 @@ def stream_incident_syslog_join(
         write_severe_openings(replay.stream("incidents", "opened_ts"), warehouse, raw, settings),
         write_incident_events(replay.stream("syslog_events"), warehouse, settings),
     )
-    stored = spark.read.schema(ddl(_INCIDENT_EVENT)).parquet(str(warehouse.folder / INCIDENT_EVENTS))
-    return stored.select(*_INCIDENT_EVENT)
+    reader = spark.read.schema(ddl(_INCIDENT_EVENT))
+    return reader.parquet(str(warehouse.folder / INCIDENT_EVENTS)).select(*_INCIDENT_EVENT)

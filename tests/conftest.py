@@ -8,13 +8,16 @@ from pathlib import Path
 import pytest
 
 from netweft.session import open_session
+from netweft.sources.tables import Warehouse
+from tests.odd_network import OddNetwork
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Clocks in this zone skip an hour on 2024-03-31, in the middle of the sample telemetry, so
         # any calculation that depends on the session's zone shows up as a wrong result.
@@ -41,6 +44,22 @@ def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("odd"), **OddNetwork(seed=2).tables())
+
+
+@pytest.fixture
+def sources(tmp_path_factory):
+    """Makes a new source folder from records given by table."""
+    return lambda **tables: write_sources(tmp_path_factory.mktemp("sources"), **tables)
+
+
+@pytest.fixture
+def warehouse(spark, warehouse_dir) -> Warehouse:
+    return Warehouse(spark, warehouse_dir)
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -117,7 +117,7 @@ class OddNetwork:
             "interface_id": f"IF-{self.pick(0, *self.random.choices(range(32), k=2))}",
             "metric_ts": moment,
             "received_ts": self.arrival(moment),
-            "utilization_pct_out": self.pick(0.0, 12.25, 40.5, 79.75, 80.0, 100.0, 130.0, -1.0, None),
+            "utilization_pct_out": self.pick(0, 12.25, 40.5, 79.75, 80, 100, 130, -1, None),
             "poll_status": self.pick("ok", "ok", "ok", "ok", "timeout", "partial", "OK", "", None),
             **{name: self.or_null(self.random.randrange(9)) for name in counters},
             **{name: self.or_null(self.gauge()) for name in gauges},
@@ -153,10 +153,11 @@ class OddNetwork:
 
     def incident(self, number: int) -> dict:
         opened = self.moment() - timedelta(days=self.pick(0, 0, 0, 0, 0, 0, 0, -1, 2, 45))
+        resolved = opened + timedelta(seconds=self.pick(0, 1, -90, 9000))
         return {
             "incident_number": f"INC{number}",
             "opened_ts": self.or_null(opened),
-            "resolved_ts": self.or_null(opened + timedelta(seconds=self.pick(0, 1, -90, 9000)), 0.3),
+            "resolved_ts": self.or_null(resolved, 0.3),
             "severity": self.pick("S1", "S1", "S2", "S2", "S3", "s1", None),
             "assignment_group": self.pick("wan", "noc", "", None),
             "short_description": self.or_null(f"{'.' * self.pick(0, 250)}{self.item()} is DOWN"),

@@ -31,6 +31,65 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-03-31 {text}")
 
 
+def device(number: int, hostname: str | None = None, **columns) -> dict:
+    hostname = f"sw-{number}" if hostname is None else hostname
+    names = {"hostname": hostname, "fqdn": f"{hostname}.net.example"}
+    return {"device_id": f"DEV-{number}", **names, **columns}
+
+
+def interface(number: int, on_device: int = 1, **columns) -> dict:
+    ids = {"interface_id": f"IF-{number}", "device_id": f"DEV-{on_device}"}
+    return {**ids, "is_monitored": True, **columns}
+
+
+def poll(time: str, load: float | None = 10.0, on: int = 1, received: str = "", **columns) -> dict:
+    times = {"metric_ts": at(time), "received_ts": at(received or time)}
+    readings = {"utilization_pct_out": load, "poll_status": "ok"}
+    return {"interface_id": f"IF-{on}", **times, **readings, **columns}
+
+
+def event(number: int, time: str, severity: int | None = 3, received: str = "", **columns) -> dict:
+    times = {"event_ts": at(time), "received_ts": at(received or time)}
+    return {"event_id": number, "device_id": "DEV-1", "severity": severity, **times, **columns}
+
+
+def incident(number: str, opened: str | None = "10:00", ci: str | None = "sw-1", **columns) -> dict:
+    ticket = {"opened_ts": opened and at(opened), "cmdb_ci": ci, "severity": "S1"}
+    return {"incident_number": number, **ticket, **columns}
+
+
+def change(number: str, start: str | None, end: str | None, ci: str = "sw-1", **columns) -> dict:
+    times = {"planned_start_ts": start and at(start), "planned_end_ts": end and at(end)}
+    return {"change_number": number, "cmdb_ci": ci, **times, **columns}
+
+
+def clean_network() -> dict[str, list[dict]]:
+    """One of everything, passing every declared check."""
+    return {
+        "sites": [{"site_code": "A", "region": "north"}],
+        "devices": [device(1, site_code="A")],
+        "interfaces": [interface(1)],
+        "interface_polls": [poll("09:30")],
+        "device_health": [{"device_id": "DEV-1", "metric_ts": at("09:30")}],
+        "syslog_events": [event(1, "09:30")],
+        "incidents": [incident("INC1")],
+        "change_requests": [change("CHG1", "09:00", "11:00", outcome="successful")],
+        "issues": [{"issue_key": "NET-1"}],
+    }
+
+
+def data_files(folder) -> set[str]:
+    """A folder's Parquet files. Spark names them afresh whenever it writes them."""
+    root = Path(str(folder))
+    return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
+
+
+def final_plan(result) -> str:
+    """The physical plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def arrow_table(columns: dict[str, str], records: list[dict]) -> pa.Table:
     unknown = {name for record in records for name in record} - set(columns)
     assert not unknown, f"unknown columns {unknown}"
@@ -41,7 +100,8 @@ def arrow_table(columns: dict[str, str], records: list[dict]) -> pa.Table:
 def frame(spark, schema: str, rows):
     """A DataFrame from tuples, with a schema like "key string, ts timestamp_ntz"."""
     columns = dict(part.split() for part in schema.split(","))
-    return spark.createDataFrame(arrow_table(columns, [dict(zip(columns, row)) for row in rows]))
+    table = arrow_table(columns, [dict(zip(columns, row)) for row in rows])
+    return spark.createDataFrame(table, schema)
 
 
 def write_records(path: Path, source: str, records: list[dict]) -> None:

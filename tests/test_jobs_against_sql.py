@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from netweft import jobs
@@ -11,6 +13,38 @@ from tests.support import assert_matches_sql
 STATED_JOBS = [name for name in jobs.__all__ if name in stated_in_sql()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Start all selected comparisons. On small tables a job keeps only about one core busy."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def compare(name: str, tables: str) -> None:
+        result = getattr(jobs, name)(spark.newSession(), folders[tables])
+        assert_matches_sql(result, name, folders[tables])
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(getattr(jobs, name)(spark, sample_dir), name, sample_dir)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+def test_only_estimates_and_learned_models_go_without_sql():
+    assert set(jobs.__all__) - set(STATED_JOBS) == {
+        "approx_distinct_alerting_devices",
+        "approx_latency_percentiles",
+        "approx_noisy_syslog_sources",
+        "incident_risk_model",
+        "interface_load_clusters",
+        "root_cause_classifier",
+        "syslog_template_mining",
+    }
