@@ -36,7 +36,7 @@ from netweft.plans.metrics.reports import (
     metric_totals,
 )
 from netweft.plans.metrics.spine import metrics_on_spine, time_spine_hourly
-from netweft.plans.quality.freshness import source_freshness
+from netweft.plans.quality.freshness import late_arrival_profile, source_freshness
 from netweft.plans.quality.quarantine import poll_quarantine
 from netweft.plans.quality.violations import (
     check_accepted_range,
@@ -48,6 +48,7 @@ from netweft.plans.quality.violations import (
     orphan_references,
 )
 from netweft.plans.resolution.audit import (
+    ambiguous_hostnames,
     ci_crosswalk,
     ci_resolved_as_of,
     match_candidates,
@@ -77,7 +78,7 @@ from netweft.plans.syslog.volume import (
     approx_distinct_alerting_devices,
     approx_noisy_syslog_sources,
 )
-from netweft.plans.telemetry.availability import poll_gaps
+from netweft.plans.telemetry.availability import poll_gaps, polling_mismatches
 from netweft.plans.telemetry.capacity import (
     approx_latency_percentiles,
     busiest_interfaces,
@@ -88,9 +89,14 @@ from netweft.plans.telemetry.capacity import (
 )
 from netweft.plans.telemetry.health import device_health_hourly, device_reboots
 from netweft.plans.telemetry.rollup import interface_metric_hourly, interface_performance_hourly
+from netweft.plans.tickets.change_windows import change_collisions
 from netweft.plans.tickets.clusters import ticket_clusters
 from netweft.plans.tickets.feed import incident_merge_upsert
-from netweft.plans.tickets.workload import incident_followup_issues, open_incident_backlog
+from netweft.plans.tickets.workload import (
+    incident_followup_issues,
+    open_incident_backlog,
+    repeat_incidents,
+)
 from netweft.plans.warehouse.builds import (
     gated_build,
     mart_quality_report,
@@ -99,6 +105,7 @@ from netweft.plans.warehouse.builds import (
     warehouse_build,
 )
 from netweft.plans.warehouse.replays import (
+    correlation_refresh_repair,
     full_refresh_repair,
     incremental_correlation,
     incremental_hourly_rollup,
@@ -115,10 +122,12 @@ from netweft.streaming.syslog import stream_critical_syslog_windows, stream_inci
 from netweft.streaming.tickets import stream_incident_correlation
 
 __all__ = [
+    "ambiguous_hostnames",
     "approx_distinct_alerting_devices",
     "approx_latency_percentiles",
     "approx_noisy_syslog_sources",
     "busiest_interfaces",
+    "change_collisions",
     "change_overlap",
     "change_scorecard",
     "change_telemetry_impact",
@@ -135,6 +144,7 @@ __all__ = [
     "ci_resolved_as_of",
     "circuit_p95_utilization",
     "congestion_episodes",
+    "correlation_refresh_repair",
     "cross_fact_metrics",
     "csv_ingest_incidents",
     "csv_ingest_polls",
@@ -165,6 +175,7 @@ __all__ = [
     "interface_metric_hourly",
     "interface_metrics_by_dimension",
     "interface_performance_hourly",
+    "late_arrival_profile",
     "lookback_sensitivity",
     "mart_quality_report",
     "match_candidates",
@@ -175,11 +186,13 @@ __all__ = [
     "orphan_references",
     "poll_gaps",
     "poll_quarantine",
+    "polling_mismatches",
     "precursor_lift",
     "precursor_signal",
     "precursor_syslog",
     "precursor_telemetry",
     "refresh_restart",
+    "repeat_incidents",
     "resolution_summary",
     "resolver_tier_ablation",
     "root_cause_classifier",

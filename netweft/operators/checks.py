@@ -15,6 +15,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netweft.operators.joins import stack
+
 # Gives the rows of a model by its name.
 Models = Callable[[str], DataFrame]
 
@@ -159,7 +161,7 @@ def run_checks(suite: Suite, models: Models) -> DataFrame:
 
     failures = F.sum("failures")
     return (
-        reduce(DataFrame.union, findings)
+        stack(findings)
         .groupBy("model", "column_name", "check_name")
         .agg(
             failures.alias("failures"),

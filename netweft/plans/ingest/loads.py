@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweft.operators.joins import stack
 from netweft.sources import csv_files
 from netweft.sources.raw import RawSources
 from netweft.sources.schemas import INCIDENT, POLL, Columns
@@ -76,7 +76,7 @@ def csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say for each file how its header differs from the declared one, and which lines load."""
     raw = RawSources(spark, source_dir)
     reports = (_report(_lines_of(raw, feed), feed) for feed in (POLL_FILES, INCIDENT_FILES))
-    return reduce(DataFrame.union, reports)
+    return stack(reports)
 
 
 def _lines_of(raw: RawSources, feed: CsvFeed) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Whether the telemetry feeds are still delivering."""
+"""Whether the telemetry feeds are still delivering, and how late."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.functions.times import hours_between, timestamp
+from netweft.functions.times import HOUR, hours_between, timestamp
+from netweft.operators.joins import stack
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
 
@@ -47,8 +47,32 @@ def source_freshness(
     )
     check_times = F.explode(F.array(*map(timestamp, as_of))).alias("as_of")
     return (
-        reduce(DataFrame.union, newest)
+        stack(newest)
         .select("source_name", check_times, "latest_ts")
         .withColumn("age_hours", hours_between("latest_ts", "as_of"))
         .withColumn("status", freshness_status(F.col("age_hours"), settings))
     )
+
+
+def late_arrival_profile(
+    spark: SparkSession, source_dir: str, *, hours: Sequence[int] = (1, 3, 6, 12, 24, 48)
+) -> DataFrame:
+    """Count the rows that arrived more than each number of hours late, to choose the setting.
+
+    A longer `late_data_hours` catches more of them, and makes every refresh read more.
+    """
+    raw, profiles = RawSources(spark, source_dir), []
+    for source in ("interface_polls", "syslog_events"):
+        delays = raw[source].select(F.col("received_ts") - F.col(WATCHED_FEEDS[source]))
+        limits = [
+            F.struct(
+                F.lit(source).alias("source_name"),
+                F.lit(limit).alias("late_data_hours"),
+                F.count("delay").alias("dated_rows"),
+                F.count_if(F.col("delay") > F.lit(limit * HOUR)).alias("later_rows"),
+            )
+            for limit in hours
+        ]
+        counted = delays.toDF("delay").agg(F.array(*limits).alias("limits"))
+        profiles.append(counted.select(F.inline("limits")))
+    return stack(profiles).withColumn("later_share", F.try_divide("later_rows", "dated_rows"))

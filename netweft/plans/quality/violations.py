@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from netweft.operators.checks import (
     Unique,
     UniqueCombination,
 )
+from netweft.operators.joins import stack
 from netweft.plans.quality.suites import GRAIN_CHECKS, STAGING_CHECKS
 from netweft.plans.staging.models import Staged
 from netweft.sources.raw import RawSources
@@ -57,7 +57,7 @@ def list_violations(
         for check in checks
         if isinstance(check, kind)
     )
-    return reduce(DataFrame.union, found)
+    return stack(found)
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
                 "last_ts",
             )
         )
-    return reduce(DataFrame.union, found)
+    return stack(found)
 
 
 def _row_key(staged: Staged, model: str) -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from netweft.functions.text import has_text
 from netweft.operators.fuzzy import near_pairs
+from netweft.operators.joins import join_lookup
 from netweft.operators.series import join_as_of
+from netweft.operators.substrings import possible_names
 from netweft.plans.resolution.resolver import match_devices, method_of, propose_devices, with_device
 from netweft.plans.staging.models import Staged, clean_devices
 from netweft.sources.scratch import materialize
@@ -105,6 +107,29 @@ def unresolved_ci_suggestions(
     )
 
 
+def ambiguous_hostnames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the devices whose hostname equals or contains that of another device.
+
+    The last two rules assume that there are none. `credited_device_id` is the device that they
+    pick for a text that mentions this hostname, so where it differs a rename is due.
+    """
+    devices = Staged.open(spark, source_dir).devices.select("device_id", "hostname")
+    owners = devices.groupBy(F.col("hostname").alias("name")).agg(
+        F.count("*").alias("owners"), F.min("device_id").alias("lowest_owner")
+    )
+    texts = devices.withColumn("text", F.col("hostname"))
+    names = devices.select(F.col("hostname").alias("name"))
+    return (
+        join_lookup(possible_names(texts, "text", names, "name").distinct(), owners, ["name"])
+        .groupBy("device_id", "hostname")
+        .agg(
+            (F.sum("owners") - 1).alias("rival_devices"),
+            F.min("lowest_owner").alias("credited_device_id"),
+        )
+        .where(F.col("rival_devices") > 0)
+    )
+
+
 def _resolve_items(items: DataFrame, devices: DataFrame) -> DataFrame:
     """Resolve distinct configuration items, which come without a description."""
     tickets = items.withColumn("short_description", F.lit(None).cast("string"))

@@ -1,4 +1,4 @@
-"""When interfaces stopped answering."""
+"""When interfaces stopped answering, and where polling and inventory disagree."""
 
 from __future__ import annotations
 
@@ -48,3 +48,28 @@ def poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     counted = gaps.join(counts, ["interface_id", "gap_start_ts", "gap_end_ts"], "left")
     return counted.fillna({"other_poll_count": 0})
+
+
+def polling_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the interfaces on which the collector and the inventory disagree.
+
+    Each is a blind spot of the correlation, which sees only polls of monitored interfaces.
+    """
+    staged = Staged.open(spark, source_dir)
+    polled = staged.polls.groupBy("interface_id").agg(
+        F.count("*").alias("poll_count"), F.max("metric_ts").alias("last_poll_ts")
+    )
+    listed = staged.interfaces.fillna({"is_monitored": False})
+    is_monitored, is_polled = F.col("is_monitored"), F.col("poll_count") > 0
+    mismatch = (
+        F.when(is_monitored.isNull(), "not_in_inventory")
+        .when(is_monitored & ~is_polled, "never_polled")
+        .when(~is_monitored & is_polled, "not_marked_monitored")
+    )
+    return (
+        listed.join(polled, "interface_id", "full")
+        .fillna({"poll_count": 0})
+        .withColumn("mismatch", mismatch)
+        .where(F.col("mismatch").isNotNull())
+        .select("interface_id", "device_id", "mismatch", "poll_count", "last_poll_ts")
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.operators.intervals import Intervals
+from netweft.operators.intervals import Intervals, join_interval_totals
+from netweft.operators.measures import tally
+from netweft.plans.staging.models import Staged
 
 
 def device_names(devices: DataFrame) -> DataFrame:
@@ -22,3 +24,27 @@ def by_device_name(rows: DataFrame, devices: DataFrame) -> DataFrame:
 def change_windows(changes: DataFrame) -> Intervals:
     """Staged changes as the time in which they were in progress, whatever their outcome."""
     return Intervals(changes, F.col("effective_start_ts"), F.col("effective_end_ts"))
+
+
+def change_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the changes that began while others were in progress on the same device.
+
+    An incident at such a time cannot be laid to one change.
+    """
+    staged = Staged.open(spark, source_dir)
+    start = ["change_number", "device_id", "effective_start_ts"]
+    starts = (
+        staged.changes.where(F.col("effective_start_ts") <= F.col("effective_end_ts"))
+        .join(device_names(staged.devices), "cmdb_ci_clean")
+        .select(*start)
+    )
+    in_progress = join_interval_totals(
+        by_device_name(starts, staged.devices),
+        "effective_start_ts",
+        change_windows(staged.changes),
+        on="cmdb_ci_clean",
+        measures={"changes": tally()},
+    )
+    # Every change is itself in progress at its own start.
+    others = (F.sum("changes") - 1).alias("other_changes")
+    return in_progress.groupBy(*start).agg(others).where(F.col("other_changes") > 0)

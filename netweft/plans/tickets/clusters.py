@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.operators.graphs import connected_components
-from netweft.operators.joins import join_lookup
+from netweft.operators.joins import join_lookup, stack
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize
 
@@ -23,7 +21,7 @@ def ticket_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
             staged.issues, "issue", "issue_key", incident="linked_incident_number", issue="epic_key"
         ),
     )
-    tickets = reduce(DataFrame.union, kinds)
+    tickets = stack(kinds)
     # Two tickets that name the same missing ticket are not thereby related.
     links = tickets.select(F.col("node").alias("a"), F.explode("targets").alias("b")).join(
         tickets.select(F.col("node").alias("b")), "b", "left_semi"

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netweft.functions.times import HOUR, MICROSECOND, truncate
-from netweft.operators.series import fill_hours
+from netweft.operators.measures import tally
+from netweft.operators.series import fill_hours, find_sessions
 from netweft.plans.correlation.model import severe_incidents
+from netweft.plans.resolution.resolver import match_devices
 from netweft.plans.staging.models import Staged
 from netweft.settings import DEFAULTS, Settings
 
@@ -69,3 +71,22 @@ def incident_followup_issues(
         .join(follow_up, "incident_number", "left")
         .fillna(0, ["issue_count", "open_issue_count"])
     )
+
+
+def repeat_incidents(
+    spark: SparkSession, source_dir: str, *, quiet_hours: float = 24, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find streaks of two or more incidents on one device, which point to an unfixed cause.
+
+    A streak ends when the device goes `quiet_hours` without a new incident.
+    """
+    staged = Staged.open(spark, source_dir)
+    matches = match_devices(staged.incidents, staged.devices)
+    measures = {
+        "incident_count": tally(),
+        "severe_count": tally(F.col("incident_severity").isin(*settings.severities)),
+        "open_count": tally(F.col("is_open")),
+    }
+    incidents = staged.incidents.join(matches, "incident_number")
+    streaks = find_sessions(incidents, "device_id", "opened_ts", quiet_hours * HOUR, measures)
+    return streaks.where(F.col("incident_count") > 1)

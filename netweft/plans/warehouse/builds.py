@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.operators.checks import Suite, run_checks
+from netweft.operators.joins import stack
 from netweft.plans.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from netweft.plans.resolution.rates import ResolutionRate
 from netweft.plans.staging.models import STAGING_MODELS, Staged
@@ -88,7 +88,7 @@ def warehouse_build(
             return run.model(name).agg(*labels, F.count("*").alias("row_count"))
         return spark.range(1).select(*labels, F.lit(None).cast("long").alias("row_count"))
 
-    return reduce(DataFrame.union, map(outcome, names))
+    return stack(map(outcome, names))
 
 
 def gated_build(

@@ -132,10 +132,54 @@ def incremental_correlation(
 ) -> DataFrame:
     """Refresh the correlation as of `earlier_run`, then again with the ticket feed applied."""
     raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return _correlate_twice(warehouse, raw, earlier_run, settings).read()
+
+
+def correlation_refresh_repair(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    earlier_run: datetime = EARLIER_CORRELATION_RUN,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Rebuild the incrementally kept correlation in full, and list the incidents it put right.
+
+    A row was `missing` if its ticket was backdated or upgraded, `obsolete` if the ticket has left
+    scope, and `outdated` if an edit or late telemetry changed it.
+    """
+    raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
+
+    def comparable(table: Table, side: str) -> DataFrame:
+        # The last digits of a mean depend on the order of summing, so it is compared apart.
+        rows, mean = table.read(), "avg_util_out_prior_window"
+        exact = F.struct(*rows.drop(mean).columns)
+        return rows.select("incident_number", exact.alias(side), F.col(mean).alias(f"mean_{side}"))
+
+    stored = _correlate_twice(warehouse, raw, earlier_run, settings)
+    before = materialize(comparable(stored, "before"))
+    rebuilt = refresh_correlation(warehouse, _with_feed_applied(raw), settings, full_refresh=True)
+    mean_moved = F.abs(F.col("mean_before") - F.col("mean_after")) > 1e-9
+    defect = (
+        F.when(F.col("before").isNull(), "missing")
+        .when(F.col("after").isNull(), "obsolete")
+        .when((F.col("before") != F.col("after")) | mean_moved, "outdated")
+    )
+    compared = before.join(comparable(rebuilt, "after"), "incident_number", "full")
+    return compared.select("incident_number", defect.alias("defect")).dropna()
+
+
+def _with_feed_applied(raw: RawSources) -> Staged:
+    tickets = current_tickets(raw["incidents"], raw["incident_updates"])
+    return Staged(raw.replacing(incidents=tickets))
+
+
+def _correlate_twice(
+    warehouse: Warehouse, raw: RawSources, earlier_run: datetime, settings: Settings
+) -> Table:
     earlier = raw.received_before(earlier_run, "interface_polls", "syslog_events")
-    current = raw.replacing(incidents=current_tickets(raw["incidents"], raw["incident_updates"]))
     refresh_correlation(warehouse, Staged(earlier), settings)
-    return refresh_correlation(warehouse, Staged(current), settings).read()
+    return refresh_correlation(warehouse, _with_feed_applied(raw), settings)
 
 
 def _roll_up_twice(

@@ -17,6 +17,8 @@ from netweft.streaming.sinks import catch_up
 # Arrival times may be out of order by this much without any row being dropped for it.
 ARRIVAL_DISORDER = 10 * MINUTE
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def read_feed(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream of a source's rows."""
@@ -66,29 +68,37 @@ class Replay:
         self._folder = warehouse.folder / f"_replays/{name}"
         self._raw = raw
         self._deliveries = deliveries
-        self._sources: list[str] = []
+        self._row_counts: dict[str, int] = {}
 
     def stream(self, source: str, arrival: str = "received_ts") -> DataFrame:
         """A source as a stream in the order of `arrival`. Rows without that time come first."""
+        rows = self._raw[source]
+        shares = [part / self._deliveries for part in range(1, self._deliveries + 1)]
+        part_ends = F.coalesce(F.percentile_approx(arrival, shares, accuracy=100), F.array())
+        self._row_counts[source], ends = rows.agg(F.count("*"), part_ends).first()
+
         outbox, inbox = self._folder / f"{source}/outbox", self._folder / f"{source}/inbox"
         if not inbox.exists():
-            rows = self._raw[source]
-            shares = [part / self._deliveries for part in range(1, self._deliveries + 1)]
-            cuts = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
-            passed = (F.when(F.col(arrival) > timestamp(cut), 1).otherwise(0) for cut in cuts[:-1])
+            passed = (F.when(F.col(arrival) > timestamp(end), 1).otherwise(0) for end in ends[:-1])
             numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
             writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("delivery").parquet(str(outbox))
             inbox.make_folder()
-        self._sources.append(source)
         return read_feed(self._raw.spark, str(inbox), source)
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Deliver part after part, letting the writers catch up in the given order after each."""
         for number in range(self._deliveries):
-            for source in self._sources:
+            for source in self._row_counts:
                 part = self._folder / f"{source}/outbox/delivery={number}"
                 if part.exists():
                     part.rename(self._folder / f"{source}/inbox/{number}")
             for writer in writers:
-                catch_up(self._raw.spark, writer)
+                catch_up(self._raw.spark, writer, self._state_partitions())
+
+    def _state_partitions(self) -> int:
+        """Every partition of state costs files in every batch, so a small replay takes fewer."""
+        spark = self._raw.spark
+        by_size = sum(self._row_counts.values()) // _ROWS_PER_STATE_PARTITION
+        wanted = max(by_size, spark.sparkContext.defaultParallelism)
+        return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

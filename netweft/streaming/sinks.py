@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from netweft.session import session_options
 from netweft.sources.scratch import materialize, scratch_scope
 from netweft.sources.tables import TableSpec, Warehouse
 
@@ -59,19 +60,20 @@ def append_to(stream: DataFrame, warehouse: Warehouse, name: str, day: str) -> D
     return writer.option("path", str(warehouse.folder / name))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None
+) -> StreamingQuery:
     """Process whatever has arrived since the writer last ran, then stop.
 
     The empty batch that Spark would add just to expire state is left out, since the next run
     expires it anyway and none of these streams holds results back until then.
+    `state_partitions` counts only on a stream's first run, which fixes it for good.
     """
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
+    options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if state_partitions is not None:
+        options["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_options(spark, options):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(setting, before)
     query.awaitTermination()
     return query
 

@@ -39,11 +39,6 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tiny_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("odd"), **OddNetwork(seed=2).tables())

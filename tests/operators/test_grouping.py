@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from netweft.operators.joins import broadcast_if_small, join_lookup, side_by_side
 from netweft.operators.quantiles import nearest_rank
 from netweft.operators.versions import keep_latest
-from tests.support import assert_same_rows, final_plan, frame, session_options
+from netweft.session import session_options
+from tests.support import assert_same_rows, final_plan, frame
 
 
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from netweft.operators.lookback import Events, Windows
 from netweft.operators.measures import highest, lowest, tally, total
-from tests.support import assert_same_rows, at, frame, session_options
+from netweft.session import session_options
+from tests.support import assert_same_rows, at, frame
 
 LENGTH = timedelta(seconds=20)
 OWNERS = {"a1": "a", "a2": "a", "a3": "a", "b1": "b", "n1": None}

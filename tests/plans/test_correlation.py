@@ -7,6 +7,7 @@ import pytest
 from netweft import jobs
 from netweft.plans.correlation.model import correlate, correlate_batch, severe_incidents
 from netweft.plans.staging.models import Staged
+from netweft.session import session_options
 from netweft.settings import DEFAULTS, Settings
 from tests.support import (
     by_key,
@@ -17,7 +18,6 @@ from tests.support import (
     incident,
     interface,
     poll,
-    session_options,
     write_sources,
 )
 

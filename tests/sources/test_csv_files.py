@@ -5,9 +5,10 @@ from __future__ import annotations
 import gzip
 
 from netweft.plans.ingest.loads import CsvFeed, load_csv_folder
+from netweft.session import session_options
 from netweft.sources import csv_files
 from netweft.sources.tables import TableSpec
-from tests.support import assert_same_rows, at, frame, session_options
+from tests.support import assert_same_rows, at, frame
 
 FEED = CsvFeed("notes_", {"text": "string", "ts": "timestamp_ntz", "n": "int"}, TableSpec("notes"))
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from netweft.session import session_options
 from netweft.sources.tables import TableSpec
-from tests.support import assert_same_rows, at, data_files, frame, session_options
+from tests.support import assert_same_rows, at, data_files, frame
 
 DATED = TableSpec("notes", keys=("key",), cluster_by="ts", partition_by="day", rows_move=True)
 FLAT = TableSpec("notes", keys=("key",))

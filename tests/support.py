@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -159,18 +158,3 @@ def assert_matches_sql(result, name: str, source_dir: str) -> None:
     wanted = list(zip(expected.columns, types))
     assert result.dtypes == wanted, f"{result.dtypes} is not {wanted}"
     assert_same_rows(result.collect(), expected.fetchall())
-
-
-@contextmanager
-def session_options(spark, options: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
