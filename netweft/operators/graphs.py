@@ -59,14 +59,14 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         layer.write.parquet(f"{folder}/hops={hops}")
         newest = reader.parquet(f"{folder}/hops={hops}")
         if newest.isEmpty():
-            return reader.parquet(folder)
+            return reader.parquet(folder).withColumn("hops", F.col("hops").cast("int"))
         groups = memberships.join(newest, "node").groupBy("group").agg(lowest_origin)
         # A neighbour of the newest layer lies in it, in the one before, or is new.
         layer = (
             join_lookup(memberships, groups, ["group"])
-            .join(newest.union(previous), "node", "left_anti")
             .groupBy("node")
             .agg(lowest_origin)
+            .join(newest.union(previous), "node", "left_anti")
         )
         previous = newest
 

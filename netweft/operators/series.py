@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweft.functions.times import HOUR, bucket_start, hours_from
-from netweft.operators.joins import side_by_side, stack
+from netweft.operators.joins import side_by_side
 from netweft.operators.measures import Measures, combined, partials
 
 
@@ -48,29 +48,26 @@ def join_as_of(
     names in common with `rows` besides `on`. Both inputs are read more than once.
     """
     added = [name for name in history.columns if name not in on]
-    asking = rows.select(*on, F.col(ts).alias("_ts"), F.struct(*rows.columns).alias("_row"))
-    offering = history.dropna(subset=[*on, history_ts]).select(
-        *on, F.col(history_ts).alias("_ts"), F.struct(*added).alias("_offer")
+    offers = history.dropna(subset=[*on, history_ts]).select(
+        *on, F.col(history_ts).alias(ts), F.struct(*added).alias("_offer")
     )
-    timeline = stack([asking, offering]).withColumn("_bucket", bucket_start("_ts", HOUR))
-    is_asking = F.col("_offer").isNull()
+    # Rows that share a key and time are answered once, however many they are.
+    timeline = side_by_side([rows.select(*on, ts), offers], [*on, ts])
+    timeline = timeline.withColumn("_bucket", bucket_start(ts, HOUR))
 
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_buckets = earlier.partitionBy(*on).orderBy("_bucket")
-    earlier_in_bucket = earlier.partitionBy(*on, "_bucket").orderBy("_ts", is_asking)
+    earlier_buckets = (
+        Window.partitionBy(*on).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
     inherited = (
         timeline.groupBy(*on, "_bucket")
-        .agg(F.max_by("_offer", F.when(~is_asking, F.col("_ts"))).alias("_final"))
+        .agg(F.max_by("_offer", F.col("_offer")[history_ts]).alias("_final"))
         .select(*on, "_bucket", F.last("_final", True).over(earlier_buckets).alias("_inherited"))
     )
-    answer = F.coalesce(F.last("_offer", True).over(earlier_in_bucket), "_inherited")
-    answered = (
-        timeline.join(inherited, [*on, "_bucket"], "left")
-        .withColumn("_answer", answer)
-        .where(is_asking)
-        .select("_row.*", "_answer.*")
+    in_bucket = F.last("_offer", True).over(Window.partitionBy(*on, "_bucket").orderBy(ts))
+    answers = timeline.join(inherited, [*on, "_bucket"], "left").select(
+        *on, ts, F.coalesce(in_bucket, "_inherited").alias("_answer")
     )
-    return stack([answered, rows.where(F.col(ts).isNull())])
+    return rows.join(answers, [*on, ts], "left").select(*rows.columns, "_answer.*")
 
 
 def find_sessions(

@@ -29,8 +29,10 @@ def possible_names(texts: DataFrame, text: str, names: DataFrame, name: str) ->
     widths_in_use = names.agg(F.collect_set(head_width)).scalar()
 
     width, stride = F.col("_width"), F.lit(_PIECE_STRIDE)
+    # Without nulls, Spark does not cut every substring twice more just to test it for null.
     pieces = (
-        texts.withColumn("_width", F.explode(widths_in_use))
+        texts.fillna({text: ""})
+        .withColumn("_width", F.explode(widths_in_use))
         .where(F.length(text) >= width)
         .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) - width + 1, stride)))
         .select(*carried, width, F.substr(text, "_at", stride + 2 * width).alias("_piece"))

@@ -101,7 +101,8 @@ def change_telemetry_impact(
     staged = Staged.open(spark, source_dir)
     length = window_hours * HOUR
     start, end = F.col("effective_start_ts"), F.col("effective_end_ts")
-    polled_devices = staged.devices.join(staged.monitored_interfaces, "device_id", "left_semi")
+    monitored = staged.monitored_interfaces.select("device_id").distinct()
+    polled_devices = staged.devices.join(monitored, "device_id")
     sides = (
         staged.changes.where(start <= end)
         .join(device_names(polled_devices), "cmdb_ci_clean")

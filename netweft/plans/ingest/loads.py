@@ -44,9 +44,13 @@ def load_csv_folder(warehouse: Warehouse, folder: str, feed: CsvFeed) -> Table:
     """Replace a feed's table by the records in its files, and its quarantine by the other lines."""
     with scratch_scope(warehouse.spark):
         lines = csv_files.read_lines(warehouse.spark, folder, feed.prefix)
+        header_ok = csv_files.header_matches("header", feed.columns)
+        rejection = F.when(header_ok, F.col("fault")).otherwise(csv_files.BAD_HEADER)
         loads = F.col("rejection").isNull()
         parsed = materialize(
-            csv_files.parse_lines(lines, feed.columns).select(
+            csv_files.parse_lines(lines, feed.columns)
+            .withColumn("rejection", rejection)
+            .select(
                 "file_name",
                 F.when(loads, F.col("record")).alias("record"),
                 F.when(~loads, F.col("line_text")).alias("line_text"),
@@ -92,16 +96,14 @@ def _unpack_and_load(raw: RawSources, warehouse_dir: str | None, feed: CsvFeed)
 
 
 def _report(lines: DataFrame, feed: CsvFeed) -> DataFrame:
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line_text").alias("header")
-    )
     is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
     counted = (
-        csv_files.parse_lines(lines.join(headers, "file_name", "left"), feed.columns)
-        .groupBy("file_name", "header")
+        csv_files.parse_lines(lines, feed.columns)
+        .groupBy("file_name")
         .agg(
+            F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"),
             F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & F.col("rejection").isNull()).alias("loaded_lines"),
+            F.count_if(is_data & F.col("fault").isNull()).alias("valid_lines"),
         )
     )
 
@@ -110,12 +112,14 @@ def _report(lines: DataFrame, feed: CsvFeed) -> DataFrame:
 
     expected = F.lit(list(feed.columns))
     found = F.coalesce(F.split(F.lower("header"), ","), F.array())
+    header_ok = csv_files.header_matches("header", feed.columns)
+    loaded = F.when(header_ok, F.col("valid_lines")).otherwise(0)
     return counted.select(
         "file_name",
-        csv_files.header_matches("header", feed.columns).alias("header_ok"),
+        header_ok.alias("header_ok"),
         listed(expected, besides=found).alias("missing_columns"),
         listed(found, besides=expected).alias("unexpected_columns"),
         "data_lines",
-        "loaded_lines",
-        (F.col("data_lines") - F.col("loaded_lines")).alias("rejected_lines"),
+        loaded.alias("loaded_lines"),
+        (F.col("data_lines") - loaded).alias("rejected_lines"),
     )

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.plans.staging.models import Staged
+from netweft.sources.scratch import materialize
 
 # 2^14 registers give a distinct count a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
-_FREQUENT_SKETCH_ERROR = 3.5
+# A sketch that tracks m items counts to within 3.5 / m of its rows, and may leave out an item
+# with up to twice that.
+_FREQUENT_SKETCH_ERROR = 7
+_SKETCH_SHARDS = 512
 _WEEK_DAYS = 7
 
 
@@ -53,22 +56,26 @@ def approx_noisy_syslog_sources(
     half that share may be listed too.
     """
     error = min_share / 4
-    most_listed = math.ceil(2 / min_share)
-    tracked = math.ceil(_FREQUENT_SKETCH_ERROR / error)
+    tracked = F.lit(math.ceil(_FREQUENT_SKETCH_ERROR / error))
     pair = ["device_id", "mnemonic"]
-    frequent = F.call_function(
-        "approx_top_k", F.to_json(F.array(*pair)), F.lit(most_listed), F.lit(tracked)
+    frequent = F.call_function("approx_top_k", F.to_json(F.array(*pair)), tracked, tracked)
+    # The sketches of the input tasks are merged in shards, so that no task receives them all.
+    shards = materialize(
+        Staged.open(spark, source_dir)
+        .syslog.dropna(subset=pair)
+        .withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy("shard")
+        .agg(frequent.alias("frequent"), F.count("*").alias("rows"))
     )
     decoded = F.from_json("item", "array<string>")
     return (
-        Staged.open(spark, source_dir)
-        .syslog.dropna(subset=pair)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent"), "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * (min_share - error))
+        shards.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_count"))
         .select(
             *(decoded[index].alias(name) for index, name in enumerate(pair)),
-            F.col("count").alias("estimated_count"),
-            "total_rows",
+            "estimated_count",
+            shards.agg(F.sum("rows")).scalar().alias("total_rows"),
         )
+        .where(F.col("estimated_count") >= F.col("total_rows") * (min_share - error))
     )

@@ -14,7 +14,7 @@ from netweft.functions.times import (
     truncate,
 )
 from netweft.operators.intervals import Intervals, occupied_intervals
-from netweft.operators.joins import broadcast_if_small
+from netweft.operators.joins import broadcast_if_small, join_lookup
 from netweft.operators.measures import highest, tally
 from netweft.operators.quantiles import nearest_rank
 from netweft.operators.series import find_runs
@@ -98,7 +98,7 @@ def congestion_episodes(
     # A calm reading can split an episode only if it shares its slot with an elevated one.
     busy_slots = polls.where(is_elevated).select("interface_id", "slot").distinct()
     readings = (
-        polls.join(busy_slots, ["interface_id", "slot"], "left_semi")
+        join_lookup(polls, busy_slots, ["interface_id", "slot"], "left_semi")
         .groupBy("interface_id", "metric_ts")
         .agg(F.max("utilization_pct_out").alias("utilization_pct_out"))
     )

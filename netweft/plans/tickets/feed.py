@@ -28,7 +28,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def current_tickets(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """Raw incidents with the feed applied, without storing anything."""
-    untouched = incidents.join(updates, "incident_number", "left_anti")
+    edited = updates.select("incident_number").distinct()
+    untouched = incidents.join(edited, "incident_number", "left_anti")
     return untouched.unionByName(latest_updates(updates).drop("last_update_id"))
 
 

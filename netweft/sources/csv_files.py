@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.functions.numbers import quotient
-from netweft.operators.joins import join_lookup
+from netweft.operators.joins import join_lookup, stack
 from netweft.sources.files import SharedPath
 from netweft.sources.schemas import Columns, ddl
 from netweft.sources.scratch import materialize
@@ -85,13 +85,15 @@ def read_lines(spark: SparkSession, folder: str, name_prefix: str = "") -> DataF
     )
     headed = join_lookup(lines.where(F.col("line_text") != ""), headers, ["path"])
     like_header = F.col("line_text") == F.col("header")
-    repeats = headed.where(like_header).groupBy("path", "file_name", "header").count()
-    repeated_headers = repeats.select(
-        "file_name",
-        "header",
-        F.explode(F.array_repeat("header", F.col("count").cast("int") - 1)).alias("line_text"),
+    repeated_headers = (
+        headed.where(like_header)
+        .groupBy("path", "file_name", "header", "line_text")
+        .count()
+        .where(F.col("count") > 1)
+        .withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
     )
-    return headed.where(~like_header).select(*repeated_headers.columns).union(repeated_headers)
+    data_lines = stack([headed.where(~like_header), repeated_headers])
+    return data_lines.select("file_name", "header", "line_text")
 
 
 def header_matches(header: Column | str, columns: Columns) -> Column:
@@ -100,7 +102,7 @@ def header_matches(header: Column | str, columns: Columns) -> Column:
 
 
 def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
-    """Add the typed `record` of each `line_text`, and its `rejection`: null if it may load."""
+    """Add the typed `record` of each `line_text`, and its `fault`, which is null if it is valid."""
     well_formed = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     as_text = ddl(dict.fromkeys(columns, "string"))
     fields = F.when(well_formed, F.from_csv("line_text", as_text, {"escape": '"'}))
@@ -113,13 +115,10 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         for name, data_type in columns.items()
         if data_type != "string"
     ]
-    rejection = (
-        F.when(~header_matches("header", columns), BAD_HEADER)
-        .when(F.col("_fields").isNull(), MALFORMED_LINE)
-        .when(~reduce(and_, readable, F.lit(True)), BAD_VALUE)
-    )
+    all_readable = reduce(and_, readable, F.lit(True))
+    fault = F.when(F.col("_fields").isNull(), MALFORMED_LINE).when(~all_readable, BAD_VALUE)
     record = F.struct(*(value.alias(name) for name, value in values.items()))
     # Through a generator a line is split once. Spark would otherwise copy the split into a later
     # filter, once for every field that the filter mentions.
     split = lines.withColumn("_fields", F.explode(F.array(fields)))
-    return split.withColumns({"record": record, "rejection": rejection}).drop("_fields")
+    return split.withColumns({"record": record, "fault": fault}).drop("_fields")

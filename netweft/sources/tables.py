@@ -199,6 +199,10 @@ class Table:
         (self._own_change / _STAGED_FILE).create_text(json.dumps(change))
 
     def _write_whole(self, rows: DataFrame) -> None:
+        # The staging folder marks a table as begun here, even if its first write never finished.
+        if not (self._staging.exists() or self.exists()) and self.folder.child_names():
+            raise FileExistsError(f"{self.folder} holds other files and will not be overwritten")
+        self._staging.make_folder()
         self._overwrite(rows, "static")
         (self.folder / _SCHEMA_FILE).create_text(rows.schema.json())
 

@@ -83,7 +83,8 @@ class Replay:
             numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
             writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("delivery").parquet(str(outbox))
-            inbox.make_folder()
+            # With one empty file, even an empty source gives a batch, which creates the tables.
+            rows.limit(0).write.parquet(str(inbox))
         return read_feed(self._raw.spark, str(inbox), source)
 
     def run(self, *writers: DataStreamWriter) -> None:

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from netweft.plans.inventory.history import DEVICE_HISTORY, device_versions, record_exports
+from netweft.plans.inventory.history import DEVICE_HISTORY, record_exports
 from netweft.sources.raw import RawSources
 from netweft.sources.tables import Warehouse
 from netweft.streaming.feeds import Replay
-from netweft.streaming.sinks import for_each_batch, no_rows_of
+from netweft.streaming.sinks import for_each_batch
 
 
 def write_device_history(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -19,7 +19,6 @@ def write_device_history(exports: DataFrame, warehouse: Warehouse) -> DataStream
 
     The history's open versions are the only state.
     """
-    warehouse.table(DEVICE_HISTORY).create_if_missing(lambda: device_versions(no_rows_of(exports)))
     record = partial(record_exports, warehouse)
     return for_each_batch(exports, warehouse, DEVICE_HISTORY.name, record)
 

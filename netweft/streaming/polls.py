@@ -14,7 +14,7 @@ from netweft.plans.telemetry.rollup import HOURLY_ROLLUP, PERFORMANCE, add_conte
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.tables import TableSpec, Warehouse
 from netweft.streaming.feeds import Replay, arrived_late, on_time_events
-from netweft.streaming.sinks import append_to, merge_into
+from netweft.streaming.sinks import append_to, for_each_batch, merge_into
 
 LATE_POLLS = "late_polls"
 LAST_POLLS = TableSpec("interface_last_poll", keys=("interface_id",))
@@ -61,11 +61,12 @@ def write_performance(
 ) -> DataStreamWriter:
     """Keep the stored performance table current, with the inventory as it is at each batch."""
 
-    def enrich(hours: DataFrame) -> DataFrame:
+    def enrich(hours: DataFrame) -> None:
         inventory = Staged(staged.raw.reopened())
-        return add_context(hours, inventory.interfaces, locate_devices(inventory))
+        rows = add_context(hours, inventory.interfaces, locate_devices(inventory))
+        warehouse.table(PERFORMANCE).merge(rows)
 
-    return merge_into(revised_hours(polls, settings), warehouse, PERFORMANCE, enrich)
+    return for_each_batch(revised_hours(polls, settings), warehouse, PERFORMANCE.name, enrich)
 
 
 def write_last_polls(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from netweft.session import session_options
@@ -20,7 +19,7 @@ from netweft.sources.tables import TableSpec, Warehouse
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
-    """Call `apply` with the new or revised rows of each micro-batch that has any.
+    """Call `apply` with the new or revised rows of each micro-batch, for any batch work.
 
     Spark repeats a batch after a failure, so `apply` must be safe to repeat, as a merge is.
     """
@@ -29,29 +28,18 @@ def for_each_batch(
         with scratch_scope(warehouse.spark):
             # The batch is computed once and handed to the ordinary session, because a stateful
             # stream's own session runs without adaptive execution and its handling of skew.
-            rows = materialize(batch, warehouse.spark)
-            if not rows.isEmpty():
-                apply(rows)
+            apply(materialize(batch, warehouse.spark))
 
     return _checkpointed(stream, warehouse, name).outputMode("update").foreachBatch(process)
 
 
-def merge_into(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    spec: TableSpec,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """Merge each micro-batch into a table on its keys. A missing table is created empty."""
-    table = warehouse.table(spec)
-    table.create_if_missing(lambda: prepare(no_rows_of(stream)))
-    return for_each_batch(stream, warehouse, spec.name, lambda rows: table.merge(prepare(rows)))
+def merge_into(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
+    """Merge the new or revised rows of each micro-batch into a table, on its keys."""
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        warehouse.table(spec).merge(batch)
 
-def no_rows_of(stream: DataFrame) -> DataFrame:
-    """An empty batch with a stream's columns."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
-    return stream.sparkSession.range(0).select(*nulls).limit(0)
+    return _checkpointed(stream, warehouse, spec.name).outputMode("update").foreachBatch(merge)
 
 
 def append_to(stream: DataFrame, warehouse: Warehouse, name: str, day: str) -> DataStreamWriter:

@@ -99,3 +99,11 @@ def test_a_merge_with_other_columns_is_refused(warehouse, notes):
     table = warehouse.table(DATED).replace(notes(*FIRST))
     with pytest.raises(ValueError, match="rebuild it in full"):
         table.merge(notes(*FIRST).drop("version"))
+
+
+def test_a_folder_that_is_not_a_table_is_never_overwritten(warehouse, notes):
+    table = warehouse.table(DATED)
+    (table.folder / "precious.txt").create_text("keep")
+    with pytest.raises(FileExistsError):
+        table.replace(notes(*FIRST))
+    assert (table.folder / "precious.txt").read_text() == "keep"
