@@ -32,13 +32,17 @@ _BAD_STATUSES = ("skipped", "failed", "fail", "error")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name in jobs.__all__:
             print(f"{name}: {_summary(getattr(jobs, name))}")
         return 0
 
-    result = options.action(SparkSession.getActiveSession() or open_session(), options)
+    try:
+        result = options.action(SparkSession.getActiveSession() or open_session(), options)
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
+        parser.exit(2, f"{parser.prog}: error: {problem}\n")
     if result is None:
         return 0
     if options.has_verdict:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Of ids and timestamps, this many rows take about 100 MB in memory.
+# With a few ids or labels each, this many rows take about 100 MB in memory.
 MAX_BROADCAST_ROWS = 750_000
 
 
@@ -26,12 +26,12 @@ def join_lookup(
     return rows.join(lookup.select(F.inline(F.array(F.struct(*on))), *values), list(on), how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Have a stored table of narrow rows broadcast if counting shows it to be small, else shuffled.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of narrow rows may be broadcast, judged by counting them.
 
-    Spark would decide by file size, which says little about repetitive rows that compress well.
+    Spark would judge by file size, which knows nothing of filters or of how well rows compress.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    return rows.count() <= MAX_BROADCAST_ROWS
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cache, reduce
+from functools import cached_property, reduce
 from heapq import nlargest
 from itertools import chain, pairwise
 from operator import or_
@@ -27,8 +27,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import SECOND, bucket_start, seconds_between, timestamp
-from netweft.operators.joins import broadcast_if_small, join_lookup, stack
+from netweft.functions.times import SECOND, bucket_start, timestamp
+from netweft.operators.joins import fits_broadcast, join_lookup, stack
 from netweft.operators.measures import Measures, combined, partials, tally, total
 from netweft.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ _PLACE = ["_start", "_end"]
 _MOST_SKIPPED_PAUSES = 15
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Events:
     """Timed rows, and what to compute from those that fall into a window.
 
@@ -84,7 +84,6 @@ class Windows:
         self._key = key
         self._bundle = [key, *_BUNDLE]
         self._bucket_width = length
-        self._member_spans = cache(self._fan_out_spans)
         own_length = F.lit(length) if own_length is None else own_length
         self._rows = rows.withColumns({"_start": F.col(end) - own_length, "_end": F.col(end)})
         self._bundled = self._rows.select(
@@ -135,10 +134,13 @@ class Windows:
 
         return condition
 
+    @cached_property
     def _spans(self) -> DataFrame:
         """One row per bundle and time bucket that its windows reach into."""
         width = F.lit(self._bucket_width)
-        fraction = F.make_dt_interval(secs=seconds_between("_bundle", "_end") % 1)
+        fractions = [
+            F.make_dt_interval(secs=F.extract(F.lit("second"), bound) % 1) for bound in _PLACE
+        ]
         earlier_buckets = F.call_function("div", F.col("_last_end") - F.col("_first_start"), width)
         return (
             self._bundled.groupBy(*self._bundle)
@@ -147,36 +149,36 @@ class Windows:
                 F.max("_start").alias("_last_start"),
                 F.min("_end").alias("_first_end"),
                 F.max("_end").alias("_last_end"),
-                # Counted from `_tick`, each second is free of window ends for its first `_calm`.
-                (F.col("_bundle") + F.max(fraction) - F.lit(SECOND)).alias("_tick"),
-                (F.lit(SECOND) - (F.max(fraction) - F.min(fraction))).alias("_calm"),
+                # All bounds of the bundle fall between these two points of their second.
+                F.min(F.least(*fractions)).alias("_least_fraction"),
+                F.max(F.greatest(*fractions)).alias("_greatest_fraction"),
             )
-            .withColumn("_start_tick", F.col("_tick") - F.col("_length"))
             .withColumn("_back", F.explode(F.sequence(F.lit(0), earlier_buckets + 1)))
             .withColumn("_span_bucket", F.col("_bundle") - width * F.col("_back"))
             .where(F.col("_span_bucket") + width > F.col("_first_start"))
         )
 
-    def _fan_out_spans(self, events: Events) -> DataFrame:
-        """The spans fanned out to members, which saves shuffling all events to look up their key.
+    def _join_bundles(self, events: Events, how: str) -> DataFrame:
+        """Join each event to the bundles whose span holds it, on key and time bucket.
 
-        Spans from times without any event are dropped first, or a long history of windows could
-        make the fan-out larger than the events themselves.
+        Events of members are shuffled at most once too. Either their owners can be broadcast to
+        them, or the spans are handed out to the members.
         """
-        extent = events.rows.agg(F.array(F.min(events.ts), F.max(events.ts))).scalar()
-        spans = self._spans().where(
-            (F.col("_last_end") > extent[0]) & (F.col("_first_start") <= extent[1])
-        )
-        members = events.members.select(self._key, events.key)
-        return broadcast_if_small(materialize(members.join(spans, self._key)))
+        rows, spans, key = events.rows, self._spans, events.key
+        if events.members is not None:
+            members = events.members.select(self._key, key)
+            if fits_broadcast(members):
+                rows, key = rows.join(F.broadcast(members), key, "left"), self._key
+            else:
+                # Spans from before or after all events could make this larger than the events.
+                extent = rows.agg(F.array(F.min(events.ts), F.max(events.ts))).scalar()
+                in_extent = (F.col("_last_end") > extent[0]) & (F.col("_first_start") <= extent[1])
+                spans = members.join(spans.where(in_extent), self._key)
 
-    def _join_bundles(self, events: Events, how: str) -> DataFrame:
-        """Join each event to the bundles whose span holds it, on key and time bucket."""
-        spans = self._spans() if events.members is None else self._member_spans(events)
         ts = F.col(events.ts)
-        return events.rows.withColumn("_bucket", bucket_start(ts, self._bucket_width)).join(
-            spans.withColumnRenamed(events.key, "_span_key"),
-            (F.col(events.key) == F.col("_span_key"))
+        return rows.withColumn("_bucket", bucket_start(ts, self._bucket_width)).join(
+            spans.withColumnRenamed(key, "_span_key"),
+            (F.col(key) == F.col("_span_key"))
             & (F.col("_bucket") == F.col("_span_bucket"))
             & (ts >= F.col("_first_start"))
             & (ts < F.col("_last_end")),
@@ -185,17 +187,19 @@ class Windows:
 
     def _placed(self, events: Events) -> DataFrame:
         """Give each event the coarsest place that every window of its bundle treats alike."""
-        ts, last_start = F.col(events.ts), F.col("_last_start")
-        is_early, is_late = ts < last_start, ts >= F.col("_first_end")
-        tick = F.when(is_late, F.col("_tick")).when(is_early, F.col("_start_tick"))
-        on_second = tick + F.lit(SECOND) * (ts - tick).cast("long")
-        calm, second = F.col("_calm"), F.col("_second")
-        snapped = F.when((calm == F.lit(SECOND)) | (ts - second < calm), second).otherwise(ts)
+        ts, second, greatest = F.col(events.ts), F.col("_second"), F.col("_greatest_fraction")
+        snapped = (
+            F.when(greatest == F.lit(timedelta(0)), second)
+            .when(ts - second < F.col("_least_fraction"), second)
+            .when(ts - second >= greatest, second + greatest)
+            .otherwise(ts)
+        )
+        last_start, is_late = F.col("_last_start"), ts >= F.col("_first_end")
+        start = F.when(ts < last_start, snapped).when(~is_late, last_start)
         return (
             self._join_bundles(events, "inner")
-            .withColumn("_second", on_second)
-            .withColumn("_start", F.when(is_early, snapped).when(~is_late, last_start))
-            .withColumn("_end", F.when(is_late, snapped))
+            .withColumn("_second", bucket_start(ts, SECOND))
+            .withColumns({"_start": start, "_end": F.when(is_late, snapped)})
         )
 
     def _slices(self, events: Events) -> DataFrame:

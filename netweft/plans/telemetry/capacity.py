@@ -14,7 +14,7 @@ from netweft.functions.times import (
     truncate,
 )
 from netweft.operators.intervals import Intervals, occupied_intervals
-from netweft.operators.joins import broadcast_if_small, join_lookup
+from netweft.operators.joins import fits_broadcast, join_lookup
 from netweft.operators.measures import highest, tally
 from netweft.operators.quantiles import nearest_rank
 from netweft.operators.series import find_runs
@@ -183,15 +183,21 @@ def approx_latency_percentiles(
     """
     staged = Staged.open(spark, source_dir)
     group = ["site_region", "device_class", "metric_date"]
-    context = staged.interfaces.join(locate_devices(staged), "device_id")
-    context = materialize(context.select("interface_id", "site_region", "device_class"))
+    # Most interfaces are never polled, and without them the rest can usually be broadcast.
+    context = materialize(
+        staged.interfaces.join(staged.polls.select("interface_id").distinct(), "interface_id")
+        .join(locate_devices(staged), "device_id")
+        .select("interface_id", "site_region", "device_class")
+    )
+    if fits_broadcast(context):
+        context = F.broadcast(context)
     estimates = F.percentile_approx(
         "latency_ms_p95", list(_LATENCY_QUANTILES.values()), accuracy=round(1 / rank_error)
     )
     named = (F.col("estimates")[index].alias(name) for index, name in enumerate(_LATENCY_QUANTILES))
     return (
         staged.polls.where(F.col("latency_ms_p95").isNotNull())
-        .join(broadcast_if_small(context), "interface_id")
+        .join(context, "interface_id")
         .groupBy(*group)
         .agg(F.count("*").alias("reading_count"), estimates.alias("estimates"))
         .select(*group, "reading_count", *named)

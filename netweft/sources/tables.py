@@ -110,10 +110,10 @@ class Table:
         return self
 
     def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> Table:
-        """Replace stored rows that share a key with `rows` and add the rest.
+        """Replace stored rows that share a key with one of `rows`, and add the rest.
 
-        Nothing else is deleted, except for keys in `withdrawn` that `rows` does not bring back.
-        Partitions that hold none of these keys are not rewritten.
+        `rows` must hold each key once. Nothing is deleted, except for keys in `withdrawn` that
+        `rows` does not bring back. Partitions that hold none of these keys are not rewritten.
         """
         self.stage_merge(rows, withdrawn)
         self.publish()
@@ -167,6 +167,8 @@ class Table:
             self._own_change = None
 
     def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.spec.name} has not been built in {self.folder}")
         return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
 
     def _partition_value(self) -> Column:
@@ -187,7 +189,11 @@ class Table:
 
     def _stage(self, part: str, rows: DataFrame) -> DataFrame:
         location = f"{self._own_change}/{part}"
-        rows.write.parquet(location)
+        try:
+            rows.write.parquet(location)
+        except Exception:
+            self._own_change.remove()
+            raise
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def _seal_change(

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from netweft.operators.joins import broadcast_if_small, join_lookup, side_by_side
+from netweft.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_lookup, side_by_side
 from netweft.operators.quantiles import nearest_rank
 from netweft.operators.versions import keep_latest
 from netweft.session import session_options
@@ -51,11 +51,9 @@ def test_a_hot_key_is_split_when_it_meets_a_grouped_lookup(spark):
         assert "skew=true" in final_plan(join_lookup(rows, lookup, ["key"], "left"))
 
 
-def test_a_side_is_broadcast_only_up_to_the_row_limit(spark, monkeypatch):
-    monkeypatch.setattr("netweft.operators.joins.MAX_BROADCAST_ROWS", 10)
-    rows = spark.range(100)
-    assert "Broadcast" in final_plan(rows.join(broadcast_if_small(spark.range(10)), "id"))
-    assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(spark.range(11)), "id"))
+def test_a_side_may_be_broadcast_only_up_to_the_row_limit(spark):
+    assert fits_broadcast(spark.range(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(spark.range(MAX_BROADCAST_ROWS + 1))
 
 
 def test_null_keys_line_up_side_by_side(spark):

@@ -14,7 +14,8 @@ from netweft.operators.measures import highest, lowest, tally, total
 from netweft.session import session_options
 from tests.support import assert_same_rows, at, frame
 
-LENGTH = timedelta(seconds=20)
+SECONDS = [20, 20, 50.5, 120]
+LENGTH = timedelta(seconds=min(SECONDS))
 OWNERS = {"a1": "a", "a2": "a", "a3": "a", "b1": "b", "n1": None}
 FRACTIONS = {
     "whole seconds": [0],
@@ -25,7 +26,7 @@ FRACTIONS = {
 
 
 class Case:
-    """Crowded windows of two lengths, and events on and around all of their bounds."""
+    """Crowded windows of several lengths, and events on and around all of their bounds."""
 
     def __init__(self, spark, fractions):
         draw = random.Random(len(fractions))
@@ -34,7 +35,7 @@ class Case:
             return at("02:00") + timedelta(seconds=draw.randrange(200), microseconds=micros)
 
         self.asked = [
-            (number, draw.choice("aaabc"), moment(draw.choice(fractions)), draw.choice([20, 50.5]))
+            (number, draw.choice("aaabc"), moment(draw.choice(fractions)), draw.choice(SECONDS))
             for number in range(150)
         ] + [(-1, None, moment(0), 20), (-2, "a", None, 20), (-3, "a", at("1950-01-01"), 20)]
         self.seen = [
@@ -69,13 +70,24 @@ class Case:
         ]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Runs a test as on small tables, and again as on tables of which none can be broadcast."""
+    options = {}
+    if request.param == "shuffled":
+        monkeypatch.setattr("netweft.operators.joins.MAX_BROADCAST_ROWS", 0)
+        options["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with session_options(spark, options):
+        yield
+
+
 def summarize(events):
     values = [value for _, _, value in events if value is not None]
     return len(events) or None, *(fold(values) if values else None for fold in (sum, max, min))
 
 
 @pytest.mark.parametrize("ends", FRACTIONS)
-def test_aggregates_and_distinct_members_are_exact(spark, ends):
+def test_aggregates_and_distinct_members_are_exact(spark, either_join, ends):
     case = Case(spark, FRACTIONS[ends])
     expected = []
     for window in case.asked:
@@ -85,22 +97,14 @@ def test_aggregates_and_distinct_members_are_exact(spark, ends):
     assert_same_rows(result.collect(), expected)
 
 
-def test_the_shuffled_join_agrees_with_the_broadcast_one(spark, monkeypatch):
-    case = Case(spark, FRACTIONS["any fraction"])
-    broadcast = case.windows.aggregate(case.events).collect()
-    monkeypatch.setattr("netweft.operators.joins.MAX_BROADCAST_ROWS", 0)
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(case.windows.aggregate(case.events).collect(), broadcast)
-
-
-def test_a_breakdown_has_a_row_for_each_value_present(spark):
+def test_a_breakdown_has_a_row_for_each_value_present(spark, either_join):
     case = Case(spark, FRACTIONS["a microsecond apart"])
     counts = Counter((window[0], row[2]) for window in case.asked for row in case.inside(window))
     result = case.windows.break_down(case.events, by=["value"]).select("id", "value", "n")
     assert_same_rows(result.collect(), [(*key, n) for key, n in counts.items()])
 
 
-def test_excluding_leaves_the_events_of_no_window(spark):
+def test_excluding_leaves_the_events_of_no_window(spark, either_join):
     case = Case(spark, FRACTIONS["any fraction"])
     covered = {row for window in case.asked for row in case.inside(window)}
     expected = [row for row in case.seen if row[1] and row not in covered]

@@ -51,3 +51,12 @@ def test_the_exit_code_tells_whether_checks_pass(folders):
     assert main(["check", *folders]) == 0
     assert main(["freshness", *folders[:2], "--as-of", "2024-03-31 23:00"]) == 0
     assert main(["freshness", *folders[:2], "--as-of", "2024-04-05 00:00"]) == 1
+
+
+def test_a_wrong_request_is_explained(folders, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["metrics", "uptime", *folders[2:]])
+    assert "unknown metric 'uptime'" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="2"):
+        main(["metrics", "device_count", "--warehouse", str(tmp_path)])
+    assert "dim_device has not been built" in capsys.readouterr().err
