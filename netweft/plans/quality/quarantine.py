@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweft.operators.joins import stack
 from netweft.operators.versions import keep_latest
 from netweft.plans.quality.suites import POLL_STATUS_IS_KNOWN, POLL_UTILIZATION_IN_RANGE
-from netweft.sources.raw import ORIGIN, RawSources
+from netweft.sources.raw import RawSources
+from netweft.sources.scratch import materialize
 from netweft.sources.tables import TableSpec, Warehouse
 
 _READING = ("interface_id", "metric_ts")
@@ -17,32 +19,40 @@ QUARANTINED_POLLS = TableSpec(
 )
 
 
-def poll_quarantine(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Store the clean polls and, with a verdict, all others; then count both per interface and day.
+def split_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean raw polls, and all others with a `verdict`.
 
     A poll is clean if it passes the range and status checks and is the last to arrive of those
-    that do for its interface and time. Every stored row says which file and row it came from.
+    that do for its interface and time. Only the few readings with rival polls are ranked.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    polls = RawSources(spark, source_dir).with_origin("interface_polls")
-    polls = polls.withColumn("metric_date", F.col("metric_ts").cast("date"))
     fault = F.when(POLL_UTILIZATION_IN_RANGE.fails(), "bad_range").when(
         POLL_STATUS_IS_KNOWN.fails(), "bad_status"
     )
+    valid, reading = polls.where(fault.isNull()), list(_READING)
+    contested = materialize(valid.groupBy(reading).count().where(F.col("count") > 1))
+    # Once stored, the id tells even identical copies apart.
+    rivals = valid.join(contested, reading, "left_semi")
+    rivals = materialize(rivals.withColumn("id", F.monotonically_increasing_id()))
+    winners = keep_latest(rivals, reading, ["received_ts", "id"])
+    superseded = rivals.join(winners, "id", "left_anti").withColumn("verdict", F.lit("superseded"))
 
-    survivors = keep_latest(polls.where(fault.isNull()), _READING, ["received_ts", *ORIGIN])
-    clean = warehouse.table(CLEAN_POLLS).replace(survivors).read()
-    # An origin is unique even among identical copies, so this join has no hot key.
-    others = polls.join(clean, list(ORIGIN), "left_anti").select(
-        *polls.columns, F.coalesce(fault, F.lit("superseded")).alias("verdict")
-    )
-    quarantined = warehouse.table(QUARANTINED_POLLS).replace(others).read()
+    clean = stack([valid.join(contested, reading, "left_anti"), winners])
+    others = stack([polls.where(fault.isNotNull()).withColumn("verdict", fault), superseded])
+    return clean.select(*polls.columns), others.select(*polls.columns, "verdict")
 
+
+def poll_quarantine(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the clean polls and quarantine the others, then count both per interface and day."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    clean, others = split_polls(RawSources(spark, source_dir)["interface_polls"])
+    stored = [
+        warehouse.table(CLEAN_POLLS).replace(clean).read().withColumn("verdict", F.lit("clean")),
+        warehouse.table(QUARANTINED_POLLS).replace(others).read(),
+    ]
     return (
-        clean.withColumn("verdict", F.lit("clean"))
-        .unionByName(quarantined)
-        .groupBy("interface_id", "metric_date", "verdict")
+        stack(stored)
+        .groupBy("interface_id", F.col("metric_ts").cast("date").alias("metric_date"), "verdict")
         .agg(F.count("*").alias("n"), F.max("received_ts").alias("last_received_ts"))
     )

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from netweft.functions.times import timestamp
 from netweft.sources.schemas import SCHEMAS, ddl
 
-# Where a row was read from: the file, and the row's number in it.
-ORIGIN = ("source_file", "source_row")
-
 
 class MissingColumnError(ValueError):
     """A source lacks a declared column."""
@@ -36,16 +33,12 @@ class RawSources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._scan(name).select(*SCHEMAS[name])
+            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
+            self._opened[name] = reader.parquet(self._path(name)).select(*SCHEMAS[name])
         return self._opened[name]
 
     __getitem__ = table
 
-    def with_origin(self, name: str) -> DataFrame:
-        """A stored table with the `ORIGIN` columns, which tell even identical rows apart."""
-        rows = self._scan(name).select(*SCHEMAS[name], "_metadata.file_path", "_metadata.row_index")
-        return rows.toDF(*SCHEMAS[name], *ORIGIN)
-
     def reopened(self) -> RawSources:
         """The same sources with their files listed afresh."""
         return self.replacing()
@@ -68,8 +61,5 @@ class RawSources:
             if missing:
                 raise MissingColumnError(f"source {name} lacks column {', '.join(missing)}")
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -19,8 +19,12 @@ def comparisons(request, spark, sample_dir, odd_dir):
     folders = {"sample": sample_dir, "odd": odd_dir}
 
     def compare(name: str, tables: str) -> None:
-        result = getattr(jobs, name)(spark.newSession(), folders[tables])
-        assert_matches_sql(result, name, folders[tables])
+        session = spark.newSession()
+        session.conf.set("spark.sql.crossJoin.enabled", "false")
+        if tables == "odd":
+            # Without automatic broadcasts, the small odd tables get the plans of large ones.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert_matches_sql(getattr(jobs, name)(session, folders[tables]), name, folders[tables])
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
