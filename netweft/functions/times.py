@@ -21,6 +21,9 @@ DAY = timedelta(days=1)
 
 GRAINS = ("hour", "day", "week", "month", "quarter", "year")
 
+# A first and a last moment, both included.
+Period = tuple[datetime, datetime]
+
 _UNIX_EPOCH = datetime(1970, 1, 1)
 
 

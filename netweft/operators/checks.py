@@ -33,7 +33,7 @@ class Check(ABC):
 
 
 class RowCheck(Check):
-    """A rule that each row passes or fails alone. Its violations are the failing rows."""
+    """A rule that each row passes or fails alone, so that many can be counted in one scan."""
 
     @abstractmethod
     def fails(self) -> Column:
@@ -42,6 +42,10 @@ class RowCheck(Check):
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return rows.where(self.fails())
 
+    def violation_count(self) -> Column:
+        """The number of `violations`, as an aggregate."""
+        return F.count_if(self.fails())
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -69,7 +73,7 @@ class AcceptedRange(RowCheck):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """The value is one of a list. Violations are the other values, with their row count `n`."""
 
     name = "accepted_values"
@@ -82,6 +86,9 @@ class AcceptedValues(Check):
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return _count_values(rows.where(self.fails()), [self.column])
 
+    def violation_count(self) -> Column:
+        return F.count_distinct(F.when(self.fails(), F.col(self.column)))
+
 
 @dataclass(frozen=True)
 class Unique(Check):
@@ -151,7 +158,7 @@ def run_checks(suite: Suite, models: Models) -> DataFrame:
         from_one_scan = []
         for check in checks:
             if isinstance(check, RowCheck):
-                failures = F.count_if(check.fails())
+                failures = check.violation_count()
             else:
                 failures = F.lit(0)
                 each = finding(model, check, F.lit(1), F.lit(None)).alias("finding")

@@ -16,18 +16,17 @@ The largest group that a task sorts is thus one key's pre-aggregated slices of t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property, reduce
+from functools import cached_property
 from heapq import nlargest
 from itertools import chain, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import SECOND, bucket_start, timestamp
+from netweft.functions.times import SECOND, Period, bucket_start
 from netweft.operators.joins import fits_broadcast, join_lookup, stack
 from netweft.operators.measures import Measures, combined, partials, tally, total
 from netweft.sources.scratch import materialize
@@ -36,7 +35,7 @@ _BUNDLE = ["_length", "_bundle"]
 # A slice counts for windows that end after its `_end` or start no later than its `_start`, and
 # has only one of the two. A row with both stands for a window.
 _PLACE = ["_start", "_end"]
-# Keeps a scan filter short. Skipping fewer pauses reads more rows and never changes a result.
+# Keeps a list of periods short. Skipping fewer pauses reads more and never changes a result.
 _MOST_SKIPPED_PAUSES = 15
 
 
@@ -116,23 +115,18 @@ class Windows:
         """The events that lie in no window of their key."""
         return self._join_bundles(events, "left_anti").select(*events.rows.columns)
 
-    def scan_filter(self) -> Callable[[str], Column]:
-        """Make conditions on an event time that hold in every window and that reach a file scan.
+    def periods(self) -> list[Period]:
+        """A few periods that together hold every window, to limit what is read of the events.
 
-        A condition is the windows' whole period less its longest pauses, which are found from
-        one collected row per calendar day.
+        They are the windows' whole span less its longest pauses, which are found from one
+        collected row per calendar day.
         """
         by_day = self._rows.groupBy(F.col("_end").cast("date")).agg(F.min("_start"), F.max("_end"))
         days = sorted(row[1:] for row in by_day.dropna().collect())
         pauses = [(end, start) for (_, end), (start, _) in pairwise(days) if end < start]
         longest = nlargest(_MOST_SKIPPED_PAUSES, pauses, key=lambda pause: pause[1] - pause[0])
         bounds = [days[0][0], *chain(*sorted(longest)), days[-1][1]] if days else []
-
-        def condition(ts: str) -> Column:
-            periods = zip(map(timestamp, bounds[::2]), map(timestamp, bounds[1::2]))
-            return reduce(or_, (F.col(ts).between(*period) for period in periods), F.lit(False))
-
-        return condition
+        return list(zip(bounds[::2], bounds[1::2]))
 
     @cached_property
     def _spans(self) -> DataFrame:

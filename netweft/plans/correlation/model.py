@@ -166,11 +166,8 @@ def correlate(incidents: DataFrame, staged: Staged, settings: Settings = DEFAULT
 
 def correlate_batch(incidents: DataFrame, staged: Staged, settings: Settings) -> DataFrame:
     """`correlate` for a few incidents, reading only the periods of telemetry that they touch."""
-    in_reach = prior_windows(incidents, settings).scan_filter()
-    nearby = staged.raw.replacing(
-        interface_polls=staged.raw["interface_polls"].where(in_reach("metric_ts")),
-        syslog_events=staged.raw["syslog_events"].where(in_reach("event_ts")),
-    )
+    periods = prior_windows(incidents, settings).periods()
+    nearby = staged.raw.during(periods, "interface_polls", "syslog_events")
     return correlate(incidents, Staged(nearby), settings)
 
 

@@ -12,13 +12,7 @@ from netweft.functions.times import HOUR, hours_between, timestamp
 from netweft.operators.joins import stack
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
-
-# The feeds that are watched, and the column that dates their rows.
-WATCHED_FEEDS = {
-    "interface_polls": "metric_ts",
-    "device_health": "metric_ts",
-    "syslog_events": "event_ts",
-}
+from netweft.sources.schemas import TELEMETRY_FEEDS
 
 DEFAULT_CHECK_TIMES = (datetime(2024, 4, 2, 6), datetime(2024, 4, 2, 18), datetime(2024, 4, 3, 6))
 
@@ -42,8 +36,8 @@ def source_freshness(
     """Judge the age of each feed's newest row at each of the times in `as_of`."""
     raw = RawSources(spark, source_dir)
     newest = (
-        raw[source].agg(F.lit(source).alias("source_name"), F.max(ts).alias("latest_ts"))
-        for source, ts in WATCHED_FEEDS.items()
+        raw[source].agg(F.lit(source).alias("source_name"), F.max(feed.ts).alias("latest_ts"))
+        for source, feed in TELEMETRY_FEEDS.items()
     )
     check_times = F.explode(F.array(*map(timestamp, as_of))).alias("as_of")
     return (
@@ -63,7 +57,7 @@ def late_arrival_profile(
     """
     raw, profiles = RawSources(spark, source_dir), []
     for source in ("interface_polls", "syslog_events"):
-        delays = raw[source].select(F.col("received_ts") - F.col(WATCHED_FEEDS[source]))
+        delays = raw[source].select(F.col("received_ts") - F.col(TELEMETRY_FEEDS[source].ts))
         limits = [
             F.struct(
                 F.lit(source).alias("source_name"),

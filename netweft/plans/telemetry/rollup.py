@@ -107,7 +107,8 @@ def refresh_rollup(
     def rows_since(cutoff: datetime | None) -> DataFrame:
         if cutoff is None:
             return roll_up(staged.polls)
-        return roll_up(staged.polls.where(F.col("metric_ts") >= timestamp(cutoff)))
+        recent = staged.raw.during([(cutoff, datetime.max)], "interface_polls")
+        return roll_up(Staged(recent).polls)
 
     return _refresh(warehouse.table(HOURLY_ROLLUP), rows_since, settings, full_refresh)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.functions.times import timestamp
-from netweft.sources.schemas import SCHEMAS, ddl
+from netweft.functions.times import Period, timestamp
+from netweft.sources.schemas import SCHEMAS, TELEMETRY_FEEDS, ddl
 
 
 class MissingColumnError(ValueError):
@@ -32,16 +35,13 @@ class RawSources:
         self._opened = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-            self._opened[name] = reader.parquet(self._path(name)).select(*SCHEMAS[name])
-        return self._opened[name]
+        return self._open(name).select(*SCHEMAS[name])
 
     __getitem__ = table
 
     def reopened(self) -> RawSources:
         """The same sources with their files listed afresh."""
-        return self.replacing()
+        return RawSources(self.spark, self.folder, **self._given)
 
     def replacing(self, **tables: DataFrame) -> RawSources:
         """The same sources, listed afresh, with some tables swapped for others."""
@@ -50,16 +50,43 @@ class RawSources:
     def received_before(self, moment: datetime, *names: str) -> RawSources:
         """The sources as a run at `moment` saw them: the named feeds without later arrivals."""
         arrived = F.col("received_ts") < timestamp(moment)
-        return self.replacing(**{name: self[name].where(arrived) for name in names})
+        return self.replacing(**{name: self._open(name).where(arrived) for name in names})
+
+    def during(self, periods: Sequence[Period], *names: str) -> RawSources:
+        """The sources with the named telemetry feeds cut down to some periods.
+
+        A feed that is partitioned by its date is read only on the days concerned. Any other is
+        scanned whole, because Spark does not skip Parquet row groups by zone-less timestamps.
+        """
+
+        def within(column: str, unit: str) -> Column:
+            bounds = ([timestamp(bound).cast(unit) for bound in period] for period in periods)
+            return reduce(or_, (F.col(column).between(*pair) for pair in bounds), F.lit(False))
+
+        cut = {}
+        for name in names:
+            feed, rows = TELEMETRY_FEEDS[name], self._open(name)
+            if feed.partition in rows.columns:
+                rows = rows.where(within(feed.partition, "date"))
+            cut[name] = rows.where(within(feed.ts, "timestamp_ntz"))
+        return self.replacing(**cut)
 
     def verify(self, *names: str) -> None:
         """Raise if a table lacks a declared column, which would otherwise read as all null."""
         for name in names:
-            table = self._given.get(name) or self.spark.read.parquet(self._path(name))
+            is_given = name in self._given
+            table = self._given[name] if is_given else self.spark.read.parquet(self._path(name))
             found = {column.lower() for column in table.columns}
             missing = [column for column in SCHEMAS[name] if column not in found]
             if missing:
                 raise MissingColumnError(f"source {name} lacks column {', '.join(missing)}")
 
+    def _open(self, name: str) -> DataFrame:
+        """A table with any partition columns that it has besides the declared ones."""
+        if name not in self._opened:
+            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
+            self._opened[name] = reader.parquet(self._path(name))
+        return self._opened[name]
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

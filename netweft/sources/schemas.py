@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 Columns = Mapping[str, str]
 
@@ -136,6 +137,20 @@ SCHEMAS: Mapping[str, Columns] = {
 }
 
 
+class FeedTimes(NamedTuple):
+    """The column that dates a feed's rows, and what its date is called if it names the folders."""
+
+    ts: str
+    partition: str
+
+
+TELEMETRY_FEEDS = {
+    "interface_polls": FeedTimes("metric_ts", "metric_date"),
+    "device_health": FeedTimes("metric_ts", "metric_date"),
+    "syslog_events": FeedTimes("event_ts", "event_date"),
+}
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

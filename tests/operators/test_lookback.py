@@ -111,17 +111,15 @@ def test_excluding_leaves_the_events_of_no_window(spark, either_join):
     assert_same_rows(case.windows.exclude(case.events).collect(), expected)
 
 
-def test_the_scan_filter_keeps_every_window_and_skips_long_pauses(spark):
+def test_the_periods_hold_every_window_and_skip_long_pauses(spark):
     ends = [at("00:10") + timedelta(days=day * day) for day in range(40)]
     rows = frame(spark, "key string, end timestamp_ntz", [("a", end) for end in [*ends, None]])
-    in_reach = Windows(rows, "key", "end", timedelta(hours=1)).scan_filter()
+    periods = Windows(rows, "key", "end", timedelta(hours=1)).periods()
     inside = [end - timedelta(minutes=minutes) for end in ends for minutes in (1, 60)]
     outside = [ends[0] - timedelta(hours=2), ends[-1] - timedelta(days=1), at("2100-01-01")]
-    times = frame(spark, "ts timestamp_ntz", [(ts,) for ts in inside + outside])
-    assert {row.ts for row in times.where(in_reach("ts")).collect()} == set(inside)
-
-    nothing = Windows(rows.limit(0), "key", "end", LENGTH).scan_filter()
-    assert times.where(nothing("ts")).isEmpty()
+    held = [ts for ts in inside + outside for first, last in periods if first <= ts <= last]
+    assert held == inside
+    assert Windows(rows.limit(0), "key", "end", LENGTH).periods() == []
 
 
 def test_a_key_with_billions_of_window_and_event_pairs_is_cheap(spark):

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from netweft import jobs
-from netweft.plans.correlation.model import correlate, correlate_batch, severe_incidents
+from netweft.plans.correlation.model import correlate, severe_incidents
 from netweft.plans.staging.models import Staged
 from netweft.session import session_options
-from netweft.settings import DEFAULTS, Settings
+from netweft.settings import Settings
 from tests.support import (
     by_key,
     change,
@@ -106,11 +106,3 @@ def test_the_plans_use_only_equi_joins_and_built_in_functions(spark, folder):
         plans += final_plan(correlate(severe_incidents(staged), staged))
     for unwanted in ("NestedLoop", "Cartesian", "Python", "in_octets", "raw_message"):
         assert unwanted not in plans
-
-
-def test_a_batch_of_incidents_pushes_its_period_into_the_scans(spark, folder):
-    staged = Staged.open(spark, folder)
-    with session_options(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(correlate_batch(severe_incidents(staged), staged, DEFAULTS))
-    for ts in ("metric_ts", "event_ts"):
-        assert f"GreaterThanOrEqual({ts},2024-03-31T09:00)" in plan

@@ -10,16 +10,19 @@ from netweft.plans.inventory.history import as_export, record_exports
 from netweft.plans.staging.models import Staged
 from netweft.plans.telemetry.rollup import HOURLY_ROLLUP, refresh_rollup, refresh_telemetry
 from netweft.sources.raw import RawSources
+from netweft.sources.schemas import TELEMETRY_FEEDS
 from netweft.sources.tables import Table
 from tests.support import (
     assert_same_rows,
     at,
     by_key,
+    clean_network,
     data_files,
     device,
     incident,
     interface,
     poll,
+    write_records,
 )
 
 
@@ -44,6 +47,31 @@ def test_late_polls_count_only_inside_the_trailing_window(warehouse, staged):
     assert polls_per_hour(refresh_rollup(warehouse, later, full_refresh=True))[8] == 2
 
 
+def test_a_refresh_never_opens_the_older_days_of_a_partitioned_feed(spark, warehouse, tmp_path):
+    def day_of(feed: str, day: str):
+        return tmp_path / f"{feed}.parquet/{TELEMETRY_FEEDS[feed].partition}={day}/rows.parquet"
+
+    def refresh():
+        network = Staged.open(spark, str(tmp_path))
+        return refresh_rollup(warehouse, network), refresh_correlation(warehouse, network)
+
+    for source, records in clean_network().items():
+        is_feed = source in TELEMETRY_FEEDS
+        path = day_of(source, "2024-03-31") if is_feed else tmp_path / f"{source}.parquet"
+        write_records(path, source, records)
+    refresh()
+
+    write_records(tmp_path / "incidents.parquet", "incidents", [incident("INC2", "10:15")])
+    for feed in TELEMETRY_FEEDS:
+        # A corrupted file, made up for the test, fails any run that opens it.
+        day_of(feed, "2024-03-30").parent.mkdir()
+        day_of(feed, "2024-03-30").write_text("not Parquet")
+    rollup, correlation = refresh()
+    assert polls_per_hour(rollup) == {9: 1}
+    measured = ("peak_util_out_prior_window", "syslog_events_prior_window")
+    assert by_key(correlation.read(), "incident_number", *measured)["INC2"] == (10, 1)
+
+
 def test_an_empty_table_is_loaded_in_full(warehouse, staged):
     assert refresh_rollup(warehouse, staged()).read().isEmpty()
     table = refresh_rollup(warehouse, staged(interface_polls=[poll("01:00"), poll("23:00")]))
