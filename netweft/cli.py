@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a model was skipped, a check failed or a feed is dead."""
+"""The command line. It exits with 1 if its report shows a skip, a failure or a dead feed."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build or refresh the warehouse."""
-    return (jobs.gated_build if options.gated else jobs.warehouse_build)(
+    recording_build = partial(jobs.warehouse_build, skip_checks=options.skip_checks)
+    return (jobs.gated_build if options.gated else recording_build)(
         spark,
         options.sources,
         warehouse_dir=options.warehouse,
         select=options.select,
-        as_of=options.as_of,
+        as_of=options.as_of or utc_now(),
         full_refresh=options.full_refresh,
         settings=_settings(options),
     )
@@ -162,8 +164,10 @@ def _parser() -> ArgumentParser:
     build = command("build", _build, "sources", "warehouse", has_verdict=True)
     build.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL")
     build.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables")
-    build.add_argument("--gated", action="store_true", help="let any failed check stop dependants")
-    build.add_argument("--as-of", type=datetime.fromisoformat, help="default: the latest poll")
+    checks = build.add_mutually_exclusive_group()
+    checks.add_argument("--gated", action="store_true", help="let any failed check stop dependants")
+    checks.add_argument("--skip-checks", action="store_true", help="run only the resolution gate")
+    build.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
 
     command("check", _check, "sources", "warehouse", has_verdict=True)
 

@@ -136,6 +136,16 @@ class Relationship(Check):
 # The checks declared on each model, by the model's name.
 Suite = Mapping[str, Sequence[Check]]
 
+# The columns that `run_checks` returns.
+CHECK_RESULT = {
+    "model": "string",
+    "column_name": "string",
+    "check_name": "string",
+    "failures": "bigint",
+    "status": "string",
+    "model_rows": "bigint",
+}
+
 
 def run_checks(suite: Suite, models: Models) -> DataFrame:
     """One row per check, passing ones too, with its `failures`, `status` and `model_rows`.

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.operators.checks import Suite, run_checks
-from netweft.operators.joins import stack
+from netweft.operators.checks import CHECK_RESULT, Suite, run_checks
 from netweft.plans.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from netweft.plans.resolution.rates import ResolutionRate
 from netweft.plans.staging.models import STAGING_MODELS, Staged
 from netweft.plans.warehouse.models import MODELS, Build, publish_models, with_ancestors
+from netweft.plans.warehouse.outcomes import build_and_check
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
+from netweft.sources.schemas import Columns, ddl
 from netweft.sources.tables import TableSpec, Warehouse
 
 CHECK_RESULTS = TableSpec("check_results", keys=("model", "column_name", "check_name"))
 
-_GATED_MODEL = "incident_telemetry_correlation"
+_BUILD_REPORT = {
+    "model": "string",
+    "materialization": "string",
+    "status": "string",
+    "row_count": "bigint",
+}
+_GATED_REPORT = {
+    "model": "string",
+    "status": "string",
+    "row_count": "bigint",
+    "failed_checks": "bigint",
+}
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,40 +68,41 @@ def warehouse_build(
     select: Sequence[str] | None = None,
     as_of: datetime | None = None,
     full_refresh: bool = False,
+    skip_checks: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build every model, or those in `select` with their ancestors, and store the check results.
 
     A failing check stops nothing, with one exception: if too few incidents are tied to a device,
-    the correlation would mislead and is skipped. `as_of` dates the calendar and the device
-    history, and is by default the latest poll. `full_refresh` rebuilds the incremental tables.
+    the correlation would mislead and is skipped.
+
+    Args:
+        warehouse_dir: Where the tables are kept.
+        select: The names of the wanted models.
+        as_of: Dates the calendar and the device history; by default the latest poll.
+        full_refresh: Rebuild the incremental tables instead of merging into them.
+        skip_checks: Run only the resolution gate. The other checks read whole tables, which a
+            frequent refresh may not be able to afford.
+        settings: The lookback, the severities in scope, the minimum resolution rate and more.
     """
-    names = with_ancestors(select or MODELS)
     warehouse = Warehouse(spark, warehouse_dir)
     run = Build(Staged.open(spark, source_dir), warehouse, settings, as_of, full_refresh)
+    names = with_ancestors(select or MODELS)
+    if skip_checks:
+        sources, suite = [], {"ci_resolved": [ResolutionRate(settings.min_resolution_rate)]}
+    else:
+        read = (STAGING_MODELS[name][0] for name in names if name in STAGING_MODELS)
+        sources, suite = [name for name in read if name in SOURCE_CHECKS], _all_checks(settings)
 
-    gate = ResolutionRate(settings.min_resolution_rate)
-    built = list(names)
-    if _GATED_MODEL in names and not gate.violations(run.model("ci_resolved"), run.model).isEmpty():
-        built.remove(_GATED_MODEL)
-    run.build(built)
-
-    sources = [STAGING_MODELS[name][0] for name in built if name in STAGING_MODELS]
-    suite = _checks_on([*sources, *built], settings)
-    if suite:
-        warehouse.table(CHECK_RESULTS).merge(run.check(suite))
-
-    def outcome(name: str) -> DataFrame:
-        labels = (
-            F.lit(name).alias("model"),
-            F.lit(MODELS[name].materialization).alias("materialization"),
-            F.lit("built" if name in built else "skipped").alias("status"),
-        )
-        if name in built:
-            return run.model(name).agg(*labels, F.count("*").alias("row_count"))
-        return spark.range(1).select(*labels, F.lit(None).cast("long").alias("row_count"))
+    outcomes = build_and_check(run, [*sources, *names], suite, blocking={ResolutionRate.name})
+    results = [result for outcome in outcomes.values() for result in outcome.checks]
+    warehouse.table(CHECK_RESULTS).merge(_as_frame(spark, CHECK_RESULT, results))
 
-    return stack(map(outcome, names))
+    report = []
+    for name in names:
+        status = "built" if outcomes[name].is_built else "skipped"
+        report.append((name, MODELS[name].materialization, status, outcomes[name].row_count))
+    return _as_frame(spark, _BUILD_REPORT, report)
 
 
 def gated_build(
@@ -106,43 +120,37 @@ def gated_build(
     Independent models carry on, and the stored tables of skipped models stay as they were. By
     default this covers every model that has checks, which leaves out the device history.
     """
-    waiting = with_ancestors(select or [*STAGING_CHECKS, *MART_CHECKS])
     warehouse = Warehouse(spark, warehouse_dir)
     run = Build(Staged.open(spark, source_dir), warehouse, settings, as_of, full_refresh)
+    names = with_ancestors(select or [*STAGING_CHECKS, *MART_CHECKS])
 
-    outcomes, passed = [], set()
-    # The models whose parents have all passed are checked together, in one Spark query.
-    while ready := [name for name in waiting if passed.issuperset(MODELS[name].parents)]:
-        suite = _checks_on(ready, settings)
-        results = run.check(suite).collect() if suite else []
-        for name in ready:
-            own = [result for result in results if result.model == name]
-            failed = sum(result.status == "fail" for result in own)
-            size = own[0].model_rows if own else run.model(name).count()
-            outcomes.append((name, "failed" if failed else "passed", size, failed))
-            waiting.remove(name)
-            if not failed:
-                passed.add(name)
-    outcomes += [(name, "skipped", None, None) for name in waiting]
-    columns = "model: string, status: string, row_count: bigint, failed_checks: bigint"
-    rows = (F.struct(*map(F.lit, outcome)).cast(f"struct<{columns}>") for outcome in outcomes)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    report = []
+    for name, outcome in build_and_check(run, names, _all_checks(settings)).items():
+        if outcome.is_built:
+            failed = len(outcome.failed_checks)
+            report.append((name, "failed" if failed else "passed", outcome.row_count, failed))
+        else:
+            report.append((name, "skipped", None, None))
+    return _as_frame(spark, _GATED_REPORT, report)
 
 
 def check_stored_models(
     staged: Staged, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run every declared check on the sources and the warehouse as they are, building nothing."""
-    published = publish_models(staged, warehouse)
+    models = {name: warehouse.spark.table(name) for name in publish_models(staged, warehouse)}
+    models.update({name: staged.raw[name] for name in SOURCE_CHECKS})
+    suite = {name: checks for name, checks in _all_checks(settings).items() if name in models}
+    return run_checks(suite, models.__getitem__)
 
-    def models(name: str) -> DataFrame:
-        return warehouse.spark.table(name) if name in published else staged.raw[name]
 
-    return run_checks(_checks_on([*SOURCE_CHECKS, *published], settings), models)
+def _all_checks(settings: Settings) -> Suite:
+    with_gate = (*MART_CHECKS["ci_resolved"], ResolutionRate(settings.min_resolution_rate))
+    return {**SOURCE_CHECKS, **STAGING_CHECKS, **MART_CHECKS, "ci_resolved": with_gate}
 
 
-def _checks_on(names: Sequence[str], settings: Settings) -> Suite:
-    declared = {**SOURCE_CHECKS, **STAGING_CHECKS, **MART_CHECKS}
-    gate = ResolutionRate(settings.min_resolution_rate)
-    declared["ci_resolved"] = (*declared["ci_resolved"], gate)
-    return {name: declared[name] for name in names if name in declared}
+def _as_frame(spark: SparkSession, columns: Columns, rows: Sequence[Sequence]) -> DataFrame:
+    """A short report as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    records = F.lit(json.dumps([dict(zip(columns, row)) for row in rows]))
+    parsed = F.from_json(records, f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from netweft.operators.checks import Suite, run_checks
@@ -26,12 +24,11 @@ from netweft.plans.telemetry.rollup import (
     refresh_performance,
     refresh_rollup,
 )
+from netweft.session import submit
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Warehouse, publish_view
 
-_CONCURRENT_MODELS = 8
-
 
 @dataclass(frozen=True)
 class Model:
@@ -79,17 +76,12 @@ class Build:
                 self._built[name] = MODELS[name].build(self)
             return self._built[name]
 
-    def build(self, names: Iterable[str]) -> None:
-        """Build several models. Those that do not depend on each other share the cluster."""
-        with ThreadPoolExecutor(_CONCURRENT_MODELS) as pool:
-            inherit = inheritable_thread_target(self.warehouse.spark)
-            started = [pool.submit(copy_context().run, inherit(self.model), name) for name in names]
+    def check(self, suite: Suite) -> DataFrame:
+        """Build a suite's models side by side, then run all of its checks as one query."""
+        with ThreadPoolExecutor(len(suite)) as pool:
+            started = [submit(pool, self.warehouse.spark, self.model, name) for name in suite]
         for model in started:
             model.result()
-
-    def check(self, suite: Suite) -> DataFrame:
-        """Run a suite on its models, building those that are not built yet."""
-        self.build(suite)
         return run_checks(suite, self.model)
 
 

@@ -1,10 +1,13 @@
-"""A Spark session with the options that the jobs run best under."""
+"""Opening a Spark session with the options that the jobs run best under, and sharing it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Executor, Future
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_OPTIONS = {
@@ -46,3 +49,9 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def submit(pool: Executor, spark: SparkSession, function: Callable, *arguments: object) -> Future:
+    """Run Spark work in another thread, under the caller's job group and scratch scope."""
+    inheriting = inheritable_thread_target(spark)(function)
+    return pool.submit(copy_context().run, inheriting, *arguments)

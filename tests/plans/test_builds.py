@@ -52,6 +52,16 @@ def test_a_low_resolution_rate_holds_back_the_correlation(spark, sources, wareho
     assert by_key(failed, "model", "check_name") == {"ci_resolved": "resolution_rate"}
 
 
+def test_skipping_checks_still_runs_the_gate(spark, sources, warehouse):
+    folder, location = sources(**clean_network()), str(warehouse.folder)
+    for model, stored in (("interface_metric_hourly", []), ("ci_resolved", [("resolution_rate",)])):
+        report = jobs.warehouse_build(
+            spark, folder, warehouse_dir=location, select=[model], skip_checks=True
+        )
+        assert by_key(report, "model", "row_count") == dict.fromkeys(with_ancestors([model]), 1)
+        assert warehouse.table(CHECK_RESULTS).read().select("check_name").collect() == stored
+
+
 def test_a_gated_build_skips_only_what_depends_on_a_failure(spark, sources, warehouse):
     def build(tables):
         folder = sources(**tables)
