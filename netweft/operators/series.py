@@ -45,7 +45,8 @@ def join_as_of(
     """Add to each row the columns of its key's latest `history` row at or before its time.
 
     They are null if there is none. `history` must have one row per key and time, and no column
-    names in common with `rows` besides `on`. Both inputs are read more than once.
+    names in common with `rows` besides `on`. Both inputs are read more than once. Without `on`
+    all rows share one history, and only its hourly summary passes through a single task.
     """
     added = [name for name in history.columns if name not in on]
     offers = history.dropna(subset=[*on, history_ts]).select(

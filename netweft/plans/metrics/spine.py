@@ -24,7 +24,7 @@ SPINE_DAYS_AHEAD = 30
 
 def data_clock(staged: Staged) -> datetime:
     """What stands for "now" unless one is given: the latest poll, so that reruns agree."""
-    return staged.polls.agg(F.max("metric_ts")).first()[0] or utc_now()
+    return staged.raw.latest_time("interface_polls").first().latest_ts or utc_now()
 
 
 def spine_hours(spark: SparkSession, as_of: datetime) -> DataFrame:

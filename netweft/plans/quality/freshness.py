@@ -36,8 +36,7 @@ def source_freshness(
     """Judge the age of each feed's newest row at each of the times in `as_of`."""
     raw = RawSources(spark, source_dir)
     newest = (
-        raw[source].agg(F.lit(source).alias("source_name"), F.max(feed.ts).alias("latest_ts"))
-        for source, feed in TELEMETRY_FEEDS.items()
+        raw.latest_time(feed).withColumn("source_name", F.lit(feed)) for feed in TELEMETRY_FEEDS
     )
     check_times = F.explode(F.array(*map(timestamp, as_of))).alias("as_of")
     return (

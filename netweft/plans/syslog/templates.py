@@ -2,8 +2,8 @@
 
 Variable parts are found in two steps. Patterns mask what is plainly a value: quoted text and any
 word with a digit. That reduces the events to a much smaller set of shapes. Then shapes with the
-same first word and length are compared place by place, and a place that many different words
-share is a value too, such as a user or site name.
+same length and first unmasked word are compared place by place, and a place that many different
+words share is a value too, such as a user or site name.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def generalize_shapes(shapes: DataFrame, max_variants: int) -> DataFrame:
         shapes.select("shape", F.split("shape", " ").alias("words"))
         .select(
             F.md5("shape").alias("shape_id"),
-            F.col("words")[0].alias("first_word"),
+            F.array_append(F.array_remove("words", WILDCARD), WILDCARD)[0].alias("first_word"),
             F.size("words").alias("length"),
             "words",
         )

@@ -71,6 +71,13 @@ class RawSources:
             cut[name] = rows.where(within(feed.ts, "timestamp_ntz"))
         return self.replacing(**cut)
 
+    def latest_time(self, name: str) -> DataFrame:
+        """One row with a feed's `latest_ts`, read from its last partition if it has any."""
+        feed, rows = TELEMETRY_FEEDS[name], self._open(name)
+        if feed.partition in rows.columns:
+            rows = rows.where(F.col(feed.partition) == rows.agg(F.max(feed.partition)).scalar())
+        return rows.agg(F.max(feed.ts).alias("latest_ts"))
+
     def verify(self, *names: str) -> None:
         """Raise if a table lacks a declared column, which would otherwise read as all null."""
         for name in names:

@@ -90,6 +90,8 @@ def test_templates_mask_values_and_keep_the_words_that_tell_kinds_apart(spark, s
         ("%PORT-3-STATE: eth0/1 is down", "STATE"),
         ('Dump of "fan tray"\n' + "0x1f " * 5000 + "ends", None),
         ('Dump of "psu" 0x2 ends', None),
+        *((f"10:00:01 {name} restarted", name) for name in users),
+        ("42", "NUMBER"),
         (None, "EMPTY"),
     ]
     events = [
@@ -102,6 +104,8 @@ def test_templates_mask_values_and_keep_the_words_that_tell_kinds_apart(spark, s
         "%PORT-3-STATE: <*> is up": (2, 0, "STATE"),
         "%PORT-3-STATE: <*> is down": (1, 0, "STATE"),
         "Dump of <*> ends": (2, 2, None),
+        **{f"<*> {name} restarted": (1, 0, name) for name in users},
+        "<*>": (1, 0, "NUMBER"),
     }
 
 
