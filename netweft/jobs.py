@@ -24,7 +24,7 @@ from netweft.plans.correlation.evidence import (
 from netweft.plans.correlation.model import incident_scope, incident_telemetry_correlation
 from netweft.plans.ingest.loads import csv_ingest_incidents, csv_ingest_polls, csv_load_report
 from netweft.plans.inventory.dimension import dim_device, interface_counts
-from netweft.plans.inventory.history import device_as_of, device_snapshot
+from netweft.plans.inventory.history import device_as_of, device_name_history, device_snapshot
 from netweft.plans.inventory.topology import hops_to_core
 from netweft.plans.metrics.reports import (
     cross_fact_metrics,
@@ -78,7 +78,11 @@ from netweft.plans.syslog.volume import (
     approx_distinct_alerting_devices,
     approx_noisy_syslog_sources,
 )
-from netweft.plans.telemetry.availability import poll_gaps, polling_mismatches
+from netweft.plans.telemetry.availability import (
+    interface_availability,
+    poll_gaps,
+    polling_mismatches,
+)
 from netweft.plans.telemetry.capacity import (
     approx_latency_percentiles,
     busiest_interfaces,
@@ -152,6 +156,7 @@ __all__ = [
     "device_as_of",
     "device_count_by_dimension",
     "device_health_hourly",
+    "device_name_history",
     "device_reboots",
     "device_snapshot",
     "dim_device",
@@ -170,6 +175,7 @@ __all__ = [
     "incremental_correlation",
     "incremental_hourly_rollup",
     "incremental_interface_performance",
+    "interface_availability",
     "interface_counts",
     "interface_load_clusters",
     "interface_metric_hourly",

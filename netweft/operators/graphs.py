@@ -50,7 +50,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     large group is never expanded into its pairs.
     """
     spark = origins.sparkSession
-    memberships = materialize(memberships.distinct())
+    memberships = materialize(memberships)
     layer = origins.select("node", F.col("node").alias("origin"))
     folder, reader = scratch_location(spark), spark.read.schema(layer.schema)
     lowest_origin = F.min("origin").alias("origin")

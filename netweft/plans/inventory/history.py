@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweft.functions.text import has_text
 from netweft.functions.times import DAY, timestamp, utc_now
 from netweft.operators.series import join_as_of
 from netweft.operators.versions import changed_versions
 from netweft.plans.resolution.resolver import match_devices
-from netweft.plans.staging.models import Staged
+from netweft.plans.staging.models import Staged, clean_devices
 from netweft.sources.raw import RawSources
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Table, TableSpec, Warehouse
@@ -108,6 +109,33 @@ def device_as_of(
     )
 
 
+def device_name_history(
+    spark: SparkSession, source_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
+    """List every hostname that a device has had, when it was listed so, and what became of it.
+
+    The stored history records neither renames nor deletions, yet both are why the name on an old
+    ticket stops resolving.
+    """
+    raw = RawSources(spark, source_dir)
+    current = _current_export(raw, as_of)
+    names = (
+        clean_devices(raw["device_exports"].unionByName(current))
+        .where(has_text("hostname"))
+        .groupBy("device_id", "hostname")
+        .agg(
+            F.min("exported_ts").alias("first_seen_ts"), F.max("exported_ts").alias("last_seen_ts")
+        )
+    )
+    today = clean_devices(current).select("device_id", F.struct("hostname").alias("today"))
+    fate = (
+        F.when(F.col("today").isNull(), "deleted")
+        .when(F.col("today.hostname") == F.col("hostname"), "in_use")
+        .otherwise("renamed")
+    )
+    return names.join(today, "device_id", "left").select(*names.columns, fate.alias("fate"))
+
+
 def _current_export(raw: RawSources, as_of: datetime | None) -> DataFrame:
     if as_of is None:
         last_export = raw["device_exports"].agg(F.max("exported_ts")).first()[0]

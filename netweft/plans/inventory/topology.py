@@ -18,6 +18,7 @@ def hops_to_core(
     circuit_ends = (
         staged.interfaces.where(F.col("circuit_id").isNotNull())
         .select(F.col("device_id").alias("node"), F.col("circuit_id").alias("group"))
+        .distinct()
         .join(devices, "node", "left_semi")
     )
     reached = nearest_origins(circuit_ends, devices.where(F.col("device_class") == core_class))

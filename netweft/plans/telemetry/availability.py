@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import MICROSECOND, MINUTE
+from netweft.functions.numbers import quotient
+from netweft.functions.times import DAY, HOUR, MICROSECOND, MINUTE, bucket_start
 from netweft.operators.intervals import Intervals, join_intervals
 from netweft.operators.series import find_sessions
 from netweft.plans.staging.models import Staged
@@ -50,6 +51,28 @@ def poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.fillna({"other_poll_count": 0})
 
 
+def interface_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each monitored interface's daily share of polling periods with a successful poll.
+
+    Periods are counted and not polls, so retries and faster sampling do not raise the figure. Days
+    without any poll have no row; `poll_gaps` shows those.
+    """
+    staged = Staged.open(spark, source_dir)
+    period_in_hour = quotient(F.minute("metric_ts"), POLLING_PERIOD // MINUTE).cast("int")
+    # One bit per period makes the distinct count an aggregate that combines before the shuffle.
+    period_bit = F.call_function("shiftleft", F.lit(1), period_in_hour)
+    answered = F.when(F.col("is_successful_poll"), period_bit).otherwise(0)
+    return (
+        staged.polls.groupBy("interface_id", bucket_start("metric_ts", HOUR).alias("hour"))
+        .agg(F.bit_or(answered).alias("answered"))
+        .groupBy("interface_id", F.col("hour").cast("date").alias("metric_date"))
+        .agg(F.sum(F.bit_count("answered")).alias("answered_periods"))
+        .withColumn("availability", F.col("answered_periods") / (DAY // POLLING_PERIOD))
+        .join(staged.monitored_interfaces, "interface_id")
+        .select("interface_id", "metric_date", "device_id", "answered_periods", "availability")
+    )
+
+
 def polling_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the interfaces on which the collector and the inventory disagree.
 

@@ -37,7 +37,7 @@ _WRITTEN_FORMS = {
 }
 
 
-def write_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def write_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
     """Lay rows of `file_name`, `line_no` and `line_text` out as CSV files in a new folder.
 
     Each file becomes a subfolder `file_name=<name>`. Like Spark's own CSV output, a long file is
