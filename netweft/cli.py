@@ -33,6 +33,7 @@ _BAD_STATUSES = ("skipped", "failed", "fail", "error")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":

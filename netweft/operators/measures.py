@@ -32,6 +32,7 @@ def _plus(left: Column, right: Column) -> Column:
 
 
 def total(values: Column | str) -> Measure:
+    """The sum of the values."""
     return Measure(F.sum(values), F.sum, _plus)
 
 
@@ -41,10 +42,12 @@ def tally(condition: Column | None = None) -> Measure:
 
 
 def highest(values: Column | str) -> Measure:
+    """The greatest value."""
     return Measure(F.max(values), F.max, F.greatest)
 
 
 def lowest(values: Column | str) -> Measure:
+    """The least value."""
     return Measure(F.min(values), F.min, F.least)
 
 

@@ -76,6 +76,7 @@ def monitored_polls(staged: Staged, measures: Measures, count_as: str | None = N
 
 
 def device_syslog(staged: Staged, measures: Measures) -> Events:
+    """Syslog rows as events of the device that sent them, repeated deliveries included."""
     return Events(staged.syslog, "device_id", "event_ts", measures)
 
 
@@ -86,6 +87,7 @@ def load_measures() -> Measures:
 
 
 def mean_load() -> Column:
+    """The mean outbound utilization, from the results of `load_measures`."""
     return F.try_divide("load_sum", "load_readings")
 
 

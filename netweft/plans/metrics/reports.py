@@ -28,11 +28,13 @@ from netweft.settings import DEFAULTS, Settings
 
 
 def device_metrics(staged: Staged) -> Metrics:
+    """The device count, over the current inventory."""
     devices = locate_devices(staged)
     return Metrics(DEVICE_METRICS, devices, devices)
 
 
 def interface_metrics(staged: Staged) -> Metrics:
+    """The interface metrics, over hourly rows rolled up from the polls."""
     return Metrics(INTERFACE_METRICS, performance_rows(staged), locate_devices(staged))
 
 

@@ -27,6 +27,7 @@ _DEVICE_IS_KNOWN = Relationship("device_id", parent="stage_device")
 
 
 def primary_key(column: str) -> tuple[Check, Check]:
+    """The checks that make a column a key."""
     return Unique(column), NotNull(column)
 
 

@@ -97,6 +97,7 @@ def resolve_incidents(incidents: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def publish_resolution(staged: Staged) -> DataFrame:
+    """Publish the resolution model as the view `ci_resolved`."""
     return publish_view(resolve_incidents(staged.incidents, staged.devices), "ci_resolved")
 
 

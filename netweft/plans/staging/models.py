@@ -17,14 +17,17 @@ CRITICAL_SEVERITY = 3
 
 
 def clean_sites(sites: DataFrame) -> DataFrame:
+    """Prefix the two site columns whose names would be unclear beside a device's."""
     return sites.withColumnsRenamed({"tier": "site_tier", "timezone": "site_timezone"})
 
 
 def clean_devices(devices: DataFrame) -> DataFrame:
+    """Put both names in canonical form once, so that every match compares them alike."""
     return devices.withColumns({name: canonical_name(name) for name in ("hostname", "fqdn")})
 
 
 def clean_interfaces(interfaces: DataFrame) -> DataFrame:
+    """Spell out the `if_` columns. A blank description, which is common, becomes null."""
     described = interfaces.withColumn("if_description", blank_to_null("if_description"))
     return described.withColumnsRenamed(
         {"if_name": "interface_name", "if_description": "interface_description"}
@@ -32,22 +35,26 @@ def clean_interfaces(interfaces: DataFrame) -> DataFrame:
 
 
 def clean_polls(polls: DataFrame) -> DataFrame:
+    """Add the date and whether the poll succeeded, which is unknown without a status."""
     dated = _insert_after(polls, "metric_ts", metric_date=F.col("metric_ts").cast("date"))
     is_successful = F.col("poll_status") == SUCCESSFUL_POLL_STATUS
     return dated.drop("received_ts").withColumn("is_successful_poll", is_successful)
 
 
 def clean_health(readings: DataFrame) -> DataFrame:
+    """Add the date of each reading."""
     return _insert_after(readings, "metric_ts", metric_date=F.col("metric_ts").cast("date"))
 
 
 def clean_syslog(events: DataFrame) -> DataFrame:
+    """Flag critical events. An unparsed event has no severity and so no flag."""
     is_critical = F.col("severity") <= CRITICAL_SEVERITY
     flagged = _insert_after(events, "severity", is_critical_event=is_critical)
     return flagged.drop("received_ts").withColumnRenamed("severity", "syslog_severity")
 
 
 def clean_incidents(incidents: DataFrame) -> DataFrame:
+    """Add the opening date, the minutes to resolve, the open flag and the canonical item."""
     timed = _insert_after(
         incidents,
         "closed_ts",
@@ -59,6 +66,7 @@ def clean_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def clean_changes(changes: DataFrame) -> DataFrame:
+    """Add the effective window. Each end is the actual time if known, else the planned one."""
     timed = _insert_after(
         changes,
         "actual_end_ts",
@@ -71,6 +79,7 @@ def clean_changes(changes: DataFrame) -> DataFrame:
 
 
 def clean_issues(issues: DataFrame) -> DataFrame:
+    """Issues need no cleaning. They are staged so that every source has a view."""
     return issues
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from netweft.operators.checks import Suite, run_checks
 from netweft.plans.warehouse.models import MODELS, Build
 from netweft.session import submit
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -46,11 +49,15 @@ def build_and_check(
     def attempt(name: str) -> Outcome:
         parents = MODELS[name].parents if name in MODELS else ()
         if any(holds_back(started[parent].result()) for parent in parents):
+            log.warning("%s is skipped because of a failed check upstream", name)
             return Outcome()
         if name not in suite:
             return Outcome(run.model(name).count())
         results = run_checks({name: suite[name]}, run.model).collect()
-        return Outcome(results[0].model_rows, results)
+        outcome = Outcome(results[0].model_rows, results)
+        if outcome.failed_checks:
+            log.warning("%s fails %d of %d checks", name, len(outcome.failed_checks), len(results))
+        return outcome
 
     with ThreadPoolExecutor(len(names)) as pool:
         for name in names:

@@ -3,12 +3,14 @@
 Parquet has no MERGE, and overwriting several partitions is not atomic. A change to an existing
 table is therefore written twice: first beside the table, then over the partitions it touches. If
 a run stops during the second write, the next run repeats it from the complete first copy, so no
-row is lost or doubled. Each table is expected to have one writer at a time.
+row is lost or doubled. That copy then stays below `_staging`, marked as published, because a run
+removes only what it made itself. Each table is expected to have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -21,6 +23,8 @@ from netweft.functions.times import truncate
 from netweft.sources.files import SharedPath
 from netweft.sources.scratch import OwnFolder, scratch_location
 
+log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 _STAGED_FILE = "staged.json"
 _PUBLISHED_FILE = "published.json"
@@ -143,6 +147,7 @@ class Table:
         if self.spec.rows_move or withdrawn is not None:
             left = self._partitions_of(self.read().join(outgoing, keys, "left_semi")) - entered
         if entered or left:
+            log.info("%s: merging into %d partitions", self.folder, len(entered | left))
             touched = self.read(entered | left)
             kept = self._stage("kept", touched.join(outgoing, keys, "left_anti"))
             emptied = left - self._partitions_of(kept) if left else left
@@ -154,6 +159,8 @@ class Table:
             marker = self._staging / f"{name}/{_STAGED_FILE}"
             if not marker.exists():
                 continue
+            if self._own_change is None:
+                log.warning("%s: finishing a change that a stopped run left", self.folder)
             change = json.loads(marker.read_text())
             reader = self.spark.read.schema(StructType.fromJson(change["schema"]))
             rows = reader.parquet(*(f"{self._staging}/{name}/{part}" for part in change["parts"]))

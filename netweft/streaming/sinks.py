@@ -6,6 +6,7 @@ from a schedule. Progress is saved beside the tables, so that the two always bel
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from netweft.session import session_options
 from netweft.sources.scratch import materialize, scratch_scope
 from netweft.sources.tables import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object]
@@ -63,6 +66,9 @@ def catch_up(
     with session_options(spark, options):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("stream %s dropped rows whose files landed out of arrival order", query.id)
     return query
 
 

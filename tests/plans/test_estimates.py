@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import timedelta
 
 import pytest
 
 from netweft import jobs
+from netweft.plain_sql import plain_sql
 from tests.support import by_key, event, run_sql
 
 
@@ -18,15 +18,7 @@ def folder(request, data_root, odd_dir):
 
 
 def test_latency_percentiles_are_within_their_rank_error(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT region, device_class, metric_ts::DATE, list_sort(list(latency_ms_p95))
-        FROM interface_polls JOIN interfaces USING (interface_id) JOIN devices USING (device_id)
-        LEFT JOIN sites USING (site_code)
-        WHERE latency_ms_p95 IS NOT NULL GROUP BY ALL
-        """,
-    )
+    exact = run_sql(folder, plain_sql("sorted_latency_readings"))
     readings = {row[:3]: row[3] for row in exact.fetchall()}
     rows = jobs.approx_latency_percentiles(spark, folder).collect()
     assert {row[:3]: row.reading_count for row in rows} == {k: len(v) for k, v in readings.items()}
@@ -38,27 +30,15 @@ def test_latency_percentiles_are_within_their_rank_error(spark, folder):
 
 
 def test_distinct_device_counts_are_within_five_percent(spark, folder):
-    critical = "SELECT event_ts::DATE, device_id FROM syslog_events WHERE severity <= 3"
-    devices = defaultdict(list)
-    for day, device_id in run_sql(folder, critical).fetchall():
-        if day and device_id:
-            devices[day].append(device_id)
-    rows = jobs.approx_distinct_alerting_devices(spark, folder).collect()
-    assert {row[0]: row.critical_rows for row in rows} == {k: len(v) for k, v in devices.items()}
-    for row in rows:
-        for days, estimate in ((1, row.devices_day), (7, row.devices_7d)):
-            seen = {name for back in range(days) for name in devices[row[0] - timedelta(back)]}
-            assert estimate == pytest.approx(len(seen), rel=0.05)
+    exact = sorted(run_sql(folder, plain_sql("exact_alerting_devices")).fetchall())
+    rows = sorted(jobs.approx_distinct_alerting_devices(spark, folder).collect())
+    assert [row[:2] for row in rows] == [row[:2] for row in exact]
+    for estimated, true in zip(rows, exact):
+        assert estimated[2:] == pytest.approx(true[2:], rel=0.05)
 
 
 def assert_noisy_sources_are_found(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT device_id, mnemonic, count(*) FROM syslog_events
-        WHERE device_id IS NOT NULL AND mnemonic IS NOT NULL GROUP BY ALL
-        """,
-    )
+    exact = run_sql(folder, plain_sql("exact_syslog_sources"))
     counts = {row[:2]: row[2] for row in exact.fetchall()}
     total = sum(counts.values())
     rows = jobs.approx_noisy_syslog_sources(spark, folder).collect()
@@ -115,6 +95,6 @@ def test_templates_recover_the_parsed_kinds_from_the_text_alone(spark, sample_di
     for row in templates:
         parsed[row.mnemonic] += row.event_count - row.unparsed_count
         parsed[None] += row.unparsed_count
-    exact = "SELECT mnemonic, count(raw_message) FROM syslog_events GROUP BY ALL"
+    exact = plain_sql("messages_per_mnemonic")
     assert parsed == dict(run_sql(sample_dir, exact).fetchall())
     assert len(templates) <= 2 * len(parsed)

@@ -73,6 +73,16 @@ def test_a_poll_revises_its_hour_until_it_is_too_late(spark, warehouse, feed):
     assert [row.metric_ts for row in late.collect()] == [at("02:30")]
 
 
+def test_a_file_that_lands_far_out_of_order_is_reported(spark, warehouse, feed, caplog):
+    stream, land = feed("interface_polls")
+    rollup = polls.write_hourly_rollup(stream, warehouse)
+    for time in ("20:00", "20:05", "02:00"):
+        assert "out of arrival order" not in caplog.text
+        land(poll(time))
+        catch_up(spark, rollup)
+    assert "out of arrival order" in caplog.text
+
+
 def test_a_batch_that_fails_after_its_merge_is_not_doubled(spark, warehouse, feed, monkeypatch):
     stream, land = feed("interface_polls")
     rollup, merge = polls.write_hourly_rollup(stream, warehouse), Table.merge
