@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from netweft import jobs
 from netweft.functions.times import utc_now
-from netweft.plans.ingest.loads import INCIDENT_FILES, POLL_FILES, load_csv_folder
+from netweft.plans.ingest.loads import CsvFeed, load_csv_folder
 from netweft.plans.metrics.definitions import query_metrics
 from netweft.plans.staging.models import Staged
 from netweft.plans.warehouse.builds import check_stored_models
 from netweft.plans.warehouse.models import MODELS, publish_models
 from netweft.session import open_session
 from netweft.settings import Settings
+from netweft.sources.schemas import SCHEMAS
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Warehouse
 from netweft.streaming import inventory, polls, syslog, tickets
 from netweft.streaming.feeds import read_feed
 from netweft.streaming.sinks import catch_up
 
-_CSV_FEEDS = {"polls": POLL_FILES, "incidents": INCIDENT_FILES}
 _STREAMED_SOURCES = ("interface_polls", "syslog_events", "incident_updates", "device_exports")
 _BAD_STATUSES = ("skipped", "failed", "fail", "error")
 
@@ -96,10 +96,11 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load a folder of CSV files, and count the lines that were set aside."""
-    warehouse, feed = Warehouse(spark, options.warehouse), _CSV_FEEDS[options.feed]
-    load_csv_folder(warehouse, options.folder, feed)
-    return warehouse.table(feed.quarantine).read().groupBy("file_name", "rejection").count()
+    """Make a raw source from a folder of CSV files, and count the lines that were set aside."""
+    sources = Warehouse(spark, options.into)
+    feed = CsvFeed.of_source(options.source, options.prefix)
+    load_csv_folder(sources, options.folder, feed)
+    return sources.table(feed.quarantine).read().groupBy("file_name", "rejection").count()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -183,9 +184,10 @@ def _parser() -> ArgumentParser:
 
     command("sql", _sql, "sources", "warehouse").add_argument("query")
 
-    load = command("load-csv", _load_csv, "warehouse")
-    load.add_argument("feed", choices=_CSV_FEEDS)
+    load = command("load-csv", _load_csv, "into")
+    load.add_argument("source", choices=SCHEMAS)
     load.add_argument("folder")
+    load.add_argument("--prefix", default="", help="load only the files whose names begin so")
 
     stream = command("stream", _stream, "sources", "warehouse")
     stream.add_argument("source", choices=_STREAMED_SOURCES)

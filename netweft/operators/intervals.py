@@ -1,6 +1,6 @@
 """Matching moments to the time intervals that contain them, whatever the intervals' lengths.
 
-Time is divided into cells of several sizes, from minutes to years. An interval is covered by
+Time is divided into cells of several sizes, from minutes to decades. An interval is covered by
 the few largest cells that fit into it, and a moment lies in one cell of each size. Both meet in an
 equi-join on key and cell, exactly once if the interval contains the moment. A hot key is spread
 over its cells, and an interval of years costs little more than one of hours.
@@ -37,7 +37,7 @@ class Intervals:
     rows: DataFrame
     start: Column
     end: Column
-    cell_sizes: int = 4
+    cell_sizes: int = 5
 
 
 def join_intervals(moments: DataFrame, ts: str, intervals: Intervals, on: str) -> DataFrame:

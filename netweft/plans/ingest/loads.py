@@ -7,25 +7,43 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweft.functions.times import timestamp, utc_now
 from netweft.operators.joins import stack
 from netweft.sources import csv_files
 from netweft.sources.raw import RawSources
-from netweft.sources.schemas import INCIDENT, POLL, Columns
+from netweft.sources.schemas import INCIDENT, POLL, SCHEMAS, TELEMETRY_FEEDS, Columns
 from netweft.sources.scratch import materialize, scratch_location, scratch_scope
 from netweft.sources.tables import Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """One kind of landed file: how its names begin, its columns, and the table it loads into."""
+    """One kind of landed file.
+
+    Attributes:
+        prefix: How the names of its files begin.
+        columns: The columns of its records.
+        table: The table that it loads into.
+        stamps_arrival: Whether the table also records the time of the load, as `received_ts`.
+    """
 
     prefix: str
     columns: Columns
     table: TableSpec
+    stamps_arrival: bool = False
+
+    @classmethod
+    def of_source(cls, name: str, prefix: str = "") -> CsvFeed:
+        """The feed that makes a raw source, when it is loaded into the folder of the sources."""
+        columns = dict(SCHEMAS[name])
+        has_arrival = columns.pop("received_ts", None) is not None
+        ts, partition = TELEMETRY_FEEDS.get(name, (None, None))
+        table = TableSpec(f"{name}.parquet", cluster_by=ts, partition_by=partition)
+        return cls(prefix, columns, table, stamps_arrival=has_arrival)
 
     @property
     def quarantine(self) -> TableSpec:
-        return TableSpec(f"{self.table.name}_quarantine")
+        return TableSpec(self.table.name.removesuffix(".parquet") + "_quarantine")
 
 
 POLL_FILES = CsvFeed(
@@ -59,6 +77,8 @@ def load_csv_folder(warehouse: Warehouse, folder: str, feed: CsvFeed) -> Table:
         )
         warehouse.table(feed.quarantine).replace(parsed.where(~loads).drop("record"))
         records = parsed.where(loads).select("record.*", "file_name")
+        if feed.stamps_arrival:
+            records = records.withColumn("received_ts", timestamp(utc_now()))
         return warehouse.table(feed.table).replace(records)
 
 

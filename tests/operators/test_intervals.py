@@ -50,7 +50,7 @@ def intervals_of(spans, **options):
     return Intervals(spans, F.col("start"), F.col("end"), **options)
 
 
-@pytest.mark.parametrize("cell_sizes", [1, 2, 4])
+@pytest.mark.parametrize("cell_sizes", [1, 2, 4, 5])
 def test_each_containing_interval_is_met_exactly_once(case, cell_sizes):
     moments, spans, pairs = case
     joined = join_intervals(moments, "ts", intervals_of(spans, cell_sizes=cell_sizes), "key")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from netweft import jobs
 from netweft.cli import main
-from tests.support import at, clean_network, write_sources
+from netweft.sources.raw import RawSources
+from tests.support import assert_same_rows, at, clean_network, poll, write_records, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,28 @@ def test_the_exit_code_tells_whether_checks_pass(folders):
     assert main(["freshness", *folders[:2], "--as-of", "2024-04-05 00:00"]) == 1
 
 
+@pytest.mark.parametrize("source", ["interfaces", "syslog_events"])
+def test_a_source_survives_the_trip_through_csv(spark, folders, tmp_path, source):
+    original = RawSources(spark, folders[1])[source].drop("received_ts")
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([original.columns, *original.collect()])
+    assert main(["load-csv", source, str(tmp_path / "export.csv"), "--into", str(tmp_path)]) == 0
+
+    loaded = RawSources(spark, str(tmp_path))
+    loaded.verify(source)
+    assert_same_rows(loaded[source].drop("received_ts").collect(), original.collect())
+
+
+def test_landed_polls_reach_every_table_that_depends_on_them(spark, folders, tmp_path):
+    landed, live = tmp_path / "landed", tmp_path / "live"
+    polls = [poll("10:00"), poll("01:00", received="10:00")]
+    write_records(landed / "first.parquet", "interface_polls", polls)
+    places = [str(landed), *folders[:2], "--warehouse", str(live)]
+    assert main(["stream", "interface_polls", *places]) == 0
+    tables = [path for path in live.iterdir() if not path.name.startswith("_")]
+    assert [spark.read.parquet(str(table)).count() for table in tables] == [1, 1, 1, 1]
+
+
 def test_a_wrong_request_is_explained(folders, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["metrics", "uptime", *folders[2:]])
