@@ -189,10 +189,11 @@ def refresh_correlation(
     mark = None if full_refresh else table.high_water_mark("opened_ts")
     with scratch_scope(warehouse.spark):
         if mark is None:
-            incidents = severe_incidents(staged, settings, resolved)
-            return table.replace(correlate(incidents, staged, settings))
-        incidents = severe_incidents(_opened_after(staged, mark), settings, resolved)
-        return table.merge(correlate_batch(incidents, staged, settings))
+            rows = correlate(severe_incidents(staged, settings, resolved), staged, settings)
+        else:
+            newer = severe_incidents(_opened_after(staged, mark), settings, resolved)
+            rows = correlate_batch(newer, staged, settings)
+        return table.replace(rows) if full_refresh else table.merge(rows)
 
 
 def incident_scope(

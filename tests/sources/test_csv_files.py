@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 from netweft.plans.ingest.loads import CsvFeed, load_csv_folder
 from netweft.session import session_options
@@ -60,3 +61,19 @@ def test_a_very_long_quoted_field_is_parsed_whole(spark):
     line = '"' + text.replace('"', '""') + '",,1'
     lines = frame(spark, "header string, line_text string", [("text,ts,n", line)])
     assert csv_files.parse_lines(lines, FEED.columns).first().record == (text, None, 1)
+
+
+def test_any_text_survives_quoting_and_parsing(spark):
+    draw = random.Random(5)
+
+    def written(text: str) -> str:
+        needs_quotes = '"' in text or "," in text or draw.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    records = [
+        tuple("".join(draw.choices('"", \t\\#a\u00a0😀', k=draw.randrange(5))) for _ in "xyz")
+        for _ in range(3000)
+    ]
+    lines = frame(spark, "line_text string", [(",".join(map(written, row)),) for row in records])
+    parsed = csv_files.parse_lines(lines, dict.fromkeys("xyz", "string")).select("record.*")
+    assert_same_rows(parsed.collect(), [[text or None for text in row] for row in records])

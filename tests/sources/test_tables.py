@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def test_a_merge_replaces_and_adds_and_can_be_repeated(warehouse, notes, spec):
     assert not data_files(warehouse.folder / "_staging")
 
 
+def test_each_file_is_sorted_by_time(warehouse, notes):
+    rows = [(str(n), at(f"2024-04-0{1 + n % 2} {n * 7 % 24:02}:{n % 60:02}"), 1) for n in range(99)]
+    table = warehouse.table(DATED).replace(notes(*rows[:60])).merge(notes(*rows[60:]))
+    assert len(data_files(table.folder)) == 2
+    for name in data_files(table.folder):
+        times = pq.ParquetFile(f"{table.folder}/{name}").read()["ts"].to_pylist()
+        assert times == sorted(times)
+
+
 def test_a_merge_leaves_other_partitions_untouched(warehouse, notes):
     table = warehouse.table(DATED).replace(notes(*FIRST))
     before = data_files(table.folder)

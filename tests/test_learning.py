@@ -80,6 +80,12 @@ def test_nothing_is_predicted_without_labels(spark, sources):
     assert classified.collect() == [("a", "unlabelled", None, None, None)]
 
 
+def test_a_single_known_category_is_always_predicted(spark, sources):
+    tickets = [incident("a", "2024-01-01", root_cause_category="carrier"), incident("b")]
+    classified = jobs.root_cause_classifier(spark, sources(incidents=tickets))
+    assert classified.select("predicted_category", "confidence").collect() == [("carrier", 1)] * 2
+
+
 def test_load_clusters_are_tight_and_settled(spark, sample_dir):
     exact = run_sql(sample_dir, plain_sql("daily_load_profiles")).fetchall()
     rows = sorted(jobs.interface_load_clusters(spark, sample_dir).collect())
