@@ -83,6 +83,7 @@ class Windows:
         self._key = key
         self._bundle = [key, *_BUNDLE]
         self._bucket_width = length
+        self._lengths_differ = own_length is not None
         own_length = F.lit(length) if own_length is None else own_length
         self._rows = rows.withColumns({"_start": F.col(end) - own_length, "_end": F.col(end)})
         self._bundled = self._rows.select(
@@ -136,7 +137,7 @@ class Windows:
             F.make_dt_interval(secs=F.extract(F.lit("second"), bound) % 1) for bound in _PLACE
         ]
         earlier_buckets = F.call_function("div", F.col("_last_end") - F.col("_first_start"), width)
-        return (
+        spans = (
             self._bundled.groupBy(*self._bundle)
             .agg(
                 F.min("_start").alias("_first_start"),
@@ -151,12 +152,16 @@ class Windows:
             .withColumn("_span_bucket", F.col("_bundle") - width * F.col("_back"))
             .where(F.col("_span_bucket") + width > F.col("_first_start"))
         )
+        # A long window reaches into many buckets, which Spark's size estimate does not see.
+        if self._lengths_differ and not fits_broadcast(spans):
+            return spans.hint("merge")
+        return spans
 
     def _join_bundles(self, events: Events, how: str) -> DataFrame:
         """Join each event to the bundles whose span holds it, on key and time bucket.
 
-        Events of members are shuffled at most once too. Either their owners can be broadcast to
-        them, or the spans are handed out to the members.
+        Events of members need no extra shuffle to learn their owner: either the members are few
+        enough to be broadcast, or the spans are handed out to them.
         """
         rows, spans, key = events.rows, self._spans, events.key
         if events.members is not None:

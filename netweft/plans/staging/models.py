@@ -114,15 +114,41 @@ class Staged:
             self._models[name] = clean(self.raw[source])
         return self._models[name]
 
-    sites = property(lambda self: self.model("stage_site"))
-    devices = property(lambda self: self.model("stage_device"))
-    interfaces = property(lambda self: self.model("stage_interface"))
-    polls = property(lambda self: self.model("stage_interface_metric"))
-    health = property(lambda self: self.model("stage_device_health"))
-    syslog = property(lambda self: self.model("stage_syslog_event"))
-    incidents = property(lambda self: self.model("stage_incident"))
-    changes = property(lambda self: self.model("stage_change_request"))
-    issues = property(lambda self: self.model("stage_issue"))
+    @property
+    def sites(self) -> DataFrame:
+        return self.model("stage_site")
+
+    @property
+    def devices(self) -> DataFrame:
+        return self.model("stage_device")
+
+    @property
+    def interfaces(self) -> DataFrame:
+        return self.model("stage_interface")
+
+    @property
+    def polls(self) -> DataFrame:
+        return self.model("stage_interface_metric")
+
+    @property
+    def health(self) -> DataFrame:
+        return self.model("stage_device_health")
+
+    @property
+    def syslog(self) -> DataFrame:
+        return self.model("stage_syslog_event")
+
+    @property
+    def incidents(self) -> DataFrame:
+        return self.model("stage_incident")
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.model("stage_change_request")
+
+    @property
+    def issues(self) -> DataFrame:
+        return self.model("stage_issue")
 
     @property
     def monitored_interfaces(self) -> DataFrame:
