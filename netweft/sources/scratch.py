@@ -50,7 +50,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession) -> str:
     """An unused path. It lasts as long as the enclosing `scratch_scope`, or else the process."""
-    return f"{_scoped_folder.get() or _process_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scoped_folder.get() or process_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -73,7 +73,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def _process_folder(spark: SparkSession) -> OwnFolder:
+def process_folder(spark: SparkSession) -> OwnFolder:
+    """The folder for working files that must last as long as the process."""
     root = shared_root(spark)
     if root not in _process_folders:
         _process_folders[root] = OwnFolder(SharedPath(spark, root))
