@@ -12,11 +12,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweft.llm.curve_search import nearest_neighbours
+from netweft.llm.jaccard_join import similar_groups
 from netweft.llm.main_text import extract_main_text
 from netweft.llm.mixing import repetition_rates, replicate
 from netweft.llm.packing import pack_pieces
+from netweft.llm.quality_ranking import learn_ranker, score_quality
+from netweft.llm.quality_rules import apply_rules, learn_rules
 from netweft.llm.sharding import shard_rows
+from netweft.llm.substring_dedup import remove_repeats
 from netweft.llm.tokens import token_pieces
+from netweft.llm.toxicity import learn_toxicity, score_toxicity
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -29,6 +35,53 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings from earlier documents are cut out of it."""
+    size = F.octet_length(_text_bytes()).cast("long")
+    return remove_repeats(read_table(spark, corpus_dir, "documents"), 50).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed and the learned rules keep it."""
+    documents = read_table(spark, corpus_dir, "documents")
+    rules = learn_rules(documents, read_table(spark, corpus_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = apply_rules(documents, rules)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with a fifth of the labels held out."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), _fold(5) == 0
+    model = learn_toxicity(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(documents, model), held_out)
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's quality by pairwise ranking, with a third of the labels held out."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), _fold(3) == 1
+    ranker = learn_ranker(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return _predictions(score_quality(documents, ranker), held_out)
+
+
+def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five nearest embeddings to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    queries = embeddings.where("vec_id % 50 = 0").selectExpr("vec_id as query_id", "embedding")
+    return nearest_neighbours(embeddings, queries, 5)
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 85% similarity of four-word shingles."""
+    return similar_groups(read_table(spark, corpus_dir, "documents"), 4, 0.85, count_links=True)
+
+
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of every web page."""
     texts = extract_main_text(read_table(spark, corpus_dir, "pages"))
@@ -73,3 +126,12 @@ def shuffled_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

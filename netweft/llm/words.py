@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from netweft.llm.arrays import run_starts, scramble
+
 _SLICE_BYTES = 1 << 20
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -35,6 +36,12 @@ class Words(NamedTuple):
         """For each text, the sum over its words of a value given for each vocabulary entry."""
         return np.bincount(self.rows, np.asarray(by_word)[self.codes], self.n_rows)
 
+    def distinct(self) -> Words:
+        """Each text's different words, once each."""
+        pairs = np.sort(self.rows << 32 | self.codes)
+        pairs = pairs[run_starts(pairs)]
+        return self._replace(codes=pairs.astype(np.int32), rows=pairs >> 32)
+
     def hashes(self) -> np.ndarray:
         spellings = self.vocabulary.cast(pa.large_binary()).to_pylist()
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes]
@@ -83,27 +90,3 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
         combined = scramble(combined + hashes[offset : offset + count])
     starts = np.flatnonzero(rows[:count] == rows[width - 1 : width - 1 + count])
     return starts, combined[starts]
-
-
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit numbers."""
-    mixed = numbers * _ODD_MULTIPLIER
-    mixed ^= mixed >> np.uint64(32)
-    return mixed
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """True for the first row and wherever any column differs from the row before."""
-    starts = np.zeros(len(columns[0]), bool)
-    starts[:1] = True
-    for column in columns:
-        starts[1:] |= column[1:] != column[:-1]
-    return starts
-
-
-def find_sorted(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of `wanted` occur in the sorted array `known`, and the positions of those that do."""
-    positions = np.searchsorted(known, wanted)
-    found = positions < len(known)
-    found[found] = known[positions[found]] == wanted[found]
-    return found, positions[found]
