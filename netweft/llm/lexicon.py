@@ -1,6 +1,6 @@
 """Word lists for toxicity: reading through disguised spellings, and learning terms from labels.
 
-A term is a whole word, or a stem with a star that stands for all words that begin with it.
+A term is a whole word, or a stem with a star that stands for all longer words that begin with it.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from netweft.llm.runtime import settle
 from netweft.llm.words import Words, split_words, text_slices
 
 # Common English insults and profanity. Other words and languages are learned from labels.
-SEED_TERMS = (
+_INSULTS = (
     "asshole* bastard* bitch* bullshit clown clowns cretin* crap disgusting dumb dumbass* filth* "
     "fool fools fuck* garbage idiot* imbecile* jerk jerks loser losers moron* pathetic scum* "
     "shit* slut* stupid* trash ugly useless vermin whore* worthless"
 ).split()
+SEED_TERMS = sorted({*_INSULTS, *(term.rstrip("*") for term in _INSULTS)})
 
 _STEM_LENGTHS = range(3, 9)
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -59,7 +60,10 @@ def first_match(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
         by_length.setdefault(length, {}).setdefault(term[:length], position)
     first = np.full(len(vocabulary), len(terms))
     for length, positions in by_length.items():
-        heads = vocabulary if length is None else pc.utf8_slice_codeunits(vocabulary, 0, length)
+        heads = vocabulary
+        if length is not None:
+            longer = pc.greater(pc.utf8_length(vocabulary), length)
+            heads = pc.if_else(longer, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
         found = pc.index_in(heads, pa.array(list(positions))).fill_null(len(positions)).to_numpy()
         first = np.minimum(first, np.array([*positions.values(), len(terms)])[found])
     return first
@@ -104,7 +108,7 @@ def _candidates(sample: DataFrame) -> list[str]:
     if not all_marked or all_marked == all_uses:
         return []
     stems = [
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
+        F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in _STEM_LENGTHS
     ]
     chance, precision = all_marked / all_uses, F.col("marked") / F.col("uses")
