@@ -107,7 +107,7 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
         f"{tokenizer_dir}/{TOKENIZER_FILE}",
         SEQUENCE_LENGTH,
         end_id=END_OF_DOCUMENT,
-        ignores_spacing=True,
+        word_level=True,
     )
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(digests, SEQUENCE_LENGTH)

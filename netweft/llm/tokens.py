@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,8 +16,9 @@ from netweft.llm.words import text_slices, texts_of
 from netweft.sources.files import SharedPath
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 32_000_000
+_REMEMBERED_WORDS = 690_000
+_LONGEST_REMEMBERED = 40
+_WORD_ENDINGS = b".,:;!?#$%&*)\""
 
 
 def token_pieces(
@@ -27,7 +27,7 @@ def token_pieces(
     max_length: int,
     *,
     end_id: int,
-    ignores_spacing: bool = False,
+    word_level: bool = False,
 ) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut it where it exceeds `max_length` ids.
 
@@ -35,8 +35,8 @@ def token_pieces(
     `token_ids` (little-endian unsigned 32-bit numbers). A null or empty text is `end_id` alone, and
     repeated rows give repeated pieces. `tokenizer_file` is any path that Spark can read.
 
-    Set `ignores_spacing` for a tokenizer that splits at white space and discards it. A text's ids
-    are then those of its words, and workers remember words instead of encoding them again.
+    Set `word_level` for a tokenizer that lower-cases, discards white space and never merges letters
+    with punctuation. A text's ids are then those of its words, which workers remember.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
@@ -46,10 +46,10 @@ def token_pieces(
     ending, step = _as_bytes([end_id]), max_length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
-        encode = encoder.by_words if ignores_spacing else encoder.whole
+        encode = _encoder(definition.value, word_level)
         for batch in text_slices(batches):
-            encoded = [ids + ending for ids in encode(batch["text"].cast(pa.binary()).to_pylist())]
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            encoded = [encode(text) + ending for text in texts]
             places = [
                 (row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)
             ]
@@ -70,39 +70,50 @@ def token_pieces(
     )
 
 
-class _Encoder:
-    """A tokenizer from UTF-8 bytes to packed ids, with a bounded memory of words."""
-
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one worker for each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [_as_bytes(encoding.ids) for encoding in encodings]
-
-    def by_words(self, texts: list[bytes]) -> Iterator[bytes]:
-        known = self._known
-        for text in texts:
-            if len(known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-                known.clear()
-                self._known_bytes = 0
-            words = text.split()
-            if new := list({word for word in words if word not in known}):
-                known.update(zip(new, self.whole(new)))
-                self._known_bytes += sum(map(len, new))
-            yield b"".join(map(known.__getitem__, words))
+class _Remembered(dict):
+    """The results of a function of words. When there are too many, it starts afresh."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
+    """A function from UTF-8 bytes to packed ids, which a worker keeps between tasks."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
+
+    def encode(text: bytes) -> bytes:
+        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return _as_bytes(encoding.ids)
+
+    def encode_part(part: bytes) -> bytes:
+        if not part.isalpha():
+            return encode(part)
+        # Lower-case ASCII letters are already normalized and split, which is most of the work.
+        return _as_bytes([token.id for token in model.tokenize(part.decode())])
+
+    def encode_word(word: bytes) -> bytes:
+        letters = word.rstrip(_WORD_ENDINGS)
+        if not letters.decode(errors="replace").isalpha():
+            return encode(word)
+        return parts[letters.lower()] + parts[word[len(letters) :]]
+
+    def encode_by_words(text: bytes) -> bytes:
+        return b"".join(map(words.__getitem__, text.split()))
+
+    parts, words = _Remembered(encode_part), _Remembered(encode_word)
+    return encode_by_words if word_level else encode
 
 
 def _as_bytes(ids: list[int]) -> bytes:
