@@ -68,7 +68,8 @@ def map_with_census(
 
     def tally(block: pa.Table) -> pa.Table:
         found = [fingerprints(batch["text"]) for batch in text_slices(block.to_batches())]
-        keys, counts = np.unique(np.concatenate(found) >> np.uint64(dropped_bits), return_counts=True)
+        keys = np.concatenate(found) >> np.uint64(dropped_bits)
+        keys, counts = np.unique(keys, return_counts=True)
         buckets = (keys >> np.uint64(_RESIDUE_BITS)).astype(np.int64)
         blocks = np.full(len(keys), block["block"][0].as_py())
         tallies = counts.clip(max=_LARGEST_TALLY).astype(np.uint16)
@@ -86,7 +87,8 @@ def map_with_census(
         return describe(list(text_slices(block.to_batches())), Census(keys, counts, dropped_bits))
 
     by_block = texts.withColumn("block", bucket(n_blocks, "doc_id")).groupBy("block")
-    answers = by_block.applyInArrow(tally, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE)
+    tallies = by_block.applyInArrow(tally, _MESSAGE)
+    answers = tallies.groupBy("bucket").applyInArrow(answer, _MESSAGE)
     return settle(by_block.cogroup(answers.groupBy("block")).applyInArrow(informed, schema))
 
 

@@ -57,7 +57,7 @@ def nearest_neighbours(
     null, zero or not finite take no part, shorter vectors end in zeros, repeated rows count once,
     and other columns are ignored.
 
-    Curves are scaled on `fit_rows` vectors, and index all of them. A window extends at least `reach`
+    Curves are scaled on `fit_rows` vectors, and index them all. A window extends at least `reach`
     vectors each way. By default that is as far as `calibration_queries` queries need to find
     `target_recall` of their true neighbours.
     """
@@ -117,7 +117,7 @@ def _places(everyone: DataFrame, curves: Curves, n_rows: int) -> DataFrame:
             yield batch.append_column("before", pa.array(seen + np.cumsum(indexed) - indexed))
             seen += int(indexed.sum())
 
-    # Ids break ties, which spreads equal vectors over ranges. Queries go before their equals, and so
+    # Ids break ties, which spreads equal vectors over ranges. Queries precede their equals, and so
     # see the smallest ids among them.
     ranges = settle(
         everyone.mapInArrow(keyed, "id long, indexed boolean, curve long, key long")

@@ -54,7 +54,7 @@ class Block:
 
 
 class Page:
-    """The `elements`, parents first, and `blocks` of a page. Unclosed tags end with their parent."""
+    """A page's `elements`, parents first, and its `blocks`. Unclosed tags end with their parent."""
 
     def __init__(self, html: str) -> None:
         root = Element("body", {}, None)

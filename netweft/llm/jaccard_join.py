@@ -106,7 +106,7 @@ def drop_near_duplicates(
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in ascending order, end to end, and the bounds between texts."""
+    """Each text's distinct shingles, sorted and end to end, and the bounds between texts."""
     words = split_words(pc.ascii_lower(texts))
     counts = words.counts()
     padded = np.repeat(np.arange(len(texts)), np.where(counts > 0, (width - counts).clip(0), 0))
@@ -230,7 +230,8 @@ class _TileJoin:
 
 def _meetings(postings: DataFrame, placed: DataFrame) -> DataFrame:
     """The pairs of tiles whose homes share a prefix shingle, except inside a connected home."""
-    visits = postings.join(placed, "node").select("shingle", "home", "parts", "connected").distinct()
+    visits = postings.join(placed, "node").select("shingle", "home", "parts", "connected")
+    visits = visits.distinct()
     others = visits.selectExpr("shingle", "home as other_home", "parts as other_parts")
     return (
         join_lookup(visits, others, ["shingle"])

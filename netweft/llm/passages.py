@@ -112,8 +112,8 @@ def repeated_spans(passages: pa.Table, anchoring: Anchoring) -> Iterator[pa.Tabl
         found = merged_spans(lot[rows], low, low + anchoring.length)
         found = found.rename_columns(["kind", "low", "high"])
         hits = places.join(found, "kind", join_type="inner", use_threads=False)
-        doc_ids, starts, low, high = (hits[n].to_numpy() for n in ("doc_id", "start", "low", "high"))
-        yield merged_spans(doc_ids, starts + low, starts + high)
+        starts, low, high = (hits[name].to_numpy() for name in ("start", "low", "high"))
+        yield merged_spans(hits["doc_id"].to_numpy(), starts + low, starts + high)
 
     if crowded.any():
         crowd, finer = passages.filter(crowded.repeat(counts)[kinds]), anchoring.finer()

@@ -44,7 +44,7 @@ class Ramp:
 
 @dataclass(frozen=True)
 class Ranker:
-    """Weights of features, and the `slope` and `offset` from strength to the log-odds of quality."""
+    """Feature weights, and the `slope` and `offset` from strength to the log-odds of quality."""
 
     weights: Mapping[Ramp, float]
     slope: float = 1.0
@@ -52,7 +52,7 @@ class Ranker:
 
     def strength(self, signals: Mapping[str, Column]) -> Column:
         terms = [weight * ramp.of_columns(signals) for ramp, weight in self.weights.items()]
-        return F.aggregate(F.array(F.lit(0.0), *terms), F.lit(0.0), lambda total, term: total + term)
+        return F.aggregate(F.array(F.lit(0.0), *terms), F.lit(0.0), lambda total, x: total + x)
 
 
 def fit_preferences(
@@ -91,11 +91,13 @@ def learn_ranker(
         return Ranker({})
     signals, random = dict(zip(columns, values.T)), np.random.default_rng(seed)
     winners, losers = (
-        random.choice(np.flatnonzero(side), _PAIRS_PER_DOCUMENT * len(good)) for side in (good, ~good)
+        random.choice(np.flatnonzero(side), _PAIRS_PER_DOCUMENT * len(good))
+        for side in (good, ~good)
     )
     weights = fit_preferences(signals, winners, losers).weights
     ones = np.ones(len(good))
-    strengths = sum((weight * ramp.of_arrays(signals) for ramp, weight in weights.items()), 0 * ones)
+    terms = (weight * ramp.of_arrays(signals) for ramp, weight in weights.items())
+    strengths = sum(terms, np.zeros(len(good)))
     signed = np.column_stack([strengths, ones]) * np.where(good, 1, -1)[:, None]
     return Ranker(weights, *_least_logistic_loss(signed, penalty=1e-3).tolist())
 

@@ -19,7 +19,7 @@ def suffix_arrays(content: bytes, bounds: np.ndarray) -> np.ndarray:
     """The suffix arrays of the texts between `bounds`, end to end, as positions in `content`."""
     sizes = np.diff(bounds)
     sizes = sizes[sizes > 0]
-    # Each text follows a gap that is smaller than any suffix. Its ranks are numbered like its bytes.
+    # Each text follows a gap that is below any suffix. Its ranks are numbered like its bytes.
     gaps_before = np.repeat(np.arange(1, len(sizes) + 1), sizes)
     positions = np.arange(len(content)) + gaps_before
     ends = np.cumsum(sizes + 1)
@@ -30,7 +30,7 @@ def suffix_arrays(content: bytes, bounds: np.ndarray) -> np.ndarray:
 
 
 class _Groups:
-    """Suffixes in `order`, in groups that each begin at rank `head` and have `size[head]` members."""
+    """Suffixes in `order`, in groups that begin at rank `head` and have `size[head]` members."""
 
     def __init__(self, symbols: np.ndarray, positions: np.ndarray) -> None:
         total = positions.max(initial=0) + 1
@@ -85,7 +85,7 @@ class _Groups:
         return pointers[members]
 
     def _promote(self, suffixes: np.ndarray, times: np.ndarray) -> None:
-        """Split suffixes off the top of their groups, higher the more `times` they were extended."""
+        """Split suffixes off the top of their groups, higher the more `times` they grew."""
         by_group = np.argsort(self.head[suffixes] << 32 | times, kind="stable")
         suffixes, times = suffixes[by_group], times[by_group]
         old = self.head[suffixes]

@@ -42,7 +42,7 @@ def with_counts(texts: DataFrame) -> DataFrame:
     """Replace `text` by the `COUNTS`, which are all 0 for a null or empty text.
 
     `word_chars` counts code points in words. Lines end at line feeds and count if they have a word;
-    `n_dup_lines` are those equal to an earlier one. `n_repeat_words` lie in a run of five words that
+    `n_dup_lines` are those equal to an earlier one. `n_repeat_words` lie in a five-word run that
     the text has more than once, and `n_echo_words` equal the word before them.
     """
     ship_library(texts.sparkSession)

@@ -82,7 +82,9 @@ def encode_parts(lists: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), rows.to_numpy(), len(lists))
 
 
-def window_hashes(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(
+    hashes: np.ndarray, rows: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all runs of `width` words inside one text, and a 64-bit hash of each run."""
     count = max(len(hashes) - width + 1, 0)
     combined = np.zeros(count, np.uint64)

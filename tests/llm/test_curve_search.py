@@ -48,7 +48,8 @@ def test_narrow_windows_suffice_for_clustered_vectors(spark):
     random = np.random.default_rng(1)
     vectors = np.tile(random.normal(size=(300, 32)), (10, 1)) + random.normal(0, 0.15, (3000, 32))
     rows = list(enumerate(vectors.tolist()))
-    assert recall(search(spark, rows, "vec_id % 50 = 0", 5, n_curves=8, reach=8), vectors, 5) >= 0.95
+    found = search(spark, rows, "vec_id % 50 = 0", 5, n_curves=8, reach=8)
+    assert recall(found, vectors, 5) >= 0.95
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):

@@ -15,8 +15,8 @@ from tests.support import by_key, frame
 FIRST = "The river rose overnight, covering the lower fields, the road, and part of the old mill."
 SECOND = "By noon, the water had begun to fall, and people came back to look at the damage."
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
-OTHER = "<p>Nice piece, thanks, but I think, on balance, that the mill, the road and all were fine.</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth a read</a>' for n in range(30))
+OTHER = "<p>Nice piece, thanks, but I think, on balance, that the mill, and all, were fine.</p>"
+LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, to read</a>' for n in range(30))
 
 
 @pytest.mark.parametrize(
@@ -25,13 +25,16 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth a read</a>
         f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{STORY}</article><footer>x</footer>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>All rights reserved.</div>",
         f'<div class="post">{STORY}</div><div id="readerComments">{OTHER * 20}</div>',
-        f'<article>{STORY}<div class="ad-slot">Buy</div><form>{OTHER}</form><ul>{LINKS}</ul></article>',
-        f'<form><div class="layout has-sidebar"><main>{STORY}</main><aside>{OTHER}</aside></div></form>',
+        f'<article>{STORY}<div class="ad-slot">Buy</div><form>{OTHER}</form><ul>{LINKS}</ul>'
+        "</article>",
+        f'<form><div class="layout has-sidebar"><main>{STORY}</main><aside>{OTHER}</aside>'
+        "</div></form>",
         f'<div class="cookie-notice">{OTHER}</div><p hidden>x</p><div>{STORY}</div>',
         f'<div class="part"><p>{FIRST}</div><div class="part"><p>Short.<p>{SECOND}</div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br>Short.<br><br>{SECOND}</table>",
         f"<title>x</title><script>s='</p><p>'</script><!-- <p>x --><style>p{{}}</style>{STORY}",
-        f"<article><header>{FIRST}</header><section>Short.</section><div><p>{SECOND}</div></article>",
+        f"<article><header>{FIRST}</header><section>Short.</section><div><p>{SECOND}</div>"
+        "</article>",
         f'<DIV title="a > b">{STORY.replace("p>", "P>")}<a href="cut off',
     ],
 )

@@ -29,7 +29,8 @@ def expected_pieces(tokenizer_file: str, rows, length: int) -> list[tuple[int, i
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        pieces += [(doc_id, at, ids[at : at + length].tobytes()) for at in range(0, len(ids), length)]
+        for at in range(0, len(ids), length):
+            pieces.append((doc_id, at, ids[at : at + length].tobytes()))
     return pieces
 
 

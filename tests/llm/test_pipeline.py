@@ -18,7 +18,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage = prose(500, 60)
     texts |= {101: prose(1), 102: f"{prose(2)} and more", 103: None, 104: ""}
     texts |= {106: f"{prose(106)} {passage}", 107: f"{prose(107)}\t{passage}"}
-    rows = [(n, text, None, "a" if n % 3 else None, len(text or ""), "") for n, text in texts.items()]
+    rows = [
+        (n, text, None, "a" if n % 3 else None, len(text or ""), "") for n, text in texts.items()
+    ]
     marks = labels(spark, "toxic", [(n, int(n % 5 == 0)) for n in range(80)])
     marks.write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -33,5 +35,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(distinct) == {row for row in harmless if row.doc_id not in (101, 102)}
     shortened = f"{prose(107)}\t"
     assert set(trimmed) - set(distinct) == {(107, shortened, None, "a", len(shortened))}
-    assert len(trimmed) == len(distinct) and set(mixed) < set(trimmed) and len(mixed) > len(set(mixed))
+    assert len(trimmed) == len(distinct)
+    assert set(mixed) < set(trimmed) and len(mixed) > len(set(mixed))
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)

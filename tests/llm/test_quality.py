@@ -45,7 +45,8 @@ def test_statistics_of_odd_texts(spark):
 
 
 def test_statistics_of_the_sample(spark, sample_dir, sample_texts):
-    found = {row.doc_id: base_columns(row) for row in jobs.quality_verdicts(spark, sample_dir).collect()}
+    verdicts = jobs.quality_verdicts(spark, sample_dir).collect()
+    found = {row.doc_id: base_columns(row) for row in verdicts}
     assert found == {doc_id: brute_force(text) for doc_id, text in sample_texts.items()}
 
 
@@ -74,7 +75,8 @@ def test_rules_hold_on_unseen_documents(spark, sample_dir, sample_labels):
     table, known = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     verdicts = apply_rules(table, learn_rules(table, known.where("doc_id % 2 = 0")))
     kept = by_key(verdicts.where("doc_id % 2 = 1 and not base_failed"), "doc_id", "kept")
-    assert np.mean([kept[n] == sample_labels[n]["quality"] for n in kept.keys() & sample_labels]) > 0.97
+    judged = kept.keys() & sample_labels
+    assert np.mean([kept[n] == sample_labels[n]["quality"] for n in judged]) > 0.97
 
 
 def test_preferences_recover_a_hidden_order():

@@ -15,7 +15,8 @@ from tests.support import final_plan
 
 
 def assert_exact_slots(rows, total: int, shards: int) -> None:
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(n, shards) for n in range(total)]
+    places = sorted((row.slot, row.shard) for row in rows)
+    assert places == [divmod(n, shards) for n in range(total)]
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):
@@ -31,7 +32,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 def test_the_matrix_has_exact_margins_and_random_cells(spark):
     counts = spark.range(1, 128).select(F.col("id").alias("partition"), F.lit(60).alias("count"))
     sizes = [3810, 2540, 1270]
-    matrix = np.array([row.sent for row in sorted(communication_matrix(counts, 7, sizes, 1).collect())])
+    rows = sorted(communication_matrix(counts, 7, sizes, 1).collect())
+    matrix = np.array([row.sent for row in rows])
     assert matrix.sum(axis=0).tolist() == sizes
     assert matrix.sum(axis=1).tolist() == [0] + [60] * 127
     assert matrix[1:, 0].std() == pytest.approx(15**0.5, rel=0.2)

@@ -55,7 +55,8 @@ def test_crowded_anchors_lose_no_window(length, choices):
     texts = [bytes(random.choices(b"a\0", k=random.randrange(60))) for _ in range(200)]
     anchoring, column, ids = Anchoring(length, choices), pa.array(texts), np.arange(len(texts))
     passages = anchoring.cut(column).to_table(column, ids, 0 * ids).sort_by("anchor")
-    spans = [row.values() for part in repeated_spans(passages, anchoring) for row in part.to_pylist()]
+    found = pa.concat_tables(repeated_spans(passages, anchoring))
+    spans = [row.values() for row in found.to_pylist()]
     expected = brute_force(dict(enumerate(texts)), length)
     assert {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)} == {
         (doc_id, at) for doc_id, (runs, _) in expected.items() for run in runs for at in range(*run)
@@ -67,7 +68,8 @@ def test_odd_documents_match_brute_force(spark, hot_anchor_count):
     shared, long_text = prose(1, 30), prose(2, 60_000)
     fifty = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
     texts = [None, "", "short", "short", shared + shared, shared, fifty, fifty, fifty[:49]]
-    texts += ["a" * 5000, "b" + "a" * 70, long_text, long_text[1000:-1000], f"é{fifty}", f"©{fifty}!"]
+    texts += ["a" * 5000, "b" + "a" * 70, long_text, long_text[1000:-1000]]
+    texts += [f"é{fifty}", f"©{fifty}!"]
     texts += [f"{prose(n, 5)} {shared[n:]} {prose(n + 100, 5)}" for n in range(40)]
     rows = list(enumerate(texts, -5))
     table = documents(spark, [*rows, rows[5], (None, shared)], "start", "anchor", "kept_bytes")

@@ -76,7 +76,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_held_out_documents_are_classified(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    known = jobs.read_table(spark, folder, "labels")
+    rows = jobs.toxicity_scores(spark, folder).join(known, "doc_id")
     held_out = rows.where("held_out").collect()
     assert all(crc32(str(row.doc_id).encode()) % 5 == 0 for row in held_out)
     assert np.mean([row.predicted for row in held_out if row.toxic and row.quality]) > 0.99
