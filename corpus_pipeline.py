@@ -25,7 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked at 80% of five-word shingles, and all wordless texts."""
+    """Keep the least id of each group linked at 80% of five-word shingles, and wordless texts."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
 
