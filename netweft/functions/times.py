@@ -44,7 +44,7 @@ def timestamp(moment: datetime) -> Column:
 
 
 def duration(length: timedelta) -> str:
-    """A length of time in the form that `window` and `withWatermark` take."""
+    """A length of time in the form that `window` takes."""
     return f"{length // MICROSECOND} microseconds"
 
 
@@ -94,12 +94,6 @@ def hours_from(first: Column, last: Column) -> Column:
     return F.transform(steps, lambda step: first + F.lit(HOUR) * step)
 
 
-def to_instant(ts: Column | str) -> Column:
-    """Read a zone-less time as UTC. Watermarks accept only instants."""
-    micros = seconds_between(timestamp(_UNIX_EPOCH), ts) * (SECOND // MICROSECOND)
-    return F.timestamp_micros(micros.cast("long"))
-
-
 def from_instant(instant: Column | str) -> Column:
-    """The inverse of `to_instant`."""
+    """The zone-less time that a UTC clock shows at an instant."""
     return timestamp(_UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)

@@ -13,6 +13,7 @@ from netweft.operators.series import join_as_of
 from netweft.operators.versions import changed_versions
 from netweft.plans.resolution.resolver import match_devices
 from netweft.plans.staging.models import Staged, clean_devices
+from netweft.sources.files import NULL_PARTITION
 from netweft.sources.raw import RawSources
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Table, TableSpec, Warehouse
@@ -48,21 +49,42 @@ def as_export(devices: DataFrame, taken_at: datetime) -> DataFrame:
     return devices.withColumn("exported_ts", timestamp(taken_at))
 
 
-def device_versions(exports: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
+def device_versions(exports: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """The versions that raw exports open or close. A device that is absent keeps its version."""
     sightings = exports.select(*RECORDED_COLUMNS, F.col("exported_ts").alias("valid_from"))
     version_id = F.concat_ws("@", "device_id", F.col("valid_from").cast("string"))
-    return changed_versions(open_versions, sightings, "device_id", TRACKED_COLUMNS).select(
+    return changed_versions(current, sightings, "device_id", TRACKED_COLUMNS).select(
         *RECORDED_COLUMNS, version_id.alias("version_id"), "valid_from", "valid_to"
     )
 
 
+def open_versions(history: Table) -> DataFrame:
+    """Each device's current version."""
+    return history.read([NULL_PARTITION])
+
+
 def record_exports(warehouse: Warehouse, exports: DataFrame) -> Table:
-    """Apply any number of exports, or parts of them, to the stored history."""
+    """Apply any number of exports, or parts of them, to the stored history.
+
+    An export that contradicts a version of its own time is refused, since it could not be dated.
+    """
     history = warehouse.table(DEVICE_HISTORY)
     history.publish()
-    open_versions = history.read(partitions={None}) if history.exists() else None
-    return history.merge(device_versions(exports, open_versions))
+    if not history.exists():
+        return history.merge(device_versions(exports))
+    current, state = open_versions(history), F.struct(*TRACKED_COLUMNS)
+    clash = (
+        exports.select("device_id", F.col("exported_ts").alias("valid_from"), state.alias("seen"))
+        .join(current, list(DEVICE_HISTORY.keys))
+        .where(F.col("seen") != state)
+        .first()
+    )
+    if clash:
+        raise ValueError(
+            f"device {clash.device_id} has changed, but its current version is also dated "
+            f"{clash.valid_from}; give a later as_of"
+        )
+    return history.merge(device_versions(exports, current))
 
 
 def device_snapshot(

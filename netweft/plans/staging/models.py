@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netweft.functions.text import blank_to_null, canonical_name
 from netweft.functions.times import minutes_crossed
-from netweft.sources.raw import RawSources
+from netweft.sources.raw import RawSources, SourceLocation
 
 SUCCESSFUL_POLL_STATUS = "ok"
 # Syslog severities run from 0, the worst, to 7. Those up to this one are critical.
@@ -105,8 +105,8 @@ class Staged:
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> Staged:
-        return cls(RawSources(spark, source_dir))
+    def open(cls, spark: SparkSession, location: SourceLocation) -> Staged:
+        return cls(RawSources(spark, location))
 
     def model(self, name: str) -> DataFrame:
         if name not in self._models:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netweft.plans.staging.models import STAGING_MODELS, Staged
+from netweft.plans.staging.models import Staged
 from netweft.sources.tables import publish_view
 
 
 def publish_staging_view(staged: Staged, name: str) -> DataFrame:
-    """Publish a staging model, after making sure that its source has every declared column."""
-    source, _ = STAGING_MODELS[name]
-    staged.raw.verify(source)
+    """Make a staging model available to SQL under its name."""
     return publish_view(staged.model(name), name)
 
 

@@ -13,19 +13,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.functions.times import HOUR, bucket_start, timestamp
+from netweft.functions.times import HOUR, bucket_start
 from netweft.plans.inventory.dimension import DEVICE_DIMENSION, describe_devices, locate_devices
 from netweft.plans.staging.models import Staged
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.tables import Table, TableSpec, Warehouse
 
 HOURLY_KEY = ("interface_id", "metric_hour")
-HOURLY_ROLLUP = TableSpec(
-    "interface_metric_hourly", HOURLY_KEY, cluster_by="metric_hour", partition_by="metric_date"
-)
-PERFORMANCE = TableSpec(
-    "interface_performance_hourly", HOURLY_KEY, cluster_by="metric_hour", partition_by="metric_date"
-)
+_BY_HOUR = {"cluster_by": "metric_hour", "partition_by": "metric_date", "grain": "hour"}
+HOURLY_ROLLUP = TableSpec("interface_metric_hourly", HOURLY_KEY, **_BY_HOUR)
+PERFORMANCE = TableSpec("interface_performance_hourly", HOURLY_KEY, **_BY_HOUR)
 
 _INTERFACE_CONTEXT = ("device_id", "interface_name", "speed_mbps", "circuit_id")
 _DEVICE_CONTEXT = (
@@ -142,11 +139,8 @@ def reprocessing_cutoff(table: Table, settings: Settings) -> datetime | None:
 
 def performance_since(warehouse: Warehouse, staged: Staged, cutoff: datetime | None) -> DataFrame:
     """Performance rows for the stored rollup's hours from `cutoff` on, or for all of them."""
-    hourly = warehouse.table(HOURLY_ROLLUP).read()
-    if cutoff is not None:
-        first_hour = timestamp(cutoff)
-        in_partitions = F.col("metric_date") >= first_hour.cast("date")
-        hourly = hourly.where(in_partitions & (F.col("metric_hour") >= first_hour))
+    rollup = warehouse.table(HOURLY_ROLLUP)
+    hourly = rollup.read() if cutoff is None else rollup.read_since(cutoff)
     return add_context(hourly, staged.interfaces, warehouse.table(DEVICE_DIMENSION).read())
 
 

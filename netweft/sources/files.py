@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the partition of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SharedPath:
     """A file or folder on any file system that the session is configured for."""
@@ -36,6 +39,20 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values of `column` that name folders directly inside this one, sorted, less null."""
+        pairs = (name.partition("=") for name in self.child_names())
+        return [value for name, _, value in pairs if name == column and value != NULL_PARTITION]
+
+    def move_data_files(self, target: SharedPath) -> None:
+        """Move the Parquet files below this folder to the same places below `target`."""
+        target.make_folder()
+        for name in self.child_names():
+            if name.endswith(".parquet"):
+                (self / name).rename(target / name)
+            elif "=" in name:
+                (self / name).move_data_files(target / name)
+
     def rename(self, target: SharedPath) -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")

@@ -1,38 +1,54 @@
-"""The raw tables of one source folder, read with their declared schemas."""
+"""The raw tables, from a folder or a catalog, read with their declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.functions.times import Period, timestamp
+from netweft.functions.times import Period, from_instant, timestamp
+from netweft.sources.files import SharedPath
 from netweft.sources.schemas import SCHEMAS, TELEMETRY_FEEDS, ddl
+from netweft.sources.tables import TableSpec
+
+# A folder, "table:" and what precedes each source's name in a catalog, or the tables by source.
+SourceLocation = str | Mapping[str, str]
+_CATALOG_SCHEME = "table:"
 
 
 class MissingColumnError(ValueError):
     """A source lacks a declared column."""
 
 
+def source_table(name: str) -> TableSpec:
+    """How to store a source in a folder so that `RawSources` reads it best."""
+    ts, partition = TELEMETRY_FEEDS.get(name, (None, None))
+    return TableSpec(f"{name}.parquet", cluster_by=ts, partition_by=partition)
+
+
 class RawSources:
-    """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files.
+    """Tables stored as `<folder>/<name>.parquet`, or tables and views that Spark knows by name.
 
-    A table given as a keyword argument stands in for the stored one, so it can also come from a
-    catalog or any other reader.
+    A table given as a keyword argument stands in for the stored one. Opening any of them fails if
+    it lacks a declared column, which would otherwise read as all null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-        unknown = sorted(set(tables) - set(SCHEMAS))
+    def __init__(self, spark: SparkSession, location: SourceLocation, **tables: DataFrame) -> None:
+        if isinstance(location, str) and location.startswith(_CATALOG_SCHEME):
+            location = {name: location.removeprefix(_CATALOG_SCHEME) + name for name in SCHEMAS}
+        self._by_name = isinstance(location, Mapping)
+        unknown = sorted({*tables, *(location if self._by_name else ())} - set(SCHEMAS))
         if unknown:
             raise ValueError(f"unknown sources: {', '.join(unknown)}")
         self.spark = spark
-        self.folder = str(folder)
+        self.location = location
         self._given = tables
-        self._opened = dict(tables)
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self._open(name).select(*SCHEMAS[name])
@@ -40,12 +56,14 @@ class RawSources:
     __getitem__ = table
 
     def reopened(self) -> RawSources:
-        """The same sources with their files listed afresh."""
-        return RawSources(self.spark, self.folder, **self._given)
+        """The same sources with their files listed, and their columns verified, afresh."""
+        return RawSources(self.spark, self.location, **self._given)
 
     def replacing(self, **tables: DataFrame) -> RawSources:
-        """The same sources, listed afresh, with some tables swapped for others."""
-        return RawSources(self.spark, self.folder, **{**self._given, **tables})
+        """The same sources with some tables swapped for others."""
+        swapped = RawSources(self.spark, self.location, **{**self._given, **tables})
+        swapped._opened = {name: self._opened[name] for name in self._opened.keys() - tables.keys()}
+        return swapped
 
     def received_before(self, moment: datetime, *names: str) -> RawSources:
         """The sources as a run at `moment` saw them: the named feeds without later arrivals."""
@@ -72,28 +90,71 @@ class RawSources:
         return self.replacing(**cut)
 
     def latest_time(self, name: str) -> DataFrame:
-        """One row with a feed's `latest_ts`, read from its last partition if it has any."""
-        feed, rows = TELEMETRY_FEEDS[name], self._open(name)
+        """One row with a feed's `latest_ts`. Of daily folders, only the last with rows is read."""
+        feed = TELEMETRY_FEEDS[name]
+        days = (self._read_files(name, day) for day in reversed(self._day_folders(name)))
+        rows = next((day for day in days if not day.isEmpty()), None)
+        if rows is None:
+            rows = self._open(name)
         if feed.partition in rows.columns:
             rows = rows.where(F.col(feed.partition) == rows.agg(F.max(feed.partition)).scalar())
         return rows.agg(F.max(feed.ts).alias("latest_ts"))
 
     def verify(self, *names: str) -> None:
-        """Raise if a table lacks a declared column, which would otherwise read as all null."""
+        """Open sources now, so that a missing column stops a run before it writes anything."""
         for name in names:
-            is_given = name in self._given
-            table = self._given[name] if is_given else self.spark.read.parquet(self._path(name))
-            found = {column.lower() for column in table.columns}
-            missing = [column for column in SCHEMAS[name] if column not in found]
-            if missing:
-                raise MissingColumnError(f"source {name} lacks column {', '.join(missing)}")
+            self._open(name)
 
     def _open(self, name: str) -> DataFrame:
         """A table with any partition columns that it has besides the declared ones."""
         if name not in self._opened:
-            reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-            self._opened[name] = reader.parquet(self._path(name))
+            if name in self._given:
+                rows = _with_declared_types(name, self._given[name])
+            elif not self._by_name:
+                rows = self._read_files(name, self._path(name))
+            elif name in self.location:
+                rows = _with_declared_types(name, self.spark.table(self.location[name]))
+            else:
+                raise ValueError(f"no table is named for source {name}")
+            self._opened[name] = rows
         return self._opened[name]
 
+    def _read_files(self, name: str, folder: str) -> DataFrame:
+        """Columns are verified on the newest day, where a change upstream shows first."""
+        for sample in [*reversed(self._day_folders(name)), self._path(name)]:
+            try:
+                _require_columns(name, self.spark.read.parquet(sample))
+                break
+            except AnalysisException as problem:
+                if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(folder)
+
+    def _day_folders(self, name: str) -> list[str]:
+        if self._by_name or name in self._given or name not in TELEMETRY_FEEDS:
+            return []
+        folder = SharedPath(self.spark, self._path(name))
+        partition = TELEMETRY_FEEDS[name].partition
+        return [f"{folder}/{partition}={day}" for day in folder.partition_values(partition)]
+
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.location}/{name}.parquet"
+
+
+def _require_columns(name: str, table: DataFrame) -> None:
+    found = {column.lower() for column in table.columns}
+    missing = [column for column in SCHEMAS[name] if column not in found]
+    if missing:
+        raise MissingColumnError(f"source {name} lacks column {', '.join(missing)}")
+
+
+def _with_declared_types(name: str, table: DataFrame) -> DataFrame:
+    """Cast the columns that have another type. Instants are read on the UTC clock."""
+    _require_columns(name, table)
+    found = {column.lower(): data_type for column, data_type in table.dtypes}
+    casts = {
+        column: (from_instant if found[column] == "timestamp" else F.col)(column).cast(data_type)
+        for column, data_type in SCHEMAS[name].items()
+        if found[column] != data_type
+    }
+    return table.withColumns(casts) if casts else table

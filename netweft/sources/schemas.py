@@ -79,6 +79,8 @@ SYSLOG_EVENT = {
     "raw_message": "string",
 }
 
+RELAY_MESSAGE = {"message_id": "bigint", "device_id": "string", "raw_message": "string"}
+
 INCIDENT = {
     "incident_number": "string",
     "opened_ts": "timestamp_ntz",
@@ -133,9 +135,16 @@ SCHEMAS: Mapping[str, Columns] = {
     "incident_updates": {"update_id": "bigint", **_ARRIVAL, **INCIDENT},
     "change_requests": CHANGE_REQUEST,
     "issues": ISSUE,
+    "relay_messages": {**RELAY_MESSAGE, **_ARRIVAL},
     "csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+# A reading means nothing without these.
+REQUIRED_COLUMNS = {
+    "interface_polls": ("interface_id", "metric_ts"),
+    "device_health": ("device_id", "metric_ts"),
+}
+
 
 class FeedTimes(NamedTuple):
     """The column that dates a feed's rows, and what its date is called if it names the folders."""

@@ -65,11 +65,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` now and read the written copy back, through `spark` if it is given."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
+    """Compute `rows` now and read the written copy back, through `spark` if it is given.
+
+    A filter on the column `split_by`, which must have few values, then reads only its own rows.
+    """
     spark = spark or rows.sparkSession
     location = scratch_location(spark)
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netweft.functions.times import truncate
-from netweft.sources.files import SharedPath
+from netweft.functions.times import timestamp, truncate
+from netweft.sources.files import NULL_PARTITION, SharedPath
 from netweft.sources.scratch import OwnFolder, scratch_location
 
 log = logging.getLogger(__name__)
@@ -28,10 +28,10 @@ log = logging.getLogger(__name__)
 _SCHEMA_FILE = "_schema.json"
 _STAGED_FILE = "staged.json"
 _PUBLISHED_FILE = "published.json"
-# What Spark calls the partition of rows whose partition column is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# For each period that a folder can hold, the shorter period whose rows are written together.
-_CLUSTER_GRAINS = {"day": "hour", "month": "day"}
+_GRAIN_SETTING = "spark.netweft.folderGrain.{table}"
+_HOUR_FOLDER = "hour"
+# For each period that a folder can hold, the period whose rows are written together.
+_CLUSTER_GRAINS = {"hour": "hour", "day": "hour", "month": "day"}
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ class TableSpec:
         keys: The columns on which a merge matches rows.
         cluster_by: The time or date by which rows are grouped into files and sorted.
         partition_by: Name of the folder-level date, which is `cluster_by` cut down to `grain`.
-        grain: The period that one folder holds, a day or a month.
+        grain: The period that one folder holds, and so the least that a merge rewrites: a month, a
+            day, or an hour inside its day's folder.
         rows_move: Whether a merge can change the `cluster_by` value of an existing key.
     """
 
@@ -54,45 +55,74 @@ class TableSpec:
     grain: str = "day"
     rows_move: bool = False
 
+    def with_grain(self, grain: str) -> TableSpec:
+        if grain not in _CLUSTER_GRAINS or self.grain != "month" == grain:
+            raise ValueError(f"{self.name} cannot be kept in folders of one {grain}")
+        if grain == self.grain or self.partition_by is None:
+            return self
+        return replace(self, grain=grain, partition_by=self.partition_by.replace("_month", "_day"))
+
+    def folder_values(self) -> dict[str, Column]:
+        """The columns that name a row's folders, outermost first."""
+        start = truncate(self.cluster_by, self.grain)
+        hour = {_HOUR_FOLDER: F.hour(start)} if self.grain == "hour" else {}
+        return {self.partition_by: start.cast("date"), **hour}
+
 
 class Table:
-    """One stored table. Any Parquet reader can open its folder."""
+    """One stored table. Any Parquet reader can open its folder.
+
+    A partition is named by its path after the first equals sign, like `2024-03-31/hour=9`.
+    """
 
     def __init__(self, warehouse: SharedPath, spec: TableSpec) -> None:
         self.spark = warehouse.spark
         self.spec = spec
         self.folder = warehouse / spec.name
         self._staging = warehouse / f"_staging/{spec.name}"
+        self._appends = warehouse / f"_appends/{spec.name}"
         self._own_change: OwnFolder | None = None
 
     def exists(self) -> bool:
         return (self.folder / _SCHEMA_FILE).exists()
 
-    def read(self, partitions: set[date | None] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
-        schema, partition = self._schema(), self.spec.partition_by
-        columns = schema.fieldNames()
-        if partition is not None and partition not in columns:
-            schema.add(partition, "date")
-        rows = self.spark.read.schema(schema).parquet(str(self.folder))
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows, or only those of the given partitions, without listing any other."""
+        schema, layout = self._description()
+        columns, folders = schema.fieldNames(), [self.folder]
+        if layout.partition_by is not None and layout.partition_by not in columns:
+            schema.add(layout.partition_by, "date")
         if partitions is not None:
-            rows = rows.where(self._in_partitions(partitions))
-        return rows.select(*columns)
+            named = (self.folder / f"{layout.partition_by}={name}" for name in sorted(partitions))
+            folders = [folder for folder in named if folder.exists()]
+        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
+        return reader.parquet(*map(str, folders)).select(*columns)
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows from `moment` on."""
+        layout = self._description()[1]
+        first = moment.date().replace(day=1) if layout.grain == "month" else moment.date()
+        days = self.folder.partition_values(layout.partition_by)
+        rows = self.read(day for day in days if day >= str(first))
+        return rows.where(F.col(layout.cluster_by) >= timestamp(moment))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Where `rows` belong. There is one value per folder, so the calendar bounds the result."""
+        values = self._description()[1].folder_values().values()
+        named = (F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)) for value in values)
+        return {f"/{_HOUR_FOLDER}=".join(row) for row in rows.select(*named).distinct().collect()}
 
     def high_water_mark(self, column: str) -> datetime | None:
         """The latest time in `column`, which the table's layout must follow; None without any.
 
-        Only the newest partition that has rows is read.
+        Only the newest day or month that has rows is read.
         """
         self.publish()
         if not self.exists():
             return None
-        reader = self.spark.read.schema(StructType([self._schema()[column]]))
-        for name in reversed(self.folder.child_names()):
-            if name.startswith(f"{self.spec.partition_by}=") and _NULL_PARTITION not in name:
-                mark = reader.parquet(f"{self.folder}/{name}").agg(F.max(column)).first()[0]
-                if mark is not None:
-                    return mark
+        for name in reversed(self.folder.partition_values(self._description()[1].partition_by)):
+            if mark := self.read([name]).agg(F.max(column)).first()[0]:
+                return mark
         return None
 
     def create_if_missing(self, first_rows: Callable[[], DataFrame]) -> Table:
@@ -129,10 +159,7 @@ class Table:
         if not self.exists():
             self._write_whole(rows)
             return
-        schema, keys = self._schema(), list(self.spec.keys)
-        if rows.schema.simpleString() != schema.simpleString():
-            raise ValueError(f"the columns of {self.spec.name} have changed; rebuild it in full")
-
+        schema, keys = self._schema_shared_with(rows), list(self.spec.keys)
         new = self._begin_change(rows)
         outgoing = new.select(keys)
         if withdrawn is not None:
@@ -142,17 +169,36 @@ class Table:
             self._seal_change(schema, ["new", "kept"], emptied=None)
             return
 
-        entered = self._partitions_of(new)
+        entered = self.partitions_of(new)
         left = set()
         if self.spec.rows_move or withdrawn is not None:
-            left = self._partitions_of(self.read().join(outgoing, keys, "left_semi")) - entered
+            left = self.partitions_of(self.read().join(outgoing, keys, "left_semi")) - entered
         if entered or left:
             log.info("%s: merging into %d partitions", self.folder, len(entered | left))
             touched = self.read(entered | left)
             kept = self._stage("kept", touched.join(outgoing, keys, "left_anti"))
-            emptied = left - self._partitions_of(kept) if left else left
+            emptied = left - self.partitions_of(kept) if left else left
             self._seal_change(schema, ["new", "kept"], emptied)
 
+    def append_once(self, rows: DataFrame, token: str) -> Table:
+        """Add `rows` as new files. A call that repeats a `token` only finishes the earlier one.
+
+        The files are written beside the table and moved into it, so nothing is written twice.
+        """
+        self.create_if_missing(lambda: rows.limit(0))._schema_shared_with(rows)
+        draft = self._appends / token
+        if self.has_appended(token):
+            return self
+        if not (draft / _STAGED_FILE).exists():
+            _overwrite(rows, draft, self._description()[1], "static")
+            (draft / _STAGED_FILE).create_text("{}")
+        draft.move_data_files(self.folder)
+        (draft / _STAGED_FILE).rename(draft / _PUBLISHED_FILE)
+        return self
+
+    def has_appended(self, token: str) -> bool:
+        return (self._appends / f"{token}/{_PUBLISHED_FILE}").exists()
+
     def publish(self) -> None:
         """Apply the staged change, whether this run prepared it or one that stopped early."""
         for name in self._staging.child_names():
@@ -173,22 +219,20 @@ class Table:
             self._own_change.remove()
             self._own_change = None
 
-    def _schema(self) -> StructType:
+    def _description(self) -> tuple[StructType, TableSpec]:
+        """The columns and the layout that the table was last written whole with."""
         if not self.exists():
             raise FileNotFoundError(f"table {self.spec.name} has not been built in {self.folder}")
-        return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
-
-    def _partition_value(self) -> Column:
-        return truncate(self.spec.cluster_by, self.spec.grain).cast("date")
+        stored = json.loads((self.folder / _SCHEMA_FILE).read_text())
+        # A table that records no grain is from before there were folders for hours.
+        grain = stored.get("grain", self.spec.grain.replace("hour", "day"))
+        return StructType.fromJson(stored), self.spec.with_grain(grain)
 
-    def _partitions_of(self, rows: DataFrame) -> set[date | None]:
-        """One value per folder, so the calendar bounds what is collected."""
-        return {row[0] for row in rows.select(self._partition_value()).distinct().collect()}
-
-    def _in_partitions(self, partitions: set[date | None]) -> Column:
-        column = F.col(self.spec.partition_by)
-        dated = column.isin([F.lit(str(day)).cast("date") for day in partitions - {None}])
-        return dated | column.isNull() if None in partitions else dated
+    def _schema_shared_with(self, rows: DataFrame) -> StructType:
+        schema = self._description()[0]
+        if rows.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"the columns of {self.spec.name} have changed; rebuild it in full")
+        return schema
 
     def _begin_change(self, rows: DataFrame) -> DataFrame:
         self._own_change = OwnFolder(self._staging)
@@ -203,11 +247,9 @@ class Table:
             raise
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def _seal_change(
-        self, schema: StructType, parts: list[str], emptied: set[date | None] | None
-    ) -> None:
+    def _seal_change(self, schema: StructType, parts: list[str], emptied: set[str] | None) -> None:
         """Declare the staged parts complete. Without `emptied` they are the whole table."""
-        names = None if emptied is None else [str(day or _NULL_PARTITION) for day in emptied]
+        names = None if emptied is None else sorted(emptied)
         change = {"schema": schema.jsonValue(), "parts": parts, "emptied": names}
         (self._own_change / _STAGED_FILE).create_text(json.dumps(change))
 
@@ -215,32 +257,19 @@ class Table:
         # The staging folder marks a table as begun here, even if its first write never finished.
         if not (self._staging.exists() or self.exists()) and self.folder.child_names():
             raise FileExistsError(f"{self.folder} holds other files and will not be overwritten")
+        grain = self.spark.conf.get(_GRAIN_SETTING.format(table=self.spec.name), self.spec.grain)
         self._staging.make_folder()
-        self._overwrite(rows, "static")
-        (self.folder / _SCHEMA_FILE).create_text(rows.schema.json())
+        _overwrite(rows, self.folder, self.spec.with_grain(grain), "static")
+        description = {**rows.schema.jsonValue(), "grain": grain}
+        (self.folder / _SCHEMA_FILE).create_text(json.dumps(description))
 
     def _write_partitions(self, rows: DataFrame, emptied: list[str]) -> None:
-        self._overwrite(rows, "dynamic")
+        layout = self._description()[1]
+        _overwrite(rows, self.folder, layout, "dynamic")
         # A dynamic overwrite skips partitions that receive no rows.
-        for value in emptied:
-            nothing = rows.drop(self.spec.partition_by).limit(0).write.mode("overwrite")
-            nothing.parquet(f"{self.folder}/{self.spec.partition_by}={value}")
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        spec = self.spec
-        if spec.partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing splits a crowded period over many tasks and packs sparse ones together.
-            writer = (
-                rows.withColumn("_cluster", truncate(spec.cluster_by, _CLUSTER_GRAINS[spec.grain]))
-                .hint("rebalance", "_cluster")
-                .drop("_cluster")
-                .withColumn(spec.partition_by, self._partition_value())
-                .sortWithinPartitions(spec.partition_by, spec.cluster_by, *spec.keys)
-                .write.partitionBy(spec.partition_by)
-            )
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(str(self.folder))
+        for name in emptied:
+            nothing = rows.drop(layout.partition_by).limit(0).write.mode("overwrite")
+            nothing.parquet(f"{self.folder}/{layout.partition_by}={name}")
 
 
 class Warehouse:
@@ -258,3 +287,20 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make `rows` available to SQL under `name`, and return the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _overwrite(rows: DataFrame, folder: SharedPath, layout: TableSpec, mode: str) -> None:
+    if layout.partition_by is None:
+        writer = rows.write
+    else:
+        values = layout.folder_values()
+        # Rebalancing splits a crowded period over many tasks and packs sparse ones together.
+        writer = (
+            rows.withColumn("_cluster", truncate(layout.cluster_by, _CLUSTER_GRAINS[layout.grain]))
+            .hint("rebalance", "_cluster")
+            .drop("_cluster")
+            .withColumns(values)
+            .sortWithinPartitions(*values, layout.cluster_by, *layout.keys)
+            .write.partitionBy(*values)
+        )
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(str(folder))

@@ -17,6 +17,8 @@ from tests.support import write_sources
 def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "6g",
+        # On tables this small the optimizing compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Clocks in this zone skip an hour on 2024-03-31, in the middle of the sample telemetry, so
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from netweft import jobs
 from netweft.sources.raw import MissingColumnError, RawSources
 from netweft.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, device
 
 
 def test_a_partitioned_feed_reads_like_a_flat_one(spark, odd_dir, tmp_path):
@@ -32,3 +33,13 @@ def test_a_given_table_stands_in_for_the_stored_one(spark, odd_dir):
         raw.replacing(sites=sites.drop("tier")).verify("sites")
     with pytest.raises(ValueError, match="unknown sources: site"):
         raw.replacing(site=sites)
+
+
+def test_any_job_reads_named_tables_whose_instants_are_taken_as_utc(spark, sources):
+    devices = RawSources(spark, sources(devices=[device(1, "SW-1")]))["devices"]
+    instant = F.lit("2024-03-31 02:30:00Z").cast("timestamp")
+    devices.withColumn("last_modified_ts", instant).createOrReplaceTempView("inventory")
+    staged = jobs.stage_device(spark, {"devices": "inventory"})
+    assert staged.select("hostname", "last_modified_ts").collect() == [("sw-1", at("02:30"))]
+    with pytest.raises(ValueError, match="no table is named for source sites"):
+        jobs.stage_site(spark, {"devices": "inventory"})

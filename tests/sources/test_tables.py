@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -117,3 +118,23 @@ def test_a_folder_that_is_not_a_table_is_never_overwritten(warehouse, notes):
     with pytest.raises(FileExistsError):
         table.replace(notes(*FIRST))
     assert (table.folder / "precious.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("grain, folder", [("day", "2024-04-02"), ("hour", "2024-04-02/hour=9")])
+def test_a_table_keeps_the_folder_grain_it_was_created_with(spark, warehouse, notes, grain, folder):
+    monthly = replace(DATED, partition_by="noted_month", grain="month")
+    with session_options(spark, {"spark.netweft.folderGrain.notes": grain}):
+        before = data_files(warehouse.table(monthly).replace(notes(*FIRST)).folder)
+    table = warehouse.table(monthly).merge(notes(("b", TUESDAY, 2)))
+    rewritten = {str(Path(name).parent) for name in before ^ data_files(table.folder)}
+    assert rewritten == {f"noted_day={folder}"}
+    table.merge(notes(("undated", FRIDAY, 2)), withdrawn=notes(FIRST[2]))
+    assert_same_rows(table.read().collect(), [FIRST[0], ("b", TUESDAY, 2), ("undated", FRIDAY, 2)])
+    assert table.read_since(TUESDAY).count() == 2
+
+
+def test_an_append_counts_once_for_each_token(warehouse, notes):
+    table = warehouse.table(DATED)
+    for token in ("first", "second", "first"):
+        table.append_once(notes(*FIRST), token)
+    assert_holds(table, FIRST * 2)

@@ -65,16 +65,11 @@ def test_truncation_ignores_daylight_saving(spark):
 
 @pytest.mark.parametrize("moment", [SKIPPED_TIME, at("1969-12-31 23:59:59.9")])
 def test_buckets_and_instants_keep_the_clock(spark, moment):
-    ts = times.timestamp(moment)
-    bucket, back, micros = evaluate(
-        spark,
-        times.bucket_start(ts, times.HOUR),
-        times.from_instant(times.to_instant(ts)),
-        F.unix_micros(times.to_instant(ts)),
-    )
+    instant = F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1)) // times.MICROSECOND))
+    hour = times.bucket_start(times.timestamp(moment), times.HOUR)
+    bucket, back = evaluate(spark, hour, times.from_instant(instant))
     assert bucket == moment.replace(minute=0, second=0, microsecond=0)
     assert back == moment
-    assert micros == (moment - datetime(1970, 1, 1)) // times.MICROSECOND
 
 
 def test_a_time_with_a_zone_is_read_as_utc(spark):
