@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from netweft.functions.numbers import quotient
 from netweft.functions.times import MINUTE, period_number
+from netweft.operators.joins import join_pairs
 from netweft.operators.measures import Measures, partials
 
 _SMALLEST_CELL = 30 * MINUTE
@@ -40,10 +41,17 @@ class Intervals:
     cell_sizes: int = 5
 
 
-def join_intervals(moments: DataFrame, ts: str, intervals: Intervals, on: str) -> DataFrame:
-    """One row per moment and interval of the same key that contains it."""
+def join_intervals(
+    moments: DataFrame, ts: str, intervals: Intervals, on: str, overlapping: bool = False
+) -> DataFrame:
+    """One row per moment and interval of the same key that contains it.
+
+    Set `overlapping` if many intervals of a key can contain one moment, to spread their pairs.
+    """
     carried = [name for name in intervals.rows.columns if name != on]
-    matched = _locate(moments, ts, intervals).join(_cover(intervals), [on, "_size", "_cell"])
+    located, covered = _locate(moments, ts, intervals), _cover(intervals)
+    cell = [on, "_size", "_cell"]
+    matched = join_pairs(located, covered, cell) if overlapping else located.join(covered, cell)
     return matched.where(_within_cell_part(F.col(ts))).select(*moments.columns, *carried)
 
 

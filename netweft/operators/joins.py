@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netweft.sources.scratch import materialize
+
 # With a few ids or labels each, this many rows take about 100 MB in memory.
 MAX_BROADCAST_ROWS = 750_000
+_TILE_SIDE = 128
 
 
 def join_lookup(
@@ -26,6 +29,32 @@ def join_lookup(
     return rows.join(lookup.select(F.inline(F.array(F.struct(*on))), *values), list(on), how)
 
 
+def join_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join for keys that may have very many rows on both sides.
+
+    Adaptive execution judges skew by what a task reads, and so misses a key whose few rows make
+    very many pairs. Here each key's pairs are cut into square tiles by the counts of both sides,
+    and the tiles are dealt to a fixed number of tasks. Both inputs are read twice.
+    """
+    on, tile = list(on), ["_tile_row", "_tile_column"]
+    across, down = (
+        rows.groupBy(on).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+        for rows, name in zip((left, right), tile)
+    )
+    grid = materialize(across.join(down, on))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_lookup(rows, grid, on)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *on, *tile)
+        )
+
+    return dealt(left, *tile).join(dealt(right, *reversed(tile)), [*on, *tile]).drop(*tile)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of narrow rows may be broadcast, judged by counting them.
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netweft.functions.times import SECOND, Period, bucket_start
-from netweft.operators.joins import fits_broadcast, join_lookup, stack
+from netweft.operators.joins import fits_broadcast, join_lookup, join_pairs, stack
 from netweft.operators.measures import Measures, combined, partials, tally, total
 from netweft.sources.scratch import materialize
 
@@ -86,9 +86,10 @@ class Windows:
         self._lengths_differ = own_length is not None
         own_length = F.lit(length) if own_length is None else own_length
         self._rows = rows.withColumns({"_start": F.col(end) - own_length, "_end": F.col(end)})
-        self._bundled = self._rows.select(
-            key, *_PLACE, own_length.alias("_length"), bucket_start("_end", length).alias("_bundle")
+        self._bundled_rows = self._rows.select(
+            "*", own_length.alias("_length"), bucket_start("_end", length).alias("_bundle")
         )
+        self._bundled = self._bundled_rows.select(*self._bundle, *_PLACE)
 
     def aggregate(self, *sources: Events) -> DataFrame:
         """Add the measures of each source to each row. They are null where it has no events."""
@@ -107,10 +108,9 @@ class Windows:
         """One row per window and value of `by` among its events. Null is a value of its own."""
         group, counted = [*self._bundle, *by], {**events.measures, "_events": tally()}
         slices = materialize(self._placed(events).groupBy(*group, *_PLACE).agg(*partials(counted)))
-        asked = self._bundled.distinct().join(slices.select(*group).distinct(), self._bundle)
+        asked = join_pairs(self._bundled_rows, slices.select(*group).distinct(), self._bundle)
         results = _sweep(stack([slices, asked]), group, counted).where(F.col("_events") > 0)
-        joined = self._rows.join(results, [self._key, *_PLACE])
-        return joined.select(*self.columns, *by, *events.measures)
+        return results.select(*self.columns, *by, *events.measures)
 
     def exclude(self, events: Events) -> DataFrame:
         """The events that lie in no window of their key."""
@@ -252,7 +252,7 @@ def _sweep(timeline: DataFrame, group: list[str], measures: Measures) -> DataFra
         answers.append(measure.add(so_far.over(forwards), so_far.over(backwards)).alias(name))
     return (
         timeline.withColumn("_is_window", is_window)
-        .select(*group, *_PLACE, "_is_window", *answers)
+        .select(*timeline.drop(*measures).columns, "_is_window", *answers)
         .where("_is_window")
         .drop("_is_window")
     )

@@ -42,7 +42,8 @@ def change_window_matches(
     links = staged.incidents.select("incident_number", "linked_change_number")
     incidents = severe_incidents(staged, settings).join(links, "incident_number")
     openings = by_device_name(incidents, staged.devices)
-    pairs = join_intervals(openings, "opened_ts", change_windows(staged.changes), "cmdb_ci_clean")
+    windows = change_windows(staged.changes)
+    pairs = join_intervals(openings, "opened_ts", windows, "cmdb_ci_clean", overlapping=True)
     return pairs.select(
         "incident_number",
         "change_number",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netweft.operators.lookback import Events
+from netweft.operators.lookback import Events, Windows
 from netweft.operators.measures import highest, lowest, tally, total
 from netweft.plans.correlation.model import (
     device_syslog,
@@ -26,7 +26,7 @@ def precursor_telemetry(
 ) -> DataFrame:
     """Show the lookback before each severe incident interface by interface, busiest first."""
     staged = Staged.open(spark, source_dir)
-    windows = prior_windows(severe_incidents(staged, settings), settings)
+    windows = _lookbacks(staged, settings)
     measures = {
         **load_measures(),
         "poll_count": tally(),
@@ -54,7 +54,7 @@ def precursor_syslog(
 ) -> DataFrame:
     """Show which kinds of message the device logged in the lookback before each severe incident."""
     staged = Staged.open(spark, source_dir)
-    windows = prior_windows(severe_incidents(staged, settings), settings)
+    windows = _lookbacks(staged, settings)
     kind = ["facility", "mnemonic"]
     measures = {
         "event_count": tally(),
@@ -72,7 +72,12 @@ def incident_health_correlation(
 ) -> DataFrame:
     """Show the device's worst CPU, memory, heat, fan and routing state before each incident."""
     staged = Staged.open(spark, source_dir)
-    windows = prior_windows(severe_incidents(staged, settings), settings)
+    windows = _lookbacks(staged, settings)
     measures = health_measures()
     measured = windows.aggregate(Events(staged.health, "device_id", "metric_ts", measures))
     return measured.select("incident_number", "device_id", *measures)
+
+
+def _lookbacks(staged: Staged, settings: Settings) -> Windows:
+    incidents = severe_incidents(staged, settings)
+    return prior_windows(incidents.select("incident_number", "device_id", "opened_ts"), settings)
