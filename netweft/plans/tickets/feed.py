@@ -33,17 +33,19 @@ def current_tickets(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_updates(updates).drop("last_update_id"))
 
 
+def unapplied_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The `latest_updates` that exceed every `last_update_id` of their ticket in `applied`."""
+    highest = applied.groupBy("incident_number").agg(F.max("last_update_id").alias("applied_id"))
+    is_newer = F.col("applied_id").isNull() | (F.col("last_update_id") > F.col("applied_id"))
+    compared = latest_updates(updates).join(highest.dropna(), "incident_number", "left")
+    return compared.where(is_newer).drop("applied_id")
+
+
 def merge_updates(tickets: Table, updates: DataFrame) -> Table:
     """Merge a part of the feed into the stored tickets, ignoring updates that they have passed."""
     tickets.publish()
-    applied = (
-        tickets.read()
-        .select("incident_number", F.col("last_update_id").alias("applied_id"))
-        .where(F.col("applied_id").isNotNull())
-    )
-    is_newer = F.col("applied_id").isNull() | (F.col("last_update_id") > F.col("applied_id"))
-    newer = latest_updates(updates).join(applied, "incident_number", "left").where(is_newer)
-    return tickets.merge(newer.drop("applied_id"))
+    edited = tickets.read().where(F.col("last_update_id").isNotNull())
+    return tickets.merge(unapplied_updates(updates, edited))
 
 
 def incident_merge_upsert(

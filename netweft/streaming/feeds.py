@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netweft.functions.times import MINUTE, duration, timestamp, to_instant
+from netweft.functions.times import timestamp
+from netweft.sources.files import SharedPath
 from netweft.sources.raw import RawSources
 from netweft.sources.schemas import SCHEMAS, ddl
+from netweft.sources.scratch import OwnFolder, materialize
 from netweft.sources.tables import Warehouse
 from netweft.streaming.sinks import catch_up
 
-# Arrival times may be out of order by this much without any row being dropped for it.
-ARRIVAL_DISORDER = 10 * MINUTE
-
-_ROWS_PER_STATE_PARTITION = 1_000_000
-
 
 def read_feed(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream of a source's rows."""
@@ -31,35 +29,12 @@ def arrived_late(ts: str, lateness: timedelta) -> Column:
     return F.col("received_ts") - F.col(ts) > F.lit(lateness)
 
 
-def on_time_events(
-    stream: DataFrame, ts: str, lateness: timedelta, unique_by: str | None = None
-) -> DataFrame:
-    """The rows that did not arrive late, with `ts` copied into a watermarked `event_time`.
-
-    The watermark follows the collector's clock, `received_ts`. If it followed the devices' clocks,
-    one that runs ahead would close the open windows of all others, and what is dropped would
-    depend on where the batches happen to be cut. With `unique_by`, repeated deliveries of a row
-    count once.
-    """
-    timely = (
-        stream.where(~arrived_late(ts, lateness))
-        .withColumn("arrival_time", to_instant("received_ts"))
-        .withWatermark("arrival_time", duration(lateness + ARRIVAL_DISORDER))
-    )
-    if unique_by is not None:
-        timely = timely.dropDuplicatesWithinWatermark([unique_by])
-    # Spark marks the column that a watermark bounds in its metadata. This one bounds the event
-    # time too, as no remaining row is more than `lateness` older than its arrival.
-    watermarked = timely.schema["arrival_time"].metadata
-    return timely.select(*stream.columns, to_instant(ts).alias("event_time", metadata=watermarked))
-
-
 class Replay:
     """Feeds stored tables to streaming jobs in the order of arrival, for backfills and drills.
 
     A table is cut into `deliveries` parts of similar size, which land in an inbox one at a time.
     The jobs start, catch up and stop after each, so they always resume from their checkpoints.
-    A replay that is run again in the same warehouse carries on where it stopped.
+    A replay that is run again in the same warehouse delivers the rows that the inbox still lacks.
     """
 
     def __init__(self, warehouse: Warehouse, raw: RawSources, name: str, deliveries: int) -> None:
@@ -68,38 +43,36 @@ class Replay:
         self._folder = warehouse.folder / f"_replays/{name}"
         self._raw = raw
         self._deliveries = deliveries
-        self._row_counts: dict[str, int] = {}
+        self._boxes: list[tuple[OwnFolder, SharedPath]] = []
 
     def stream(self, source: str, arrival: str = "received_ts") -> DataFrame:
         """A source as a stream in the order of `arrival`. Rows without that time come first."""
-        rows = self._raw[source]
-        shares = [part / self._deliveries for part in range(1, self._deliveries + 1)]
-        part_ends = F.coalesce(F.percentile_approx(arrival, shares, accuracy=100), F.array())
-        self._row_counts[source], ends = rows.agg(F.count("*"), part_ends).first()
-
-        outbox, inbox = self._folder / f"{source}/outbox", self._folder / f"{source}/inbox"
-        if not inbox.exists():
-            passed = (F.when(F.col(arrival) > timestamp(end), 1).otherwise(0) for end in ends[:-1])
-            numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
-            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("delivery").parquet(str(outbox))
+        spark, rows = self._raw.spark, self._raw[source]
+        outbox, inbox = OwnFolder(self._folder / source), self._folder / f"{source}/inbox"
+        if inbox.exists():
+            delivered = spark.read.schema(rows.schema).parquet(str(inbox), recursiveFileLookup=True)
+            rows = materialize(rows.exceptAll(delivered))
+        else:
             # With one empty file, even an empty source gives a batch, which creates the tables.
             rows.limit(0).write.parquet(str(inbox))
-        return read_feed(self._raw.spark, str(inbox), source)
 
-    def run(self, *writers: DataStreamWriter) -> None:
+        shares = [part / self._deliveries for part in range(1, self._deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+        passed = (F.when(F.col(arrival) > timestamp(end), 1).otherwise(0) for end in ends[:-1])
+        numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
+        numbered.write.partitionBy("delivery").parquet(str(outbox))
+        self._boxes.append((outbox, inbox))
+        return read_feed(spark, str(inbox), source)
+
+    def run(self, *writers: DataStreamWriter, state_partitions: int | None = None) -> None:
         """Deliver part after part, letting the writers catch up in the given order after each."""
-        for number in range(self._deliveries):
-            for source in self._row_counts:
-                part = self._folder / f"{source}/outbox/delivery={number}"
-                if part.exists():
-                    part.rename(self._folder / f"{source}/inbox/{number}")
-            for writer in writers:
-                catch_up(self._raw.spark, writer, self._state_partitions())
-
-    def _state_partitions(self) -> int:
-        """Every partition of state costs files in every batch, so a small replay takes fewer."""
-        spark = self._raw.spark
-        by_size = sum(self._row_counts.values()) // _ROWS_PER_STATE_PARTITION
-        wanted = max(by_size, spark.sparkContext.defaultParallelism)
-        return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        try:
+            for number in range(self._deliveries):
+                for outbox, inbox in self._boxes:
+                    if (part := outbox / f"delivery={number}").exists():
+                        part.rename(inbox / uuid.uuid4().hex)
+                for writer in writers:
+                    catch_up(self._raw.spark, writer, state_partitions)
+        finally:
+            for outbox, _ in self._boxes:
+                outbox.remove()

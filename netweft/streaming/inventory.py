@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,7 +17,10 @@ def write_device_history(exports: DataFrame, warehouse: Warehouse) -> DataStream
 
     The history's open versions are the only state.
     """
-    record = partial(record_exports, warehouse)
+
+    def record(batch: DataFrame, token: str) -> None:
+        record_exports(warehouse, batch)
+
     return for_each_batch(exports, warehouse, DEVICE_HISTORY.name, record)
 
 

@@ -1,4 +1,8 @@
-"""Tables kept current from the stream of interface polls."""
+"""Tables kept current from the stream of interface polls.
+
+Each batch's polls are stored, and the hours that it touches are recomputed from all their polls.
+Whether a poll counts thus depends on its own two times alone, never on when its file lands.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netweft.functions.times import from_instant, hours_between
+from netweft.functions.times import HOUR, bucket_start, hours_between
+from netweft.operators.lookback import Windows
 from netweft.plans.inventory.dimension import locate_devices
 from netweft.plans.quality.freshness import freshness_status
 from netweft.plans.staging.models import Staged, clean_polls
-from netweft.plans.telemetry.rollup import HOURLY_ROLLUP, PERFORMANCE, add_context, hourly_measures
+from netweft.plans.telemetry.rollup import (
+    HOURLY_KEY,
+    HOURLY_ROLLUP,
+    PERFORMANCE,
+    add_context,
+    roll_up,
+)
 from netweft.settings import DEFAULTS, Settings
+from netweft.sources.raw import RawSources
+from netweft.sources.scratch import materialize
 from netweft.sources.tables import TableSpec, Warehouse
-from netweft.streaming.feeds import Replay, arrived_late, on_time_events
+from netweft.streaming.feeds import Replay, arrived_late
 from netweft.streaming.sinks import append_to, for_each_batch, merge_into
 
 LATE_POLLS = "late_polls"
 LAST_POLLS = TableSpec("interface_last_poll", keys=("interface_id",))
+STREAMED_POLLS = TableSpec(
+    "streamed_polls", cluster_by="metric_ts", partition_by="metric_date", grain="hour"
+)
 
 
-def revised_hours(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A stream of hourly rollup rows, each given again whenever a poll that is in time revises it.
+def revise_hours(
+    batch: DataFrame, token: str, warehouse: Warehouse, raw: RawSources, settings: Settings
+) -> DataFrame:
+    """Store a batch's timely polls, bring their hours of the rollup up to date, and return those.
 
-    An hour is held in state only until no such poll can come any more.
+    The polls of `raw` count too, so that an hour that was built in batch is continued and not
+    replaced. A poll that is both there and in the stream counts once.
     """
-    measures = hourly_measures()
-    hour = from_instant("window.start")
-    return (
-        clean_polls(on_time_events(polls, "metric_ts", settings.lateness))
-        .groupBy("interface_id", F.window("event_time", "1 hour"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select(
-            "interface_id",
-            hour.alias("metric_hour"),
-            hour.cast("date").alias("metric_date"),
-            *measures,
-        )
-    )
+    timely = batch.where(~arrived_late("metric_ts", settings.lateness))
+    stored = warehouse.table(STREAMED_POLLS).append_once(timely, token)
+    streamed = stored.read(stored.partitions_of(timely))
+
+    touched = timely.select("interface_id", bucket_start("metric_ts", HOUR).alias("metric_hour"))
+    hours = touched.withColumn("end", F.col("metric_hour") + F.lit(HOUR))
+    periods = Windows(hours, "interface_id", "end", HOUR).periods()
+    earlier = raw.during(periods, "interface_polls")["interface_polls"]
+    polls = streamed if earlier.isEmpty() else streamed.union(earlier.exceptAll(streamed))
+
+    revised = roll_up(clean_polls(polls)).join(touched.distinct(), list(HOURLY_KEY), "left_semi")
+    revised = materialize(revised)
+    warehouse.table(HOURLY_ROLLUP).merge(revised)
+    return revised
 
 
 def write_hourly_rollup(
-    polls: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+    polls: DataFrame, warehouse: Warehouse, raw: RawSources, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Keep the stored hourly rollup current from a stream of raw polls."""
-    return merge_into(revised_hours(polls, settings), warehouse, HOURLY_ROLLUP)
+    """Keep the stored hourly rollup current from a stream that continues the polls of `raw`."""
+
+    def revise(batch: DataFrame, token: str) -> None:
+        revise_hours(batch, token, warehouse, raw.reopened(), settings)
+
+    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise)
 
 
 def write_late_polls(
@@ -57,16 +81,20 @@ def write_late_polls(
 
 
 def write_performance(
-    polls: DataFrame, warehouse: Warehouse, staged: Staged, settings: Settings = DEFAULTS
+    polls: DataFrame, warehouse: Warehouse, raw: RawSources, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Keep the stored performance table current, with the inventory as it is at each batch."""
+    """In place of `write_hourly_rollup`, keep both the rollup and the performance table current.
 
-    def enrich(hours: DataFrame) -> None:
-        inventory = Staged(staged.raw.reopened())
-        rows = add_context(hours, inventory.interfaces, locate_devices(inventory))
-        warehouse.table(PERFORMANCE).merge(rows)
+    Revised hours get the inventory as it is at their batch.
+    """
+
+    def revise(batch: DataFrame, token: str) -> None:
+        staged = Staged(raw.reopened())
+        interfaces, devices = staged.interfaces, locate_devices(staged)
+        hours = revise_hours(batch, token, warehouse, staged.raw, settings)
+        warehouse.table(PERFORMANCE).merge(add_context(hours, interfaces, devices))
 
-    return for_each_batch(revised_hours(polls, settings), warehouse, PERFORMANCE.name, enrich)
+    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise)
 
 
 def write_last_polls(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -89,11 +117,11 @@ def stream_hourly_rollup(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stream the polls into the hourly rollup, setting aside those that came too late."""
-    staged, warehouse = Staged.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, staged.raw, HOURLY_ROLLUP.name, deliveries)
+    raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, raw, HOURLY_ROLLUP.name, deliveries)
     polls = replay.stream("interface_polls")
     replay.run(
-        write_hourly_rollup(polls, warehouse, settings),
+        write_hourly_rollup(polls, warehouse, _without_polls(raw), settings),
         write_late_polls(polls, warehouse, settings),
     )
     return warehouse.table(HOURLY_ROLLUP).read()
@@ -108,9 +136,10 @@ def stream_interface_performance(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stream the polls into the performance table, enriching each revised hour."""
-    staged, warehouse = Staged.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, staged.raw, PERFORMANCE.name, deliveries)
-    replay.run(write_performance(replay.stream("interface_polls"), warehouse, staged, settings))
+    raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, raw, HOURLY_ROLLUP.name, deliveries)
+    polls = replay.stream("interface_polls")
+    replay.run(write_performance(polls, warehouse, _without_polls(raw), settings))
     return warehouse.table(PERFORMANCE).read()
 
 
@@ -120,14 +149,21 @@ def stream_interface_freshness(
     *,
     warehouse_dir: str | None = None,
     deliveries: int = 3,
+    state_partitions: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stream the polls, then judge each monitored interface against the newest poll of all."""
     staged, warehouse = Staged.open(spark, source_dir), Warehouse(spark, warehouse_dir)
     replay = Replay(warehouse, staged.raw, LAST_POLLS.name, deliveries)
-    replay.run(write_last_polls(replay.stream("interface_polls"), warehouse))
+    writer = write_last_polls(replay.stream("interface_polls"), warehouse)
+    replay.run(writer, state_partitions=state_partitions)
 
     last_polls = warehouse.table(LAST_POLLS).read()
     age_hours = hours_between("last_poll_ts", last_polls.agg(F.max("last_poll_ts")).scalar())
     tracked = staged.monitored_interfaces.join(last_polls, "interface_id", "left")
     return tracked.withColumn("status", freshness_status(age_hours, settings))
+
+
+def _without_polls(raw: RawSources) -> RawSources:
+    """The sources as they are before a replay has delivered anything."""
+    return raw.replacing(interface_polls=raw["interface_polls"].limit(0))

@@ -6,7 +6,6 @@ from a schedule. Progress is saved beside the tables, so that the two always bel
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +15,24 @@ from netweft.session import session_options
 from netweft.sources.scratch import materialize, scratch_scope
 from netweft.sources.tables import TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object]
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call `apply` with the new or revised rows of each micro-batch, for any batch work.
+    """Call `apply` with the rows of each micro-batch and a token that stands for that batch.
 
-    Spark repeats a batch after a failure, so `apply` must be safe to repeat, as a merge is.
+    Spark repeats a batch after a failure, so `apply` must be safe to repeat, as a merge is and as
+    an append under the token is.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The id is kept in the checkpoint, so a stream that starts afresh reuses no token.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(warehouse.spark):
-            # The batch is computed once and handed to the ordinary session, because a stateful
-            # stream's own session runs without adaptive execution and its handling of skew.
-            apply(materialize(batch, warehouse.spark))
+            # The batch is read once and handed to the ordinary session, which has the other tables.
+            apply(materialize(batch, warehouse.spark), f"{stream_id}/{batch_id}")
 
-    return _checkpointed(stream, warehouse, name).outputMode("update").foreachBatch(process)
+    return _checkpointed(stream, warehouse, name).foreachBatch(process)
 
 
 def merge_into(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
@@ -56,19 +55,12 @@ def catch_up(
 ) -> StreamingQuery:
     """Process whatever has arrived since the writer last ran, then stop.
 
-    The empty batch that Spark would add just to expire state is left out, since the next run
-    expires it anyway and none of these streams holds results back until then.
-    `state_partitions` counts only on a stream's first run, which fixes it for good.
+    `state_partitions` counts only on a stateful stream's first run, which fixes it for good.
     """
-    options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if state_partitions is not None:
-        options["spark.sql.shuffle.partitions"] = str(state_partitions)
+    options = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_options(spark, options):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("stream %s dropped rows whose files landed out of arrival order", query.id)
     return query
 
 

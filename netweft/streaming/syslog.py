@@ -1,20 +1,26 @@
-"""Sliding counts over the syslog stream, and its critical events joined to incoming incidents."""
+"""Sliding counts over the syslog stream, and its critical events joined to incoming incidents.
+
+Each batch's rows are stored, and whatever they affect is worked out from the stored rows. No row is
+ever dropped for the order in which files land.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from netweft.functions.times import HOUR, duration, from_instant, period_number, to_instant
+from netweft.functions.times import HOUR, MINUTE, duration, hours_from, truncate
+from netweft.operators.joins import join_pairs, stack
 from netweft.plans.correlation.model import severe_incidents
-from netweft.plans.staging.models import CRITICAL_SEVERITY, Staged, clean_syslog
+from netweft.plans.staging.models import Staged, clean_syslog
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
-from netweft.sources.schemas import ddl
-from netweft.sources.tables import TableSpec, Warehouse
-from netweft.streaming.feeds import ARRIVAL_DISORDER, Replay, on_time_events
-from netweft.streaming.sinks import append_to, for_each_batch, merge_into
+from netweft.sources.tables import Table, TableSpec, Warehouse
+from netweft.streaming.feeds import Replay, arrived_late
+from netweft.streaming.sinks import for_each_batch
 
 CRITICAL_WINDOWS = TableSpec(
     "critical_syslog_windows",
@@ -22,90 +28,90 @@ CRITICAL_WINDOWS = TableSpec(
     cluster_by="window_start",
     partition_by="window_date",
 )
-SEVERE_OPENINGS = "severe_openings"
-INCIDENT_EVENTS = "incident_critical_events"
+STREAMED_EVENTS = TableSpec("streamed_events", cluster_by="event_ts", partition_by="event_date")
+CRITICAL_EVENTS = TableSpec("critical_events", cluster_by="event_ts", partition_by="event_date")
+SEVERE_OPENINGS = TableSpec(
+    "severe_openings", cluster_by="opened_ts", partition_by="opened_month", grain="month"
+)
+INCIDENT_EVENTS = TableSpec(
+    "incident_critical_events",
+    keys=("incident_number", "event_id"),
+    cluster_by="opened_ts",
+    partition_by="opened_date",
+)
 
-_OPENING = {"incident_number": "string", "device_id": "string", "opened_ts": "timestamp_ntz"}
-_INCIDENT_EVENT = {
-    "incident_number": "string",
-    "event_id": "bigint",
-    "device_id": "string",
-    "opened_ts": "timestamp_ntz",
-    "event_ts": "timestamp_ntz",
-    "syslog_severity": "int",
-    "mnemonic": "string",
-}
+_WINDOW, _SLIDE = HOUR, 15 * MINUTE
 
 
-def distinct_events(syslog: DataFrame, settings: Settings) -> DataFrame:
-    """Staged events that have a device and came in time, each once however often it was sent."""
-    attributed = syslog.where(F.col("device_id").isNotNull()).drop("raw_message")
-    return clean_syslog(on_time_events(attributed, "event_ts", settings.lateness, "event_id"))
+def timely_events(syslog: DataFrame, settings: Settings) -> DataFrame:
+    """Staged events that have a device and came in time, without their text."""
+    timely = syslog.where(~arrived_late("event_ts", settings.lateness))
+    attributed = timely.where(F.col("device_id").isNotNull())
+    return clean_syslog(attributed).drop("facility", "raw_message")
 
 
 def write_critical_windows(
     syslog: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Count each device's events per sliding hour, storing the windows with a critical one."""
-    counts = (
-        distinct_events(syslog, settings)
-        .groupBy("device_id", F.window("event_time", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if("is_critical_event").alias("critical_count"),
-            F.min("syslog_severity").alias("worst_severity"),
+    """Count each device's distinct events per sliding hour, storing windows with a critical one."""
+    keys = list(CRITICAL_WINDOWS.keys)
+
+    def in_windows(events: DataFrame) -> DataFrame:
+        window = F.window("event_ts", duration(_WINDOW), duration(_SLIDE))
+        return events.withColumn("window_start", window["start"])
+
+    def recount(new: DataFrame, token: str) -> None:
+        stored = warehouse.table(STREAMED_EVENTS).append_once(new, token)
+        nearby = _read_around(stored, new, "event_ts", _WINDOW, _WINDOW)
+        counts = (
+            in_windows(nearby.distinct())
+            .groupBy(keys)
+            .agg(
+                F.count("*").alias("event_count"),
+                F.count_if("is_critical_event").alias("critical_count"),
+                F.min("syslog_severity").alias("worst_severity"),
+            )
+            .where(F.col("critical_count") > 0)
         )
-        .where(F.col("critical_count") > 0)
-        .withColumn("window", from_instant("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
-    return merge_into(counts, warehouse, CRITICAL_WINDOWS)
-
+        revised = counts.join(in_windows(new).select(keys).distinct(), keys, "left_semi")
+        warehouse.table(CRITICAL_WINDOWS).merge(revised)
 
-def write_severe_openings(
-    incidents: DataFrame, warehouse: Warehouse, raw: RawSources, settings: Settings = DEFAULTS
-) -> DataStreamWriter:
-    """Resolve a stream of raw incidents, and pass the severe ones on to `write_incident_events`.
-
-    Picking the best device is an aggregation, which cannot precede a join of two streams within
-    one query. A repeated batch appends its rows again, and the next step drops those copies.
-    """
-
-    def resolve(tickets: DataFrame) -> None:
-        severe = severe_incidents(Staged(raw.replacing(incidents=tickets)), settings)
-        openings = severe.select(*_OPENING).where(F.col("opened_ts").isNotNull())
-        openings.write.mode("append").parquet(str(warehouse.folder / SEVERE_OPENINGS))
-
-    return for_each_batch(incidents, warehouse, SEVERE_OPENINGS, resolve)
+    events = timely_events(syslog, settings)
+    return for_each_batch(events, warehouse, CRITICAL_WINDOWS.name, recount)
 
 
 def write_incident_events(
-    syslog: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+    incidents: DataFrame,
+    syslog: DataFrame,
+    warehouse: Warehouse,
+    raw: RawSources,
+    settings: Settings = DEFAULTS,
 ) -> DataStreamWriter:
     """Pair severe incidents with the critical events in their lookback, whichever comes first.
 
-    The join is keyed by device and hour, which spreads a chatty device's state over partitions,
-    and both sides leave the state once the watermarks show that no partner can follow.
+    Both streams feed one query, so that the table has one writer. A batch's incidents meet all
+    stored events, its events meet all stored incidents, and the pairs that are new are appended.
     """
-    folder = warehouse.folder / SEVERE_OPENINGS
-    folder.make_folder()
-    opened, lookback = F.col("opened_ts"), F.lit(settings.lookback)
-    hours = F.sequence(period_number(opened - lookback, HOUR), period_number(opened, HOUR))
-    openings = (
-        warehouse.spark.readStream.schema(ddl(_OPENING))
-        .parquet(str(folder))
-        .withColumn("opened_time", to_instant(opened))
-        .withWatermark("opened_time", duration(settings.lateness + ARRIVAL_DISORDER))
-        .dropDuplicatesWithinWatermark(["incident_number"])
-        .withColumn("hour", F.explode(hours))
-    )
-    critical = distinct_events(syslog.where(F.col("severity") <= CRITICAL_SEVERITY), settings)
-    events = critical.withColumn("hour", period_number("event_ts", HOUR))
-    event_time, opened_time = F.col("event_time"), F.col("opened_time")
-    in_lookback = (event_time >= opened_time - lookback) & (event_time < opened_time)
-    pairs = openings.join(events, ["device_id", "hour"]).where(in_lookback)
-    dated = pairs.select(*_INCIDENT_EVENT, opened.cast("date").alias("opened_date"))
-    return append_to(dated, warehouse, INCIDENT_EVENTS, "opened_date")
+    keys, lookback = list(INCIDENT_EVENTS.keys), settings.lookback
+
+    def attach(batch: DataFrame, token: str) -> None:
+        tickets, events = (batch.dropna(subset=side).select(f"{side}.*") for side in batch.columns)
+        severe = severe_incidents(Staged(raw.reopened().replacing(incidents=tickets)), settings)
+        openings = severe.select("incident_number", "device_id", "opened_ts").dropna()
+        all_openings = warehouse.table(SEVERE_OPENINGS).append_once(openings, token)
+        all_events = warehouse.table(CRITICAL_EVENTS).append_once(events, token)
+
+        preceding = _read_around(all_events, openings, "opened_ts", lookback, timedelta(0))
+        following = _read_around(all_openings, events, "event_ts", timedelta(0), lookback)
+        pairs = stack([_pair(openings, preceding, lookback), _pair(following, events, lookback)])
+        table = warehouse.table(INCIDENT_EVENTS).create_if_missing(lambda: pairs.limit(0))
+        known = table.read(table.partitions_of(openings.union(following)))
+        table.append_once(pairs.dropDuplicates(keys).join(known, keys, "left_anti"), token)
+
+    critical = timely_events(syslog, settings).where("is_critical_event")
+    sides = {"ticket": incidents, "event": critical}
+    both = stack(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
+    return for_each_batch(both, warehouse, INCIDENT_EVENTS.name, attach)
 
 
 def stream_critical_syslog_windows(
@@ -133,10 +139,36 @@ def stream_incident_syslog_join(
 ) -> DataFrame:
     """Stream incidents and syslog, storing each critical event that preceded a severe incident."""
     raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, raw, INCIDENT_EVENTS, deliveries)
-    replay.run(
-        write_severe_openings(replay.stream("incidents", "opened_ts"), warehouse, raw, settings),
-        write_incident_events(replay.stream("syslog_events"), warehouse, settings),
+    replay = Replay(warehouse, raw, INCIDENT_EVENTS.name, deliveries)
+    incidents, syslog = replay.stream("incidents", "opened_ts"), replay.stream("syslog_events")
+    replay.run(write_incident_events(incidents, syslog, warehouse, raw, settings))
+    return warehouse.table(INCIDENT_EVENTS).read()
+
+
+def _with_hours(rows: DataFrame, ts: str, before: timedelta, after: timedelta) -> DataFrame:
+    """Each row once for every clock `hour` that the span around its time reaches into."""
+    first, last = truncate(F.col(ts) - F.lit(before), "hour"), F.col(ts) + F.lit(after)
+    return rows.withColumn("hour", F.explode(hours_from(first, last)))
+
+
+def _read_around(
+    table: Table, rows: DataFrame, ts: str, before: timedelta, after: timedelta
+) -> DataFrame:
+    """The stored rows of the devices and clock hours that the spans around `rows` reach into."""
+    stored_ts = table.spec.cluster_by
+    wanted = _with_hours(rows, ts, before, after).select("device_id", "hour").distinct()
+    stored = table.read(table.partitions_of(wanted.withColumnRenamed("hour", stored_ts)))
+    hourly = stored.withColumn("hour", truncate(stored_ts, "hour"))
+    return hourly.join(wanted, ["device_id", "hour"], "left_semi").select(stored.columns)
+
+
+def _pair(openings: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:
+    opened, logged = F.col("opened_ts"), F.col("event_ts")
+    pairs = join_pairs(
+        _with_hours(openings.distinct(), "opened_ts", lookback, timedelta(0)),
+        events.distinct().withColumn("hour", truncate(logged, "hour")),
+        ["device_id", "hour"],
+    )
+    return pairs.where((logged >= opened - F.lit(lookback)) & (logged < opened)).select(
+        *INCIDENT_EVENTS.keys, "device_id", opened, logged, "syslog_severity", "mnemonic"
     )
-    reader = spark.read.schema(ddl(_INCIDENT_EVENT))
-    return reader.parquet(str(warehouse.folder / INCIDENT_EVENTS)).select(*_INCIDENT_EVENT)

@@ -13,31 +13,40 @@ from netweft.plans.correlation.model import (
     severe_incidents,
 )
 from netweft.plans.staging.models import Staged
+from netweft.plans.tickets.feed import unapplied_updates
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
-from netweft.sources.schemas import INCIDENT
-from netweft.sources.tables import Warehouse
+from netweft.sources.scratch import materialize
+from netweft.sources.tables import TableSpec, Warehouse
 from netweft.streaming.feeds import Replay
 from netweft.streaming.sinks import for_each_batch
 
+APPLIED_UPDATES = TableSpec("applied_incident_updates")
+
 
 def write_correlation(
     updates: DataFrame, warehouse: Warehouse, raw: RawSources, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Recompute each edited ticket's row, adding or removing it as it enters or leaves scope.
 
-    The state holds every edited ticket's highest update, so an older one that arrives afterwards,
-    however late, cannot undo it.
+    A missing table is first built from the incidents of `raw`. The ids of applied updates are
+    stored, so an older one that arrives afterwards, however late, cannot undo them.
     """
-    newest = F.max_by(F.struct(*INCIDENT), "update_id").alias("ticket")
-    edited = updates.groupBy("incident_number").agg(newest).select("ticket.*")
+    start = Staged(raw)
+    warehouse.table(CORRELATION).create_if_missing(
+        lambda: correlate(severe_incidents(start, settings), start, settings)
+    )
 
-    def recompute(tickets: DataFrame) -> None:
-        staged = Staged(raw.replacing(incidents=tickets))
+    def recompute(batch: DataFrame, token: str) -> None:
+        ids = batch.select("incident_number", F.col("update_id").alias("last_update_id"))
+        applied = warehouse.table(APPLIED_UPDATES).create_if_missing(lambda: ids.limit(0))
+        tickets = materialize(unapplied_updates(batch, applied.read()))
+        staged = Staged(raw.reopened().replacing(incidents=tickets))
         rows = correlate_batch(severe_incidents(staged, settings), staged, settings)
         warehouse.table(CORRELATION).merge(rows, withdrawn=tickets)
+        applied.append_once(tickets.select(ids.columns), token)
 
-    return for_each_batch(edited, warehouse, CORRELATION.name, recompute)
+    return for_each_batch(updates, warehouse, CORRELATION.name, recompute)
 
 
 def stream_incident_correlation(
@@ -50,8 +59,6 @@ def stream_incident_correlation(
 ) -> DataFrame:
     """Build the correlation table if it is missing, then stream the ticket feed into it."""
     raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    table, staged = warehouse.table(CORRELATION), Staged(raw)
-    table.create_if_missing(lambda: correlate(severe_incidents(staged, settings), staged, settings))
     replay = Replay(warehouse, raw, CORRELATION.name, deliveries)
     replay.run(write_correlation(replay.stream("incident_updates"), warehouse, raw, settings))
-    return table.read()
+    return warehouse.table(CORRELATION).read()

@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     at,
     by_key,
+    data_files,
     device,
     event,
     incident,
@@ -45,13 +46,18 @@ def feed(spark, tmp_path):
     return open_feed
 
 
+@pytest.fixture
+def raw(spark, sources):
+    return RawSources(spark, sources(devices=[device(1)]))
+
+
 def polls_per_hour(warehouse):
     return by_key(warehouse.table(HOURLY_ROLLUP).read(), "metric_hour", "poll_count")
 
 
-def test_a_poll_revises_its_hour_until_it_is_too_late(spark, warehouse, feed):
+def test_a_poll_revises_its_hour_until_it_is_too_late(spark, warehouse, feed, raw):
     stream, land = feed("interface_polls")
-    rollup = polls.write_hourly_rollup(stream, warehouse)
+    rollup = polls.write_hourly_rollup(stream, warehouse, raw)
     clock_far_ahead = poll("2024-06-01 00:00", on=2, received="02:10")
     for batch in (
         [poll("02:05"), clock_far_ahead],
@@ -62,30 +68,50 @@ def test_a_poll_revises_its_hour_until_it_is_too_late(spark, warehouse, feed):
         [poll("23:05")],
     ):
         land(*batch)
-        query = catch_up(spark, rollup)
+        catch_up(spark, rollup)
 
     expected = {"02:00": 2, "05:00": 2, "23:00": 2, "2024-06-01": 1}
     assert polls_per_hour(warehouse) == {at(hour): n for hour, n in expected.items()}
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
     catch_up(spark, polls.write_late_polls(stream, warehouse))
     late = spark.read.parquet(str(warehouse.folder / polls.LATE_POLLS))
     assert [row.metric_ts for row in late.collect()] == [at("02:30")]
 
 
-def test_a_file_that_lands_far_out_of_order_is_reported(spark, warehouse, feed, caplog):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_any_order_of_files_counts_or_sets_aside_every_poll(spark, warehouse, feed, raw, order):
+    files = [
+        [poll("10:05"), poll("14:20"), poll("14:25")],
+        [poll("2024-04-09 20:00")],
+        [poll("10:55", received="13:50"), poll("10:45", received="13:50")],
+    ]
     stream, land = feed("interface_polls")
-    rollup = polls.write_hourly_rollup(stream, warehouse)
-    for time in ("20:00", "20:05", "02:00"):
-        assert "out of arrival order" not in caplog.text
-        land(poll(time))
-        catch_up(spark, rollup)
-    assert "out of arrival order" in caplog.text
+    for number in order:
+        land(*files[number])
+        catch_up(spark, polls.write_hourly_rollup(stream, warehouse, raw))
+    catch_up(spark, polls.write_late_polls(stream, warehouse))
+    assert polls_per_hour(warehouse) == {at("10:00"): 2, at("14:00"): 2, at("2024-04-09 20:00"): 1}
+    assert spark.read.parquet(str(warehouse.folder / polls.LATE_POLLS)).count() == 1
+
 
+def test_a_stream_continues_a_built_hour_and_rewrites_no_other(spark, warehouse, feed, sources):
+    stored = [poll(f"10:{minute:02}") for minute in range(0, 55, 5)]
+    folder = sources(interface_polls=[poll("09:00"), *stored])
+    jobs.interface_metric_hourly(spark, folder, warehouse_dir=str(warehouse.folder))
+    before = data_files(warehouse.table(HOURLY_ROLLUP).folder)
 
-def test_a_batch_that_fails_after_its_merge_is_not_doubled(spark, warehouse, feed, monkeypatch):
     stream, land = feed("interface_polls")
-    rollup, merge = polls.write_hourly_rollup(stream, warehouse), Table.merge
+    land(poll("10:55"), stored[-1])
+    catch_up(spark, polls.write_hourly_rollup(stream, warehouse, RawSources(spark, folder)))
+
+    assert polls_per_hour(warehouse) == {at("09:00"): 1, at("10:00"): 12}
+    changed = before ^ data_files(warehouse.table(HOURLY_ROLLUP).folder)
+    assert {name.split("/")[1] for name in changed} == {"hour=10"}
+
+
+def test_a_batch_that_fails_after_merging_is_not_doubled(spark, warehouse, feed, raw, monkeypatch):
+    stream, land = feed("interface_polls")
+    rollup, merge = polls.write_hourly_rollup(stream, warehouse, raw), Table.merge
 
     def merge_and_stop(table, rows):
         merge(table, rows)
@@ -105,38 +131,37 @@ def test_a_batch_that_fails_after_its_merge_is_not_doubled(spark, warehouse, fee
 def test_an_event_counts_once_and_a_window_appears_with_its_first_critical(spark, warehouse, feed):
     stream, land = feed("syslog_events")
     writer = syslog.write_critical_windows(stream, warehouse)
-    for batch in ([event(1, "02:00", 6)], [event(1, "02:00", 6), event(2, "02:45", 2)]):
+    days_later = [event(3, "2024-04-09", 6)]
+    for batch in (days_later, [event(1, "02:00", 6)], [event(1, "02:00", 6), event(2, "02:45", 2)]):
         land(*batch)
         catch_up(spark, writer)
     windows = by_key(warehouse.table(syslog.CRITICAL_WINDOWS).read(), "window_start", "event_count")
     assert windows == {at("02:00"): 2, at("02:15"): 1, at("02:30"): 1, at("02:45"): 1}
 
 
-def test_incidents_and_events_pair_up_whichever_comes_first(spark, warehouse, feed, sources):
+def test_incidents_and_events_pair_up_whichever_comes_first(spark, warehouse, feed, raw):
     (incidents, land_incidents), (events, land_events) = feed("incidents"), feed("syslog_events")
-    raw = RawSources(spark, sources(devices=[device(1)]))
-    resolve = syslog.write_severe_openings(incidents, warehouse, raw)
-    join = syslog.write_incident_events(events, warehouse)
+    join = syslog.write_incident_events(incidents, events, warehouse, raw)
 
     land_events(event(1, "08:59:59"), event(2, "09:00"), event(3, "09:30", 4), event(4, "10:00"))
     catch_up(spark, join)
     land_incidents(incident("ten"), incident("much later", "2024-04-09 10:00"))
-    land_events(event(2, "09:00"), event(5, "12:50"))
-    catch_up(spark, resolve)
+    land_events(event(2, "09:00"), event(5, "12:50"), event(8, "2024-04-20"))
     catch_up(spark, join)
     land_events(event(6, "09:59", received="12:59"), event(7, "09:58", received="12:59"))
+    land_events(event(2, "09:00"))
+    land_incidents(incident("backdated", "13:00"))
     catch_up(spark, join)
 
-    pairs = spark.read.parquet(str(warehouse.folder / syslog.INCIDENT_EVENTS))
-    assert by_key(pairs, "event_id", "incident_number") == {2: "ten", 6: "ten"}
+    pairs = warehouse.table(syslog.INCIDENT_EVENTS).read()
+    assert by_key(pairs, "event_id", "incident_number") == {2: "ten", 6: "ten", 5: "backdated"}
 
 
-def test_a_ticket_follows_its_highest_update_in_and_out_of_scope(spark, warehouse, feed, sources):
+def test_a_ticket_follows_its_highest_update_in_and_out_of_scope(spark, warehouse, feed, raw):
     def update(update_id, *ticket, **columns):
         return incident(*ticket, update_id=update_id, received_ts=at("12:00"), **columns)
 
     stream, land = feed("incident_updates")
-    raw = RawSources(spark, sources(devices=[device(1)]))
     writer = tickets.write_correlation(stream, warehouse, raw)
     land(update(5, "resolved", resolved_ts=at("11:00")), update(6, "downgraded", "2023-01-01"))
     catch_up(spark, writer)
@@ -169,3 +194,10 @@ def test_a_replay_does_not_depend_on_its_cuts_or_reruns(spark, odd_dir, warehous
             spark, odd_dir, warehouse_dir=warehouse_dir, deliveries=deliveries
         )
         assert_matches_sql(rollup, "stream_hourly_rollup", odd_dir)
+
+
+def test_a_rerun_of_a_replay_delivers_the_rows_added_since(spark, sources, warehouse_dir):
+    for rows in ([poll("10:00")], [poll("10:00"), poll("10:00"), poll("09:00")]):
+        folder = sources(interface_polls=rows)
+        rollup = jobs.stream_hourly_rollup(spark, folder, warehouse_dir=warehouse_dir, deliveries=1)
+    assert by_key(rollup, "metric_hour", "poll_count") == {at("09:00"): 1, at("10:00"): 2}
