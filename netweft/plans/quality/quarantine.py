@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.operators.joins import stack
+from netweft.operators.joins import join_lookup, stack
 from netweft.operators.versions import keep_latest
 from netweft.plans.quality.suites import POLL_STATUS_IS_KNOWN, POLL_UTILIZATION_IN_RANGE
 from netweft.sources.raw import RawSources
@@ -23,21 +23,23 @@ def split_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean raw polls, and all others with a `verdict`.
 
     A poll is clean if it passes the range and status checks and is the last to arrive of those
-    that do for its interface and time. Only the few readings with rival polls are ranked.
+    that do for its interface and time. The polls are scanned twice: to find the few readings with
+    rivals, which alone are ranked, and to give each row its verdict.
     """
     fault = F.when(POLL_UTILIZATION_IN_RANGE.fails(), "bad_range").when(
         POLL_STATUS_IS_KNOWN.fails(), "bad_status"
     )
-    valid, reading = polls.where(fault.isNull()), list(_READING)
-    contested = materialize(valid.groupBy(reading).count().where(F.col("count") > 1))
+    reading, verdict = list(_READING), F.col("verdict")
+    contested = polls.where(fault.isNull()).groupBy(reading).count().where(F.col("count") > 1)
+    first_verdict = F.coalesce(fault, F.when(F.col("count") > 1, "superseded"), F.lit("clean"))
+    judged = join_lookup(polls, contested, reading, "left").withColumn("verdict", first_verdict)
     # Once stored, the id tells even identical copies apart.
-    rivals = valid.join(contested, reading, "left_semi")
-    rivals = materialize(rivals.withColumn("id", F.monotonically_increasing_id()))
-    winners = keep_latest(rivals, reading, ["received_ts", "id"])
-    superseded = rivals.join(winners, "id", "left_anti").withColumn("verdict", F.lit("superseded"))
+    judged = judged.withColumn("id", F.monotonically_increasing_id())
+    judged = materialize(judged, split_by="verdict")
+    winners = keep_latest(judged.where(verdict == "superseded"), reading, ["received_ts", "id"])
 
-    clean = stack([valid.join(contested, reading, "left_anti"), winners])
-    others = stack([polls.where(fault.isNotNull()).withColumn("verdict", fault), superseded])
+    clean = stack([judged.where(verdict == "clean"), winners])
+    others = judged.where(verdict != "clean").join(winners, "id", "left_anti")
     return clean.select(*polls.columns), others.select(*polls.columns, "verdict")
 
 

@@ -49,15 +49,10 @@ def propose_devices(
     single equi-join. Tickets match only devices that agree with them in the `within` columns. Of
     devices that share a name only the lowest can win, and only it is kept unless `every_namesake`.
     """
-    lookup_on = [*within, "field", "value"]
-    index = devices.withColumn("asset_tag", F.col("device_id")).unpivot(
-        [*within, "device_id"], ["hostname", "fqdn", "asset_tag"], "field", "value"
-    )
-    if not every_namesake:
-        index = index.groupBy(*lookup_on).agg(F.min("device_id").alias("device_id"))
     carried = [key, *within]
-    wanted = _whole_values(tickets, carried).unionByName(_inner_names(tickets, devices, carried))
-    return join_lookup(wanted, index, lookup_on).select(key, "tier", "device_id")
+    inner_names = _inner_names(_searched_texts(tickets, carried), devices)
+    wanted = _whole_values(tickets, carried).unionByName(inner_names)
+    return _look_up(wanted, devices, within, every_namesake).select(key, "tier", "device_id")
 
 
 def best_proposal(among: Column | None = None) -> Column:
@@ -69,9 +64,22 @@ def best_proposal(among: Column | None = None) -> Column:
 def match_devices(
     tickets: DataFrame, devices: DataFrame, key: str = "incident_number", within: Sequence[str] = ()
 ) -> DataFrame:
-    """The (`key`, `device_id`, `match_method`) of each ticket that some rule matches."""
-    proposals = propose_devices(tickets, devices, key, within)
-    winners = proposals.groupBy(key).agg(best_proposal().alias("best"))
+    """The (`key`, `device_id`, `match_method`) of each ticket that some rule matches.
+
+    Searching inside texts costs the most, so it is done only for the tickets that the first three
+    rules leave open, and once for each distinct text.
+    """
+    carried, text, best = [key, *within], [*within, "tier", "text"], best_proposal().alias("best")
+    direct = _look_up(_whole_values(tickets, carried), devices, within).groupBy(key).agg(best)
+    left_open = _searched_texts(tickets, carried).join(direct, key, "left").where("best is null")
+    distinct = left_open.select(text).distinct().withColumn("whole_text", F.col("text"))
+    found = (
+        _look_up(_inner_names(distinct, devices), devices, within)
+        .withColumnRenamed("whole_text", "text")
+        .groupBy(text)
+        .agg(best)
+    )
+    winners = direct.union(join_lookup(left_open.drop("best"), found, text).select(key, "best"))
     method = method_of(F.col("best.tier")).alias("match_method")
     return winners.select(key, "best.device_id", method)
 
@@ -120,10 +128,25 @@ def _whole_values(tickets: DataFrame, carried: list[str]) -> DataFrame:
     return tickets.select(*carried, F.inline(lookups))
 
 
-def _inner_names(tickets: DataFrame, devices: DataFrame, carried: list[str]) -> DataFrame:
+def _searched_texts(tickets: DataFrame, carried: list[str]) -> DataFrame:
     has_ci = has_text("cmdb_ci_clean")
     text = F.when(has_ci, F.col("cmdb_ci_clean")).otherwise(F.lower("short_description"))
     tier = F.when(has_ci, tier_of("embedded")).otherwise(tier_of("description"))
-    texts = tickets.select(*carried, tier.alias("tier"), text.alias("text"))
+    return tickets.select(*carried, tier.alias("tier"), text.alias("text"))
+
+
+def _inner_names(texts: DataFrame, devices: DataFrame) -> DataFrame:
     hostnames = devices.select(F.col("hostname").alias("value"))
     return possible_names(texts, "text", hostnames, "value").withColumn("field", F.lit("hostname"))
+
+
+def _look_up(
+    wanted: DataFrame, devices: DataFrame, within: Sequence[str], every_namesake: bool = False
+) -> DataFrame:
+    lookup_on = [*within, "field", "value"]
+    index = devices.withColumn("asset_tag", F.col("device_id")).unpivot(
+        [*within, "device_id"], ["hostname", "fqdn", "asset_tag"], "field", "value"
+    )
+    if not every_namesake:
+        index = index.groupBy(*lookup_on).agg(F.min("device_id").alias("device_id"))
+    return join_lookup(wanted, index, lookup_on)
