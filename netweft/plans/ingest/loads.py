@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from netweft.functions.times import timestamp, utc_now
 from netweft.operators.joins import stack
 from netweft.sources import csv_files
-from netweft.sources.raw import RawSources
-from netweft.sources.schemas import INCIDENT, POLL, SCHEMAS, TELEMETRY_FEEDS, Columns
+from netweft.sources.raw import RawSources, source_table
+from netweft.sources.schemas import INCIDENT, POLL, REQUIRED_COLUMNS, SCHEMAS, Columns
 from netweft.sources.scratch import materialize, scratch_location, scratch_scope
 from netweft.sources.tables import Table, TableSpec, Warehouse
 
+MISSING_VALUE = "missing_value"
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -25,26 +29,32 @@ class CsvFeed:
         columns: The columns of its records.
         table: The table that it loads into.
         stamps_arrival: Whether the table also records the time of the load, as `received_ts`.
+        required: The columns without whose value a line is set aside.
     """
 
     prefix: str
     columns: Columns
     table: TableSpec
     stamps_arrival: bool = False
+    required: tuple[str, ...] = ()
 
     @classmethod
     def of_source(cls, name: str, prefix: str = "") -> CsvFeed:
         """The feed that makes a raw source, when it is loaded into the folder of the sources."""
         columns = dict(SCHEMAS[name])
         has_arrival = columns.pop("received_ts", None) is not None
-        ts, partition = TELEMETRY_FEEDS.get(name, (None, None))
-        table = TableSpec(f"{name}.parquet", cluster_by=ts, partition_by=partition)
-        return cls(prefix, columns, table, stamps_arrival=has_arrival)
+        return cls(prefix, columns, source_table(name), has_arrival, REQUIRED_COLUMNS.get(name, ()))
 
     @property
     def quarantine(self) -> TableSpec:
         return TableSpec(self.table.name.removesuffix(".parquet") + "_quarantine")
 
+    @property
+    def ledger(self) -> TableSpec:
+        """The table that says which load took each file."""
+        name = self.table.name.removesuffix(".parquet") + "_files"
+        return TableSpec(name, ("file_name",), cluster_by="loaded_ts", partition_by="loaded_date")
+
 
 POLL_FILES = CsvFeed(
     "polls_", POLL, TableSpec("loaded_polls", cluster_by="metric_ts", partition_by="metric_date")
@@ -60,26 +70,45 @@ INCIDENT_FILES = CsvFeed(
 
 def load_csv_folder(warehouse: Warehouse, folder: str, feed: CsvFeed) -> Table:
     """Replace a feed's table by the records in its files, and its quarantine by the other lines."""
+    with scratch_scope(warehouse.spark):
+        lines, now = csv_files.read_lines(warehouse.spark, folder, feed.prefix), utc_now()
+        records, rejected = _split_lines(lines, feed, now)
+        warehouse.table(feed.quarantine).replace(rejected)
+        table = warehouse.table(feed.table).replace(records)
+        warehouse.table(feed.ledger).replace(_claims(lines, 0, None, now))
+        return table
+
+
+def append_csv_folder(
+    warehouse: Warehouse, folder: str, feed: CsvFeed, loaded_at: datetime | None = None
+) -> Table:
+    """Add the records of the files that no earlier load has taken, leaving stored rows as they are.
+
+    Files are known by name, and must be complete when they land. A load first claims its files in
+    the feed's ledger and then appends them, so one that stops midway is finished by the next.
+    """
     with scratch_scope(warehouse.spark):
         lines = csv_files.read_lines(warehouse.spark, folder, feed.prefix)
-        header_ok = csv_files.header_matches("header", feed.columns)
-        rejection = F.when(header_ok, F.col("fault")).otherwise(csv_files.BAD_HEADER)
-        loads = F.col("rejection").isNull()
-        parsed = materialize(
-            csv_files.parse_lines(lines, feed.columns)
-            .withColumn("rejection", rejection)
-            .select(
-                "file_name",
-                F.when(loads, F.col("record")).alias("record"),
-                F.when(~loads, F.col("line_text")).alias("line_text"),
-                "rejection",
-            )
-        )
-        warehouse.table(feed.quarantine).replace(parsed.where(~loads).drop("record"))
-        records = parsed.where(loads).select("record.*", "file_name")
-        if feed.stamps_arrival:
-            records = records.withColumn("received_ts", timestamp(utc_now()))
-        return warehouse.table(feed.table).replace(records)
+        token, now = uuid.uuid4().hex, loaded_at or utc_now()
+        ledger = warehouse.table(feed.ledger)
+        ledger.create_if_missing(lambda: _claims(lines.limit(0), 0, token, now))
+
+        def take(token: str, claimed_at: datetime) -> None:
+            claimed = ledger.read().where(F.col("token") == token)
+            own_lines = lines.join(claimed, "file_name", "left_semi")
+            records, rejected = _split_lines(own_lines, feed, claimed_at)
+            warehouse.table(feed.quarantine).append_once(rejected, token)
+            warehouse.table(feed.table).append_once(records, token)
+
+        table, last = warehouse.table(feed.table), ledger.read().orderBy(F.desc("load_no")).first()
+        if last and last.token and not table.has_appended(last.token):
+            take(last.token, last.loaded_ts)
+        untaken = lines.join(ledger.read(), "file_name", "left_anti")
+        claims = materialize(_claims(untaken, last.load_no + 1 if last else 1, token, now))
+        if not (claims.isEmpty() and table.exists()):
+            ledger.merge(claims)
+            take(token, now)
+        return table
 
 
 def csv_ingest_polls(
@@ -103,6 +132,37 @@ def csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack(reports)
 
 
+def _split_lines(
+    lines: DataFrame, feed: CsvFeed, loaded_at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The records that load, and the other lines with the reason for their `rejection`."""
+    unfilled = (F.when(F.col("record")[name].isNull(), MISSING_VALUE) for name in feed.required)
+    rejection = F.when(
+        csv_files.header_matches("header", feed.columns), F.coalesce("fault", *unfilled)
+    ).otherwise(csv_files.BAD_HEADER)
+    loads = F.col("rejection").isNull()
+    parsed = materialize(
+        csv_files.parse_lines(lines, feed.columns)
+        .withColumn("rejection", rejection)
+        .select(
+            "file_name",
+            F.when(loads, F.col("record")).alias("record"),
+            F.when(~loads, F.col("line_text")).alias("line_text"),
+            "rejection",
+        )
+    )
+    records = parsed.where(loads).select("record.*", "file_name")
+    if feed.stamps_arrival:
+        records = records.withColumn("received_ts", timestamp(loaded_at))
+    return records, parsed.where(~loads).drop("record")
+
+
+def _claims(lines: DataFrame, load_no: int, token: str | None, loaded_at: datetime) -> DataFrame:
+    load = {"load_no": F.lit(load_no), "token": F.lit(token).cast("string")}
+    names = lines.select("file_name").distinct()
+    return names.withColumns({**load, "loaded_ts": timestamp(loaded_at)})
+
+
 def _lines_of(raw: RawSources, feed: CsvFeed) -> DataFrame:
     return raw["csv_lines"].where(F.col("file_name").startswith(feed.prefix))
 

@@ -38,10 +38,12 @@ _WRITTEN_FORMS = {
 
 
 def write_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
-    """Lay rows of `file_name`, `line_no` and `line_text` out as CSV files in a new folder.
+    """Lay rows of `file_name`, `line_no` and `line_text` out as new CSV files in a folder.
 
     Each file becomes a subfolder `file_name=<name>`. Like Spark's own CSV output, a long file is
     split into parts that each begin with the header, so that no task has to write all of it.
+    Readers strip a file's byte-order mark and the carriage return that ends a line, so texts that
+    have their own are written with a second one.
     """
     parted = lines.withColumn("part", quotient(F.col("line_no"), lines_per_part))
     headers = (
@@ -49,31 +51,37 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) ->
         .distinct()
         .join(lines.where(F.col("line_no") == 1), "file_name", "left")
         .fillna({"line_no": 1, "line_text": ""})
+        .withColumn("line_text", F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "$0$0"))
     )
     (
         headers.unionByName(parted.where(F.col("line_no") > 1))
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
-        .write.partitionBy("file_name", "part")
-        .text(folder)
+        .write.mode("append")
+        .partitionBy("file_name", "part")
+        .text(folder, lineSep="\r\n")
     )
 
 
 def read_lines(spark: SparkSession, folder: str, name_prefix: str = "") -> DataFrame:
     """The non-empty data lines of a folder's files, as `file_name`, `header` and `line_text`.
 
-    The folder holds plain files, or the subfolders that `write_files` makes.
+    The folder holds plain files, or the subfolders that `write_files` makes. Lines end at a line
+    feed, with or without a carriage return before it.
     """
+    reader = spark.read.option("lineSep", "\n")
     if SharedPath(spark, f"{folder}/file_name=*").matches_any():
-        text, name = spark.read.schema("value string, file_name string").text(folder), "file_name"
+        text, name = reader.schema("value string, file_name string").text(folder), "file_name"
     else:
-        text, name = spark.read.text(folder), "_metadata.file_name"
+        text, name = reader.text(folder), "_metadata.file_name"
+    line = F.col("value")
+    ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = text.select(
         F.col(name).alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line_text"),
+        ended.alias("line_text"),
     ).where(F.col("file_name").startswith(name_prefix))
 
     # A task reads its block from the top, so the lowest id in a file's first block is the header.

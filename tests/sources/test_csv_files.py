@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import gzip
 import random
+from dataclasses import replace
 
-from netweft.plans.ingest.loads import CsvFeed, load_csv_folder
+import pytest
+
+from netweft import jobs
+from netweft.plans.ingest.loads import CsvFeed, append_csv_folder, load_csv_folder
 from netweft.session import session_options
 from netweft.sources import csv_files
+from netweft.sources.files import SharedPath
+from netweft.sources.schemas import INCIDENT
 from netweft.sources.tables import TableSpec
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, by_key, frame
 
 FEED = CsvFeed("notes_", {"text": "string", "ts": "timestamp_ntz", "n": "int"}, TableSpec("notes"))
 
@@ -77,3 +83,45 @@ def test_any_text_survives_quoting_and_parsing(spark):
     lines = frame(spark, "line_text string", [(",".join(map(written, row)),) for row in records])
     parsed = csv_files.parse_lines(lines, dict.fromkeys("xyz", "string")).select("record.*")
     assert_same_rows(parsed.collect(), [[text or None for text in row] for row in records])
+
+
+def test_loader_and_report_agree_on_byte_order_marks_and_carriage_returns(spark, sources):
+    header, inner, trailing = ",".join(INCIDENT), 'a,,,,,,"x\ry",,,,', "b,,,,,,,,,,c\r"
+    files = {"incidents_1": [header, inner, trailing], "incidents_2": [f"\ufeff{header}", inner]}
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    folder = sources(csv_lines=lines)
+    report = by_key(jobs.csv_load_report(spark, folder), "file_name", "header_ok", "loaded_lines")
+    assert report == {"incidents_1": (True, 2), "incidents_2": (False, 0)}
+    texts = ("short_description", "linked_change_number")
+    loaded = by_key(jobs.csv_ingest_incidents(spark, folder), "incident_number", *texts)
+    assert loaded == {"a": ("x\ry", None), "b": (None, "c\r")}
+
+
+def test_appending_takes_no_file_twice_even_after_a_stop(warehouse, tmp_path, monkeypatch):
+    feed, folder = replace(FEED, stamps_arrival=True, required=("text",)), tmp_path / "landed"
+    folder.mkdir()
+    move = SharedPath.move_data_files
+
+    def load(time: str, *texts: str):
+        for text in texts:
+            (folder / f"notes_{text}.csv").write_text(f"text,ts,n\n{text},,\n{text},,\n,,\n")
+        return append_csv_folder(warehouse, str(folder), feed, at(time))
+
+    def move_and_stop(draft, target):
+        move(draft, target)
+        if str(target).endswith("/notes"):
+            raise InterruptedError
+
+    load("01:00", "a")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_data_files", move_and_stop)
+        load("02:00", "b")
+    load("03:00", "c")
+    stored = load("04:00").read().select("text", "received_ts").collect()
+    assert_same_rows(stored, [("a", at("01:00")), ("b", at("02:00")), ("c", at("03:00"))] * 2)
+    reasons = by_key(warehouse.table(feed.quarantine).read(), "file_name", "rejection")
+    assert reasons == {f"notes_{text}.csv": "missing_value" for text in "abc"}
