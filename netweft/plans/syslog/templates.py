@@ -1,9 +1,9 @@
 """Discovering message templates, so that unparsed and new kinds of event can be counted.
 
-Variable parts are found in two steps. Patterns mask what is plainly a value: quoted text and any
-word with a digit. That reduces the events to a much smaller set of shapes. Then shapes with the
-same length and first unmasked word are compared place by place, and a place that many different
-words share is a value too, such as a user or site name.
+Variable parts are found in two steps. Patterns mask what is plainly a value: quoted text, what
+follows an equals sign, and any word with a digit. That reduces the events to a much smaller set of
+shapes. Then shapes that agree in all places but one are compared, and if many different words fill
+that place it is a value too, such as a user or site name.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweft.operators.joins import join_lookup
+from netweft.functions.times import DAY
+from netweft.operators.joins import join_lookup, stack
 from netweft.operators.measures import Measures, combined, highest, lowest, partials, tally
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
-_QUOTED_TEXT = r'"[^"]*+"'
+_QUOTED_OR_ASSIGNED = r'"[^"]*+"|(?<=\w=)[^\s"]++'
 # A word with a digit, except for a tag like %PORT-3-WENT_DOWN:, whose digit is the severity.
 _WORD_WITH_DIGIT = r"(?<!\S)(?!%\w++-\d-\w++:)[^\s\d]*+\d\S*+"
 # A wildcard right after another, so that a list of values of any length becomes one.
@@ -28,7 +29,7 @@ _FURTHER_WILDCARD = r"(?<=<\*>) <\*>(?!\S)"
 def message_shape(message: Column | str) -> Column:
     """A whole message on one line, with its evident values masked."""
     shape = F.trim(F.regexp_replace(message, r"\s+", " "))
-    shape = F.regexp_replace(shape, _QUOTED_TEXT, WILDCARD)
+    shape = F.regexp_replace(shape, _QUOTED_OR_ASSIGNED, WILDCARD)
     shape = F.regexp_replace(shape, _WORD_WITH_DIGIT, WILDCARD)
     return F.regexp_replace(shape, _FURTHER_WILDCARD, "")
 
@@ -37,29 +38,18 @@ def generalize_shapes(shapes: DataFrame, max_variants: int) -> DataFrame:
     """Map each distinct `shape` to its `template`.
 
     Up to `max_variants` different words in one place are kept, since they tell kinds of event
-    apart, as "up" and "down" do.
+    apart, as "up" and "down" do. The comparison is repeated until it opens no place, and a template
+    then also meets the shapes that differ from it in its opened places. It always keeps one word.
     """
-    place = ["first_word", "length", "position"]
-    words = (
-        shapes.select("shape", F.split("shape", " ").alias("words"))
-        .select(
-            F.md5("shape").alias("shape_id"),
-            F.array_append(F.array_remove("words", WILDCARD), WILDCARD)[0].alias("first_word"),
-            F.size("words").alias("length"),
-            "words",
-        )
-        .select("shape_id", "first_word", "length", F.posexplode("words").alias("position", "word"))
-    )
-    variety = words.groupBy(*place).agg(F.count_distinct("word").alias("variants"))
-    kept = F.when(F.col("variants") > max_variants, WILDCARD).otherwise(F.col("word"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", kept.alias("word"))))
-    template = F.regexp_replace(F.array_join(in_order["word"], " "), _FURTHER_WILDCARD, "")
-    templates = join_lookup(words, variety, place).groupBy("shape_id")
-    return (
-        shapes.withColumn("shape_id", F.md5("shape"))
-        .join(templates.agg(template.alias("template")), "shape_id")
-        .select("shape", "template")
-    )
+    mapped = materialize(shapes.select("shape", F.split("shape", " ").alias("words")))
+    lookalikes = mapped.limit(0)
+    while True:
+        patterns = materialize(_opened_patterns(mapped, lookalikes, max_variants))
+        if patterns.isEmpty():
+            template = F.regexp_replace(F.array_join("words", " "), _FURTHER_WILDCARD, "")
+            return mapped.select("shape", template.alias("template"))
+        lookalikes = materialize(_masked_like(mapped, patterns))
+        mapped = materialize(_adopt_widest(mapped, lookalikes.join(patterns, "words", "left_semi")))
 
 
 def syslog_template_mining(
@@ -86,6 +76,87 @@ def syslog_template_mining(
     )
 
 
+def relay_message_templates(
+    spark: SparkSession, source_dir: str, *, max_variants: int = 5
+) -> DataFrame:
+    """List the kinds of relayed log text that no parser knows, marking those of the last 24 hours.
+
+    A message that was delivered twice counts once, and blank ones are left out.
+    """
+    messages = Staged.open(spark, source_dir).raw["relay_messages"]
+    shape = message_shape("raw_message").alias("shape")
+    shaped = messages.select("message_id", shape, "received_ts")
+    measures = {
+        "message_count": tally(),
+        "first_received_ts": lowest("received_ts"),
+        "last_received_ts": highest("received_ts"),
+        "example_message_id": lowest("message_id"),
+    }
+    shaped = shaped.where(F.col("shape") != "").distinct()
+    shaped = materialize(shaped.groupBy("shape").agg(*partials(measures)))
+    newest = shaped.agg(F.max("last_received_ts")).scalar()
+    return (
+        shaped.join(generalize_shapes(shaped.select("shape"), max_variants), "shape")
+        .groupBy(F.md5("template").alias("template_id"), "template")
+        .agg(*combined(measures))
+        .withColumn("is_new", F.col("first_received_ts") > newest - F.lit(DAY))
+    )
+
+
+def _opened_patterns(mapped: DataFrame, lookalikes: DataFrame, max_variants: int) -> DataFrame:
+    """The `words` of `mapped` with a wildcard in a place that too many words fill, all else equal.
+
+    `lookalikes` add to the count of those words, but make no pattern on their own.
+    """
+    fixed_words = F.size(F.array_remove("words", WILDCARD))
+    hashes = F.transform("words", lambda word, place: F.xxhash64(word, place))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+    hashed = (
+        stack([mapped.withColumn("is_mapped", F.lit(True)), lookalikes])
+        .where(fixed_words > 1)
+        .groupBy("words")
+        .agg(F.max("is_mapped").alias("is_mapped"))
+        .withColumn("whole", whole)
+    )
+    # Taking one word's hash out of the whole leaves a key for all the other words.
+    others = F.col("whole").bitwiseXOR(F.xxhash64("word", "place"))
+    example = F.min(F.when(F.col("is_mapped"), F.col("whole")))
+    varied = (
+        hashed.select("whole", "is_mapped", F.posexplode("words").alias("place", "word"))
+        .where(F.col("word") != WILDCARD)
+        .groupBy(others.alias("others"), "place")
+        .agg(F.count("*").alias("variants"), example.alias("whole"))
+        .where(F.col("variants") > max_variants)
+    )
+    opened = _with_wildcards(F.array("place")).alias("words")
+    return varied.join(hashed, "whole").select(opened).distinct()
+
+
+def _masked_like(mapped: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each shape once for every arrangement of wildcards that a pattern of its length has."""
+    places = F.transform("words", lambda word, place: F.when(word == WILDCARD, place))
+    masks = patterns.select(F.size("words").alias("length"), F.array_compact(places).alias("mask"))
+    paired = join_lookup(mapped.withColumn("length", F.size("words")), masks.distinct(), ["length"])
+    return paired.select("shape", _with_wildcards(F.col("mask")).alias("words"))
+
+
+def _adopt_widest(mapped: DataFrame, covered: DataFrame) -> DataFrame:
+    """Replace each shape's `words` by the pattern that covers it and the most other shapes."""
+    widest = (
+        join_lookup(covered, covered.groupBy("words").count(), ["words"])
+        .groupBy("shape")
+        .agg(F.max(F.struct("count", "words"))["words"].alias("pattern"))
+    )
+    adopted = mapped.join(widest, "shape", "left")
+    return adopted.select("shape", F.coalesce("pattern", "words").alias("words"))
+
+
+def _with_wildcards(places: Column) -> Column:
+    return F.transform(
+        "words", lambda word, at: F.when(F.array_contains(places, at), WILDCARD).otherwise(word)
+    )
+
+
 def _template_measures() -> Measures:
     return {
         "event_count": tally(),

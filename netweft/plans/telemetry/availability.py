@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netweft.functions.numbers import quotient
-from netweft.functions.times import DAY, HOUR, MICROSECOND, MINUTE, bucket_start
+from netweft.functions.times import DAY, HOUR, MICROSECOND, MINUTE, bucket_start, period_number
 from netweft.operators.intervals import Intervals, join_intervals
+from netweft.operators.measures import combined, highest, lowest, partials
 from netweft.operators.series import find_sessions
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize
@@ -54,22 +55,33 @@ def poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def interface_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each monitored interface's daily share of polling periods with a successful poll.
 
-    Periods are counted and not polls, so retries and faster sampling do not raise the figure. Days
-    without any poll have no row; `poll_gaps` shows those.
+    Every monitored interface has a row for every day from the feed's first poll to its last, with 0
+    where it was silent. Those two days count only the periods inside that span. Periods are counted
+    and not polls, so retries and faster sampling do not raise the figure.
     """
     staged = Staged.open(spark, source_dir)
     period_in_hour = quotient(F.minute("metric_ts"), POLLING_PERIOD // MINUTE).cast("int")
     # One bit per period makes the distinct count an aggregate that combines before the shuffle.
     period_bit = F.call_function("shiftleft", F.lit(1), period_in_hour)
     answered = F.when(F.col("is_successful_poll"), period_bit).otherwise(0)
-    return (
+    extent = {"first_ts": lowest("metric_ts"), "last_ts": highest("metric_ts")}
+    polled = materialize(
         staged.polls.groupBy("interface_id", bucket_start("metric_ts", HOUR).alias("hour"))
-        .agg(F.bit_or(answered).alias("answered"))
+        .agg(F.bit_or(answered).alias("answered"), *partials(extent))
         .groupBy("interface_id", F.col("hour").cast("date").alias("metric_date"))
-        .agg(F.sum(F.bit_count("answered")).alias("answered_periods"))
-        .withColumn("availability", F.col("answered_periods") / (DAY // POLLING_PERIOD))
-        .join(staged.monitored_interfaces, "interface_id")
-        .select("interface_id", "metric_date", "device_id", "answered_periods", "availability")
+        .agg(F.sum(F.bit_count("answered")).alias("answered_periods"), *combined(extent))
+    )
+
+    span = polled.agg(F.array(*combined(extent))).scalar()
+    midnight = F.col("metric_date").cast("timestamp_ntz")
+    first = period_number(F.greatest(span[0], midnight), POLLING_PERIOD)
+    last = period_number(F.least(span[1], midnight + F.lit(DAY - MICROSECOND)), POLLING_PERIOD)
+    days = F.sequence(span[0].cast("date"), span[1].cast("date"))
+    return (
+        staged.monitored_interfaces.withColumn("metric_date", F.explode(days))
+        .join(polled.drop(*extent), ["interface_id", "metric_date"], "left")
+        .fillna({"answered_periods": 0})
+        .withColumn("availability", F.col("answered_periods") / (last - first + 1))
     )
 
 

@@ -63,6 +63,7 @@ def test_noisy_sources_are_found_among_more_pairs_than_the_sketch_tracks(spark,
 def test_templates_mask_values_and_keep_the_words_that_tell_kinds_apart(spark, sources):
     # These log lines and user names are made up for the test.
     users = ("ash", "birch", "cedar", "elm", "fir", "oak")
+    port_events = ("went down", "came up", "lost carrier", "detected loop", "was reset", "is full")
     messages = [(f"%AUTH-6-IN: user {name} signed in", "IN") for name in users] + [
         ("%AUTH-6-IN: user yew  signed in", None),
         ("%PORT-3-STATE: eth0/1 is up", "STATE"),
@@ -70,7 +71,12 @@ def test_templates_mask_values_and_keep_the_words_that_tell_kinds_apart(spark, s
         ("%PORT-3-STATE: eth0/1 is down", "STATE"),
         ('Dump of "fan tray"\n' + "0x1f " * 5000 + "ends", None),
         ('Dump of "psu" 0x2 ends', None),
-        *((f"10:00:01 {name} restarted", name) for name in users),
+        *((f"{name} logged in from console", None) for name in (*users, "pine", "yew")),
+        *((f"Interface eth1 {kind}", None) for kind in port_events),
+        *((f"{name} saved draft as {name[::-1]}", None) for name in users),
+        *((f"ash saved draft as {name}", None) for name in users),
+        *((name, None) for name in users),
+        ("denied user=ash role=guest", None),
         ("42", "NUMBER"),
         (None, "EMPTY"),
     ]
@@ -84,7 +90,11 @@ def test_templates_mask_values_and_keep_the_words_that_tell_kinds_apart(spark, s
         "%PORT-3-STATE: <*> is up": (2, 0, "STATE"),
         "%PORT-3-STATE: <*> is down": (1, 0, "STATE"),
         "Dump of <*> ends": (2, 2, None),
-        **{f"<*> {name} restarted": (1, 0, name) for name in users},
+        "<*> logged in from console": (8, 8, None),
+        **{f"Interface <*> {kind}": (1, 1, None) for kind in port_events},
+        "<*> saved draft as <*>": (12, 12, None),
+        **dict.fromkeys(users, (1, 1, None)),
+        "denied user=<*> role=<*>": (1, 1, None),
         "<*>": (1, 0, "NUMBER"),
     }
 
@@ -98,3 +108,16 @@ def test_templates_recover_the_parsed_kinds_from_the_text_alone(spark, sample_di
     exact = plain_sql("messages_per_mnemonic")
     assert parsed == dict(run_sql(sample_dir, exact).fetchall())
     assert len(templates) <= 2 * len(parsed)
+
+
+def test_relayed_text_falls_into_a_few_dozen_kinds(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    kinds = jobs.relay_message_templates(spark, folder).collect()
+    counts = sorted((row.message_count for row in kinds), reverse=True)
+    with_text = (
+        r"SELECT count(DISTINCT message_id) FROM relay_messages WHERE raw_message ~ '(?s).*\S.*'"
+    )
+    assert [(sum(counts),)] == run_sql(folder, with_text).fetchall()
+    assert sum(counts[:60]) > 0.98 * sum(counts) and counts[0] < 0.2 * sum(counts)
+    common = {row.template: row.is_new for row in kinds if row.message_count >= 20}
+    assert common["<*> logged in from console"] is False and any(common.values())
