@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.functions.numbers import finite
+from netweft.operators.joins import stack
 from netweft.plans.staging.models import Staged
 from netweft.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ def load_profiles(polls: DataFrame) -> DataFrame:
 
     Interfaces that lack an hour of the day or carry no load have no shape and are left out.
     """
-    load = finite("utilization_pct_out")
+    load = F.col("utilization_pct_out")
     hourly = (
         polls.where(load.isNotNull())
         .groupBy("interface_id", F.hour("metric_ts").alias("hour"))
@@ -42,9 +43,14 @@ def interface_load_clusters(
 ) -> DataFrame:
     """Cluster the daily load profiles with k-means, keeping the best of `attempts` starts.
 
-    `centre_distance` says how far an interface lies from the mean profile of its cluster.
+    `centre_distance` says how far an interface lies from the mean profile of its cluster. An
+    interface with a NaN or infinite reading has no measurable shape: it shifts no cluster, and is
+    listed under cluster 0 at a distance of NaN.
     """
-    profiles = materialize(load_profiles(Staged.open(spark, source_dir).polls))
+    every_profile = materialize(load_profiles(Staged.open(spark, source_dir).polls))
+    measurable = finite("mean_utilization").isNotNull()
+    profiles = every_profile.where(measurable)
+    unplaced = {"cluster_id": F.lit(0), "centre_distance": F.lit(float("nan"))}
     if profiles.select("profile").distinct().count() < 2:
         # Spark's k-means fails unless it can pick at least two different centres.
         assigned = profiles.withColumn("cluster_id", F.lit(0))
@@ -59,6 +65,7 @@ def interface_load_clusters(
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # There are at most `clusters` centres.
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "interface_id", "mean_utilization", "cluster_id", distance.alias("centre_distance")
-    )
+    centred = assigned.join(F.broadcast(centres), "cluster_id")
+    placed = centred.withColumn("centre_distance", distance)
+    listed = stack([placed, every_profile.where(~measurable).withColumns(unplaced)])
+    return listed.select("interface_id", "mean_utilization", *unplaced)

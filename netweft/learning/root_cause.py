@@ -32,12 +32,17 @@ def description_words(description: Column | str) -> Column:
 
 
 def root_cause_classifier(
-    spark: SparkSession, source_dir: str, *, test_from: datetime = DEFAULT_TEST_FROM
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    test_from: datetime = DEFAULT_TEST_FROM,
+    max_categories: int = 200,
 ) -> DataFrame:
     """Fit naive Bayes on labelled tickets opened before `test_from`, and classify every ticket.
 
     The other labelled tickets are held out to test it. Without any to learn from, the prediction
-    and its confidence are null.
+    and its confidence are null. The model holds 256 kB for each category in one process, so more
+    than `max_categories` of them, as when people type free text there, are refused.
     """
     category = "root_cause_category"
     split = (
@@ -54,7 +59,10 @@ def root_cause_classifier(
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
     examples = hashing.transform(tickets)
     train = examples.where(F.col("split") == "train")
-    if train.isEmpty():
+    n_categories = train.select(category).distinct().count()
+    if n_categories > max_categories:
+        raise ValueError(f"{n_categories} root-cause categories are more than {max_categories}")
+    if not n_categories:
         classified = examples.withColumn("predicted_category", F.lit(None).cast("string"))
         confidence = F.lit(None).cast("double")
     else:

@@ -109,3 +109,18 @@ def test_only_interfaces_with_a_whole_loaded_day_are_clustered(spark, sources):
     polls = day(1, 40, 24) + day(2, 40, 23) + day(3, 0, 24) + day(4, None, 24)
     clustered = jobs.interface_load_clusters(spark, sources(interface_polls=polls))
     assert clustered.collect() == [("IF-1", 40, 0, 0)]
+
+
+def test_an_interface_with_a_reading_of_nan_keeps_its_row(spark, sources):
+    polls = [poll(f"{hour:02}:00", 10, on=number) for hour in range(24) for number in (1, 2)]
+    polls[-1]["utilization_pct_out"] = float("nan")
+    assert_same_rows(
+        jobs.interface_load_clusters(spark, sources(interface_polls=polls)).collect(),
+        [("IF-1", 10.0, 0, 0.0), ("IF-2", float("nan"), 0, float("nan"))],
+    )
+
+
+def test_too_many_root_causes_are_refused_before_fitting(spark, sources):
+    tickets = [incident(name, "2024-01-01", root_cause_category=name) for name in "abc"]
+    with pytest.raises(ValueError, match="3 root-cause categories"):
+        jobs.root_cause_classifier(spark, sources(incidents=tickets), max_categories=2)
