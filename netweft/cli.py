@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from netweft import jobs
 from netweft.functions.times import utc_now
-from netweft.plans.ingest.loads import CsvFeed, load_csv_folder
-from netweft.plans.metrics.definitions import query_metrics
+from netweft.plans.ingest.loads import CsvFeed, append_csv_folder, load_csv_folder
+from netweft.plans.metrics.requests import query_metrics
 from netweft.plans.staging.models import Staged
 from netweft.plans.warehouse.builds import check_stored_models
 from netweft.plans.warehouse.models import MODELS, publish_models
+from netweft.plans.warehouse.refresh import refresh_warehouse
 from netweft.session import open_session
 from netweft.settings import Settings
+from netweft.sources.raw import RawSources
 from netweft.sources.schemas import SCHEMAS
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Warehouse
@@ -37,8 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
-        for name in jobs.__all__:
-            print(f"{name}: {_summary(getattr(jobs, name))}")
+        for name, job in jobs.JOBS.items():
+            print(f"{name}: {_summary(job)}")
         return 0
 
     try:
@@ -58,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Build or refresh the warehouse."""
+    """Build the warehouse or bring it up to date, with all its checks."""
     recording_build = partial(jobs.warehouse_build, skip_checks=options.skip_checks)
     return (jobs.gated_build if options.gated else recording_build)(
         spark,
@@ -71,6 +73,12 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring every table up to date without reading old telemetry, and say what changed."""
+    as_of = options.as_of or utc_now()
+    return refresh_warehouse(spark, options.sources, options.warehouse, as_of, _settings(options))
+
+
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the declared data checks without building anything."""
     staged, warehouse = Staged.open(spark, options.sources), Warehouse(spark, options.warehouse)
@@ -85,8 +93,8 @@ def _freshness(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report metrics from a built warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
-    return query_metrics(warehouse, options.metrics, options.by, options.grain, options.where)
+    request = options.metrics, options.by, options.grain, options.where, options.fill_gaps
+    return query_metrics(Warehouse(spark, options.warehouse), *request)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -99,25 +107,29 @@ def _load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Make a raw source from a folder of CSV files, and count the lines that were set aside."""
     sources = Warehouse(spark, options.into)
     feed = CsvFeed.of_source(options.source, options.prefix)
-    load_csv_folder(sources, options.folder, feed)
+    (append_csv_folder if options.append else load_csv_folder)(sources, options.folder, feed)
     return sources.table(feed.quarantine).read().groupBy("file_name", "rejection").count()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Update the tables that depend on one source from its Parquet files as they land."""
-    staged, warehouse = Staged.open(spark, options.sources), Warehouse(spark, options.warehouse)
+    raw, warehouse = RawSources(spark, options.sources), Warehouse(spark, options.warehouse)
     feed, settings = read_feed(spark, options.folder, options.source), _settings(options)
+    if options.incidents and options.source != "syslog_events":
+        raise ValueError("--incidents goes with the source syslog_events")
     if options.source == "interface_polls":
         writers = [
-            polls.write_hourly_rollup(feed, warehouse, settings),
+            polls.write_performance(feed, warehouse, raw, settings),
             polls.write_late_polls(feed, warehouse, settings),
-            polls.write_performance(feed, warehouse, staged, settings),
             polls.write_last_polls(feed, warehouse),
         ]
     elif options.source == "syslog_events":
         writers = [syslog.write_critical_windows(feed, warehouse, settings)]
+        if options.incidents:
+            incidents = read_feed(spark, options.incidents, "incidents")
+            writers.append(syslog.write_incident_events(incidents, feed, warehouse, raw, settings))
     elif options.source == "incident_updates":
-        writers = [tickets.write_correlation(feed, warehouse, staged.raw, settings)]
+        writers = [tickets.write_correlation(feed, warehouse, raw, settings)]
     else:
         writers = [inventory.write_device_history(feed, warehouse)]
 
@@ -132,7 +144,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the jobs that the `jobs` command lists."""
-    job = getattr(jobs, options.job)
+    job = jobs.JOBS[options.job]
     offered = {"warehouse_dir": options.warehouse, "settings": _settings(options)}
     accepted = offered.keys() & inspect.signature(job).parameters
     return job(spark, options.sources, **{name: offered[name] for name in accepted})
@@ -171,6 +183,9 @@ def _parser() -> ArgumentParser:
     checks.add_argument("--skip-checks", action="store_true", help="run only the resolution gate")
     build.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
 
+    refresh = command("refresh", _refresh, "sources", "warehouse", has_verdict=True)
+    refresh.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
+
     command("check", _check, "sources", "warehouse", has_verdict=True)
 
     freshness = command("freshness", _freshness, "sources", has_verdict=True)
@@ -181,6 +196,7 @@ def _parser() -> ArgumentParser:
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--grain", nargs="+", default=[])
     metrics.add_argument("--where", help="a SQL condition")
+    metrics.add_argument("--fill-gaps", action="store_true", help="list silent periods too")
 
     command("sql", _sql, "sources", "warehouse").add_argument("query")
 
@@ -188,14 +204,16 @@ def _parser() -> ArgumentParser:
     load.add_argument("source", choices=SCHEMAS)
     load.add_argument("folder")
     load.add_argument("--prefix", default="", help="load only the files whose names begin so")
+    load.add_argument("--append", action="store_true", help="add only files not loaded before")
 
     stream = command("stream", _stream, "sources", "warehouse")
     stream.add_argument("source", choices=_STREAMED_SOURCES)
     stream.add_argument("folder")
+    stream.add_argument("--incidents", metavar="DIR", help="incident files to join the syslog to")
     stream.add_argument("--follow", action="store_true", help="keep running after catching up")
 
     run = command("run", _run, "sources")
-    run.add_argument("job", choices=jobs.__all__, metavar="JOB")
+    run.add_argument("job", choices=jobs.JOBS, metavar="JOB")
     run.add_argument("--warehouse", metavar="DIR", help="where a job that stores tables puts them")
     return parser
 

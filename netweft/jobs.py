@@ -1,234 +1,141 @@
-"""Every job in one place. Each takes a session and a source folder, and returns a DataFrame."""
+"""Every job by name. Each takes a session and a source folder, and returns a DataFrame."""
 
-from netweft.learning.incident_risk import incident_risk_model
-from netweft.learning.load_profiles import interface_load_clusters
-from netweft.learning.root_cause import root_cause_classifier
-from netweft.plans.correlation.changes import (
-    change_overlap,
-    change_scorecard,
-    change_telemetry_impact,
-    change_window_matches,
-)
-from netweft.plans.correlation.drilldown import (
-    incident_health_correlation,
-    precursor_syslog,
-    precursor_telemetry,
-)
-from netweft.plans.correlation.evidence import (
-    lookback_sensitivity,
-    precursor_lift,
-    precursor_signal,
-    telemetry_coverage,
-    telemetry_gap_reasons,
-)
-from netweft.plans.correlation.model import incident_scope, incident_telemetry_correlation
-from netweft.plans.ingest.loads import csv_ingest_incidents, csv_ingest_polls, csv_load_report
-from netweft.plans.inventory.dimension import dim_device, interface_counts
-from netweft.plans.inventory.history import device_as_of, device_name_history, device_snapshot
-from netweft.plans.inventory.topology import hops_to_core
-from netweft.plans.metrics.reports import (
-    cross_fact_metrics,
-    device_count_by_dimension,
-    incident_metrics_by_dimension,
-    incident_metrics_by_time,
-    incident_metrics_cube,
-    interface_metrics_by_dimension,
-    metric_totals,
-)
-from netweft.plans.metrics.spine import metrics_on_spine, time_spine_hourly
-from netweft.plans.quality.freshness import late_arrival_profile, source_freshness
-from netweft.plans.quality.quarantine import poll_quarantine
-from netweft.plans.quality.violations import (
-    check_accepted_range,
-    check_accepted_values,
-    check_not_null,
-    check_relationships,
-    check_unique,
-    check_unique_combination,
-    orphan_references,
-)
-from netweft.plans.resolution.audit import (
-    ambiguous_hostnames,
-    ci_crosswalk,
-    ci_resolved_as_of,
-    match_candidates,
-    unresolved_ci_suggestions,
-)
-from netweft.plans.resolution.rates import (
-    check_resolution_rate,
-    match_method_share,
-    resolution_summary,
-    resolver_tier_ablation,
-)
-from netweft.plans.resolution.resolver import ci_resolved
-from netweft.plans.staging.views import (
-    stage_change_request,
-    stage_device,
-    stage_device_health,
-    stage_incident,
-    stage_interface,
-    stage_interface_metric,
-    stage_issue,
-    stage_site,
-    stage_syslog_event,
-)
-from netweft.plans.syslog.storms import syslog_storms
-from netweft.plans.syslog.templates import syslog_template_mining
-from netweft.plans.syslog.volume import (
-    approx_distinct_alerting_devices,
-    approx_noisy_syslog_sources,
-)
-from netweft.plans.telemetry.availability import (
-    interface_availability,
-    poll_gaps,
-    polling_mismatches,
-)
-from netweft.plans.telemetry.capacity import (
-    approx_latency_percentiles,
-    busiest_interfaces,
-    circuit_p95_utilization,
-    congestion_episodes,
-    utilization_anomalies,
-    utilization_forecast,
-)
-from netweft.plans.telemetry.health import device_health_hourly, device_reboots
-from netweft.plans.telemetry.rollup import interface_metric_hourly, interface_performance_hourly
-from netweft.plans.tickets.change_windows import change_collisions
-from netweft.plans.tickets.clusters import ticket_clusters
-from netweft.plans.tickets.feed import incident_merge_upsert
-from netweft.plans.tickets.workload import (
-    incident_followup_issues,
-    open_incident_backlog,
-    repeat_incidents,
-)
-from netweft.plans.warehouse.builds import (
-    gated_build,
-    mart_quality_report,
-    source_quality_report,
-    staging_build,
-    warehouse_build,
-)
-from netweft.plans.warehouse.replays import (
-    correlation_refresh_repair,
-    full_refresh_repair,
-    incremental_correlation,
-    incremental_hourly_rollup,
-    incremental_interface_performance,
-    refresh_restart,
-)
-from netweft.streaming.inventory import stream_device_snapshot
-from netweft.streaming.polls import (
-    stream_hourly_rollup,
-    stream_interface_freshness,
-    stream_interface_performance,
-)
-from netweft.streaming.syslog import stream_critical_syslog_windows, stream_incident_syslog_join
-from netweft.streaming.tickets import stream_incident_correlation
+from collections.abc import Callable
 
-__all__ = [
-    "ambiguous_hostnames",
-    "approx_distinct_alerting_devices",
-    "approx_latency_percentiles",
-    "approx_noisy_syslog_sources",
-    "busiest_interfaces",
-    "change_collisions",
-    "change_overlap",
-    "change_scorecard",
-    "change_telemetry_impact",
-    "change_window_matches",
-    "check_accepted_range",
-    "check_accepted_values",
-    "check_not_null",
-    "check_relationships",
-    "check_resolution_rate",
-    "check_unique",
-    "check_unique_combination",
-    "ci_crosswalk",
-    "ci_resolved",
-    "ci_resolved_as_of",
-    "circuit_p95_utilization",
-    "congestion_episodes",
-    "correlation_refresh_repair",
-    "cross_fact_metrics",
-    "csv_ingest_incidents",
-    "csv_ingest_polls",
-    "csv_load_report",
-    "device_as_of",
-    "device_count_by_dimension",
-    "device_health_hourly",
-    "device_name_history",
-    "device_reboots",
-    "device_snapshot",
-    "dim_device",
-    "full_refresh_repair",
-    "gated_build",
-    "hops_to_core",
-    "incident_followup_issues",
-    "incident_health_correlation",
-    "incident_merge_upsert",
-    "incident_metrics_by_dimension",
-    "incident_metrics_by_time",
-    "incident_metrics_cube",
-    "incident_risk_model",
-    "incident_scope",
-    "incident_telemetry_correlation",
-    "incremental_correlation",
-    "incremental_hourly_rollup",
-    "incremental_interface_performance",
-    "interface_availability",
-    "interface_counts",
-    "interface_load_clusters",
-    "interface_metric_hourly",
-    "interface_metrics_by_dimension",
-    "interface_performance_hourly",
-    "late_arrival_profile",
-    "lookback_sensitivity",
-    "mart_quality_report",
-    "match_candidates",
-    "match_method_share",
-    "metric_totals",
-    "metrics_on_spine",
-    "open_incident_backlog",
-    "orphan_references",
-    "poll_gaps",
-    "poll_quarantine",
-    "polling_mismatches",
-    "precursor_lift",
-    "precursor_signal",
-    "precursor_syslog",
-    "precursor_telemetry",
-    "refresh_restart",
-    "repeat_incidents",
-    "resolution_summary",
-    "resolver_tier_ablation",
-    "root_cause_classifier",
-    "source_freshness",
-    "source_quality_report",
-    "stage_change_request",
-    "stage_device",
-    "stage_device_health",
-    "stage_incident",
-    "stage_interface",
-    "stage_interface_metric",
-    "stage_issue",
-    "stage_site",
-    "stage_syslog_event",
-    "staging_build",
-    "stream_critical_syslog_windows",
-    "stream_device_snapshot",
-    "stream_hourly_rollup",
-    "stream_incident_correlation",
-    "stream_incident_syslog_join",
-    "stream_interface_freshness",
-    "stream_interface_performance",
-    "syslog_storms",
-    "syslog_template_mining",
-    "telemetry_coverage",
-    "telemetry_gap_reasons",
-    "ticket_clusters",
-    "time_spine_hourly",
-    "unresolved_ci_suggestions",
-    "utilization_anomalies",
-    "utilization_forecast",
-    "warehouse_build",
-]
+from pyspark.sql import DataFrame
+
+from netweft.learning import incident_risk, load_profiles, root_cause
+from netweft.plans.correlation import changes, drilldown, evidence, model
+from netweft.plans.ingest import growth, loads
+from netweft.plans.inventory import dimension, history, topology
+from netweft.plans.metrics import reports, requests, spine
+from netweft.plans.quality import clean_sources, freshness, quarantine, violations
+from netweft.plans.resolution import audit, rates, resolver
+from netweft.plans.staging import views
+from netweft.plans.syslog import storms, templates, volume
+from netweft.plans.telemetry import availability, capacity, health, rollup
+from netweft.plans.tickets import change_windows, clusters, feed, workload
+from netweft.plans.warehouse import builds, replays
+from netweft.streaming import inventory, polls, syslog, tickets
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (
+        builds.source_quality_report,
+        builds.staging_build,
+        builds.mart_quality_report,
+        builds.warehouse_build,
+        builds.gated_build,
+        clean_sources.source_quarantine_build,
+        replays.warehouse_refresh,
+        replays.incremental_hourly_rollup,
+        replays.full_refresh_repair,
+        replays.incremental_interface_performance,
+        replays.refresh_restart,
+        replays.incremental_correlation,
+        replays.correlation_refresh_repair,
+        views.stage_site,
+        views.stage_device,
+        views.stage_interface,
+        views.stage_interface_metric,
+        views.stage_device_health,
+        views.stage_syslog_event,
+        views.stage_incident,
+        views.stage_change_request,
+        views.stage_issue,
+        loads.csv_ingest_polls,
+        loads.csv_ingest_incidents,
+        loads.csv_load_report,
+        growth.raw_poll_append,
+        audit.match_candidates,
+        audit.ci_crosswalk,
+        audit.ci_resolved_as_of,
+        audit.unresolved_ci_suggestions,
+        audit.ambiguous_hostnames,
+        rates.resolution_summary,
+        rates.check_resolution_rate,
+        rates.match_method_share,
+        rates.resolver_tier_ablation,
+        resolver.ci_resolved,
+        dimension.interface_counts,
+        dimension.dim_device,
+        history.device_snapshot,
+        history.device_as_of,
+        history.device_name_history,
+        topology.hops_to_core,
+        availability.poll_gaps,
+        availability.interface_availability,
+        availability.polling_mismatches,
+        capacity.busiest_interfaces,
+        capacity.circuit_p95_utilization,
+        capacity.congestion_episodes,
+        capacity.utilization_anomalies,
+        capacity.utilization_forecast,
+        capacity.approx_latency_percentiles,
+        health.device_health_hourly,
+        health.device_reboots,
+        rollup.interface_metric_hourly,
+        rollup.interface_performance_hourly,
+        changes.change_overlap,
+        changes.change_window_matches,
+        changes.change_scorecard,
+        changes.change_telemetry_impact,
+        drilldown.precursor_telemetry,
+        drilldown.precursor_syslog,
+        drilldown.incident_health_correlation,
+        evidence.telemetry_coverage,
+        evidence.telemetry_gap_reasons,
+        evidence.precursor_signal,
+        evidence.precursor_lift,
+        evidence.lookback_sensitivity,
+        model.incident_scope,
+        model.incident_telemetry_correlation,
+        change_windows.change_collisions,
+        clusters.ticket_clusters,
+        feed.incident_merge_upsert,
+        workload.open_incident_backlog,
+        workload.incident_followup_issues,
+        workload.repeat_incidents,
+        storms.syslog_storms,
+        templates.syslog_template_mining,
+        templates.relay_message_templates,
+        volume.approx_distinct_alerting_devices,
+        volume.approx_noisy_syslog_sources,
+        reports.metric_totals,
+        reports.device_count_by_dimension,
+        reports.interface_metrics_by_dimension,
+        reports.incident_metrics_by_dimension,
+        reports.incident_metrics_by_time,
+        reports.incident_metrics_cube,
+        reports.cross_fact_metrics,
+        spine.time_spine_hourly,
+        spine.metrics_on_spine,
+        requests.gap_filled_metrics,
+        freshness.source_freshness,
+        freshness.late_arrival_profile,
+        quarantine.poll_quarantine,
+        violations.check_unique,
+        violations.check_not_null,
+        violations.check_accepted_values,
+        violations.check_relationships,
+        violations.check_accepted_range,
+        violations.check_unique_combination,
+        violations.orphan_references,
+        inventory.stream_device_snapshot,
+        polls.stream_hourly_rollup,
+        polls.stream_interface_performance,
+        polls.stream_interface_freshness,
+        syslog.stream_critical_syslog_windows,
+        syslog.stream_incident_syslog_join,
+        tickets.stream_incident_correlation,
+        incident_risk.incident_risk_model,
+        load_profiles.interface_load_clusters,
+        root_cause.root_cause_classifier,
+    )
+}
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in JOBS:
+        raise AttributeError(f"there is no job {name!r}")
+    return JOBS[name]

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweft.functions.times import GRAINS, truncate
-from netweft.operators.joins import side_by_side
 from netweft.operators.measures import Measures, combined, highest, partials, tally, total
 from netweft.plans.correlation.model import CORRELATION
 from netweft.plans.inventory.dimension import DEVICE_DIMENSION
 from netweft.plans.telemetry.rollup import PERFORMANCE
-from netweft.sources.tables import TableSpec, Warehouse
+from netweft.sources.tables import TableSpec
 
 # Every mart has a device, so every metric can be grouped and filtered by these.
 DEVICE_DIMENSIONS = (
@@ -40,6 +39,7 @@ class MetricSet:
         time_column: The time by which its rows fall into periods.
         finest_grain: The shortest period that it can be grouped by.
         measures: Makes its plain aggregates, by metric name.
+        counts: Those of them that are 0, and not null, where there are no rows.
         ratios: Its other metrics, each as the names of a numerator and a denominator.
         own_dimensions: The columns that it can be grouped by besides the device's.
     """
@@ -48,6 +48,7 @@ class MetricSet:
     time_column: str
     finest_grain: str
     measures: Callable[[], Measures]
+    counts: tuple[str, ...] = ()
     ratios: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     own_dimensions: tuple[str, ...] = ()
 
@@ -70,6 +71,7 @@ DEVICE_METRICS = MetricSet(
     finest_grain="day",
     # The dimension has one row per device, so its rows are the distinct devices.
     measures=lambda: {"device_count": tally()},
+    counts=("device_count",),
 )
 
 INTERFACE_METRICS = MetricSet(
@@ -92,6 +94,7 @@ INCIDENT_METRICS = MetricSet(
         "total_minutes_to_resolve": total(F.coalesce("minutes_to_resolve", F.lit(0))),
         "incidents_during_change_window": tally(F.col("opened_during_change_window")),
     },
+    counts=("incident_count", "resolved_incident_count", "incidents_during_change_window"),
     ratios={
         "mean_time_to_resolve": ("total_minutes_to_resolve", "resolved_incident_count"),
         "pct_incidents_during_change_window": ("incidents_during_change_window", "incident_count"),
@@ -125,7 +128,7 @@ class Metrics:
     names: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
-        _require("metric", self.names or (), self.definition.metrics)
+        require_known("metric", self.names or (), self.definition.metrics)
 
     def where(self, condition: Column | str | None) -> Metrics:
         """Count only rows that meet a condition on the mart's columns or the device's."""
@@ -139,7 +142,7 @@ class Metrics:
         if not grains:
             return self._report(rows.groupBy(*dimensions).agg(*partials(measures)), dimensions)
 
-        _require("grain", grains, self.definition.grains)
+        require_known("grain", grains, self.definition.grains)
         # The mart is aggregated once, to hours or days, and every grain is made from those.
         unit = truncate(self.definition.time_column, "hour" if "hour" in grains else "day")
         periods = [
@@ -175,7 +178,7 @@ class Metrics:
 
     def _with_dimensions(self, dimensions: Sequence[str]) -> DataFrame:
         entities = ("device_id", self.definition.table.keys[0])
-        _require("dimension", dimensions, (*self.definition.dimensions, *entities))
+        require_known("dimension", dimensions, (*self.definition.dimensions, *entities))
         lacking = set(DEVICE_DIMENSIONS).intersection(dimensions).difference(self.rows.columns)
         if not lacking:
             return self.rows
@@ -187,27 +190,8 @@ class Metrics:
         return grouped.withColumns(ratios).select(*keys, *(self.names or self.definition.metrics))
 
 
-def query_metrics(
-    warehouse: Warehouse,
-    metrics: Sequence[str],
-    dimensions: Sequence[str] = (),
-    grains: Sequence[str] = (),
-    where: Column | str | None = None,
-) -> DataFrame:
-    """Report any of the metrics together, from the stored marts of a built warehouse."""
-    _require("metric", metrics, [name for each in METRIC_SETS for name in each.metrics])
-    devices = warehouse.table(DEVICE_DIMENSION).read()
-    results = []
-    for definition in METRIC_SETS:
-        names = [name for name in definition.metrics if name in metrics]
-        if names:
-            bound = Metrics(definition, warehouse.table(definition.table).read(), devices, names)
-            results.append(bound.where(where).by(dimensions, grains))
-    keys = ["grain", "period_start", *dimensions] if grains else list(dimensions)
-    return side_by_side(results, keys).select(*keys, *metrics)
-
-
-def _require(kind: str, wanted: Sequence[str], known: Sequence[str]) -> None:
+def require_known(kind: str, wanted: Sequence[str], known: Sequence[str]) -> None:
+    """Raise an error that lists the choices if a wanted name is not among them."""
     for name in wanted:
         if name not in known:
             raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(known)}")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netweft.operators.checks import CHECK_RESULT, Suite, run_checks
 from netweft.plans.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from netweft.plans.resolution.rates import ResolutionRate
 from netweft.plans.staging.models import STAGING_MODELS, Staged
 from netweft.plans.warehouse.models import MODELS, Build, publish_models, with_ancestors
-from netweft.plans.warehouse.outcomes import build_and_check
+from netweft.plans.warehouse.outcomes import as_frame, build_and_check
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
-from netweft.sources.schemas import Columns, ddl
 from netweft.sources.tables import TableSpec, Warehouse
 
 CHECK_RESULTS = TableSpec("check_results", keys=("model", "column_name", "check_name"))
@@ -38,9 +35,7 @@ _GATED_REPORT = {
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the checks declared on the raw inventory and ticket tables."""
-    raw = RawSources(spark, source_dir)
-    raw.verify(*SOURCE_CHECKS)
-    return run_checks(SOURCE_CHECKS, raw.table)
+    return run_checks(SOURCE_CHECKS, RawSources(spark, source_dir).table)
 
 
 def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,8 +76,8 @@ def warehouse_build(
         select: The names of the wanted models.
         as_of: Dates the calendar and the device history; by default the latest poll.
         full_refresh: Rebuild the incremental tables instead of merging into them.
-        skip_checks: Run only the resolution gate. The other checks read whole tables, which a
-            frequent refresh may not be able to afford.
+        skip_checks: Run only the resolution gate, and count no other model's rows. Both read whole
+            tables, which a frequent refresh may not be able to afford.
         settings: The lookback, the severities in scope, the minimum resolution rate and more.
     """
     warehouse = Warehouse(spark, warehouse_dir)
@@ -94,15 +89,17 @@ def warehouse_build(
         read = (STAGING_MODELS[name][0] for name in names if name in STAGING_MODELS)
         sources, suite = [name for name in read if name in SOURCE_CHECKS], _all_checks(settings)
 
-    outcomes = build_and_check(run, [*sources, *names], suite, blocking={ResolutionRate.name})
+    outcomes = build_and_check(
+        run, [*sources, *names], suite, blocking={ResolutionRate.name}, count_rows=not skip_checks
+    )
     results = [result for outcome in outcomes.values() for result in outcome.checks]
-    warehouse.table(CHECK_RESULTS).merge(_as_frame(spark, CHECK_RESULT, results))
+    warehouse.table(CHECK_RESULTS).merge(as_frame(spark, CHECK_RESULT, results))
 
     report = []
     for name in names:
         status = "built" if outcomes[name].is_built else "skipped"
         report.append((name, MODELS[name].materialization, status, outcomes[name].row_count))
-    return _as_frame(spark, _BUILD_REPORT, report)
+    return as_frame(spark, _BUILD_REPORT, report)
 
 
 def gated_build(
@@ -131,7 +128,7 @@ def gated_build(
             report.append((name, "failed" if failed else "passed", outcome.row_count, failed))
         else:
             report.append((name, "skipped", None, None))
-    return _as_frame(spark, _GATED_REPORT, report)
+    return as_frame(spark, _GATED_REPORT, report)
 
 
 def check_stored_models(
@@ -147,10 +144,3 @@ def check_stored_models(
 def _all_checks(settings: Settings) -> Suite:
     with_gate = (*MART_CHECKS["ci_resolved"], ResolutionRate(settings.min_resolution_rate))
     return {**SOURCE_CHECKS, **STAGING_CHECKS, **MART_CHECKS, "ci_resolved": with_gate}
-
-
-def _as_frame(spark: SparkSession, columns: Columns, rows: Sequence[Sequence]) -> DataFrame:
-    """A short report as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
-    records = F.lit(json.dumps([dict(zip(columns, row)) for row in rows]))
-    parsed = F.from_json(records, f"array<struct<{ddl(columns)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -29,6 +29,15 @@ from netweft.settings import DEFAULTS, Settings
 from netweft.sources.scratch import materialize
 from netweft.sources.tables import Warehouse, publish_view
 
+STORED_MODELS = (
+    TIME_SPINE,
+    DEVICE_HISTORY,
+    DEVICE_DIMENSION,
+    HOURLY_ROLLUP,
+    PERFORMANCE,
+    CORRELATION,
+)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -90,8 +99,7 @@ def publish_models(staged: Staged, warehouse: Warehouse) -> list[str]:
     for name in STAGING_MODELS:
         publish_staging_view(staged, name)
     publish_resolution(staged)
-    specs = (TIME_SPINE, DEVICE_HISTORY, DEVICE_DIMENSION, HOURLY_ROLLUP, PERFORMANCE, CORRELATION)
-    stored = [table for table in map(warehouse.table, specs) if table.exists()]
+    stored = [table for table in map(warehouse.table, STORED_MODELS) if table.exists()]
     for table in stored:
         publish_view(table.read(), table.spec.name)
     return [*STAGING_MODELS, "ci_resolved", *(table.spec.name for table in stored)]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from netweft.operators.checks import Suite, run_checks
 from netweft.plans.warehouse.models import MODELS, Build
 from netweft.session import submit
+from netweft.sources.schemas import Columns, ddl
 
 log = logging.getLogger(__name__)
 
@@ -20,25 +23,27 @@ log = logging.getLogger(__name__)
 class Outcome:
     """What became of one model: its size and one result per check, or neither if it was skipped."""
 
+    is_built: bool
     row_count: int | None = None
     checks: Sequence[Row] = ()
 
-    @property
-    def is_built(self) -> bool:
-        return self.row_count is not None
-
     @property
     def failed_checks(self) -> list[str]:
         return [result.check_name for result in self.checks if result.failures]
 
 
 def build_and_check(
-    run: Build, names: Sequence[str], suite: Suite, blocking: Collection[str] | None = None
+    run: Build,
+    names: Sequence[str],
+    suite: Suite,
+    blocking: Collection[str] | None = None,
+    count_rows: bool = True,
 ) -> dict[str, Outcome]:
     """Build and check the named models, which must stand after their parents, or check sources.
 
     A model is skipped if a parent was, or if a parent failed a check whose name is in `blocking`.
     By default every check blocks. Models that do not depend on each other share the cluster.
+    Without `count_rows`, a model that has no checks is not read back.
     """
     started: dict[str, Future[Outcome]] = {}
 
@@ -50,11 +55,12 @@ def build_and_check(
         parents = MODELS[name].parents if name in MODELS else ()
         if any(holds_back(started[parent].result()) for parent in parents):
             log.warning("%s is skipped because of a failed check upstream", name)
-            return Outcome()
+            return Outcome(is_built=False)
         if name not in suite:
-            return Outcome(run.model(name).count())
+            rows = run.model(name)
+            return Outcome(True, rows.count() if count_rows else None)
         results = run_checks({name: suite[name]}, run.model).collect()
-        outcome = Outcome(results[0].model_rows, results)
+        outcome = Outcome(True, results[0].model_rows, results)
         if outcome.failed_checks:
             log.warning("%s fails %d of %d checks", name, len(outcome.failed_checks), len(results))
         return outcome
@@ -63,3 +69,10 @@ def build_and_check(
         for name in names:
             started[name] = submit(pool, run.warehouse.spark, attempt, name)
     return {name: outcome.result() for name, outcome in started.items()}
+
+
+def as_frame(spark: SparkSession, columns: Columns, rows: Sequence[Sequence]) -> DataFrame:
+    """A short report as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    records = F.lit(json.dumps([dict(zip(columns, row)) for row in rows], default=str))
+    parsed = F.from_json(records, f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -8,14 +8,16 @@ and that a run can stop and start again. The runs themselves are the same functi
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.functions.times import timestamp
+from netweft.operators.joins import stack
 from netweft.plans.correlation.model import refresh_correlation
-from netweft.plans.staging.models import Staged
+from netweft.plans.staging.models import STAGING_MODELS, Staged
 from netweft.plans.telemetry.rollup import (
     HOURLY_KEY,
     HOURLY_ROLLUP,
@@ -26,6 +28,7 @@ from netweft.plans.telemetry.rollup import (
     reprocessing_cutoff,
 )
 from netweft.plans.tickets.feed import current_tickets
+from netweft.plans.warehouse.refresh import refresh_warehouse
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources
 from netweft.sources.scratch import materialize
@@ -35,6 +38,7 @@ from netweft.sources.tables import Table, Warehouse
 EARLIER_TELEMETRY_RUN = datetime(2024, 4, 1, 1, 30)
 EARLIER_INVENTORY_EXPORT = datetime(2024, 4, 1)
 EARLIER_CORRELATION_RUN = datetime(2024, 4, 1, 12)
+LATER_WAREHOUSE_RUN = datetime(2024, 4, 2)
 
 
 def incremental_hourly_rollup(
@@ -84,10 +88,7 @@ def incremental_interface_performance(
 ) -> DataFrame:
     """Refresh the performance table with earlier polls and inventory, then with the current."""
     raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    export = raw["device_exports"].where(F.col("exported_ts") == timestamp(earlier_export))
-    earlier = raw.received_before(earlier_run, "interface_polls").replacing(
-        devices=export.drop("exported_ts").distinct()
-    )
+    earlier = _with_export(raw, earlier_export).received_before(earlier_run, "interface_polls")
     refresh_telemetry(warehouse, Staged(earlier), settings)
     return refresh_telemetry(warehouse, Staged(raw), settings).read()
 
@@ -169,6 +170,41 @@ def correlation_refresh_repair(
     return compared.select("incident_number", defect.alias("defect")).dropna()
 
 
+def warehouse_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    earlier_run: datetime = EARLIER_CORRELATION_RUN,
+    earlier_export: datetime = EARLIER_INVENTORY_EXPORT,
+    later_run: datetime = LATER_WAREHOUSE_RUN,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Refresh the warehouse as of `earlier_run` and again later, and report what each run changed.
+
+    Each run finds its sources by name, as session views of what had arrived by its time.
+    """
+    raw, location = RawSources(spark, source_dir), str(Warehouse(spark, warehouse_dir).folder)
+    earlier = _with_export(raw, earlier_export)
+    earlier = earlier.received_before(earlier_run, "interface_polls", "syslog_events")
+    runs = [(earlier_run, _as_views(earlier)), (later_run, _as_views(_with_feed_applied(raw).raw))]
+    reports = [refresh_warehouse(spark, names, location, as_of, settings) for as_of, names in runs]
+    return stack(rows.select(F.lit(n).alias("run_no"), "*") for n, rows in enumerate(reports, 1))
+
+
+def _as_views(raw: RawSources) -> dict[str, str]:
+    suffix = uuid.uuid4().hex
+    names = {source: f"{source}_{suffix}" for source, _ in STAGING_MODELS.values()}
+    for source, name in names.items():
+        raw[source].createTempView(name)
+    return names
+
+
+def _with_export(raw: RawSources, taken_at: datetime) -> RawSources:
+    export = raw["device_exports"].where(F.col("exported_ts") == timestamp(taken_at))
+    return raw.replacing(devices=export.drop("exported_ts").distinct())
+
+
 def _with_feed_applied(raw: RawSources) -> Staged:
     tickets = current_tickets(raw["incidents"], raw["incident_updates"])
     return Staged(raw.replacing(incidents=tickets))

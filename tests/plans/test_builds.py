@@ -9,15 +9,20 @@ from netweft import jobs
 from netweft.plans.inventory.dimension import DEVICE_DIMENSION
 from netweft.plans.warehouse.builds import CHECK_RESULTS
 from netweft.plans.warehouse.models import MODELS, with_ancestors
-from netweft.sources.raw import MissingColumnError
+from netweft.plans.warehouse.refresh import refresh_warehouse
+from netweft.sources.raw import MissingColumnError, RawSources
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    at,
     by_key,
     clean_network,
     data_files,
+    device,
+    event,
     incident,
     interface,
+    poll,
 )
 
 CORRELATION = "incident_telemetry_correlation"
@@ -58,7 +63,10 @@ def test_skipping_checks_still_runs_the_gate(spark, sources, warehouse):
         report = jobs.warehouse_build(
             spark, folder, warehouse_dir=location, select=[model], skip_checks=True
         )
-        assert by_key(report, "model", "row_count") == dict.fromkeys(with_ancestors([model]), 1)
+        assert by_key(report, "model", "status", "row_count") == {
+            name: ("built", 1 if name == "ci_resolved" else None)
+            for name in with_ancestors([model])
+        }
         assert warehouse.table(CHECK_RESULTS).read().select("check_name").collect() == stored
 
 
@@ -93,3 +101,58 @@ def test_ancestors_come_first_and_unknown_models_are_refused():
     assert all(set(MODELS[name].parents) <= set(order[:place]) for place, name in enumerate(order))
     with pytest.raises(ValueError, match="unknown model dim_devices"):
         with_ancestors(["dim_devices"])
+
+
+def test_a_refresh_by_table_name_reports_its_changes_and_can_be_repeated(spark, sources, warehouse):
+    def refresh(time, **tables):
+        raw = RawSources(spark, sources(**{**clean_network(), **tables}))
+        for name in clean_network():
+            raw[name].createOrReplaceTempView(f"raw_{name}")
+        report = refresh_warehouse(spark, "table:raw_", str(warehouse.folder), at(time))
+        stored = [set(spark.read.parquet(f"{warehouse.folder}/{n}").collect()) for n in STORED]
+        return by_key(report, *report.columns), stored
+
+    refresh("12:00")
+    later = {
+        "devices": [device(1, owning_team="wan"), device(2)],
+        "interface_polls": [poll("09:30"), poll("13:00"), poll("13:00", on=404)],
+        "incidents": [incident("INC1"), incident("INC2", "13:30"), incident("INC3", ci="?")],
+    }
+    report, stored = refresh("14:00", **later)
+    assert report == {
+        "time_spine_hourly": ("built", (5 * 365 + 2 + 30) * 24, 0, at("2024-04-30 13:00")),
+        "device_snapshot": ("built", 2, 1, at("14:00")),
+        "dim_device": ("built", 2, 0, None),
+        "interface_metric_hourly": ("built", 2, 1, at("13:00")),
+        "interface_performance_hourly": ("built", 1, 1, at("13:00")),
+        CORRELATION: ("skipped", 0, 0, at("10:00")),
+    }
+    assert refresh("14:00", **later)[1] == stored
+
+
+def test_quarantining_offenders_lets_every_model_pass(spark, sources, warehouse):
+    extra = {
+        "sites": [{"site_code": "B"}],
+        "devices": [device(0, "sw-1", site_code="B"), device(2, "SW-1", site_code="A"), device(3)],
+        "interfaces": [interface(2, on_device=2)],
+        "interface_polls": [poll("09:30"), poll("09:35", 101), poll("09:35", on=404)],
+        "syslog_events": [event(1, "09:30"), *[event(2, "09:30", 9)] * 2],
+    }
+    folder = sources(**{name: rows + extra.get(name, []) for name, rows in clean_network().items()})
+
+    report = jobs.source_quarantine_build(spark, folder, warehouse_dir=str(warehouse.folder))
+
+    assert set(by_key(report, "model", "status").values()) == {"passed"}
+    affected = report.where("quarantined_rows > 0")
+    assert by_key(affected, "model", "row_count", "quarantined_rows") == {
+        "stage_device": (1, 3),
+        "stage_interface": (1, 1),
+        "stage_interface_metric": (3, 1),
+        "stage_syslog_event": (1, 3),
+    }
+    set_aside = spark.read.parquet(f"{warehouse.folder}/quarantine/devices")
+    assert by_key(set_aside, "device_id", "hostname", "reason") == {
+        "DEV-0": ("sw-1", "not_null site_region"),
+        "DEV-2": ("SW-1", "unique hostname"),
+        "DEV-3": ("sw-3", "not_null site_region"),
+    }

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from netweft import jobs
-from netweft.plans.correlation.model import refresh_correlation
+from netweft.plans.correlation.model import CORRELATION, refresh_correlation
 from netweft.plans.inventory.history import as_export, record_exports
 from netweft.plans.staging.models import Staged
 from netweft.plans.telemetry.rollup import HOURLY_ROLLUP, refresh_rollup, refresh_telemetry
-from netweft.sources.raw import RawSources
+from netweft.plans.warehouse.refresh import refresh_warehouse
+from netweft.sources.raw import MissingColumnError, RawSources
 from netweft.sources.schemas import TELEMETRY_FEEDS
 from netweft.sources.tables import Table
 from tests.support import (
@@ -39,11 +41,12 @@ def test_late_polls_count_only_inside_the_trailing_window(warehouse, staged):
     first = [poll("2024-03-30 20:00"), poll("08:00"), poll("09:30"), poll("12:10")]
     later = staged(interface_polls=[*first, poll("08:59:59"), poll("09:00"), poll("13:00")])
     table = refresh_rollup(warehouse, staged(interface_polls=first))
-    day_before = data_files(table.folder / "metric_date=2024-03-30")
+    before = data_files(table.folder)
 
     for _ in range(2):
         assert polls_per_hour(refresh_rollup(warehouse, later)) == {20: 1, 8: 1, 9: 2, 12: 1, 13: 1}
-    assert day_before and data_files(table.folder / "metric_date=2024-03-30") == day_before
+    untouched = {name.rpartition("/")[0] for name in before & data_files(table.folder)}
+    assert untouched == {"metric_date=2024-03-30/hour=20", "metric_date=2024-03-31/hour=8"}
     assert polls_per_hour(refresh_rollup(warehouse, later, full_refresh=True))[8] == 2
 
 
@@ -52,8 +55,8 @@ def test_a_refresh_never_opens_the_older_days_of_a_partitioned_feed(spark, wareh
         return tmp_path / f"{feed}.parquet/{TELEMETRY_FEEDS[feed].partition}={day}/rows.parquet"
 
     def refresh():
-        network = Staged.open(spark, str(tmp_path))
-        return refresh_rollup(warehouse, network), refresh_correlation(warehouse, network)
+        refresh_warehouse(spark, str(tmp_path), str(warehouse.folder), at("12:00"))
+        return warehouse.table(HOURLY_ROLLUP), warehouse.table(CORRELATION)
 
     for source, records in clean_network().items():
         is_feed = source in TELEMETRY_FEEDS
@@ -70,6 +73,9 @@ def test_a_refresh_never_opens_the_older_days_of_a_partitioned_feed(spark, wareh
     assert polls_per_hour(rollup) == {9: 1}
     measured = ("peak_util_out_prior_window", "syslog_events_prior_window")
     assert by_key(correlation.read(), "incident_number", *measured)["INC2"] == (10, 1)
+    freshness = jobs.source_freshness(spark, str(tmp_path))
+    assert {row.latest_ts for row in freshness.collect()} == {at("09:30")}
+    assert max(jobs.time_spine_hourly(spark, str(tmp_path)).collect()) == (at("2024-04-30 08:00"),)
 
 
 def test_an_empty_table_is_loaded_in_full(warehouse, staged):
@@ -86,16 +92,16 @@ def test_a_restarted_refresh_ends_as_an_unbroken_one(warehouse, staged, monkeypa
 
     write = Table._write_partitions
 
-    def lose_the_day(table, rows, emptied):
+    def lose_an_hour(table, rows, emptied):
         if table.spec.name != stop_at:
             return write(table, rows, emptied)
-        write(table, rows.limit(0), ["2024-03-31"])
+        write(table, rows.limit(0), ["2024-03-31/hour=9"])
         raise InterruptedError
 
     refresh_telemetry(warehouse, network("old", "01:00", "09:00"))
     later = network("new", "01:00", "09:00", "09:05", "20:00")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write_partitions", lose_the_day)
+        patch.setattr(Table, "_write_partitions", lose_an_hour)
         refresh_telemetry(warehouse, later)
 
     performance = refresh_telemetry(warehouse, later).read()
@@ -154,3 +160,26 @@ def test_only_tracked_changes_open_a_version(spark, warehouse, sources):
             ("DEV-2", None, None, at("01:00"), None),
         ],
     )
+    contradicting = RawSources(spark, sources(devices=[device(1, owning_team="lan")]))["devices"]
+    with pytest.raises(ValueError, match="DEV-1 has changed"):
+        record_exports(warehouse, as_export(contradicting, at("04:00")))
+
+
+def test_a_renamed_column_stops_every_job_and_spares_the_table(spark, sources, warehouse_dir):
+    folder = sources(**clean_network())
+    jobs.interface_metric_hourly(spark, folder, warehouse_dir=warehouse_dir)
+    before = data_files(warehouse_dir)
+    for source, column in (("interface_polls", "utilization_pct_out"), ("incidents", "cmdb_ci")):
+        path = f"{folder}/{source}.parquet"
+        pq.write_table(pq.read_table(path).rename_columns({column: "renamed"}), path)
+
+    for run in (
+        lambda: jobs.interface_metric_hourly(spark, folder, warehouse_dir=warehouse_dir),
+        lambda: jobs.incident_telemetry_correlation(spark, folder, warehouse_dir=warehouse_dir),
+        lambda: refresh_warehouse(spark, folder, warehouse_dir, at("12:00")),
+        lambda: jobs.ci_resolved(spark, folder),
+        lambda: jobs.check_accepted_range(spark, folder),
+    ):
+        with pytest.raises(MissingColumnError, match="utilization_pct_out|cmdb_ci"):
+            run()
+    assert data_files(warehouse_dir) == before

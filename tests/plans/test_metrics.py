@@ -9,7 +9,7 @@ import pytest
 
 from netweft import jobs
 from netweft.plans.metrics.definitions import INCIDENT_METRICS, Metrics
-from tests.support import assert_same_rows, at, by_key, frame, poll
+from tests.support import assert_same_rows, at, by_key, device, frame, incident, interface, poll
 
 
 @pytest.fixture
@@ -82,3 +82,23 @@ def test_a_feed_is_stale_only_past_each_limit(spark, sources):
     report = jobs.source_freshness(spark, sources(interface_polls=[poll("00:00")]), as_of=verdicts)
     assert by_key(report.where("source_name = 'interface_polls'"), "as_of", "status") == verdicts
     assert {row.status for row in report.where("latest_ts IS NULL").collect()} == {"error"}
+
+
+def test_every_region_gets_every_period_and_facts_outside_the_spine_drop_out(spark, sources):
+    folder = sources(
+        sites=[{"site_code": "A", "region": "north"}],
+        devices=[device(1, site_code="A"), device(2)],
+        interfaces=[interface(1)],
+        interface_polls=[poll("09:30", 40, in_errors=1, out_errors=2)],
+        incidents=[
+            incident("first hour", "2019-03-31 09:00", resolved_ts=at("2019-03-31 09:30")),
+            incident("just before", "2019-03-31 08:59:59"),
+            incident("undated", None),
+        ],
+    )
+    rows = jobs.gap_filled_metrics(spark, folder, grains=["month"]).collect()
+    assert len(rows) == len({row[:3] for row in rows}) == 2 * 62
+    assert {str(row.period_start): row[2:] for row in rows if row[3:] != (0, *[None] * 4)} == {
+        "2019-03-01": ("north", 1, 30, 0, None, None),
+        "2024-03-01": ("north", 0, None, None, 40, 3),
+    }

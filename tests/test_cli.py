@@ -9,14 +9,23 @@ import pytest
 from netweft import jobs
 from netweft.cli import main
 from netweft.sources.raw import RawSources
-from tests.support import assert_same_rows, at, clean_network, poll, write_records, write_sources
+from tests.support import (
+    assert_same_rows,
+    at,
+    clean_network,
+    event,
+    incident,
+    poll,
+    write_records,
+    write_sources,
+)
 
 
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     sources = write_sources(tmp_path_factory.mktemp("sources"), **clean_network())
     options = ["--sources", sources, "--warehouse", str(tmp_path_factory.mktemp("warehouse"))]
-    assert main(["build", *options]) == 0
+    assert main(["build", *options, "--as-of", "2024-04-01"]) == 0
     return options
 
 
@@ -32,7 +41,7 @@ def result_of(spark, tmp_path):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert list(listed) == jobs.__all__ and all(listed.values())
+    assert list(listed) == list(jobs.JOBS) and all(listed.values())
 
 
 def test_metrics_of_several_marts_are_reported_together(folders, result_of):
@@ -41,6 +50,17 @@ def test_metrics_of_several_marts_are_reported_together(folders, result_of):
     assert rows == [("month", at("2024-03-01"), "north", 10, 1)]
 
 
+@pytest.mark.parametrize(
+    "options",
+    [[], ["--by", "match_method"], ["--by", "vendor", "--where", "incident_severity = 'S1'"]],
+)
+def test_silent_periods_come_from_the_stored_spine(spark, folders, result_of, options):
+    request = ["incident_count", "--grain", "year", "--fill-gaps", *options]
+    rows = result_of("metrics", *request, *folders[2:])
+    counts = sorted((row.period_start.year, row.incident_count) for row in rows)
+    assert counts == [(year, int(year == 2024)) for year in range(2019, 2025)]
+
+
 def test_sql_sees_views_and_stored_tables(folders, result_of):
     query = "SELECT match_method, site_region FROM ci_resolved JOIN dim_device USING (device_id)"
     assert result_of("sql", query, *folders) == [("exact", "north")]
@@ -75,7 +95,27 @@ def test_landed_polls_reach_every_table_that_depends_on_them(spark, folders, tmp
     places = [str(landed), *folders[:2], "--warehouse", str(live)]
     assert main(["stream", "interface_polls", *places]) == 0
     tables = [path for path in live.iterdir() if not path.name.startswith("_")]
-    assert [spark.read.parquet(str(table)).count() for table in tables] == [1, 1, 1, 1]
+    assert [spark.read.parquet(str(table)).count() for table in tables] == [1] * 5
+
+
+def test_landed_tickets_and_syslog_add_to_what_the_sources_hold(spark, folders, tmp_path):
+    update = incident("INC2", update_id=1, received_ts=at("12:00"))
+    landed = {
+        "incident_updates": update,
+        "incidents": incident("INC3"),
+        "syslog_events": event(2, "09:45"),
+    }
+    for source, record in landed.items():
+        write_records(tmp_path / f"{source}/first.parquet", source, [record])
+
+    def stream(source, table, *more):
+        places = [str(tmp_path / source), *folders[:2], "--warehouse", str(tmp_path / "live")]
+        assert main(["stream", source, *places, *more]) == 0
+        return sorted(row[0] for row in spark.read.parquet(f"{tmp_path}/live/{table}").collect())
+
+    assert stream("incident_updates", "incident_telemetry_correlation") == ["INC1", "INC2"]
+    joined = ["--incidents", str(tmp_path / "incidents")]
+    assert stream("syslog_events", "incident_critical_events", *joined) == ["INC3"]
 
 
 def test_a_wrong_request_is_explained(folders, tmp_path, capsys):

@@ -6,11 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from netweft import jobs
+from netweft.jobs import JOBS
 from netweft.plain_sql import stated_in_sql
 from tests.support import assert_matches_sql
 
-STATED_JOBS = [name for name in jobs.__all__ if name in stated_in_sql()]
+STATED_JOBS = [name for name in JOBS if name in stated_in_sql()]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def comparisons(request, spark, sample_dir, odd_dir):
         if tables == "odd":
             # Without automatic broadcasts, the small odd tables get the plans of large ones.
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert_matches_sql(getattr(jobs, name)(session, folders[tables]), name, folders[tables])
+        assert_matches_sql(JOBS[name](session, folders[tables]), name, folders[tables])
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -43,12 +43,13 @@ def test_job_matches_its_sql(comparisons, name, tables):
 
 
 def test_only_estimates_and_learned_models_go_without_sql():
-    assert set(jobs.__all__) - set(STATED_JOBS) == {
+    assert set(JOBS) - set(STATED_JOBS) == {
         "approx_distinct_alerting_devices",
         "approx_latency_percentiles",
         "approx_noisy_syslog_sources",
         "incident_risk_model",
         "interface_load_clusters",
+        "relay_message_templates",
         "root_cause_classifier",
         "syslog_template_mining",
     }
