@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its file system spelled out."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
