@@ -87,28 +87,29 @@ def append_csv_folder(
     Files are known by name, and must be complete when they land. A load first claims its files in
     the feed's ledger and then appends them, so one that stops midway is finished by the next.
     """
-    with scratch_scope(warehouse.spark):
-        lines = csv_files.read_lines(warehouse.spark, folder, feed.prefix)
-        token, now = uuid.uuid4().hex, loaded_at or utc_now()
-        ledger = warehouse.table(feed.ledger)
-        ledger.create_if_missing(lambda: _claims(lines.limit(0), 0, token, now))
-
-        def take(token: str, claimed_at: datetime) -> None:
-            claimed = ledger.read().where(F.col("token") == token)
-            own_lines = lines.join(claimed, "file_name", "left_semi")
-            records, rejected = _split_lines(own_lines, feed, claimed_at)
-            warehouse.table(feed.quarantine).append_once(rejected, token)
-            warehouse.table(feed.table).append_once(records, token)
-
-        table, last = warehouse.table(feed.table), ledger.read().orderBy(F.desc("load_no")).first()
+    spark, token, now = warehouse.spark, uuid.uuid4().hex, loaded_at or utc_now()
+    table, ledger = warehouse.table(feed.table), warehouse.table(feed.ledger)
+    landed = csv_files.file_names(spark, folder, feed.prefix)
+    ledger.create_if_missing(lambda: _claims(landed.limit(0), 0, token, now))
+
+    def take(token: str, claimed_at: datetime) -> None:
+        # These are some of the names that Spark holds anyway when it lists the folder.
+        names = [row.file_name for row in ledger.read().where(F.col("token") == token).collect()]
+        lines = csv_files.read_lines(spark, folder, only=names)
+        records, rejected = _split_lines(lines, feed, claimed_at)
+        warehouse.table(feed.quarantine).append_once(rejected, token)
+        table.append_once(records, token)
+
+    with scratch_scope(spark):
+        last = ledger.read().orderBy(F.desc("load_no")).first()
         if last and last.token and not table.has_appended(last.token):
             take(last.token, last.loaded_ts)
-        untaken = lines.join(ledger.read(), "file_name", "left_anti")
+        untaken = landed.join(ledger.read(), "file_name", "left_anti")
         claims = materialize(_claims(untaken, last.load_no + 1 if last else 1, token, now))
         if not (claims.isEmpty() and table.exists()):
             ledger.merge(claims)
             take(token, now)
-        return table
+    return table
 
 
 def csv_ingest_polls(

@@ -8,6 +8,7 @@ read as splittable text, so a large one is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -64,25 +65,31 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) ->
     )
 
 
-def read_lines(spark: SparkSession, folder: str, name_prefix: str = "") -> DataFrame:
+def file_names(spark: SparkSession, folder: str, name_prefix: str = "") -> DataFrame:
+    """The `file_name` of each file that `read_lines` would read, without opening any."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return _open_files(spark, folder, name_prefix, "binaryFile", listing).select("file_name")
+
+
+def read_lines(
+    spark: SparkSession, folder: str, name_prefix: str = "", only: Sequence[str] | None = None
+) -> DataFrame:
     """The non-empty data lines of a folder's files, as `file_name`, `header` and `line_text`.
 
     The folder holds plain files, or the subfolders that `write_files` makes. Lines end at a line
-    feed, with or without a carriage return before it.
+    feed, with or without a carriage return before it. With `only`, no other file is opened.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if SharedPath(spark, f"{folder}/file_name=*").matches_any():
-        text, name = reader.schema("value string, file_name string").text(folder), "file_name"
-    else:
-        text, name = reader.text(folder), "_metadata.file_name"
+    text = _open_files(spark, folder, name_prefix, "text", "value string")
+    if only is not None:
+        text = text.where(F.col("file_name").isin(list(only)))
     line = F.col("value")
     ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = text.select(
-        F.col(name).alias("file_name"),
+        "file_name",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         ended.alias("line_text"),
-    ).where(F.col("file_name").startswith(name_prefix))
+    )
 
     # A task reads its block from the top, so the lowest id in a file's first block is the header.
     headers = materialize(
@@ -130,3 +137,12 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     # filter, once for every field that the filter mentions.
     split = lines.withColumn("_fields", F.explode(F.array(fields)))
     return split.withColumns({"record": record, "fault": fault}).drop("_fields")
+
+
+def _open_files(spark: SparkSession, folder: str, prefix: str, form: str, schema: str) -> DataFrame:
+    reader = spark.read.format(form).option("lineSep", "\n")
+    if SharedPath(spark, f"{folder}/file_name=*").matches_any():
+        files = reader.schema(f"{schema}, file_name string").load(folder)
+    else:
+        files = reader.load(folder).withColumn("file_name", F.col("_metadata.file_name"))
+    return files.where(F.col("file_name").startswith(prefix))
