@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,12 +28,14 @@ _SURROUNDING_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-_SURROUNDING_WORDS = set(
+_OTHER_VOICES = set(
+    "comment comments discussion disqus recommended related replies reply respond responses".split()
+)
+_SURROUNDING_WORDS = _OTHER_VOICES | set(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer "
-    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "consent cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
 _ARTICLE_TAGS = {"article", "main"}
@@ -43,6 +45,11 @@ _GROUPING_TAGS = set("blockquote dl figure header hgroup ol table ul".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# How a thread of reader comments is headed in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses|kommentare|commentaires|comentarios)( \(\d+\))?",
+    re.I,
+)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 _SIBLING_SHARE = 0.2
@@ -84,7 +91,7 @@ def main_text(html: str) -> str:
 class _ScoredTree:
     def __init__(self, page: Page) -> None:
         self.elements = page.elements
-        self.paragraphs = list(_paragraphs(page, _surroundings(page.elements)))
+        self.paragraphs = list(_paragraphs(page, _surroundings(page)))
         self.chars = dict.fromkeys(page.elements, 0)
         self.link_chars, self.points = self.chars.copy(), self.chars.copy()
         for holder, text, link_chars in self.paragraphs:
@@ -148,19 +155,18 @@ class _ScoredTree:
         return listing and self.link_density(element) > _MOSTLY_LINKS
 
 
-def _surroundings(elements: list[Element]) -> set[Element]:
+def _surroundings(page: Page) -> set[Element]:
     """The elements that are declared to be no part of an article, and all inside them."""
-    around_article = set()
-    for element in reversed(elements[1:]):
-        if element.tag in ("main", "h1") or element in around_article:
-            around_article.add(element.parent)
-    found, in_article = set(), set()
-    for element in elements[1:]:
+    around_main = _around(page, "main") | _around(page, "h1") & _around(page, "p")
+    around_article = _around(page, "article")
+    found, in_article = _threads(page) - around_main, set()
+    for element in page.elements[1:]:
         words, attributes = _name_words(element), element.attributes
         if _is_article(element) or words & _ARTICLE_WORDS or element.parent in in_article:
             in_article.add(element)
         # Forms and class names also wrap whole layouts, which must not take the article with them.
         suspect = element.tag == "form" or words & _SURROUNDING_WORDS
+        wraps = element in around_main or element in around_article and not words & _OTHER_VOICES
         if (
             element.parent in found
             or element.tag in _SURROUNDING_TAGS
@@ -169,12 +175,34 @@ def _surroundings(elements: list[Element]) -> set[Element]:
             or attributes.get("aria-hidden") == "true"
             or _INVISIBLE.search(attributes.get("style", ""))
             or ((element.tag == "header" or "header" in words) and element not in in_article)
-            or (suspect and element not in around_article and element.tag != "main")
+            or (suspect and not wraps)
         ):
             found.add(element)
     return found
 
 
+def _around(page: Page, tag: str) -> set[Element]:
+    """The elements that are or contain one with this tag."""
+    found = set()
+    for element in reversed(page.elements[1:]):
+        if element.tag == tag or element in found:
+            found |= {element, element.parent}
+    return found
+
+
+def _threads(page: Page) -> set[Element]:
+    """The sections that open with a heading like "3 comments"."""
+    first_children = {child for above, child in pairwise(page.elements) if child.parent is above}
+    return {
+        block.holder.parent
+        for block in page.blocks
+        if block.holder.tag in HEADINGS
+        and block.holder in first_children
+        and block.holder.parent.tag in ("div", "section")
+        and _THREAD_HEADING.fullmatch("".join(text for text, _ in block.fragments).strip())
+    }
+
+
 def _paragraphs(page: Page, ignored: set[Element]) -> Iterator[_Paragraph]:
     linked = set()
     for element in page.elements:

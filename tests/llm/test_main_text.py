@@ -29,6 +29,9 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, to read</a>' for
         "</article>",
         f'<form><div class="layout has-sidebar"><main>{STORY}</main><aside>{OTHER}</aside>'
         "</div></form>",
+        f"<div>{STORY}</div><section><h2>20 Comments</h2><article>{OTHER * 20}</article></section>",
+        f'<div class="masthead"><h1>Site</h1></div>{STORY}',
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article><div id="side">{OTHER}</div>',
         f'<div class="cookie-notice">{OTHER}</div><p hidden>x</p><div>{STORY}</div>',
         f'<div class="part"><p>{FIRST}</div><div class="part"><p>Short.<p>{SECOND}</div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br>Short.<br><br>{SECOND}</table>",
