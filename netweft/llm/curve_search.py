@@ -26,7 +26,7 @@ from netweft.llm.cosine import (
     top_matches,
     usable_vectors,
 )
-from netweft.llm.hashing import bucket
+from netweft.llm.hashing import bucket, sample_rows
 from netweft.llm.hilbert import Curves
 from netweft.llm.runtime import settle, ship_library
 from netweft.operators.joins import join_lookup
@@ -96,7 +96,7 @@ def nearest_neighbours(
 
 
 def _sample(rows: DataFrame, size: int, dimension: int) -> Vectors:
-    chosen = rows.orderBy(F.xxhash64("id")).limit(size).collect()
+    chosen = sample_rows(rows, "id", size).collect()
     return Vectors.of(pa.Table.from_pylist([row.asDict() for row in chosen]), dimension)
 
 

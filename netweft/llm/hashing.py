@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
@@ -17,3 +17,12 @@ def uniform(*keys: Column | str) -> Column:
 def bucket(count: Column | int, *keys: Column | str) -> Column:
     """One of `count` equally likely numbers from 0, fixed by `keys`."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows: those whose `key` hashes lowest.
+
+    Most others are filtered out first, so that not every task sends `size` rows to be ranked.
+    """
+    generous_share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(uniform(key) < generous_share).orderBy(uniform(key)).limit(size)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netweft.llm.hashing import sample_rows
 from netweft.llm.runtime import settle
 from netweft.llm.words import texts_of
 from netweft.operators.joins import MAX_BROADCAST_ROWS
@@ -25,16 +26,14 @@ def labelled_sample(
     """
     if not 0 < max_rows <= MAX_BROADCAST_ROWS:
         raise ValueError(f"a training sample has from 1 to {MAX_BROADCAST_ROWS} rows")
-    chosen = (
+    known = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(max_rows)
     )
     return settle(
         texts_of(documents)
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(sample_rows(known, "doc_id", max_rows)), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from netweft.sources.scratch import materialize, process_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -21,15 +23,11 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive has been shipped by `--py-files` already.
     """
     context = spark.sparkContext
-    archive = process_folder(spark) / f"{_PACKAGE.name}-{context.applicationId}.zip"
-    if not _PACKAGE.is_dir() or archive.exists():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as files:
-        for module in _PACKAGE.rglob("*.py"):
-            files.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    archive.create_bytes(content.getvalue())
-    context.addPyFile(str(archive))
+    with _shipping:
+        archive = process_folder(spark) / f"{_PACKAGE.name}-{context.applicationId}.zip"
+        if _PACKAGE.is_dir() and not archive.exists():
+            archive.create_bytes(_zipped_library())
+            context.addPyFile(archive.uri())
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -39,3 +37,11 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with session_options(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
+
+
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as files:
+        for module in _PACKAGE.rglob("*.py"):
+            files.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
