@@ -15,7 +15,7 @@ from netweft.functions.times import timestamp
 from netweft.operators.intervals import join_interval_totals
 from netweft.operators.lookback import Events, Windows
 from netweft.operators.measures import Measures, combined, highest, lowest, tally, total
-from netweft.plans.resolution.resolver import match_devices
+from netweft.plans.resolution.resolver import with_device
 from netweft.plans.staging.models import Staged
 from netweft.plans.telemetry.rollup import poll_errors, poll_failed
 from netweft.plans.tickets.change_windows import by_device_name, change_windows
@@ -58,10 +58,10 @@ def severe_incidents(
     """
     severe = staged.incidents.where(F.col("incident_severity").isin(*settings.severities))
     if resolved is None:
-        matches = match_devices(severe, staged.devices)
+        matched = with_device(severe, staged.devices)
     else:
-        matches = resolved.where("is_resolved").drop("opened_ts", "cmdb_ci_raw")
-    return materialize(severe.join(matches, "incident_number").select(*_INCIDENT_COLUMNS))
+        matched = severe.join(resolved.drop("opened_ts", "cmdb_ci_raw"), "incident_number")
+    return materialize(matched.where(F.col("device_id").isNotNull()).select(*_INCIDENT_COLUMNS))
 
 
 def prior_windows(incidents: DataFrame, settings: Settings) -> Windows:

@@ -133,4 +133,4 @@ def ambiguous_hostnames(spark: SparkSession, source_dir: str) -> DataFrame:
 def _resolve_items(items: DataFrame, devices: DataFrame) -> DataFrame:
     """Resolve distinct configuration items, which come without a description."""
     tickets = materialize(items).withColumn("short_description", F.lit(None).cast("string"))
-    return with_device(tickets, devices, key="cmdb_ci_clean")
+    return with_device(tickets, devices)

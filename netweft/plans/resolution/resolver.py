@@ -33,7 +33,8 @@ def tier_of(method: str) -> int:
 
 def method_of(tier: Column) -> Column:
     """A rank's rule, or `UNRESOLVED` for null."""
-    return F.coalesce(F.element_at(F.lit(list(MATCH_METHODS)), tier), F.lit(UNRESOLVED))
+    named = F.element_at(F.lit(list(MATCH_METHODS)), tier)
+    return F.when(tier.isNotNull(), named).otherwise(UNRESOLVED)
 
 
 def propose_devices(
@@ -61,35 +62,35 @@ def best_proposal(among: Column | None = None) -> Column:
     return F.min(proposal if among is None else F.when(among, proposal))
 
 
-def match_devices(
-    tickets: DataFrame, devices: DataFrame, key: str = "incident_number", within: Sequence[str] = ()
-) -> DataFrame:
-    """The (`key`, `device_id`, `match_method`) of each ticket that some rule matches.
+def match_devices(incidents: DataFrame, devices: DataFrame) -> DataFrame:
+    """The number, `device_id` and `match_method` of each incident that some rule matches."""
+    matched = with_device(incidents, devices).where(F.col("device_id").isNotNull())
+    return matched.select("incident_number", "device_id", "match_method")
 
-    Searching inside texts costs the most, so it is done only for the tickets that the first three
-    rules leave open, and once for each distinct text.
-    """
-    carried, text, best = [key, *within], [*within, "tier", "text"], best_proposal().alias("best")
-    direct = _look_up(_whole_values(tickets, carried), devices, within).groupBy(key).agg(best)
-    left_open = _searched_texts(tickets, carried).join(direct, key, "left").where("best is null")
-    distinct = left_open.select(text).distinct().withColumn("whole_text", F.col("text"))
-    found = (
-        _look_up(_inner_names(distinct, devices), devices, within)
-        .withColumnRenamed("whole_text", "text")
-        .groupBy(text)
-        .agg(best)
-    )
-    winners = direct.union(join_lookup(left_open.drop("best"), found, text).select(key, "best"))
-    method = method_of(F.col("best.tier")).alias("match_method")
-    return winners.select(key, "best.device_id", method)
 
+def with_device(tickets: DataFrame, devices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every ticket with its `device_id` and `match_method`, the unresolved ones included.
 
-def with_device(
-    tickets: DataFrame, devices: DataFrame, key: str = "incident_number", within: Sequence[str] = ()
-) -> DataFrame:
-    """Every ticket with its `device_id` and `match_method`, the unresolved ones included."""
-    matched = tickets.join(match_devices(tickets, devices, key, within), key, "left")
-    return matched.fillna({"match_method": UNRESOLVED})
+    Each distinct wording is resolved once. Searching inside it costs the most, and is done only if
+    the first three rules leave it open.
+    """
+    description = F.when(~has_text("cmdb_ci_clean"), F.col("short_description"))
+    wording = F.struct(*within, "cmdb_ci_clean", description.alias("short_description"))
+    worded, carried = tickets.withColumn("_wording", wording), ["_wording", *within]
+
+    def winners(wanted: DataFrame, how: str) -> DataFrame:
+        best = best_proposal(F.col("device_id").isNotNull()).alias("_best")
+        return _look_up(wanted, devices, within, how=how).groupBy("_wording").agg(best)
+
+    wordings = worded.select("_wording").distinct().select("_wording", "_wording.*")
+    direct = winners(_whole_values(wordings, carried), "left")
+    left_open = direct.where(F.col("_best").isNull()).select("_wording", "_wording.*")
+    inner = winners(_inner_names(_searched_texts(left_open, carried), devices), "inner")
+    return join_lookup(worded, direct.dropna().union(inner), ["_wording"], "left").select(
+        *tickets.drop("device_id", "match_method").columns,
+        "_best.device_id",
+        method_of(F.col("_best.tier")).alias("match_method"),
+    )
 
 
 def resolve_incidents(incidents: DataFrame, devices: DataFrame) -> DataFrame:
@@ -141,7 +142,11 @@ def _inner_names(texts: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def _look_up(
-    wanted: DataFrame, devices: DataFrame, within: Sequence[str], every_namesake: bool = False
+    wanted: DataFrame,
+    devices: DataFrame,
+    within: Sequence[str],
+    every_namesake: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
     lookup_on = [*within, "field", "value"]
     index = devices.withColumn("asset_tag", F.col("device_id")).unpivot(
@@ -149,4 +154,4 @@ def _look_up(
     )
     if not every_namesake:
         index = index.groupBy(*lookup_on).agg(F.min("device_id").alias("device_id"))
-    return join_lookup(wanted, index, lookup_on)
+    return join_lookup(wanted, index, lookup_on, how)
