@@ -15,6 +15,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small table with many folders is written faster by several tasks than by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column makes wide plans slow to assemble.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Refreshes and micro-batches run the same stages again and again, so keep their compiled code.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # What Spark calls the partition of rows whose partition column is null.
@@ -48,6 +50,23 @@ class SharedPath:
         pairs = (name.partition("=") for name in self.child_names())
         return [value for name, _, value in pairs if name == column and value != NULL_PARTITION]
 
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the last data file here by name, from its footer; None without a file."""
+        parquet, hadoop = self.spark._jvm.org.apache.parquet.hadoop, self._system.getConf()
+        for entry in reversed(self._system.globStatus(self._path) or []):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")) or name.endswith(NULL_PARTITION):
+                continue
+            if entry.isDirectory():
+                if columns := SharedPath(self.spark, f"{entry.getPath()}/*").parquet_columns():
+                    return columns
+            elif entry.getLen():
+                file = parquet.util.HadoopInputFile.fromStatus(entry, hadoop)
+                with closing(parquet.ParquetFileReader.open(file)) as reader:
+                    fields = reader.getFileMetaData().getSchema().getFields()
+                return [fields.get(at).getName() for at in range(fields.size())]
+        return None
+
     def move_data_files(self, target: SharedPath) -> None:
         """Move the Parquet files below this folder to the same places below `target`."""
         target.make_folder()

@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,14 +119,9 @@ class RawSources:
         return self._opened[name]
 
     def _read_files(self, name: str, folder: str) -> DataFrame:
-        """Columns are verified on the newest day, where a change upstream shows first."""
-        for sample in [*reversed(self._day_folders(name)), self._path(name)]:
-            try:
-                _require_columns(name, self.spark.read.parquet(sample))
-                break
-            except AnalysisException as problem:
-                if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
+        """Columns are verified on the last file, which in daily folders is of the newest day."""
+        if columns := SharedPath(self.spark, folder).parquet_columns():
+            _require_columns(name, columns)
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(folder)
 
     def _day_folders(self, name: str) -> list[str]:
@@ -141,8 +135,8 @@ class RawSources:
         return f"{self.location}/{name}.parquet"
 
 
-def _require_columns(name: str, table: DataFrame) -> None:
-    found = {column.lower() for column in table.columns}
+def _require_columns(name: str, columns: Sequence[str]) -> None:
+    found = {column.lower() for column in columns}
     missing = [column for column in SCHEMAS[name] if column not in found]
     if missing:
         raise MissingColumnError(f"source {name} lacks column {', '.join(missing)}")
@@ -150,7 +144,7 @@ def _require_columns(name: str, table: DataFrame) -> None:
 
 def _with_declared_types(name: str, table: DataFrame) -> DataFrame:
     """Cast the columns that have another type. Instants are read on the UTC clock."""
-    _require_columns(name, table)
+    _require_columns(name, table.columns)
     found = {column.lower(): data_type for column, data_type in table.dtypes}
     casts = {
         column: (from_instant if found[column] == "timestamp" else F.col)(column).cast(data_type)
