@@ -56,7 +56,8 @@ class TableSpec:
     rows_move: bool = False
 
     def with_grain(self, grain: str) -> TableSpec:
-        if grain not in _CLUSTER_GRAINS or self.grain != "month" == grain:
+        """The same table in other folders. Only a monthly table can be kept by month."""
+        if grain not in ("hour", "day", self.grain):
             raise ValueError(f"{self.name} cannot be kept in folders of one {grain}")
         if grain == self.grain or self.partition_by is None:
             return self

@@ -85,8 +85,14 @@ def write_performance(
 ) -> DataStreamWriter:
     """In place of `write_hourly_rollup`, keep both the rollup and the performance table current.
 
-    Revised hours get the inventory as it is at their batch.
+    Revised hours get the inventory as it is at their batch. A missing performance table is first
+    made from the stored rollup, if there is one.
     """
+    rollup, start = warehouse.table(HOURLY_ROLLUP), Staged(raw)
+    if rollup.exists():
+        warehouse.table(PERFORMANCE).create_if_missing(
+            lambda: add_context(rollup.read(), start.interfaces, locate_devices(start))
+        )
 
     def revise(batch: DataFrame, token: str) -> None:
         staged = Staged(raw.reopened())

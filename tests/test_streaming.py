@@ -25,6 +25,7 @@ from tests.support import (
     device,
     event,
     incident,
+    interface,
     poll,
     write_records,
 )
@@ -198,6 +199,8 @@ def test_a_replay_does_not_depend_on_its_cuts_or_reruns(spark, odd_dir, warehous
 
 def test_a_rerun_of_a_replay_delivers_the_rows_added_since(spark, sources, warehouse_dir):
     for rows in ([poll("10:00")], [poll("10:00"), poll("10:00"), poll("09:00")]):
-        folder = sources(interface_polls=rows)
+        folder = sources(interface_polls=rows, interfaces=[interface(1)], devices=[device(1)])
         rollup = jobs.stream_hourly_rollup(spark, folder, warehouse_dir=warehouse_dir, deliveries=1)
-    assert by_key(rollup, "metric_hour", "poll_count") == {at("09:00"): 1, at("10:00"): 2}
+    performance = jobs.stream_interface_performance(spark, folder, warehouse_dir=warehouse_dir)
+    for table in (rollup, performance):
+        assert by_key(table, "metric_hour", "poll_count") == {at("09:00"): 1, at("10:00"): 2}
