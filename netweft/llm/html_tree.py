@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in _RAW_TEXT}
 
 
@@ -64,7 +66,7 @@ class Page:
         self._block: Block | None = None
         for text, closing, tag, attributes in _tokens(html):
             if text:
-                self._add_text(unescape(text))
+                self._add_text(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             if tag in _BLOCKS:
                 self._block = None
             if tag == "br":

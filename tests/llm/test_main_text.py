@@ -48,6 +48,7 @@ def test_only_the_article_is_kept(html):
 def test_references_inline_markup_and_white_space():
     html = "<p> a&amp;b &lt;i&gt; caf&#233;\n\t<b>un</b><a href=x>tied</a> 1 < 2 &amp;lt; </p>"
     assert main_text(html) == "a&b <i> café untied 1 < 2 &lt;"
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 
 
 def test_odd_pages(spark):
