@@ -24,5 +24,6 @@ def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
 
     Most others are filtered out first, so that not every task sends `size` rows to be ranked.
     """
-    generous_share = (2 * size + 100) / max(rows.count(), 1)
+    n_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    generous_share = (2 * size + 100) / max(n_keys, 1)
     return rows.where(uniform(key) < generous_share).orderBy(uniform(key)).limit(size)
