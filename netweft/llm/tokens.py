@@ -71,16 +71,23 @@ def token_pieces(
 
 
 class _Remembered(dict):
-    """The results of a function of words. When there are too many, it starts afresh."""
+    """The results of a function of words, up to a fixed number.
+
+    Common words come early, so a full memory is left as it is. Only after very many misses does it
+    start afresh, in case the language has changed.
+    """
+
+    __slots__ = ("_encode", "_misses")
 
     def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+        self._encode, self._misses = encode, 0
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
+        self._misses += 1
+        if self._misses % (16 * _REMEMBERED_WORDS) == 0:
             self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
@@ -97,22 +104,19 @@ def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
         encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return _as_bytes(encoding.ids)
 
-    def encode_part(part: bytes) -> bytes:
-        if not part.isalpha():
-            return encode(part)
-        # Lower-case ASCII letters are already normalized and split, which is most of the work.
-        return _as_bytes([token.id for token in model.tokenize(part.decode())])
-
     def encode_word(word: bytes) -> bytes:
-        letters = word.rstrip(_WORD_ENDINGS)
-        if not letters.decode(errors="replace").isalpha():
-            return encode(word)
-        return parts[letters.lower()] + parts[word[len(letters) :]]
+        if word.isalpha() and word.islower():
+            # Lower-case ASCII letters are already normalized and split, which is most of the work.
+            return _as_bytes([token.id for token in model.tokenize(word.decode())])
+        letters = word.rstrip(_WORD_ENDINGS).lower()
+        if letters != word and letters.decode(errors="replace").isalpha():
+            return words[letters] + words[word[len(letters) :]]
+        return encode(word)
 
     def encode_by_words(text: bytes) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))
 
-    parts, words = _Remembered(encode_part), _Remembered(encode_word)
+    words = _Remembered(encode_word)
     return encode_by_words if word_level else encode
 
 
