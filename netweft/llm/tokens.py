@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,12 @@ from netweft.sources.files import SharedPath
 ID_BYTES = 4
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 40
+_IDLE_SECONDS = 20
 _WORD_ENDINGS = b".,:;!?#$%&*)\""
 
+# In a worker, the countdown that began when its last tokenizing task ended.
+_countdowns: list[Timer] = []
+
 
 def token_pieces(
     documents: DataFrame,
@@ -46,6 +52,8 @@ def token_pieces(
     ending, step = _as_bytes([end_id]), max_length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while _countdowns:
+            _countdowns.pop().cancel()
         encode = _encoder(definition.value, word_level)
         for batch in text_slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
@@ -60,6 +68,7 @@ def token_pieces(
                     "token_ids": [encoded[row][at : at + step] for row, at in places],
                 }
             )
+        _release_encoder_when_idle()
 
     return texts_of(documents).mapInArrow(cut, "doc_id long, piece int, token_ids binary").select(
         "doc_id",
@@ -120,5 +129,18 @@ def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
     return encode_by_words if word_level else encode
 
 
+def _release_encoder_when_idle() -> None:
+    """Workers outlive the job, and later jobs need the memory that the encoder holds."""
+
+    def release() -> None:
+        _encoder.cache_clear()
+        gc.collect()
+
+    countdown = Timer(_IDLE_SECONDS, release)
+    countdown.daemon = True
+    countdown.start()
+    _countdowns.append(countdown)
+
+
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
