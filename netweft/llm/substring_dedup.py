@@ -30,7 +30,7 @@ _SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = 50, *, hot_anchor_count: int = 100_000
+    documents: DataFrame, min_length: int = 50, *, hot_anchor_count: int = 100_000, waves: int = 2
 ) -> DataFrame:
     """Add `removed_spans`, the maximal byte ranges that repeat, and `kept_bytes`, all the others.
 
@@ -39,13 +39,17 @@ def remove_repeats(
     a row with a null id takes no part and keeps its text, and repeated rows get the same result.
     All columns are kept; ones with the two new names are replaced.
 
-    `hot_anchor_count` bounds the passages of one anchor in a task, and does not affect the result.
+    `hot_anchor_count` bounds the passages of one anchor in a task. Anchors are searched in `waves`,
+    of which only one is in shuffle files at a time. Neither affects the result.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
+    if min(min_length, waves) < 1:
+        raise ValueError("min_length and waves must be at least 1")
     anchoring = Anchoring(min_length, min_length * 9 // 20 + 1)
     found = _shared_passages(documents, anchoring, hot_anchor_count)
-    spans = [found.where(F.col("hot").isNull()), _search(found.where("not hot"), anchoring)]
+    spans = [found.where(F.col("hot").isNull())]
+    for wave in range(waves):
+        in_wave = ~F.col("hot") & (F.pmod("anchor", F.lit(waves)) == wave)
+        spans.append(settle(_search(found.where(in_wave), anchoring)))
     if not found.where("hot").isEmpty():
         spans.append(_search_hot(found.where("hot"), min_length))
     by_document = settle(
@@ -67,7 +71,8 @@ def kept_text(kept_bytes: Column) -> Column:
 
     @F.arrow_udf("string")
     def decoded(contents: pa.Array) -> pa.Array:
-        return pa.array([kept.decode(errors="ignore") for kept in contents.to_pylist()], pa.string())
+        texts = [kept.decode(errors="ignore") for kept in contents.to_pylist()]
+        return pa.array(texts, pa.string())
 
     return decoded(kept_bytes)
 
