@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from netweft.llm.arrays import run_starts
 from netweft.llm.census import Census, map_with_census
 from netweft.llm.hashing import bucket
-from netweft.llm.runtime import settle
+from netweft.llm.runtime import keeps_only_result, settle
 from netweft.llm.signature_tree import Tile, link_summary
 from netweft.llm.words import split_words, texts_of, window_hashes
 from netweft.operators.graphs import connected_components
@@ -46,6 +46,7 @@ _SET_FIELDS = pa.schema(
 )
 
 
+@keeps_only_result
 def similar_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -102,7 +103,7 @@ def drop_near_duplicates(
     """The rows, with all their columns, whose `doc_id` is the least of its `similar_groups`."""
     groups = similar_groups(documents, shingle_words, threshold)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(settle(surplus), "doc_id", "left_anti")
+    return documents.join(surplus, "doc_id", "left_anti")
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from netweft.session import session_options
-from netweft.sources.scratch import materialize, process_folder
+from netweft.sources.scratch import materialize, process_folder, scratch_location, scratch_scope
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,6 +41,21 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result, and then remove the working files that led to it."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark = documents.sparkSession
+        location = scratch_location(spark)
+        with scratch_scope(spark), session_options(spark, _RELEASE_SHUFFLES):
+            result = operator(documents, *arguments, **options)
+            result.write.parquet(location)
+        return spark.read.schema(result.schema).parquet(location)
+
+    return run
+
+
 def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as files:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from netweft.llm.census import Census, map_with_census
 from netweft.llm.passages import Anchoring, Passages, fold_copies, merged_spans, repeated_spans
-from netweft.llm.runtime import settle
+from netweft.llm.runtime import keeps_only_result, settle
 from netweft.llm.words import texts_of
 from netweft.operators.joins import join_lookup, stack
 
@@ -44,20 +44,7 @@ def remove_repeats(
     """
     if min(min_length, waves) < 1:
         raise ValueError("min_length and waves must be at least 1")
-    anchoring = Anchoring(min_length, min_length * 9 // 20 + 1)
-    found = _shared_passages(documents, anchoring, hot_anchor_count)
-    spans = [found.where(F.col("hot").isNull())]
-    for wave in range(waves):
-        in_wave = ~F.col("hot") & (F.pmod("anchor", F.lit(waves)) == wave)
-        spans.append(settle(_search(found.where(in_wave), anchoring)))
-    if not found.where("hot").isEmpty():
-        spans.append(_search_hot(found.where("hot"), min_length))
-    by_document = settle(
-        stack(part.select(*_SPAN) for part in spans)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .select("doc_id", _merged(F.col("spans")).alias("removed_spans"))
-    )
+    by_document = _removed_spans(documents, min_length, hot_anchor_count, waves)
     return (
         documents.drop("removed_spans", "kept_bytes")
         .join(by_document, "doc_id", "left")
@@ -77,6 +64,25 @@ def kept_text(kept_bytes: Column) -> Column:
     return decoded(kept_bytes)
 
 
+@keeps_only_result
+def _removed_spans(documents: DataFrame, length: int, hot_count: int, waves: int) -> DataFrame:
+    # Anchors of just over half a window seldom repeat by chance, and still give long passages.
+    anchoring = Anchoring(length, length * 9 // 20 + 1)
+    found = _shared_passages(documents, anchoring, hot_count)
+    spans = [found.where(F.col("hot").isNull())]
+    for wave in range(waves):
+        in_wave = ~F.col("hot") & (F.pmod("anchor", F.lit(waves)) == wave)
+        spans.append(settle(_search(found.where(in_wave), anchoring)))
+    if not found.where("hot").isEmpty():
+        spans.append(_search_hot(found.where("hot"), length))
+    return (
+        stack(part.select(*_SPAN) for part in spans)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .select("doc_id", _merged(F.col("spans")).alias("removed_spans"))
+    )
+
+
 def _shared_passages(documents: DataFrame, anchoring: Anchoring, hot_count: int) -> DataFrame:
     """The passages whose anchor occurs again. Copies inside one block come as spans alone."""
 
