@@ -9,7 +9,6 @@ Hashes only decide where bytes are compared, so a collision never changes the re
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,23 +44,22 @@ def remove_repeats(
     if min(min_length, waves) < 1:
         raise ValueError("min_length and waves must be at least 1")
     by_document = _removed_spans(documents, min_length, hot_anchor_count, waves)
+    kept = _between(F.col("text"), F.col("removed_spans"))
     return (
         documents.drop("removed_spans", "kept_bytes")
         .join(by_document, "doc_id", "left")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS_TYPE)))
-        .withColumn("kept_bytes", _outside(F.col("text").cast("binary"), F.col("removed_spans")))
+        .withColumn("kept_bytes", F.array_join(kept, "").cast("binary"))
     )
 
 
-def kept_text(kept_bytes: Column) -> Column:
-    """The bytes as text, without the remains of characters that a removed span cut through."""
-
-    @F.arrow_udf("string")
-    def decoded(contents: pa.Array) -> pa.Array:
-        texts = [kept.decode(errors="ignore") for kept in contents.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return decoded(kept_bytes)
+def kept_text(text: Column, spans: Column) -> Column:
+    """The text outside its `removed_spans`, less the remains of characters that a span cut."""
+    whole = F.transform(
+        _between(text, spans),
+        lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")),
+    )
+    return F.when(F.size(spans) > 0, F.array_join(whole, "")).otherwise(text)
 
 
 @keeps_only_result
@@ -168,14 +166,15 @@ def _merged(spans: Column) -> Column:
     return merged(spans)
 
 
-def _outside(content: Column, spans: Column) -> Column:
-    def cut(text: bytes, removed: list[dict[str, int]]) -> bytes:
-        bounded = pairwise([{"end": 0}, *removed, {"start": len(text)}])
-        return b"".join(text[before["end"] : after["start"]] for before, after in bounded)
+def _between(text: Column, spans: Column) -> Column:
+    """The stretches of a text's bytes around the spans, as strings that need not be valid UTF-8."""
 
-    @F.arrow_udf("binary")
-    def outside(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = zip(texts, lists.to_pylist())
-        return pa.array([cut(text.as_py() or b"", removed) for text, removed in rows], pa.binary())
+    def stretches(content: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.octet_length(text))
+        return F.zip_with(
+            starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string")
+        )
 
-    return outside(content, spans)
+    # As the variable of a function the bytes are copied once, and not once for each span.
+    return F.transform(F.array(text.cast("binary")), stretches)[0]

@@ -75,7 +75,7 @@ def test_odd_documents_match_brute_force(spark, hot_anchor_count):
     table = documents(spark, [*rows, rows[5], (None, shared)], "start", "anchor", "kept_bytes")
 
     result = remove_repeats(table, hot_anchor_count=hot_anchor_count)
-    found = result.withColumn("left", kept_text(F.col("kept_bytes"))).collect()
+    found = result.withColumn("left", kept_text(F.col("text"), F.col("removed_spans"))).collect()
 
     expected = brute_force({doc_id: (text or "").encode() for doc_id, text in rows}, 50)
     expected[None] = [], shared.encode()
