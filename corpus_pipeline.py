@@ -34,7 +34,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = F.size("removed_spans") > 0
     return (
         remove_repeats(docs.select(*DOCUMENT_COLUMNS), min_length=50)
-        .withColumn("text", F.when(cut, kept_text(F.col("kept_bytes"))).otherwise(F.col("text")))
+        .withColumn("text", kept_text(F.col("text"), F.col("removed_spans")))
         .withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")))
         .select(*DOCUMENT_COLUMNS)
     )
