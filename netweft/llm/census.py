@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from netweft.llm.arrays import find_sorted, run_starts
 from netweft.llm.hashing import bucket
+from netweft.llm.memory import hand_back_memory
 from netweft.llm.runtime import settle, ship_library
 from netweft.llm.words import text_slices
 
@@ -84,7 +85,9 @@ def map_with_census(
     def informed(block: pa.Table, answers: pa.Table) -> pa.Table:
         _, buckets, residues, counts = _unpack(answers.sort_by("bucket"), np.int64)
         keys = buckets.astype(np.uint64) << np.uint64(_RESIDUE_BITS) | residues
-        return describe(list(text_slices(block.to_batches())), Census(keys, counts, dropped_bits))
+        rows = describe(list(text_slices(block.to_batches())), Census(keys, counts, dropped_bits))
+        hand_back_memory()
+        return rows
 
     by_block = texts.withColumn("block", bucket(n_blocks, "doc_id")).groupBy("block")
     tallies = by_block.applyInArrow(tally, _MESSAGE)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweft.llm.census import Census, map_with_census
+from netweft.llm.memory import hand_back_memory
 from netweft.llm.passages import Anchoring, Passages, fold_copies, merged_spans, repeated_spans
 from netweft.llm.runtime import keeps_only_result, settle
 from netweft.llm.words import texts_of
@@ -109,6 +110,7 @@ def _search(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
         for whole_anchors in _cut_between_anchors(batches):
             for spans in repeated_spans(whole_anchors, anchoring):
                 yield from spans.to_batches()
+        hand_back_memory()
 
     by_anchor = passages.drop("hot").repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(search, _SPAN_SCHEMA)

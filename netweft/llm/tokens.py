@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from netweft.llm.memory import hand_back_memory
 from netweft.llm.runtime import ship_library
 from netweft.llm.words import text_slices, texts_of
 from netweft.sources.files import SharedPath
@@ -135,7 +136,9 @@ def _release_encoder_when_idle() -> None:
     def release() -> None:
         _encoder.cache_clear()
         gc.collect()
+        hand_back_memory()
 
+    hand_back_memory()
     countdown = Timer(_IDLE_SECONDS, release)
     countdown.daemon = True
     countdown.start()
