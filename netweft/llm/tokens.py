@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from threading import Timer
@@ -55,7 +56,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while _countdowns:
             _countdowns.pop().cancel()
-        encode = _encoder(definition.value, word_level)
+        encode = load_encoder(definition.value, word_level)
         for batch in text_slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             encoded = [encode(text) + ending for text in texts]
@@ -103,7 +104,7 @@ class _Remembered(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
+def load_encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
     """A function from UTF-8 bytes to packed ids, which a worker keeps between tasks."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -119,7 +120,7 @@ def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
             # Lower-case ASCII letters are already normalized and split, which is most of the work.
             return _as_bytes([token.id for token in model.tokenize(word.decode())])
         letters = word.rstrip(_WORD_ENDINGS).lower()
-        if letters != word and letters.decode(errors="replace").isalpha():
+        if letters != word and _stays_letters(letters.decode(errors="replace")):
             return words[letters] + words[word[len(letters) :]]
         return encode(word)
 
@@ -130,11 +131,16 @@ def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
     return encode_by_words if word_level else encode
 
 
+def _stays_letters(word: str) -> bool:
+    """Normalizing splits a mark off some letters, which would join the punctuation after it."""
+    return word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 def _release_encoder_when_idle() -> None:
     """Workers outlive the job, and later jobs need the memory that the encoder holds."""
 
     def release() -> None:
-        _encoder.cache_clear()
+        load_encoder.cache_clear()
         gc.collect()
         hand_back_memory()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from itertools import combinations, pairwise
 from math import ceil
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from netweft.llm import jobs
 from netweft.llm.packing import assemble_sequences, fullest_subset, minimum_slack_bins, pack_pieces
-from netweft.llm.tokens import token_pieces
+from netweft.llm.tokens import load_encoder, token_pieces
 from tests.llm.corpus import documents, prose
 from tests.support import frame
 
@@ -25,6 +26,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer_file) -> list:
+    definition = Path(tokenizer_file).read_text()
+    return [load_encoder(definition, word_level) for word_level in (True, False)]
+
+
 def expected_pieces(tokenizer_file: str, rows, length: int) -> list[tuple[int, int, bytes]]:
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file), []
     for doc_id, text in rows:
@@ -48,6 +55,18 @@ def test_two_bins_suffice_where_best_fit_decreasing_needs_three():
     assert bins == [[2, 3, 5], [2, 4, 4]]
 
 
+@given(st.text("abenzAEßäéñœÿÉİΣ\N{COMBINING ACUTE ACCENT}'.,!%7 \n\xa0", max_size=40))
+def test_words_encoded_one_by_one_give_the_ids_of_their_text(encoders, text):
+    by_words, whole = encoders
+    assert by_words(text.encode()) == whole(text.encode())
+
+
+def test_letters_of_many_scripts_are_encoded_alike_before_punctuation(encoders):
+    by_words, whole = encoders
+    text = " ".join(f"{letter}. a{letter} {letter}b," for letter in map(chr, range(0x41, 0x1000)))
+    assert by_words(text.encode()) == whole(text.encode())
+
+
 @pytest.mark.parametrize("word_level", [True, False])
 def test_sequences_give_back_every_piece(spark, tokenizer_file, word_level):
     marks = "It's I'LL. J̌ İ ́e ΟΔΟΣ, Éa! a\xa0b a\x1fb 12.5% 語。😀 x<|endoftext|>y ..."
