@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import gc
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 from threading import Timer
 
 import pyarrow as pa
@@ -24,6 +26,9 @@ _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 40
 _IDLE_SECONDS = 20
 _WORD_ENDINGS = b".,:;!?#$%&*)\""
+# The lower-case letters of Western European languages beyond ASCII.
+_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
+_ACCENTED_WORD = re.compile(f"[a-z{_ACCENTED}]+")
 
 # In a worker, the countdown that began when its last tokenizing task ended.
 _countdowns: list[Timer] = []
@@ -109,26 +114,42 @@ def load_encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
 
     def encode(text: bytes) -> bytes:
         encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return _as_bytes(encoding.ids)
 
+    return _by_words(tokenizer, encode) if word_level else encode
+
+
+def _by_words(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
+    """A faster `encode` that remembers words.
+
+    A word of lower-case letters goes straight to the tokenizer's model. It needs neither
+    normalizing nor splitting, which are most of the work.
+    """
+    tokenize, normalize = tokenizer.model.tokenize, tokenizer.normalizer.normalize_str
+    spellings = {
+        ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
+        for letter in ascii_lowercase + _ACCENTED
+    }
+
     def encode_word(word: bytes) -> bytes:
         if word.isalpha() and word.islower():
-            # Lower-case ASCII letters are already normalized and split, which is most of the work.
-            return _as_bytes([token.id for token in model.tokenize(word.decode())])
+            return _as_bytes([token.id for token in tokenize(word.decode())])
         letters = word.rstrip(_WORD_ENDINGS).lower()
-        if letters != word and _stays_letters(letters.decode(errors="replace")):
+        decoded = letters.decode(errors="replace")
+        if letters != word and _stays_letters(decoded):
             return words[letters] + words[word[len(letters) :]]
+        if _ACCENTED_WORD.fullmatch(decoded):
+            return _as_bytes([token.id for token in tokenize(decoded.translate(spellings))])
         return encode(word)
 
     def encode_by_words(text: bytes) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))
 
     words = _Remembered(encode_word)
-    return encode_by_words if word_level else encode
+    return encode_by_words
 
 
 def _stays_letters(word: str) -> bool:
