@@ -100,10 +100,18 @@ def similar_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows, with all their columns, whose `doc_id` is the least of its `similar_groups`."""
-    groups = similar_groups(documents, shingle_words, threshold)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(surplus, "doc_id", "left_anti")
+    """One row, with all its columns, for each of the `similar_groups`: that with the least id.
+
+    A repeated row stays once. Rows without words or without an id are in no group, and all stay.
+    """
+    groups = similar_groups(documents, shingle_words, threshold).where(F.col("n_shingles") > 0)
+    leads = F.col("doc_id") == F.col("component_id")
+    kept = documents.join(groups.where(~leads), "doc_id", "left_anti")
+    repeated = groups.where(leads).groupBy("doc_id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,41 @@
-"""The stages in a row, on a small corpus with one planted case for each."""
+"""The stages in a row with one planted case for each, and one by one on odd rows."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from netweft.sources.scratch import materialize
 from tests.llm.corpus import labels, prose
 from tests.support import frame
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
+WORKING_NAMES = "block copy count document length piece rate removed_spans shuffle_key".split()
+NULL, EMPTY, LONG, ORIGINAL, COPY, NAMELESS = (
+    (1, None, None, None, None),
+    (2, "", "en", "a", 0),
+    (3, prose(3, 10_000), "en", "a", None),
+    (4, prose(4), "en", "b", 7),
+    (5, prose(4), None, "b", 7),
+    (None, prose(4), "en", None, 7),
+)
+ODD_ROWS = [NULL, NULL, EMPTY, LONG, ORIGINAL, ORIGINAL, COPY, NAMELESS]
+
+
+@pytest.fixture
+def apply_stage(spark, tmp_path):
+    """Runs one stage without usable labels, on rows whose extra columns have working names."""
+    labels(spark, "toxic", [(None, 1), (4, None)]).write.parquet(str(tmp_path / "labels.parquet"))
+
+    def apply(name: str, rows) -> list:
+        docs = frame(spark, COLUMNS, [(*row, "") for row in rows])
+        docs = docs.withColumns({column: F.lit("x") for column in WORKING_NAMES})
+        return dict(STAGES)[name](spark, docs, str(tmp_path)).collect()
+
+    return apply
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -38,3 +64,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert len(trimmed) == len(distinct)
     assert set(mixed) < set(trimmed) and len(mixed) > len(set(mixed))
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
+
+
+@pytest.mark.parametrize("name", dict(STAGES))
+def test_no_documents_give_no_rows(apply_stage, name):
+    assert apply_stage(name, []) == []
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("toxicity", ODD_ROWS),
+        ("near_duplicates", [NULL, NULL, EMPTY, LONG, ORIGINAL, NAMELESS]),
+        ("repeated_passages", [(5, "", None, "b", 0) if row is COPY else row for row in ODD_ROWS]),
+    ],
+)
+def test_filters_keep_what_they_should_of_odd_rows(apply_stage, name, expected):
+    assert Counter(apply_stage(name, ODD_ROWS)) == Counter(expected)
+
+
+def test_mixing_repeats_odd_rows_unchanged_and_their_repeats_alike(apply_stage):
+    copies = Counter(apply_stage("mixing", ODD_ROWS))
+    assert copies and set(copies) <= set(ODD_ROWS)
+    assert copies[NULL] % 2 == copies[ORIGINAL] % 2 == 0
+
+
+def test_packing_places_every_odd_row(apply_stage):
+    pieces = apply_stage("packing", ODD_ROWS)
+    first_pieces = [piece.doc_id for piece in pieces if piece.piece == 0]
+    assert Counter(first_pieces) == Counter(row[0] for row in ODD_ROWS)
+    assert {piece.length for piece in pieces if piece.doc_id in (1, 2)} == {1}
+    assert max(piece.offset + piece.length for piece in pieces) == 4096
