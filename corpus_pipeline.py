@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+Every stage ignores columns other than `DOCUMENT_COLUMNS`, accepts nulls in any of them, reads texts
+whole, and turns an empty table into an empty one. A repeated row is a near duplicate of itself, and
+the other stages treat each of its repeats alike.
 """
 
 from __future__ import annotations
