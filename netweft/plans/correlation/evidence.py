@@ -55,7 +55,16 @@ def telemetry_gap_reasons(
         ["device_id"],
         "left",
     )
-    opened, first_poll = F.col("opened_ts"), staged.polls.agg(F.min("metric_ts")).scalar()
+    # A whole lookback without readings follows the one that is wanted, so it is the last of its
+    # lookback-wide bucket and the other readings need not be searched.
+    bucket = bucket_start("metric_ts", settings.lookback).alias("bucket")
+    reading_ts = F.when(F.col("utilization_pct_out").isNotNull(), F.col("metric_ts"))
+    buckets = materialize(
+        staged.polls.groupBy("interface_id", bucket).agg(
+            F.min("metric_ts").alias("first_poll_ts"), F.max(reading_ts).alias("last_reading_ts")
+        )
+    )
+    opened, first_poll = F.col("opened_ts"), buckets.agg(F.min("first_poll_ts")).scalar()
     reason = (
         F.when(opened.isNull(), "no_opened_time")
         .when(F.col("is_monitored").isNull(), "no_monitored_interface")
@@ -69,12 +78,8 @@ def telemetry_gap_reasons(
         reason.alias("gap_reason"),
         (opened - F.lit(MICROSECOND)).alias("just_before"),
     )
-    # A whole lookback without readings follows the one that is wanted, so it is the last of its
-    # lookback-wide bucket and the other readings need not be searched.
     last_readings = (
-        staged.polls.where(F.col("utilization_pct_out").isNotNull())
-        .groupBy("interface_id", bucket_start("metric_ts", settings.lookback).alias("bucket"))
-        .agg(F.max("metric_ts").alias("last_reading_ts"))
+        buckets.where(F.col("last_reading_ts").isNotNull())
         .join(monitored, "interface_id")
         .groupBy("device_id", "bucket")
         .agg(F.max("last_reading_ts").alias("last_reading_ts"))

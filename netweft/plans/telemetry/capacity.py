@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netweft.functions.times import (
-    HOUR,
-    MICROSECOND,
-    bucket_start,
-    hours_between,
-    period_number,
-    truncate,
-)
+from netweft.functions.times import HOUR, MICROSECOND, bucket_start, hours_between, period_number
 from netweft.operators.intervals import Intervals, occupied_intervals
 from netweft.operators.joins import fits_broadcast, join_lookup
 from netweft.operators.measures import highest, tally
@@ -138,7 +131,7 @@ def utilization_anomalies(
         .rangeBetween(-baseline_hours, -1)
     )
     return (
-        _hourly_load(Staged.open(spark, source_dir))
+        _with_reading(_hourly_load(Staged.open(spark, source_dir)))
         .withColumns(
             {
                 "baseline_hours": F.count(load).over(baseline),
@@ -157,9 +150,9 @@ def utilization_forecast(
     spark: SparkSession, source_dir: str, *, horizon_hours: int = 24, min_hours: int = 24
 ) -> DataFrame:
     """Fit a least-squares line to each interface's hourly load and extend it past the last hour."""
-    staged = Staged.open(spark, source_dir)
-    last_hour = staged.polls.agg(truncate(F.max("metric_ts"), "hour")).scalar()
-    hourly = _hourly_load(staged).withColumn("hours_ahead", hours_between(last_hour, "metric_hour"))
+    hours = materialize(_hourly_load(Staged.open(spark, source_dir)))
+    last_hour = hours.agg(F.max("metric_hour")).scalar()
+    hourly = _with_reading(hours).withColumn("hours_ahead", hours_between(last_hour, "metric_hour"))
     lines = hourly.groupBy("interface_id").agg(
         F.count("*").alias("hours_used"),
         F.regr_intercept("avg_utilization_pct_out", "hours_ahead").alias("trend_now"),
@@ -183,27 +176,34 @@ def approx_latency_percentiles(
     """
     staged = Staged.open(spark, source_dir)
     group = ["site_region", "device_class", "metric_date"]
-    # Most interfaces are never polled, and without them the rest can usually be broadcast.
-    context = materialize(
-        staged.interfaces.join(staged.polls.select("interface_id").distinct(), "interface_id")
-        .join(locate_devices(staged), "device_id")
-        .select("interface_id", "site_region", "device_class")
-    )
-    if fits_broadcast(context):
-        context = F.broadcast(context)
     estimates = F.percentile_approx(
         "latency_ms_p95", list(_LATENCY_QUANTILES.values()), accuracy=round(1 / rank_error)
     )
     named = (F.col("estimates")[index].alias(name) for index, name in enumerate(_LATENCY_QUANTILES))
     return (
         staged.polls.where(F.col("latency_ms_p95").isNotNull())
-        .join(context, "interface_id")
+        .join(_interface_context(staged), "interface_id")
         .groupBy(*group)
         .agg(F.count("*").alias("reading_count"), estimates.alias("estimates"))
         .select(*group, "reading_count", *named)
     )
 
 
+def _interface_context(staged: Staged) -> DataFrame:
+    """The region and device class of at least every polled interface, broadcast if it fits."""
+    located = staged.interfaces.join(locate_devices(staged), "device_id")
+    context = materialize(located.select("interface_id", "site_region", "device_class"))
+    if fits_broadcast(context):
+        return F.broadcast(context)
+    # Most interfaces are never polled. Finding the others costs a scan, but may spare a shuffle.
+    polled = staged.polls.select("interface_id").distinct()
+    context = materialize(context.join(polled, "interface_id"))
+    return F.broadcast(context) if fits_broadcast(context) else context
+
+
 def _hourly_load(staged: Staged) -> DataFrame:
-    hourly = roll_up(staged.polls).select("interface_id", "metric_hour", "avg_utilization_pct_out")
-    return hourly.where(F.col("avg_utilization_pct_out").isNotNull())
+    return roll_up(staged.polls).select("interface_id", "metric_hour", "avg_utilization_pct_out")
+
+
+def _with_reading(hours: DataFrame) -> DataFrame:
+    return hours.where(F.col("avg_utilization_pct_out").isNotNull())

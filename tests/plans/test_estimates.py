@@ -17,7 +17,10 @@ def folder(request, data_root, odd_dir):
     return str(data_root / "sf0.1") if request.param == "large" else odd_dir
 
 
-def test_latency_percentiles_are_within_their_rank_error(spark, folder):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_latency_percentiles_are_within_their_rank_error(spark, folder, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("netweft.operators.joins.MAX_BROADCAST_ROWS", 0)
     exact = run_sql(folder, plain_sql("sorted_latency_readings"))
     readings = {row[:3]: row[3] for row in exact.fetchall()}
     rows = jobs.approx_latency_percentiles(spark, folder).collect()
