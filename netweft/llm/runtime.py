@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from pathlib import Path
 from threading import Lock
@@ -12,7 +12,14 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from netweft.session import session_options
-from netweft.sources.scratch import materialize, process_folder, scratch_location, scratch_scope
+from netweft.sources.files import SharedPath
+from netweft.sources.scratch import (
+    OwnFolder,
+    materialize,
+    process_folder,
+    scratch_location,
+    scratch_scope,
+)
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -41,17 +48,30 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def apply_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through `steps`, each of which reads the written result of the one before.
+
+    Once a result is written, the working files and the result that led to it are removed. The
+    shared folder thus holds two copies of a corpus at most, however many steps there are.
+    """
+    spark, superseded = rows.sparkSession, None
+    for step in steps:
+        folder = OwnFolder(SharedPath(spark, scratch_location(spark)))
+        with scratch_scope(spark), session_options(spark, _RELEASE_SHUFFLES):
+            result = step(rows)
+            result.write.parquet(str(folder))
+        if superseded is not None:
+            superseded.remove()
+        rows, superseded = spark.read.schema(result.schema).parquet(str(folder)), folder
+    return rows
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator write its result, and then remove the working files that led to it."""
 
     @wraps(operator)
     def run(documents: DataFrame, *arguments: object, **options: object) -> DataFrame:
-        spark = documents.sparkSession
-        location = scratch_location(spark)
-        with scratch_scope(spark), session_options(spark, _RELEASE_SHUFFLES):
-            result = operator(documents, *arguments, **options)
-            result.write.parquet(location)
-        return spark.read.schema(result.schema).parquet(location)
+        return apply_in_turn(documents, [lambda rows: operator(rows, *arguments, **options)])
 
     return run
 
