@@ -8,13 +8,15 @@ the other stages treat each of its repeats alike.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.llm.jaccard_join import drop_near_duplicates
 from netweft.llm.jobs import packing_layout, read_table
 from netweft.llm.mixing import repetition_rates, replicate
-from netweft.llm.runtime import settle
+from netweft.llm.runtime import apply_in_turn
 from netweft.llm.substring_dedup import kept_text, remove_repeats
 from netweft.llm.toxicity import drop_toxic, learn_toxicity
 
@@ -64,7 +66,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return apply_in_turn(read_table(spark, sf_dir, "documents"), steps)
