@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from netweft.operators.joins import join_lookup
 from netweft.sources.scratch import materialize, scratch_location
 
+_HOPS_BETWEEN_PRUNINGS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected `links` (`a`, `b`) as (`node`, `component`).
@@ -47,7 +49,8 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
     `memberships` has `node` and `group`. Every reachable node gets its fewest `hops` to an origin
     and the lowest `origin` at that distance. The search goes from nodes to groups and back, so a
-    large group is never expanded into its pairs.
+    large group is never expanded into its pairs. Every few hops, the nodes left behind are dropped
+    from the memberships, so that a long chain is followed without reading the whole graph again.
     """
     spark = origins.sparkSession
     memberships = materialize(memberships)
@@ -60,6 +63,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         newest = reader.parquet(f"{folder}/hops={hops}")
         if newest.isEmpty():
             return reader.parquet(folder).withColumn("hops", F.col("hops").cast("int"))
+        if hops and hops % _HOPS_BETWEEN_PRUNINGS == 0:
+            behind = reader.parquet(folder).where(F.col("hops") < hops)
+            memberships = materialize(memberships.join(behind, "node", "left_anti"))
         groups = memberships.join(newest, "node").groupBy("group").agg(lowest_origin)
         # A neighbour of the newest layer lies in it, in the one before, or is new.
         layer = (

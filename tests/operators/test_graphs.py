@@ -36,3 +36,12 @@ def test_the_nearest_origin_wins_and_then_the_lowest(spark):
         **{origin: (0, origin) for origin in "ABC"},
         **{"a": (1, "A"), "b": (1, "A"), "c": (1, "B"), "d": (2, "B"), "e": (2, "A")},
     }
+
+
+def test_a_long_chain_is_followed_from_both_ends(spark):
+    rows = [(node, link) for link in range(12) for node in (link, link + 1)]
+    reached = nearest_origins(
+        frame(spark, "node int, group int", rows), frame(spark, "node int", [(0,), (12,)])
+    )
+    expected = {node: min((node, 0), (12 - node, 12)) for node in range(13)}
+    assert by_key(reached, "node", "hops", "origin") == expected
