@@ -69,8 +69,9 @@ def join_interval_totals(
     there. Group the rows as needed and finish them with `measures.combined`.
     """
     totals = _cover(intervals).groupBy(on, *by, "_size", "_cell", "_from", "_to")
+    # Spark's size estimate does not see that each row becomes many cells, and would broadcast them.
     matched = _locate(moments, ts, intervals).join(
-        totals.agg(*partials(measures)), [on, "_size", "_cell"]
+        totals.agg(*partials(measures)).hint("merge"), [on, "_size", "_cell"]
     )
     return matched.where(_within_cell_part(F.col(ts))).select(*moments.columns, *by, *measures)
 

@@ -86,7 +86,9 @@ def with_device(tickets: DataFrame, devices: DataFrame, within: Sequence[str] =
     direct = winners(_whole_values(wordings, carried), "left")
     left_open = direct.where(F.col("_best").isNull()).select("_wording", "_wording.*")
     inner = winners(_inner_names(_searched_texts(left_open, carried), devices), "inner")
-    return join_lookup(worded, direct.dropna().union(inner), ["_wording"], "left").select(
+    # Both sides grow with the tickets, so neither is broadcast.
+    resolved = direct.dropna().union(inner).hint("merge")
+    return join_lookup(worded, resolved, ["_wording"], "left").select(
         *tickets.drop("device_id", "match_method").columns,
         "_best.device_id",
         method_of(F.col("_best.tier")).alias("match_method"),

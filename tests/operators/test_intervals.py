@@ -16,7 +16,7 @@ from netweft.operators.intervals import (
     occupied_intervals,
 )
 from netweft.operators.measures import combined, tally
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, broadcast_keys, frame
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,9 @@ def test_an_interval_may_span_the_whole_calendar(spark):
     times = [("a", at(day)) for day in ("0001-01-01", "1969-12-31", "9999-12-31")]
     moments = frame(spark, "key string, ts timestamp_ntz", times)
     assert join_intervals(moments, "ts", intervals_of(forever), "key").count() == 3
+
+
+def test_the_cells_of_totals_are_not_broadcast(case):
+    moments, spans, _ = case
+    partial = join_interval_totals(moments, "ts", intervals_of(spans), "key", {"spans": tally()})
+    assert broadcast_keys(partial) == set()

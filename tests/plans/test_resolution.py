@@ -6,7 +6,7 @@ import pytest
 
 from netweft import jobs
 from netweft.settings import Settings
-from tests.support import at, by_key, device, incident
+from tests.support import at, broadcast_keys, by_key, device, incident
 
 # The names overlap on purpose.
 DEVICES = [device(1), device(2, " SW-10 "), device(3, "a_b"), device(5, "twin"), device(4, "TWIN")]
@@ -82,3 +82,10 @@ def test_a_former_name_matches_only_while_it_was_in_use(spark, sources):
         "06:00": "DEV-1",
         "12:00": None,
     }
+
+
+def test_tickets_and_their_wordings_are_not_broadcast(spark, sources):
+    folder = sources(devices=DEVICES, incidents=[incident("known"), incident("other", ci="?")])
+    tied = jobs.ci_resolved(spark, folder).where("is_resolved")
+    assert by_key(tied, "incident_number", "device_id") == {"known": "DEV-1"}
+    assert "_wording" not in broadcast_keys(tied)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -89,6 +90,12 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_keys(result) -> set[str]:
+    """The columns on which the `final_plan` joins by sending one side to every task."""
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", final_plan(result))
+    return set(re.findall(r"(\w+)#", " ".join(keys)))
+
+
 def arrow_table(columns: dict[str, str], records: list[dict]) -> pa.Table:
     unknown = {name for record in records for name in record} - set(columns)
     assert not unknown, f"unknown columns {unknown}"
