@@ -156,4 +156,5 @@ def _look_up(
     )
     if not every_namesake:
         index = index.groupBy(*lookup_on).agg(F.min("device_id").alias("device_id"))
-    return join_lookup(wanted, index, lookup_on, how)
+    # A broadcast would collect the whole inventory again for every lookup of every refresh.
+    return join_lookup(wanted, index.hint("merge"), lookup_on, how)

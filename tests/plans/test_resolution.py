@@ -89,3 +89,10 @@ def test_tickets_and_their_wordings_are_not_broadcast(spark, sources):
     tied = jobs.ci_resolved(spark, folder).where("is_resolved")
     assert by_key(tied, "incident_number", "device_id") == {"known": "DEV-1"}
     assert "_wording" not in broadcast_keys(tied)
+
+
+def test_only_the_heads_of_device_names_are_broadcast(spark, sources):
+    tickets = [incident("whole"), incident("inner", ci="uplink to a_b")]
+    resolved = jobs.ci_resolved(spark, sources(devices=DEVICES, incidents=tickets))
+    assert by_key(resolved, "incident_number", "device_id") == {"whole": "DEV-1", "inner": "DEV-3"}
+    assert broadcast_keys(resolved) == {"_head"}
