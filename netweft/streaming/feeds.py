@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from netweft.functions.times import timestamp
+from netweft.session import session_options
 from netweft.sources.files import SharedPath
 from netweft.sources.raw import RawSources
 from netweft.sources.schemas import SCHEMAS, ddl
@@ -17,6 +18,10 @@ from netweft.sources.scratch import OwnFolder, materialize
 from netweft.sources.tables import Warehouse
 from netweft.streaming.sinks import catch_up
 
+# With a file open for each delivery, a task need not hold all its rows to sort them by delivery.
+# Only one that meets this many deliveries sorts the rest of its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def read_feed(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream of a source's rows."""
@@ -60,7 +65,8 @@ class Replay:
         ends = rows.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
         passed = (F.when(F.col(arrival) > timestamp(end), 1).otherwise(0) for end in ends[:-1])
         numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
-        numbered.write.partitionBy("delivery").parquet(str(outbox))
+        with session_options(spark, _UNSORTED_WRITE):
+            numbered.write.partitionBy("delivery").parquet(str(outbox))
         self._boxes.append((outbox, inbox))
         return read_feed(spark, str(inbox), source)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -96,6 +98,30 @@ def broadcast_keys(result) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(keys)))
 
 
+@contextmanager
+def logged_events(spark, folder: Path):
+    """Gives a list that, once the block has ended, holds what Spark's event log says of it."""
+    context, jvm, events = spark._jsc.sc(), spark._jvm, []
+    options = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        options.set(f"spark.eventLog.{name}", "false")
+    folder.mkdir()
+    location, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", no_attempt, location, options, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events.extend(map(json.loads, (folder / "events").read_text().splitlines()))
+
+
 def arrow_table(columns: dict[str, str], records: list[dict]) -> pa.Table:
     unknown = {name for record in records for name in record} - set(columns)
     assert not unknown, f"unknown columns {unknown}"

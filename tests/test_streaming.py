@@ -14,8 +14,8 @@ from netweft.plans.telemetry.rollup import HOURLY_ROLLUP
 from netweft.sources.raw import RawSources
 from netweft.sources.tables import Table
 from netweft.streaming import inventory, polls, syslog, tickets
-from netweft.streaming.feeds import read_feed
-from netweft.streaming.sinks import catch_up
+from netweft.streaming.feeds import Replay, read_feed
+from netweft.streaming.sinks import catch_up, for_each_batch
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -26,6 +26,7 @@ from tests.support import (
     event,
     incident,
     interface,
+    logged_events,
     poll,
     write_records,
 )
@@ -204,3 +205,19 @@ def test_a_rerun_of_a_replay_delivers_the_rows_added_since(spark, sources, wareh
     performance = jobs.stream_interface_performance(spark, folder, warehouse_dir=warehouse_dir)
     for table in (rollup, performance):
         assert by_key(table, "metric_hour", "poll_count") == {at("09:00"): 1, at("10:00"): 2}
+
+
+def test_a_replay_cuts_deliveries_without_holding_their_rows(spark, sources, warehouse, tmp_path):
+    hours = [14, 10, 12, 15, 11, 13]
+    raw = RawSources(spark, sources(interface_polls=[poll(f"{hour}:00") for hour in hours]))
+    replay, batches = Replay(warehouse, raw, "drill", deliveries=3), []
+    with logged_events(spark, tmp_path / "log") as events:
+        stream = replay.stream("interface_polls")
+    tasks = [entry["Task Metrics"] for entry in events if "Task Metrics" in entry]
+    assert {task["Peak Execution Memory"] for task in tasks} == {0}
+
+    def record(batch, token):
+        batches.append(sorted(row.metric_ts.hour for row in batch.collect()))
+
+    replay.run(for_each_batch(stream, warehouse, "drill", record))
+    assert batches == [[10, 11], [12, 13], [14, 15]]
