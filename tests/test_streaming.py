@@ -221,3 +221,17 @@ def test_a_replay_cuts_deliveries_without_holding_their_rows(spark, sources, war
 
     replay.run(for_each_batch(stream, warehouse, "drill", record))
     assert batches == [[10, 11], [12, 13], [14, 15]]
+
+
+def test_freshness_is_tracked_without_sorting_the_polls(spark, sources, tmp_path):
+    rows = [poll("23:00", poll_status="timeout"), poll("01:00", on=2), poll("12:00")]
+    folder = sources(interface_polls=rows, interfaces=[interface(n) for n in (1, 2, 3)])
+    with logged_events(spark, tmp_path / "log") as events:
+        freshness = jobs.stream_interface_freshness(spark, folder)
+    plans = "".join(entry.get("physicalPlanDescription", "") for entry in events)
+    assert "WriteFiles" in plans and "Sort (" not in plans
+    assert by_key(freshness, "interface_id", "last_poll_ts", "last_ok_ts", "status") == {
+        "IF-1": (at("23:00"), at("12:00"), "pass"),
+        "IF-2": (at("01:00"), at("01:00"), "warn"),
+        "IF-3": (None, None, "error"),
+    }
