@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -9,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweft.operators.checks import Check, Relationship, RowCheck
-from netweft.operators.joins import join_lookup
+from netweft.operators.joins import join_lookup, stack
 from netweft.plans.quality.suites import STAGING_CHECKS
 from netweft.plans.staging.models import STAGING_MODELS, Staged
 from netweft.plans.warehouse.builds import gated_build
 from netweft.plans.warehouse.outcomes import as_frame
-from netweft.session import submit
+from netweft.session import session_options, submit
 from netweft.settings import DEFAULTS, Settings
 from netweft.sources.raw import RawSources, source_table
+from netweft.sources.schemas import TELEMETRY_FEEDS
 from netweft.sources.scratch import materialize, scratch_scope
 from netweft.sources.tables import TableSpec, Warehouse
 
@@ -24,6 +26,9 @@ CLEAN_SOURCES = "clean_sources"
 QUARANTINE = "quarantine"
 # Each of these is checked against the clean copy of the one before it.
 _INVENTORY = ("stage_site", "stage_device", "stage_interface")
+_FEEDS = tuple(model for model, (source, _) in STAGING_MODELS.items() if source in TELEMETRY_FEEDS)
+# With a file open for each reason, a task need not hold its rows to sort them by reason.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 # Of the valid rows that share this column, the one that is lowest in the second stays.
 _KEEP_ONE = {"stage_syslog_event": ("event_id", "_row"), "stage_device": ("hostname", "device_id")}
 
@@ -45,13 +50,24 @@ def source_quarantine_build(
     raw, warehouse = RawSources(spark, source_dir), Warehouse(spark, warehouse_dir)
     raw.verify(*(source for source, _ in STAGING_MODELS.values()))
 
-    def split_in_order(*models: str) -> list[tuple[str, int]]:
-        return [(model, split_source(raw, warehouse, model).count()) for model in models]
-
-    chains = [_INVENTORY, *([model] for model in STAGING_MODELS if model not in _INVENTORY)]
-    with scratch_scope(spark), ThreadPoolExecutor(len(chains)) as pool:
-        started = [submit(pool, spark, split_in_order, *chain) for chain in chains]
-    counts = [count for chain in started for count in chain.result()]
+    def split_in_order(*models: str) -> list[DataFrame]:
+        return [
+            split_source(raw, warehouse, model).select(F.lit(model).alias("model"))
+            for model in models
+        ]
+
+    def split_side_by_side(*chains: Sequence[str]) -> list[DataFrame]:
+        with scratch_scope(spark), ThreadPoolExecutor(len(chains)) as pool:
+            started = [submit(pool, spark, split_in_order, *chain) for chain in chains]
+        return [rows for chain in started for rows in chain.result()]
+
+    others = ([model] for model in STAGING_MODELS if model not in _INVENTORY + _FEEDS)
+    with session_options(spark, _UNSORTED_WRITE):
+        set_aside = split_side_by_side(_INVENTORY, *others)
+    # The feeds are sorted by time anyway, and would keep a file open for each of their days.
+    set_aside += split_side_by_side(*([model] for model in _FEEDS))
+    found = dict(stack(set_aside).groupBy("model").count().collect())
+    counts = [(model, found.get(model, 0)) for model in STAGING_MODELS]
     report = gated_build(
         spark,
         str(warehouse.folder / CLEAN_SOURCES),
@@ -81,10 +97,9 @@ def split_source(raw: RawSources, warehouse: Warehouse, model: str) -> DataFrame
         rows = _blame(rows, F.col("region").isNull(), "not_null site_region")
     rows = _keep_one(rows, *_KEEP_ONE[model]) if model in _KEEP_ONE else rows
 
-    passed = F.col("reason").isNull()
-    clean.table(source_table(source)).replace(rows.where(passed).select("_raw.*"))
-    set_aside = rows.where(~passed).select("_raw.*", "reason")
-    return quarantine.table(TableSpec(source)).replace(set_aside).read()
+    judged, set_aside = rows.select("_raw.*", "reason"), quarantine.table(TableSpec(source))
+    clean.table(source_table(source)).replace_setting_aside(judged, set_aside)
+    return set_aside.read()
 
 
 def _apply(rows: DataFrame, check: Check, staged: DataFrame, parents: Staged) -> DataFrame:
@@ -104,7 +119,9 @@ def _keep_one(rows: DataFrame, column: str, rank: str) -> DataFrame:
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     rows = materialize(numbered.select(column, rank, "_raw", "reason"))
     valid = rows.where(F.col("reason").isNull())
-    kept = valid.groupBy(column).agg(F.min(rank).alias("_kept"))
+    groups = valid.groupBy(column).agg(F.min(rank).alias("_kept"), F.count("*").alias("_rivals"))
+    # Only repeated values are looked up. Stored, they are known to be few before any row moves.
+    kept = materialize(groups.where(F.col("_rivals") > 1).drop("_rivals"))
     ranked = join_lookup(rows, kept, [column], "left")
     return _blame(ranked, F.col(rank) != F.col("_kept"), f"unique {column}")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,7 @@ _STAGED_FILE = "staged.json"
 _PUBLISHED_FILE = "published.json"
 _GRAIN_SETTING = "spark.netweft.folderGrain.{table}"
 _HOUR_FOLDER = "hour"
+_REASON = "reason"
 # For each period that a folder can hold, the period whose rows are written together.
 _CLUSTER_GRAINS = {"hour": "hour", "day": "hour", "month": "day"}
 
@@ -70,6 +71,14 @@ class TableSpec:
         return {self.partition_by: start.cast("date"), **hour}
 
 
+class _SpecByReason(TableSpec):
+    """A folder for each `reason`. Only rows without one are dated, to spare many tiny files."""
+
+    def folder_values(self) -> dict[str, Column]:
+        reason, dated = F.col(_REASON), super().folder_values()
+        return {_REASON: reason, **{name: F.when(reason.isNull(), dated[name]) for name in dated}}
+
+
 class Table:
     """One stored table. Any Parquet reader can open its folder.
 
@@ -144,6 +153,32 @@ class Table:
             self._write_whole(rows)
         return self
 
+    def replace_setting_aside(self, rows: DataFrame, quarantine: Table) -> Table:
+        """Make the rows with a `reason` the whole of `quarantine`, and the others this table.
+
+        `rows` is computed once, into a folder for each reason, and the files of the rows without
+        one are moved into the table. Earlier contents stay until then. If a run stops during the
+        move, the table is incomplete until it is replaced again.
+        """
+        if self.spec.partition_by in rows.columns:
+            raise ValueError(f"{self.spec.partition_by} names folders and cannot be set aside")
+        draft = OwnFolder(self._appends)
+        grain = self.spark.conf.get(_GRAIN_SETTING.format(table=self.spec.name), self.spec.grain)
+        try:
+            if self.spec.partition_by is None:
+                rows.write.parquet(str(draft), partitionBy=_REASON)
+            else:
+                layout = _SpecByReason(**asdict(self.spec.with_grain(grain)))
+                _overwrite(rows, draft, layout, "static")
+            self.replace(rows.drop(_REASON).limit(0))
+            (draft / f"{_REASON}={NULL_PARTITION}").move_data_files(self.folder)
+            others = (f"{draft}/{_REASON}={name}" for name in draft.partition_values(_REASON))
+            reader = self.spark.read.schema(rows.schema).option("basePath", str(draft))
+            quarantine.replace(reader.parquet(*others).select(*rows.columns))
+        finally:
+            draft.remove()
+        return self
+
     def merge(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> Table:
         """Replace stored rows that share a key with one of `rows`, and add the rest.
 

@@ -10,7 +10,9 @@ from netweft.plans.inventory.dimension import DEVICE_DIMENSION
 from netweft.plans.warehouse.builds import CHECK_RESULTS
 from netweft.plans.warehouse.models import MODELS, with_ancestors
 from netweft.plans.warehouse.refresh import refresh_warehouse
+from netweft.session import session_options
 from netweft.sources.raw import MissingColumnError, RawSources
+from netweft.sources.schemas import SCHEMAS, TELEMETRY_FEEDS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -22,6 +24,8 @@ from tests.support import (
     event,
     incident,
     interface,
+    logged_events,
+    plans_run,
     poll,
 )
 
@@ -156,3 +160,49 @@ def test_quarantining_offenders_lets_every_model_pass(spark, sources, warehouse)
         "DEV-2": ("SW-1", "unique hostname"),
         "DEV-3": ("sw-3", "not_null site_region"),
     }
+
+
+def test_each_source_is_judged_once_and_only_feeds_are_sorted(spark, sources, tmp_path):
+    folder = sources(**clean_network())
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with logged_events(spark, tmp_path / "log") as events:
+            jobs.source_quarantine_build(spark, folder)
+    for source in clean_network():
+        readers = [plan for plan in plans_run(events) if f"{folder}/{source}.parquet" in plan]
+        assert len(readers) == 1, source
+        assert source in TELEMETRY_FEEDS or "Sort (" not in readers[0], source
+
+
+def test_null_keys_and_repeated_ids_are_set_aside_whole_on_a_rerun(spark, sources, warehouse):
+    odd = {
+        "sites": [{"region": "south"}],
+        "interfaces": [interface(1), interface(2, is_monitored=None)],
+        "interface_polls": [
+            poll("09:00", None, poll_status=None),
+            poll("09:05", interface_id=None),
+            poll("09:10", metric_ts=None),
+        ],
+        "syslog_events": [event(1, "09:40"), event(None, "09:30"), {"event_id": 2}],
+        "incidents": [incident(None), incident(None), incident("INC2", None)],
+    }
+    tables = {name: rows + odd.get(name, []) for name, rows in clean_network().items()}
+    folder = sources(**{**tables, "issues": []})
+    for run_on in (sources(**clean_network()), folder):
+        jobs.source_quarantine_build(spark, run_on, warehouse_dir=str(warehouse.folder))
+
+    raw, clean = RawSources(spark, folder), RawSources(spark, f"{warehouse.folder}/clean_sources")
+    reasons = {}
+    for source in tables:
+        set_aside = spark.read.parquet(f"{warehouse.folder}/quarantine/{source}")
+        assert set_aside.columns == [*SCHEMAS[source], "reason"]
+        both = clean[source].union(set_aside.drop("reason"))
+        assert_same_rows(both.collect(), raw[source].collect())
+        reasons[source] = sorted(row.reason for row in set_aside.collect())
+    assert {source: found for source, found in reasons.items() if found} == {
+        "sites": ["not_null site_code"],
+        "interfaces": ["not_null is_monitored", *["unique interface_id"] * 2],
+        "interface_polls": ["not_null interface_id", "not_null metric_ts"],
+        "syslog_events": ["not_null event_id", "unique event_id"],
+        "incidents": [*["not_null incident_number"] * 2, "not_null opened_ts"],
+    }
+    assert by_key(clean["syslog_events"], "event_id", "event_ts") == {1: at("09:30"), 2: None}

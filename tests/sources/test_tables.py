@@ -138,3 +138,29 @@ def test_an_append_counts_once_for_each_token(warehouse, notes):
     for token in ("first", "second", "first"):
         table.append_once(notes(*FIRST), token)
     assert_holds(table, FIRST * 2)
+
+
+@pytest.mark.parametrize("spec", [DATED, FLAT], ids=["dated", "flat"])
+def test_rows_with_a_reason_are_set_aside_and_the_others_replace_the_table(warehouse, notes, spec):
+    table, quarantine = warehouse.table(spec), warehouse.table(TableSpec("quarantine"))
+    reason = F.when(F.col("version") > 1, F.format_string("version = %d/2", "version"))
+    faulty = [("d", TUESDAY, 2), (None, None, 3)]
+    for kept, set_aside in ((FIRST, faulty), (FIRST[:1], []), ([], faulty[:1])):
+        rows = notes(*kept, *set_aside).withColumn("reason", reason)
+        assert_same_rows(table.replace_setting_aside(rows, quarantine).read().collect(), kept)
+        assert_holds(quarantine, [(*row, f"version = {row[2]}/2") for row in set_aside])
+    assert not data_files(warehouse.folder / "_appends")
+
+
+def test_setting_aside_sorts_files_by_time_and_keeps_them_if_it_fails(warehouse, notes):
+    table, quarantine = warehouse.table(DATED), warehouse.table(TableSpec("quarantine"))
+    rows = [(str(n), at(f"2024-04-01 {n * 7 % 24:02}:{n:02}"), n % 3) for n in range(60)]
+    judged = notes(*rows).withColumn("reason", F.when(F.col("version") == 0, "no version"))
+    table.replace_setting_aside(judged, quarantine)
+    broken = judged.withColumn("version", F.raise_error("broken").cast("int"))
+    with pytest.raises(SparkRuntimeException):
+        table.replace_setting_aside(broken, quarantine)
+    (name,) = data_files(table.folder)
+    stored = pq.ParquetFile(f"{table.folder}/{name}").read()
+    assert stored.column_names == ["key", "ts", "version"]
+    assert stored["ts"].to_pylist() == sorted(ts for _, ts, version in rows if version)

@@ -122,6 +122,12 @@ def logged_events(spark, folder: Path):
     events.extend(map(json.loads, (folder / "events").read_text().splitlines()))
 
 
+def plans_run(events: list[dict]) -> list[str]:
+    """The physical plan that each query in `logged_events` started with."""
+    started = (entry for entry in events if entry["Event"].endswith("SQLExecutionStart"))
+    return [entry["physicalPlanDescription"] for entry in started]
+
+
 def arrow_table(columns: dict[str, str], records: list[dict]) -> pa.Table:
     unknown = {name for record in records for name in record} - set(columns)
     assert not unknown, f"unknown columns {unknown}"
