stream_interface_performance: find the hours of a batch once

Symptom: Each batch of polls was scanned three times to learn the same thing: which folders to open, which periods to look up, and which interface hours to revise.
Evidence: On 0.08 GB the job read 41.2M rows for 4.7M polls; 14.2M of them were these three scans, which yield about 120,000 distinct keys a batch.
Fix: Store the batch's distinct interface hours once and take the folders, the periods and the join from those keys. The hourly rollup stream shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 1260 s, shuffle 3.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.90 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6359 -> 4842 s, shuffle 21.22 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 25.35 -> 23.06 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1480 -> 1208 s, shuffle 3.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.73 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -46,15 +46,20 @@ def revise_hours(
     """
     timely = batch.where(~arrived_late("metric_ts", settings.lateness))
     stored = warehouse.table(STREAMED_POLLS).append_once(timely, token)
-    streamed = stored.read(stored.partitions_of(timely))
 
-    touched = timely.select("interface_id", bucket_start("metric_ts", HOUR).alias("metric_hour"))
+    keys = timely.select("interface_id", bucket_start("metric_ts", HOUR).alias("metric_hour"))
+    touched = materialize(keys.distinct())
+    folders = stored.partitions_of(touched.withColumnRenamed("metric_hour", "metric_ts"))
+    streamed = stored.read(folders)
+
     hours = touched.withColumn("end", F.col("metric_hour") + F.lit(HOUR))
     periods = Windows(hours, "interface_id", "end", HOUR).periods()
     earlier = raw.during(periods, "interface_polls")["interface_polls"]
     polls = streamed if earlier.isEmpty() else streamed.union(earlier.exceptAll(streamed))
 
-    revised = roll_up(clean_polls(polls)).join(touched.distinct(), list(HOURLY_KEY), "left_semi")
+    # The keys compress so well that their file size would let Spark broadcast millions of them.
+    # They are distinct, and a semi-join would be moved before the rollup, to shuffle every poll.
+    revised = roll_up(clean_polls(polls)).join(touched.hint("merge"), list(HOURLY_KEY))
     revised = materialize(revised)
     warehouse.table(HOURLY_ROLLUP).merge(revised)
     return revised

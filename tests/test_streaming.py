@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from netweft import jobs
 from netweft.plans.correlation.model import CORRELATION
 from netweft.plans.inventory.history import DEVICE_HISTORY
-from netweft.plans.telemetry.rollup import HOURLY_ROLLUP
+from netweft.plans.telemetry.rollup import HOURLY_ROLLUP, PERFORMANCE
 from netweft.sources.raw import RawSources
 from netweft.sources.tables import Table
 from netweft.streaming import inventory, polls, syslog, tickets
@@ -57,6 +57,11 @@ def polls_per_hour(warehouse):
     return by_key(warehouse.table(HOURLY_ROLLUP).read(), "metric_hour", "poll_count")
 
 
+def task_total(events, group, metric):
+    tasks = (entry["Task Metrics"] for entry in events if "Task Metrics" in entry)
+    return sum(task[group][metric] for task in tasks)
+
+
 def test_a_poll_revises_its_hour_until_it_is_too_late(spark, warehouse, feed, raw):
     stream, land = feed("interface_polls")
     rollup = polls.write_hourly_rollup(stream, warehouse, raw)
@@ -130,6 +135,36 @@ def test_a_batch_that_fails_after_merging_is_not_doubled(spark, warehouse, feed,
     assert polls_per_hour(warehouse) == {at("10:00"): 3}
 
 
+def test_the_hours_of_a_batch_are_found_in_one_pass(spark, warehouse, feed, sources, tmp_path):
+    raw = RawSources(spark, sources(interfaces=[interface(1)], devices=[device(1)]))
+    stream, land = feed("interface_polls")
+    land(*[poll("10:00")] * 100)
+    with logged_events(spark, tmp_path / "log") as events:
+        catch_up(spark, polls.write_performance(stream, warehouse, raw))
+    assert task_total(events, "Input Metrics", "Records Read") // 100 <= 4
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") // 100 == 1
+    assert [row.poll_count for row in warehouse.table(PERFORMANCE).read().collect()] == [100]
+
+
+def test_odd_polls_revise_no_hour_but_their_own(spark, warehouse, feed, sources):
+    stream, land = feed("interface_polls")
+    needed, interfaces = ("interface_id", "metric_ts", "received_ts"), [interface(1), interface(2)]
+    unusable = [poll("10:10", **{name: None}) for name in needed]
+    for team, batch in (
+        ("old", [poll("10:00"), poll("10:00", on=2)]),
+        ("new", [*[poll("10:05", None, on=2)] * 2, *unusable]),
+        ("newer", [poll("10:15", received="13:16")]),
+        ("newest", []),
+    ):
+        folder = sources(interfaces=interfaces, devices=[device(1, owning_team=team)])
+        land(*batch)
+        catch_up(spark, polls.write_performance(stream, warehouse, RawSources(spark, folder)))
+    stored = warehouse.table(PERFORMANCE).read()
+    found = by_key(stored, "interface_id", "poll_count", "owning_team")
+    assert found == {"IF-1": (1, "old"), "IF-2": (3, "new")}
+    assert warehouse.table(HOURLY_ROLLUP).read().count() == 2
+
+
 def test_an_event_counts_once_and_a_window_appears_with_its_first_critical(spark, warehouse, feed):
     stream, land = feed("syslog_events")
     writer = syslog.write_critical_windows(stream, warehouse)
