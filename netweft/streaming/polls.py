stream_hourly_rollup: store each batch without a working copy

Symptom: Every batch of polls, and then its revised hours, were written to working files only to be read back and stored again.
Evidence: On 0.08 GB the job read 44.4M rows and wrote 15.5M for 4.7M polls; the working copies alone were 5.1M rows and about 100 MB.
Fix: Append the polls straight from the batch and hand the revised hours straight to the merge, which stages them anyway. The performance stream skips the batch copy too, and keeps the copy of the hours, which feeds two tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 945 s, shuffle 2.43 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.51 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6001 -> 4042 s, shuffle 15.05 -> 15.21 GB, spill 0.00 -> 0.00 GB, read 29.62 -> 26.89 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1385 -> 999 s, shuffle 2.43 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.34 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -39,7 +39,7 @@ STREAMED_POLLS = TableSpec(
 def revise_hours(
     batch: DataFrame, token: str, warehouse: Warehouse, raw: RawSources, settings: Settings
 ) -> DataFrame:
-    """Store a batch's timely polls, bring their hours of the rollup up to date, and return those.
+    """Store a batch's timely polls, and give their hours of the rollup as they now stand.
 
     The polls of `raw` count too, so that an hour that was built in batch is continued and not
     replaced. A poll that is both there and in the stream counts once.
@@ -48,7 +48,7 @@ def revise_hours(
     stored = warehouse.table(STREAMED_POLLS).append_once(timely, token)
 
     keys = timely.select("interface_id", bucket_start("metric_ts", HOUR).alias("metric_hour"))
-    touched = materialize(keys.distinct())
+    touched = materialize(keys.distinct(), warehouse.spark)
     folders = stored.partitions_of(touched.withColumnRenamed("metric_hour", "metric_ts"))
     streamed = stored.read(folders)
 
@@ -59,10 +59,7 @@ def revise_hours(
 
     # The keys compress so well that their file size would let Spark broadcast millions of them.
     # They are distinct, and a semi-join would be moved before the rollup, to shuffle every poll.
-    revised = roll_up(clean_polls(polls)).join(touched.hint("merge"), list(HOURLY_KEY))
-    revised = materialize(revised)
-    warehouse.table(HOURLY_ROLLUP).merge(revised)
-    return revised
+    return roll_up(clean_polls(polls)).join(touched.hint("merge"), list(HOURLY_KEY))
 
 
 def write_hourly_rollup(
@@ -71,9 +68,10 @@ def write_hourly_rollup(
     """Keep the stored hourly rollup current from a stream that continues the polls of `raw`."""
 
     def revise(batch: DataFrame, token: str) -> None:
-        revise_hours(batch, token, warehouse, raw.reopened(), settings)
+        hours = revise_hours(batch, token, warehouse, raw.reopened(), settings)
+        warehouse.table(HOURLY_ROLLUP).merge(hours)
 
-    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise)
+    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise, copy=False)
 
 
 def write_late_polls(
@@ -102,10 +100,11 @@ def write_performance(
     def revise(batch: DataFrame, token: str) -> None:
         staged = Staged(raw.reopened())
         interfaces, devices = staged.interfaces, locate_devices(staged)
-        hours = revise_hours(batch, token, warehouse, staged.raw, settings)
+        hours = materialize(revise_hours(batch, token, warehouse, staged.raw, settings))
+        warehouse.table(HOURLY_ROLLUP).merge(hours)
         warehouse.table(PERFORMANCE).merge(add_context(hours, interfaces, devices))
 
-    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise)
+    return for_each_batch(polls, warehouse, HOURLY_ROLLUP.name, revise, copy=False)
 
 
 def write_last_polls(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -17,20 +17,28 @@ from netweft.sources.tables import TableSpec, Warehouse
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, str], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, str], object],
+    copy: bool = True,
 ) -> DataStreamWriter:
     """Call `apply` with the rows of each micro-batch and a token that stands for that batch.
 
     Spark repeats a batch after a failure, so `apply` must be safe to repeat, as a merge is and as
     an append under the token is.
+
+    With `copy`, the batch is read once and handed to the ordinary session, which has the other
+    tables. Without, it stays in the stream's session and each use reads it from the source, which
+    is cheaper for an `apply` that stores the rows itself and goes on from there.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The id is kept in the checkpoint, so a stream that starts afresh reuses no token.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(warehouse.spark):
-            # The batch is read once and handed to the ordinary session, which has the other tables.
-            apply(materialize(batch, warehouse.spark), f"{stream_id}/{batch_id}")
+            rows = materialize(batch, warehouse.spark) if copy else batch
+            apply(rows, f"{stream_id}/{batch_id}")
 
     return _checkpointed(stream, warehouse, name).foreachBatch(process)
 

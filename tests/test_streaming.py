@@ -27,6 +27,7 @@ from tests.support import (
     incident,
     interface,
     logged_events,
+    plans_run,
     poll,
     write_records,
 )
@@ -146,6 +147,21 @@ def test_the_hours_of_a_batch_are_found_in_one_pass(spark, warehouse, feed, sour
     assert [row.poll_count for row in warehouse.table(PERFORMANCE).read().collect()] == [100]
 
 
+def test_a_batch_and_its_hours_are_each_written_once(spark, warehouse, feed, raw, tmp_path):
+    stream, land = feed("interface_polls")
+    nulls = [poll("10:00", interface_id=None), poll("10:00", metric_ts=None)]
+    land(*[poll("10:00")] * 100, *nulls)
+    with logged_events(spark, tmp_path / "log") as events:
+        catch_up(spark, polls.write_hourly_rollup(stream, warehouse, raw))
+    stored_polls, keys, hours = 101, 2, 1
+    assert task_total(events, "Output Metrics", "Records Written") == stored_polls + keys + hours
+    assert task_total(events, "Input Metrics", "Records Read") // 100 == 3
+    assert polls_per_hour(warehouse) == {at("10:00"): 100}
+    # Only adaptive execution splits a crowded hour over several tasks.
+    rebalanced = [plan for plan in plans_run(events) if "REBALANCE" in plan]
+    assert len(rebalanced) == 2 and all("AdaptiveSparkPlan" in plan for plan in rebalanced)
+
+
 def test_odd_polls_revise_no_hour_but_their_own(spark, warehouse, feed, sources):
     stream, land = feed("interface_polls")
     needed, interfaces = ("interface_id", "metric_ts", "received_ts"), [interface(1), interface(2)]
